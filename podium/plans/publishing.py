@@ -19,7 +19,8 @@ from podium.functions.times import EPOCH
 from podium.operators.contests import events_by_contest
 from podium.operators.eligibility import eligible_accounts
 from podium.operators.plugins import custom_eligibility, custom_scores
-from podium.operators.ranking import BOARD_COLUMNS, first_n
+from podium.operators.ranking import BOARD_COLUMNS, first_n, project_board
+from podium.plans.leaderboard import contenders
 from podium.plans.publisher import (
     Outputs,
     RunReport,
@@ -32,7 +33,7 @@ from podium.plans.publisher import (
     scores_of,
     tally_players,
 )
-from podium.sources.csv_files import read_denylist, write_csv
+from podium.sources.csv_files import read_denylist, read_players, write_csv, write_players
 from podium.sources.embedded import embedded_copy
 from podium.sources.jdbc import DatabaseSource, read_accounts, read_events
 from podium.sources.scratch import pin, stage, work_folder
@@ -100,6 +101,18 @@ def leaderboard_publish(
     return outputs.read_board(spark)
 
 
+def full_board_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contest: Contest = MAIN_CONTEST,
+) -> DataFrame:
+    """Export every contender in the board's columns, with no cut. Names survive unchanged."""
+    path = output_dir or work_folder(spark, "full-board")
+    write_players(project_board(contenders(Tables(spark, data_dir), contest)), path)
+    return read_players(spark, path)
+
+
 def leaderboard_restart(
     spark: SparkSession,
     data_dir: str,
