@@ -71,9 +71,9 @@ QUOTES_AT_START = Quoting(
 def detect_separator(header: Column) -> Column:
     """The name of the separator that is most frequent outside quotes in a header record."""
     bare = F.regexp_replace(header, _QUOTED, "")
-    counts = F.array(*(F.regexp_count(bare, F.lit(mark)) for mark in SEPARATORS.values()))
-    winner = F.array_position(counts, F.array_max(counts)).cast("int")
-    return F.element_at(F.lit(list(SEPARATORS)), winner)
+    counts = {name: F.regexp_count(bare, F.lit(mark)) for name, mark in SEPARATORS.items()}
+    most = F.greatest(*counts.values())
+    return F.coalesce(*(F.when(count == most, name) for name, count in counts.items()))
 
 
 def column_indexes(header_cells: Column, *names: str) -> Column:

@@ -63,3 +63,14 @@ def amount_or_zero(text: Column) -> Column:
     Going through text matters: a direct cast of the JSON value would turn 1.5 and true into 1.
     """
     return F.when(text != "", text.try_cast("bigint")).otherwise(0)
+
+
+def cast_lost_values(texts: Column, integers: Column) -> Column:
+    """Whether casting an array of texts to integers turned one of its values into null."""
+
+    # Joining with and without a filler counts the nulls. A lambda would end code generation.
+    def nulls(array: Column) -> Column:
+        return F.octet_length(F.array_join(array, "", "_")) - F.octet_length(F.array_join(array, ""))
+
+    has_null = F.get(F.sort_array(integers), 0).isNull()
+    return has_null & (nulls(integers.cast("array<string>")) > nulls(texts))

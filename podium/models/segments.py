@@ -38,10 +38,16 @@ def player_segments(
     assemble = VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="point")
     points = assemble.transform(take_logs.transform(players))
     scale = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-    kmeans = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
-    centres = kmeans.fit(scale.transform(points))
+    if scale.std.numNonzeros():
+        kmeans = KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment")
+        assign = kmeans.fit(scale.transform(points))
+        squared_distance = assign.summary.trainingCost
+    else:
+        # K-means fails on a single distinct point. The scaling's mean is then the only centre.
+        assign = SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
+        squared_distance = 0.0
 
     run = ModelRun(spark, output_dir or work_folder(spark, "segments"))
-    model = run.save_and_reload(take_logs, assemble, scale, centres)
-    run.report({"squared_distance": centres.summary.trainingCost})
+    model = run.save_and_reload(take_logs, assemble, scale, assign)
+    run.report({"squared_distance": squared_distance})
     return model.transform(players).select(*players.columns, "segment")

@@ -48,6 +48,15 @@ def flag_members(players: DataFrame, members: DataFrame, flag: str) -> DataFrame
     return players.join(marks, "user_id", "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def lookup_by_keys(table: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The rows of a few ids, in the order asked for, with that place from 1 as ``ord``.
+
+    The ids reach the scan as a filter. For a table of ids, use a join instead.
+    """
+    place = F.array_position(F.lit(list(ids)).cast("array<string>"), F.col("user_id")).cast("int")
+    return table.where(F.col("user_id").isin(list(ids))).withColumn("ord", place).orderBy("ord")
+
+
 def lacks_name(placeholders: Sequence[str]) -> Column:
     """Whether ``username`` is null, empty or exactly one of the placeholders."""
     return F.coalesce("username", F.lit("")).isin("", *placeholders)

@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.contest import MAIN_CONTEST, Contest
+from podium.contest import MAIN_CONTEST, Contest, EventFormat
 from podium.functions import payload
+from podium.functions.numbers import or_zero
+from podium.functions.reuse import reusable
 from podium.functions.times import within
+from podium.sources.files import spread_small_scan
 
 PURPLE = "decimal(29,0)"
 
@@ -32,7 +35,7 @@ def attributable(events: DataFrame) -> DataFrame:
 
 def count_rarity(rarities: Column, rarity: Column | int) -> Column:
     """How many of a draw's items have exactly this rarity."""
-    return F.array_size(rarities) - F.array_size(F.array_remove(rarities, rarity))
+    return or_zero(F.array_size(rarities) - F.array_size(F.array_remove(rarities, rarity)))
 
 
 def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
@@ -41,53 +44,16 @@ def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFram
     - ``fault``: ``bad_json``, ``bad_amount``, ``bad_rarity`` or null. A faulty event has null in
       all of the following metrics.
     - ``direct``, ``nested`` and their sum ``purple``: the amounts of a reward, otherwise 0.
-    - ``rarities``, ``items`` and ``legendaries``: the items of a draw, otherwise none.
+    - ``rarities``, and the counts ``items`` and ``legendaries``: a draw's items, otherwise none.
     - ``counted``: whether the event gives its player a score. It must be a faultless reward, or a
       faultless draw with items, and have a player and a time.
     - ``document``: the parsed payload. Payloads under unscored names are never parsed.
     """
-    layout = contest.events
     payload.allow_repeated_keys(events.sparkSession)
-    name, text, document = F.col("event_name"), F.col("payload"), F.col("document")
-    is_reward, is_draw = name.isin(*layout.reward_events), name == layout.draw_event
-    is_scored = is_reward | is_draw
-    drawn = payload.json_array_field(document, layout.items_path, layout.rarity_field)
-    texts = {
-        "direct": F.when(is_reward, payload.json_path_text(document, layout.direct_amount_path)),
-        "nested": F.when(is_reward, payload.json_path_text(document, layout.nested_amount_path)),
-        "rarities": F.when(is_draw, drawn).otherwise(F.array()),
-        "fault": F.when(is_scored & text.isNotNull() & ~payload.is_readable(document), "bad_json"),
-    }
-
-    direct, nested, rarities, fault = map(F.col, texts)
-    amounts = payload.amount_or_zero(direct), payload.amount_or_zero(nested)
-    odd_rarity = F.exists(rarities, lambda r: r.isNotNull() & r.try_cast("int").isNull())
-    odd_amount = amounts[0].isNull() | amounts[1].isNull()
-    verdict = F.coalesce(fault, F.when(odd_amount, "bad_amount").when(odd_rarity, "bad_rarity"))
-
-    sound = fault.isNull()
-    values = {
-        "direct": F.when(sound, amounts[0]),
-        "nested": F.when(sound, amounts[1]),
-        "rarities": F.when(sound, rarities.try_cast("array<int>")),
-    }
-    has_owner = F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
-    items = F.array_size(rarities)
-    totals = {
-        "purple": (direct.cast("decimal(19,0)") + nested).cast(PURPLE),
-        "items": items.cast("bigint"),
-        "legendaries": count_rarity(rarities, contest.bonus_rarity).cast("bigint"),
-        "counted": sound & has_owner & name.isNotNull() & (is_reward | (items > 0)),
-    }
-    return (
-        events.withColumn("document", F.when(is_scored, payload.parse_payload(text)))
-        .withColumns(texts)
-        # Exploding one element keeps filters on the metrics from being pushed below this point,
-        # where each of them would parse the payload again.
-        .withColumn("fault", F.explode(F.array(verdict)))
-        .withColumns(values)
-        .withColumns(totals)
-    )
+    metrics = spread_small_scan(events, "created_at")
+    for step in (*_reading_steps(contest.events), _metric_step(contest)):
+        metrics = metrics.withColumns(step)
+    return metrics.drop("unreadable", "drawn")
 
 
 def scored_events(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
@@ -113,3 +79,48 @@ def explode_items(metrics: DataFrame, *columns: Column | str) -> DataFrame:
         .withColumn("item_no", F.col("item_no") + 1)
         .drop("rarities")
     )
+
+
+@reusable
+def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
+    name, text, document = map(F.col, ("event_name", "payload", "document"))
+    is_reward, is_draw = name.isin(*layout.reward_events), name == layout.draw_event
+    inspected = (is_reward | is_draw) & text.isNotNull()
+    drawn = payload.json_array_field(document, layout.items_path, layout.rarity_field)
+    texts = {
+        "unreadable": inspected & ~payload.is_readable(document),
+        "direct": F.when(is_reward, payload.json_path_text(document, layout.direct_amount_path)),
+        "nested": F.when(is_reward, payload.json_path_text(document, layout.nested_amount_path)),
+        "drawn": F.when(is_draw, drawn),
+    }
+    numbers = {
+        "direct": payload.amount_or_zero(F.col("direct")),
+        "nested": payload.amount_or_zero(F.col("nested")),
+        "rarities": F.col("drawn").try_cast("array<int>"),
+    }
+    fault = (
+        F.when(F.col("unreadable"), "bad_json")
+        .when(F.expr("direct IS NULL OR nested IS NULL"), "bad_amount")
+        .when(payload.cast_lost_values(F.col("drawn"), F.col("rarities")), "bad_rarity")
+    )
+    parsed = {"document": F.when(inspected, payload.parse_payload(text))}
+    # Exploding one element keeps filters on the metrics from being pushed below this point, where
+    # each of them would parse the payload again.
+    return parsed, texts, numbers, {"fault": F.explode(F.array(fault))}
+
+
+@reusable
+def _metric_step(contest: Contest) -> dict[str, Column]:
+    rarities, sound = F.col("rarities"), F.expr("fault IS NULL")
+    values = {
+        "direct": F.col("direct"),
+        "nested": F.col("nested"),
+        "rarities": rarities,
+        "purple": F.expr("CAST(direct AS DECIMAL(19, 0)) + nested").cast(PURPLE),
+        "items": or_zero(F.array_size(rarities)).cast("bigint"),
+        "legendaries": count_rarity(rarities, contest.bonus_rarity).cast("bigint"),
+    }
+    metrics = {name: F.when(sound, value) for name, value in values.items()}
+    has_owner = F.expr("user_id IS NOT NULL AND created_at IS NOT NULL AND event_name IS NOT NULL")
+    earns = F.col("event_name").isin(*contest.events.reward_events) | (metrics["items"] > 0)
+    return {**metrics, "counted": sound & has_owner & earns}

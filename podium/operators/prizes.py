@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import clean_number, or_zero
+from podium.functions.reuse import reusable
 from podium.operators.ordered import last_per_key
 
 USD = "decimal(18,2)"
@@ -21,18 +22,10 @@ def clean_schedule(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Lines whose rank is not a positive whole number are dropped, the last line for a rank wins,
     and an unreadable or oversized prize is 0.
     """
-    numbers = lines.select(
-        *keys,
-        *(clean_number(F.col(f"{name}_text")).alias(name) for name in ("rank", "tokens", "usd")),
-        "line_no",
-    )
-    rank = F.col("rank")
-    prizes = numbers.where((rank >= 1) & (rank == rank.try_cast("int"))).withColumns(
-        {
-            "rank": rank.try_cast("int"),
-            "tokens": or_zero(F.round("tokens").try_cast("bigint")),
-            "usd": or_zero(F.col("usd").try_cast(USD)),
-        }
+    prizes = (
+        lines.select(*keys, *_typed_cells(), "line_no")
+        .where("rank >= 1 AND rank = try_cast(rank AS INT)")
+        .withColumn("rank", F.expr("try_cast(rank AS INT)"))
     )
     return last_per_key(prizes, [*keys, "rank"], ["line_no"])
 
@@ -71,3 +64,13 @@ def pool_totals(schedule: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFra
         (F.col("total_tokens") - pool.tokens).alias("tokens_gap"),
         (F.col("total_usd") - F.lit(pool.usd)).cast(USD_TOTAL).alias("usd_gap"),
     )
+
+
+@reusable
+def _typed_cells() -> tuple[Column, ...]:
+    rank, tokens, usd = (clean_number(F.col(f"{name}_text")) for name in ("rank", "tokens", "usd"))
+    return (
+        rank.alias("rank"),
+        or_zero(F.round(tokens).try_cast("bigint")).alias("tokens"),
+        or_zero(usd.try_cast(USD)).alias("usd"),
+    )

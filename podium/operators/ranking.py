@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from podium.functions.numbers import decimal_or_zero, or_zero
+from podium.functions.reuse import reusable
 from podium.operators.ordered import Order, with_position, with_running
 
 METRICS = ("score", "purple", "legendaries")
@@ -22,14 +25,26 @@ ONE_TASK_ROWS = 100_000
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def board_order() -> list[Column]:
+@reusable
+def board_order() -> Order:
     """Best metrics first, then the id in code-point order, so "10" comes before "9"."""
-    return [*map(F.desc, METRICS), F.asc("user_id")]
+    return (*map(F.desc, METRICS), F.asc("user_id"))
 
 
-def rank_order(last_resort: str = "user_id") -> list[Column]:
+def score_order(scores: DataFrame) -> Order:
+    """Board order for scores from any query, where null or unreadable metrics sort as 0."""
+    numeric = {f.name.lower() for f in scores.schema if isinstance(f.dataType, NumericType)}
+    values = (
+        or_zero(name) if name in numeric else decimal_or_zero(F.col(name).cast("string"))
+        for name in METRICS
+    )
+    return [*(value.desc() for value in values), F.asc("user_id")]
+
+
+@reusable
+def rank_order(last_resort: str) -> Order:
     """Best metrics first, then the name in Unicode root collation (a, A, b, B)."""
-    return [*map(F.desc, METRICS), F.collate("username", "UNICODE").asc(), F.asc(last_resort)]
+    return (*map(F.desc, METRICS), F.collate("username", "UNICODE").asc(), F.asc(last_resort))
 
 
 def first_n(df: DataFrame, order: Order, n: int, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +67,7 @@ def first_n(df: DataFrame, order: Order, n: int, name: str, keys: Sequence[str]
 
 def sort_scores(scores: DataFrame) -> DataFrame:
     """All rows in board order, by a distributed sort."""
-    return scores.orderBy(*board_order())
+    return scores.orderBy(*score_order(scores))
 
 
 def top_n_by_id(players: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import or_zero
+from podium.functions.reuse import reusable
 from podium.functions.times import period_index
 from podium.operators.metrics import PURPLE, counted_events, filter_event_names
 
@@ -26,12 +27,13 @@ def with_score(totals: DataFrame, rate: Column | Decimal) -> DataFrame:
     return totals.withColumn("score", boosted_score("purple", "legendaries", rate))
 
 
-def metric_sums() -> list[Column]:
+@reusable
+def metric_sums() -> tuple[Column, ...]:
     """The aggregates that total ``purple`` and ``legendaries`` under the same names."""
-    return [
+    return (
         or_zero(F.sum("purple")).cast(PURPLE).alias("purple"),
         or_zero(F.sum("legendaries")).alias("legendaries"),
-    ]
+    )
 
 
 def score_events(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:

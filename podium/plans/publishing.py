@@ -18,8 +18,7 @@ from podium.contest import MAIN_CONTEST, Contest, utc
 from podium.functions.times import EPOCH
 from podium.operators.contests import events_by_contest
 from podium.operators.eligibility import eligible_accounts
-from podium.operators.plugins import custom_eligibility, custom_scores
-from podium.operators.ranking import BOARD_COLUMNS, first_n, project_board
+from podium.operators.ranking import BOARD_COLUMNS, first_n, project_board, score_order
 from podium.plans.leaderboard import contenders
 from podium.plans.publisher import (
     Outputs,
@@ -29,14 +28,13 @@ from podium.plans.publisher import (
     fault_totals,
     publish_board,
     publish_leaderboard,
-    score_order,
     scores_of,
     tally_players,
 )
 from podium.sources.csv_files import read_denylist, read_players, write_csv, write_players
 from podium.sources.embedded import embedded_copy
 from podium.sources.jdbc import DatabaseSource, read_accounts, read_events
-from podium.sources.scratch import pin, stage, work_folder
+from podium.sources.scratch import stage, work_folder
 from podium.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -188,10 +186,8 @@ def custom_score_board(
     """Publish a board whose scores come from a SQL query; all other rules stay."""
     tables = Tables(spark, data_dir, verify=True)
     outputs = Outputs.under(output_dir or work_folder(spark, "custom-scores"))
-    eligible, deny_list = eligible_accounts(tables.accounts, contest), tables.deny_list
-    scores = pin(custom_scores(query, tables.events, contest))
-    export_scores(scores, outputs.scores_path)
-    publish_board(scores, eligible, deny_list, outputs.board_path, contest.board_size)
+    sources = tables.events, tables.accounts, tables.deny_list
+    publish_leaderboard(*sources, outputs, contest, scoring_query=query)
     return _numbered_board(spark, outputs, contest)
 
 
@@ -205,9 +201,8 @@ def custom_eligibility_board(
     """Publish a board whose eligible players and names come from a SQL query."""
     tables = Tables(spark, data_dir, verify=True)
     outputs = Outputs.under(output_dir or work_folder(spark, "custom-eligibility"))
-    scores, _ = checked_scores(tables.events, contest)
-    eligible = custom_eligibility(query, scores, tables.accounts, contest)
-    publish_board(scores, eligible, tables.deny_list, outputs.board_path, contest.board_size)
+    sources = tables.events, tables.accounts, tables.deny_list
+    publish_leaderboard(*sources, outputs, contest, eligibility_query=query)
     return _numbered_board(spark, outputs, contest)
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Inputs of this many bytes per core are worth spreading out, but have fewer row groups than cores.
+_NARROW_SCAN_BYTES = range(2**18, 2**22)
 
 
 class Folder:
@@ -25,6 +29,9 @@ class Folder:
         entries = self._files.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str = "") -> int:
+        return self._files.getFileStatus(self._at(name)).getLen()
+
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
 
@@ -52,3 +59,17 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
+
+
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work per row.
+
+    Any larger input already has enough splits, and is returned as it is, without a shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if df.isStreaming else df._jdf.inputFiles()
+    if len(files) >= cores:
+        return df
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    return df.repartition(cores, key) if size // cores in _NARROW_SCAN_BYTES else df

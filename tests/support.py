@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,8 +14,11 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from podium.contest import utc
+from podium.sources.store import StoredTable
 from podium.sources.tables import SCHEMAS
 
 CLAIM, UNLOCK, DRAW = "ClaimChallengesAction", "UnlockChallengeAction", "SpendGachaAction"
@@ -63,14 +68,14 @@ def after(**duration: float) -> datetime:
     return MID + timedelta(**duration)
 
 
+def arrow_table(schema: str, values: list[tuple]) -> pa.Table:
+    """Rows with a DDL schema, or with that of the input table of this name."""
+    layout = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in values], layout)
+
+
 def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
-    """A DataFrame with a DDL schema, or with that of the input table of this name."""
-    empty = spark.createDataFrame([], SCHEMAS.get(schema, schema))
-    if not values:
-        return empty.limit(0)
-    layout = empty.limit(0).toArrow().schema
-    columns = [pa.array(column, field.type) for column, field in zip(zip(*values), layout)]
-    return spark.createDataFrame(pa.table(columns, schema=layout), empty.schema)
+    return spark.createDataFrame(arrow_table(schema, values), SCHEMAS.get(schema, schema))
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
@@ -80,6 +85,27 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, function: Callable, kind: str, values: Iterable) -> list:
+    """Apply a column function to each value."""
+    df = frame(spark, f"value {kind}", [(value,) for value in values])
+    return df.select(function(df["value"]).alias("result")).toArrow()["result"].to_pylist()
+
+
+def accounts_for(*users: str) -> list[tuple]:
+    """Eligible accounts that are named after their ids."""
+    return [(user, f"name of {user}", EARLY_SIGNUP) for user in users]
+
+
+def csv_records(spark: SparkSession, path: str) -> list[list[str]]:
+    """The header and records of the current export at a path, as a standard reader sees them."""
+    [folder] = StoredTable(spark, path).folders()
+    records = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as file:
+            records += list(csv.reader(file))[1 if records else 0 :]
+    return records
+
+
 def sql_result(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
