@@ -101,5 +101,5 @@ def _publish(options: argparse.Namespace) -> None:
         settings.scoring_query,
         settings.eligibility_query,
     )
-    current = {name: StoredTable(spark, path).folders()[0] for name, path in asdict(outputs).items()}
+    current = {key: StoredTable(spark, path).folders()[0] for key, path in asdict(outputs).items()}
     print(json.dumps({**asdict(report), **current}))

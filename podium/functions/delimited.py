@@ -40,14 +40,16 @@ class Quoting:
         cells = F.lit(None)
         for name, mark in SEPARATORS.items():
             pattern = F.lit(f"{mark}({self.cell.format(separator=mark)})")
-            found = F.regexp_extract_all(F.concat(F.lit(mark), record), pattern)
+            quoted = F.regexp_extract_all(F.concat(F.lit(mark), record), pattern)
+            found = F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
             cells = F.when(separator == name, found).otherwise(cells)
         return cells
 
     def unquote(self, raw_cell: Column) -> Column:
         """Drop the quotes that open and close quoting, and halve the doubled ones inside it."""
         inner = F.regexp_replace(raw_cell, self.quoted_part, "$1")
-        return F.replace(inner, F.lit('""'), F.lit('"'))
+        halved = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(raw_cell.contains('"'), halved).otherwise(raw_cell)
 
     def cells(self, record: Column, separator: Column) -> Column:
         return F.transform(self.raw_cells(record, separator), self.unquote)

@@ -70,7 +70,7 @@ def cast_lost_values(texts: Column, integers: Column) -> Column:
 
     # Joining with and without a filler counts the nulls. A lambda would end code generation.
     def nulls(array: Column) -> Column:
-        return F.octet_length(F.array_join(array, "", "_")) - F.octet_length(F.array_join(array, ""))
+        return F.length(F.array_join(array, "", "_")) - F.length(F.array_join(array, ""))
 
     has_null = F.get(F.sort_array(integers), 0).isNull()
     return has_null & (nulls(integers.cast("array<string>")) > nulls(texts))

@@ -1,0 +1,60 @@
+"""A shortcut past the JSON parser for plain payloads, which nearly all of them are.
+
+A payload is plain if it is a compact object without escapes whose last member holds nothing but
+the wanted value. A pattern can then both prove it valid and find that value, at a fraction of the
+cost of parsing. Whatever does not match goes to the parser, so no result depends on the shortcut.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_INTEGER = r"(?:-?[1-9][0-9]{0,17}+|0)"
+_WANTED_INTEGER = f'(?:{_INTEGER}|"{_INTEGER}")'
+_SCALAR = rf'{_INTEGER}|"[\w -]*+"'
+_DEEPEST_OTHER_MEMBER = 3
+
+
+def integer_member(payload: Column, paths: Sequence[str]) -> Column:
+    """The last member of a plain payload with an integer at one of the paths; otherwise empty."""
+    return _last_member(payload, paths, _WANTED_INTEGER)
+
+
+def integer_at(member: Column, path: str) -> Column:
+    """The text of the integer in an `integer_member`, or null unless it lies at this path."""
+    digits = F.btrim(F.substring_index(member, ":", -1), F.lit('"}'))
+    return F.when(member.startswith(_opening(path)), digits)
+
+
+def array_member(payload: Column, path: str, field: str) -> Column:
+    """Like `integer_member`, for an array of flat objects that each end in an integer ``field``."""
+    element = rf'\{{(?:"(?!{re.escape(field)}")\w++":(?:{_SCALAR}),)*+'
+    element += rf'"{re.escape(field)}":{_WANTED_INTEGER}\}}'
+    return _last_member(payload, [path], rf"\[{element}(?:,{element})*+\]")
+
+
+def array_integers(member: Column) -> Column:
+    """The texts of the field in the elements of an `array_member`."""
+    return F.regexp_extract_all(member, F.lit(r':"?(-?[0-9]++)"?\}'))
+
+
+def _last_member(payload: Column, paths: Sequence[str], value: str) -> Column:
+    first_keys = "|".join(sorted({re.escape(path.split(".")[0]) for path in paths}))
+    others = rf'(?:"(?!(?:{first_keys})")\w++":{_value(_DEEPEST_OTHER_MEMBER)},)*+'
+    wanted = "|".join(re.escape(_opening(path)) + value + r"\}" * path.count(".") for path in paths)
+    return F.regexp_extract(payload, rf"\A\{{{others}({wanted})\}}\z", 1)
+
+
+def _opening(path: str) -> str:
+    return "{".join(f'"{key}":' for key in path.split("."))
+
+
+def _value(depth: int) -> str:
+    if depth == 0:
+        return f"(?:{_SCALAR})"
+    member = rf'"\w++":{_value(depth - 1)}'
+    return rf"(?:\{{{member}(?:,{member})*+\}}|{_SCALAR})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podium.contest import Contest
 from podium.functions.numbers import floor_div
 from podium.functions.times import MINUTE, period_index
-from podium.operators.graph import wallet_edges, with_wallet_players
+from podium.operators.graph import wallet_edges
 from podium.operators.metrics import attributable, counted_events
 from podium.operators.scoring import metric_sums
 
@@ -48,7 +48,7 @@ def pace(events: DataFrame) -> DataFrame:
 def wallet_sharing(wallet_links: DataFrame) -> DataFrame:
     """Each linked player's number of ``wallets``, and the ``partners`` on the most crowded one."""
     return (
-        with_wallet_players(wallet_edges(wallet_links))
+        wallet_edges(wallet_links)
         .groupBy("user_id")
         .agg(F.count("*").alias("wallets"), (F.max("wallet_players") - 1).alias("partners"))
     )

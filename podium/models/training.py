@@ -56,7 +56,8 @@ def classify(players: DataFrame, features: Sequence[str], label: str, run: Model
     reported for the test players. If the train players lack a label, the chance is a constant.
     """
     examples = pin(with_split(players).withColumn("label", F.col(label).cast("double")))
-    sizes = {(r.split, r.label): r["count"] for r in examples.groupBy("split", "label").count().collect()}
+    groups = examples.groupBy("split", "label").count().collect()
+    sizes = {(split, outcome): size for split, outcome, size in groups}
     yes, no = sizes.get(("train", 1), 0), sizes.get(("train", 0), 0)
 
     if yes and no:

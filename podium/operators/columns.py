@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +45,13 @@ def conform_columns(
     return df.select(*(columns[name].alias(name) for name in (*required, *defaults)))
 
 
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate tables that have the same columns, keeping repeated rows."""
-    return reduce(lambda left, right: left.unionByName(right), batches)
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate one or more tables that have the same columns, keeping repeated rows."""
+    if len(batches) == 1:
+        return batches[0]
+    # Halving keeps the planning time low when there are hundreds of them.
+    middle = len(batches) // 2
+    return union_batches(batches[:middle]).unionByName(union_batches(batches[middle:]))
 
 
 def _fail_if_missing(missing: Sequence[str], df: DataFrame, what: str) -> None:

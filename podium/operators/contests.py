@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
+from podium.functions.numbers import or_zero
 from podium.functions.times import DAY, period_index, within
 from podium.operators.eligibility import admissible_accounts, drop_denied, filter_signup_before
+from podium.operators.joins import SaltedRows
 from podium.operators.metrics import count_rarity, scored_events
 from podium.operators.ranking import top_n_by_id, top_n_by_name
 from podium.operators.scoring import metric_sums, with_score
@@ -16,36 +18,39 @@ from podium.operators.scoring import metric_sums, with_score
 def events_by_contest(
     events: DataFrame, contests: DataFrame, shared: Contest = MAIN_CONTEST
 ) -> DataFrame:
-    """Each scored event, once for every contest whose window holds it, with ``contest_id``.
+    """Each scored event, once for every contest whose window holds it, with its rules.
 
     ``legendaries`` follows that contest's bonus rarity. Payloads are parsed once, before the join,
     and the join is on the day, so an event meets only the contests that run on its day.
     """
-    span = contests.agg(F.unix_micros(F.min("starts_at")), F.unix_micros(F.max("ends_at"))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+    windows = contests.where("starts_at < ends_at")
+    first_day, last_day = period_index("starts_at", DAY), period_index("ends_at", DAY)
+    *span, contest_days = windows.agg(
+        or_zero(F.unix_micros(F.min("starts_at"))),
+        or_zero(F.unix_micros(F.max("ends_at"))),
+        or_zero(F.sum(last_day - first_day + 1)),
+    ).first()
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
     metrics = scored_events(events.where(within(F.col("created_at"), first, last)), shared)
 
-    days = F.sequence(period_index("starts_at", DAY), period_index("ends_at", DAY))
-    running = contests.where("starts_at < ends_at").select(
-        "contest_id", "starts_at", "ends_at", "bonus_rarity", F.explode(days).alias("day")
-    )
+    running = windows.drop("title").withColumn("day", F.explode(F.sequence(first_day, last_day)))
     legendaries = count_rarity(F.col("rarities"), F.col("bonus_rarity")).cast("bigint")
     return (
-        metrics.withColumn("day", period_index("created_at", DAY))
-        .join(running, "day")
-        .where(within(F.col("created_at"), F.col("starts_at"), F.col("ends_at")))
+        SaltedRows(metrics.withColumn("day", period_index("created_at", DAY)), "day")
+        .join(running, most_rows=contest_days)
+        .where("created_at >= starts_at AND created_at < ends_at")
         .withColumn("legendaries", legendaries)
-        .drop("day", "starts_at", "ends_at", "bonus_rarity")
+        .drop("day")
     )
 
 
 def score_contests(
     events: DataFrame, contests: DataFrame, shared: Contest = MAIN_CONTEST
 ) -> DataFrame:
-    """One row per contest and scored player, with the metrics and the contest's own columns."""
+    """One row per contest and scored player, with the metrics and the rules that apply next."""
+    rules = ("contest_id", "bonus_rate", "signup_before", "board_size", "last_paid_rank")
     counted = events_by_contest(events, contests, shared).where("counted")
-    totals = counted.groupBy("contest_id", "user_id").agg(*metric_sums())
-    return with_score(totals.join(contests, "contest_id"), F.col("bonus_rate"))
+    return with_score(counted.groupBy(*rules, "user_id").agg(*metric_sums()), F.col("bonus_rate"))
 
 
 def rank_contests(

@@ -2,119 +2,129 @@
 
 Edges run from player to wallet, never from player to player, so a wallet with n players costs
 n rows and not n squared. Everything that passes through a wallet is a minimum or a sum, which
-tasks reduce before the shuffle.
+tasks reduce before the shuffle, and joins on a player or a wallet are salted where needed.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.numbers import or_zero
 from podium.operators.columns import union_batches
+from podium.operators.eligibility import flag_members
+from podium.operators.joins import SaltedRows
 from podium.sources.scratch import pin, stage
 
+# How often the loops cut their lineage, and how often they reset Spark's size estimates.
+_JOINS_PER_PLAN = 10
+_PASSES_PER_STAGE = 4
 
-def wallet_edges(wallet_links: DataFrame) -> DataFrame:
-    """Every distinct pair of a player and a wallet that they ever linked."""
-    return wallet_links.where("wallet != ''").select("user_id", "wallet").distinct()
 
+def wallet_edges(wallet_links: DataFrame) -> DataFrame:
+    """Every distinct pair of a player and a wallet that they ever linked.
 
-def with_wallet_players(edges: DataFrame) -> DataFrame:
-    """Add ``wallet_players``, the number of players of the edge's wallet."""
-    return edges.join(edges.groupBy("wallet").agg(F.count("*").alias("wallet_players")), "wallet")
+    Each has the number of ``wallet_players``, and the smallest of their ids as the ``hub``.
+    """
+    pairs = pin(wallet_links.where("wallet != ''").select("user_id", "wallet").distinct())
+    wallets = pairs.groupBy("wallet").agg(
+        F.count("*").alias("wallet_players"), F.min("user_id").alias("hub")
+    )
+    return SaltedRows(pairs, "wallet").join(wallets)
 
 
 def player_rings(edges: DataFrame) -> DataFrame:
     """Label every player who shares a wallet with a ``ring`` that all connected players have.
 
-    The label is the id of one of the ring's players. Players who share no wallet have no row.
+    The label is the id of one of the ring's players.
     """
-    hubs = edges.groupBy("wallet").agg(F.min("user_id").alias("hub"))
-    spokes = edges.join(hubs, "wallet").where("user_id != hub").select("user_id", "hub")
+    spokes = edges.where("user_id != hub").select("user_id", "hub")
     return connected_components(spokes).toDF("user_id", "ring")
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component`` for an undirected graph given as two columns, without loops.
 
-    Each pass merges every node into the first of itself and its neighbours, in an order that is
-    hashed anew for the pass. Chains and stars alike shrink by a constant factor that way, so the
-    number of passes is logarithmic and each works on fewer rows than the one before.
+    Each pass merges every node into the first of itself and its neighbours: by id in the first
+    pass, and then in an order that is hashed anew each time. Chains and stars alike shrink by a
+    constant factor that way, so there are logarithmically many passes over ever fewer rows.
     """
-    links = pin(pairs.toDF("a", "b"))
-    merges = []
-    while not merges or not links.isEmpty():
-        parents = stage(_first_neighbours(links, seed=len(merges)))
-        merges.append(parents)
-        moved = links.join(parents.toDF("a", "x"), "a").join(parents.toDF("b", "y"), "b")
-        ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-        links = pin(moved.where("x != y").select(*ends).distinct())
-
-    labels = merges.pop()
-    for parents in reversed(merges):
-        followed = parents.join(labels.toDF("parent", "root"), "parent", "left")
-        labels = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    return labels.toDF("node", "component")
+    links, merges = pin(pairs.toDF("a", "b")), []
+    while size := links.count():
+        parents = pin(_first_neighbours(links, seed=len(merges)))
+        merges.append((parents, 2 * size))
+        for end in ("a", "b"):
+            by_end = SaltedRows(links, end, most_rows=size)
+            links = by_end.join(parents.toDF(end, f"new_{end}"), most_rows=2 * size)
+        links = links.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        cut_lineage = pin if len(merges) % _PASSES_PER_STAGE else stage
+        links = cut_lineage(links.where("a != b").distinct())
+
+    labels, labelled = links.toDF("node", "component"), 0
+    for number, (parents, nodes) in enumerate(reversed(merges), 1):
+        by_parent = SaltedRows(parents, "parent", most_rows=nodes)
+        followed = by_parent.join(labels.toDF("parent", "root"), "left", most_rows=labelled)
+        labels, labelled = followed.selectExpr("node", "coalesce(root, parent) AS component"), nodes
+        if number % _JOINS_PER_PLAN == 0:
+            labels = stage(labels)
+    return labels
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest of ``sources``, and that ``source``, for every player they reach.
 
     A breadth-first search from all sources at once; of equally near ones the smallest id wins.
+    A level with few links is broadcast, so the long tail of a search never shuffles the edges.
     """
-    shared = stage(with_wallet_players(edges).where("wallet_players > 1").drop("wallet_players"))
-    start = sources.join(edges, "user_id", "left_semi")
-    levels = [stage(start.select("user_id", F.lit(0).alias("hops"), start.user_id.alias("source")))]
+    edges = pin(edges)
+    degrees = edges.groupBy("user_id").agg(F.expr("count_if(wallet_players > 1) AS links"))
+    shared = edges.where("wallet_players > 1").select("user_id", "wallet")
+    shared = pin(SaltedRows(shared, "user_id").join(degrees))
+    by_player, by_wallet = SaltedRows(shared, "user_id"), SaltedRows(shared, "wallet")
+
+    start = degrees.join(sources, "user_id", "left_semi")
+    levels = [pin(start.selectExpr("user_id", "links", "user_id AS source", "0 AS hops"))]
     nearest = F.min("source").alias("source")
-    for hops in count(1):
-        wallets = levels[-1].join(shared, "user_id").groupBy("wallet").agg(nearest)
-        reached = wallets.join(shared, "wallet").groupBy("user_id").agg(nearest)
+    while links := levels[-1].agg(F.sum("links")).first()[0]:
+        frontier = levels[-1].where("links > 0").select("user_id", "source")
+        wallets = by_player.join(frontier, most_rows=links).groupBy("wallet").agg(nearest)
+        reached = by_wallet.join(wallets, most_rows=links).groupBy("user_id", "links").agg(nearest)
         # The neighbours of a level lie in it, in the level before or in the next one.
         new = reached.join(union_batches(levels[-2:]), "user_id", "left_anti")
-        level = stage(new.select("user_id", F.lit(hops).alias("hops"), "source"))
-        if level.isEmpty():
-            return union_batches(levels)
-        levels.append(level)
+        levels.append(pin(new.withColumn("hops", F.lit(len(levels)))))
+    return union_batches(levels).select("user_id", "hops", "source")
 
 
-def spread_risk(edges: DataFrame, players: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Add ``risk`` to ``players``, who have the columns ``denied`` and ``wallets`` (how many).
+def spread_risk(edges: DataFrame, denied: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Every player's ``risk`` after some steps.
 
-    Denied players stay at 1 and the others start at 0. In each step a wallet takes the mean risk
-    of its players, and a player ``damping`` times the mean of their wallets. Only non-zero risks
-    are carried from step to step.
+    The ``denied`` ids stay at 1 and the others start at 0. In each step a wallet takes the mean
+    risk of its players, and a player ``damping`` times the mean of their wallets. Only non-zero
+    risks are carried from step to step.
     """
-    weighted = stage(
-        with_wallet_players(edges)
-        .join(players, "user_id")
-        .select(
-            "user_id",
-            "wallet",
-            "denied",
-            (1 / F.col("wallet_players")).alias("to_wallet"),
-            (damping / F.col("wallets")).alias("to_player"),
-        )
-    )
-    fixed = weighted.where("denied").select("wallet", F.col("to_wallet").alias("share"))
+    edges = pin(edges)
+    linked = edges.groupBy("user_id").agg(F.count("*").alias("wallets"))
+    players = pin(flag_members(linked, denied, "denied"))
+    weighted = stage(SaltedRows(edges.drop("hub"), "user_id").join(players))
+    fixed = weighted.where("denied").selectExpr("wallet", "1 / wallet_players AS share")
     free = weighted.where("NOT denied")
-    shares = fixed
-    for _ in range(steps):
-        wallets = shares.groupBy("wallet").agg(F.sum("share").alias("value"))
-        risk = F.sum(F.col("value") * F.col("to_player")).alias("risk")
-        risks = pin(free.join(wallets, "wallet").groupBy("user_id").agg(risk))
-        passed_on = (F.col("risk") * F.col("to_wallet")).alias("share")
-        shares = fixed.unionByName(free.join(risks, "user_id").select("wallet", passed_on))
-    final = F.when(F.col("denied"), 1.0).otherwise(or_zero("risk"))
-    return players.join(risks, "user_id", "left").withColumn("risk", final)
+    by_player, by_wallet = SaltedRows(free, "user_id"), SaltedRows(free, "wallet")
+
+    wallet_mean = F.sum("share").alias("value")
+    player_mean = (damping * F.expr("sum(value / wallets)")).alias("risk")
+    shares, risks = fixed, players.selectExpr("user_id", "0D AS risk")
+    for step in range(1, steps + 1):
+        wallets = shares.groupBy("wallet").agg(wallet_mean)
+        risks = by_wallet.join(wallets).groupBy("user_id").agg(player_mean)
+        if 2 * step % _JOINS_PER_PLAN == 0:
+            risks = pin(risks)
+        passed_on = by_player.join(risks).selectExpr("wallet", "risk / wallet_players AS share")
+        shares = fixed.unionByName(passed_on)
+    final = "if(denied, 1, coalesce(risk, 0)) AS risk"
+    return players.join(risks, "user_id", "left").selectExpr("user_id", "denied", final)
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("parent"))
-    return offers.groupBy("node").agg(F.min_by("parent", priority("parent")).alias("parent"))
+    priority = f"xxhash64({seed}, {{}})".format if seed else str
+    first = f"if({priority('a')} < {priority('b')}, a, b) AS parent"
+    offers = links.selectExpr("explode(array(a, b)) AS node", first)
+    return offers.groupBy("node").agg(F.expr(f"min_by(parent, {priority('parent')}) AS parent"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest, EventFormat
-from podium.functions import payload
+from podium.functions import payload, plain_payload
 from podium.functions.numbers import or_zero
 from podium.functions.reuse import reusable
 from podium.functions.times import within
@@ -47,13 +47,14 @@ def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFram
     - ``rarities``, and the counts ``items`` and ``legendaries``: a draw's items, otherwise none.
     - ``counted``: whether the event gives its player a score. It must be a faultless reward, or a
       faultless draw with items, and have a player and a time.
-    - ``document``: the parsed payload. Payloads under unscored names are never parsed.
+
+    Payloads under unscored names are never looked at.
     """
     payload.allow_repeated_keys(events.sparkSession)
     metrics = spread_small_scan(events, "created_at")
     for step in (*_reading_steps(contest.events), _metric_step(contest)):
         metrics = metrics.withColumns(step)
-    return metrics.drop("unreadable", "drawn")
+    return metrics.drop("plain", "document", "unreadable", "drawn")
 
 
 def scored_events(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
@@ -83,14 +84,25 @@ def explode_items(metrics: DataFrame, *columns: Column | str) -> DataFrame:
 
 @reusable
 def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
-    name, text, document = map(F.col, ("event_name", "payload", "document"))
+    name, text, plain, document = map(F.col, ("event_name", "payload", "plain", "document"))
     is_reward, is_draw = name.isin(*layout.reward_events), name == layout.draw_event
-    inspected = (is_reward | is_draw) & text.isNotNull()
-    drawn = payload.json_array_field(document, layout.items_path, layout.rarity_field)
+    paths = {"direct": layout.direct_amount_path, "nested": layout.nested_amount_path}
+    items = layout.items_path, layout.rarity_field
+    shortcut = F.when(is_reward, plain_payload.integer_member(text, list(paths.values()))).when(
+        is_draw, plain_payload.array_member(text, *items)
+    )
+    needs_parser = plain == ""
+
+    def either(parsed: Column, matched: Column) -> Column:
+        return F.when(needs_parser, parsed).otherwise(matched)
+
+    def amount(path: str) -> Column:
+        return either(payload.json_path_text(document, path), plain_payload.integer_at(plain, path))
+
+    drawn = either(payload.json_array_field(document, *items), plain_payload.array_integers(plain))
     texts = {
-        "unreadable": inspected & ~payload.is_readable(document),
-        "direct": F.when(is_reward, payload.json_path_text(document, layout.direct_amount_path)),
-        "nested": F.when(is_reward, payload.json_path_text(document, layout.nested_amount_path)),
+        "unreadable": needs_parser & ~payload.is_readable(document),
+        **{source: F.when(is_reward, amount(path)) for source, path in paths.items()},
         "drawn": F.when(is_draw, drawn),
     }
     numbers = {
@@ -103,10 +115,15 @@ def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
         .when(F.expr("direct IS NULL OR nested IS NULL"), "bad_amount")
         .when(payload.cast_lost_values(F.col("drawn"), F.col("rarities")), "bad_rarity")
     )
-    parsed = {"document": F.when(inspected, payload.parse_payload(text))}
-    # Exploding one element keeps filters on the metrics from being pushed below this point, where
-    # each of them would parse the payload again.
-    return parsed, texts, numbers, {"fault": F.explode(F.array(fault))}
+    return (
+        {"plain": shortcut},
+        {"document": F.when(needs_parser, payload.parse_payload(text))},
+        texts,
+        numbers,
+        # Exploding one element keeps filters on the metrics from being pushed below this point,
+        # where each of them would read the payload again.
+        {"fault": F.explode(F.array(fault))},
+    )
 
 
 @reusable

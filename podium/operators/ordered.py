@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.numbers import floor_div, magnitude_band, or_zero
-from podium.sources.scratch import pin, stage
+from podium.operators.joins import SaltedRows, shuffle_partitions
+from podium.sources.scratch import pin
 
 Order = Sequence[Column | str]
 
@@ -69,6 +70,8 @@ def with_running(
     sliced = pin(
         df.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # One slice per task. Left to itself, the window would hash several into the same one.
+        .repartitionById(shuffle_partitions(df), "_slice")
         .select(
             "*",
             F.row_number().over(in_slice).alias("_row"),
@@ -125,9 +128,10 @@ def exact_quantiles(
         for name, share in quantiles.items()
     }
     holds_one = F.exists(F.array(*places_in_band.values()), lambda place: place.between(1, rows))
-    wanted = stage(bands.where(holds_one).drop("_rows"))
+    wanted = pin(bands.where(holds_one).drop("_rows"))
 
-    counts = banded.join(wanted, [*keys, "_band"]).groupBy(*wanted.columns, value).count()
+    near = SaltedRows(banded, *keys, "_band").join(wanted, most_rows=wanted.count())
+    counts = near.groupBy(*wanted.columns, value).count()
     reached = with_running(counts, [*keys, "_band"], [value], sums={"_reached": "count"})
     return reached.groupBy(*keys).agg(
         *(

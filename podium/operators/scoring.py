@@ -18,7 +18,9 @@ SCORE = "decimal(38,2)"
 SCORE_COLUMNS = ("user_id", "score", "purple", "legendaries")
 
 
-def boosted_score(purple: Column | str, legendaries: Column | str, rate: Column | Decimal) -> Column:
+def boosted_score(
+    purple: Column | str, legendaries: Column | str, rate: Column | Decimal
+) -> Column:
     """``purple * (1 + rate * legendaries)``, with a missing metric as 0."""
     return (or_zero(purple).cast(PURPLE) * (or_zero(legendaries) * F.lit(rate) + 1)).cast(SCORE)
 

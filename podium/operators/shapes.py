@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from podium.functions import payload
 
 # In valid JSON, a letter, a quote and a colon in a row can only be the end of a key.
-_AFTER_KEY = r'(?<=[A-Za-z]":)'
+_AFTER_KEY = r':(?<=[A-Za-z]":)'
 _INTEGER_PART = _AFTER_KEY + r"[1-9][0-9]*+"
 _PLAIN_STRING = _AFTER_KEY + r'"[^"\\\x00-\x1f]*+"'
 
@@ -24,7 +24,8 @@ def profile_shapes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     the JVM, and only one of each is parsed and walked.
     """
     payload.allow_repeated_keys(events.sparkSession)
-    blanked = F.regexp_replace(F.regexp_replace("payload", _INTEGER_PART, "0"), _PLAIN_STRING, '""')
+    blanked = F.regexp_replace("payload", _INTEGER_PART, ":0")
+    blanked = F.regexp_replace(blanked, _PLAIN_STRING, ':""')
     outlines = events.groupBy(*keys, blanked.alias("outline")).agg(F.count("*").alias("rows"))
     document = payload.canonical_json(payload.parse_payload(F.col("outline")))
     otherwise = F.when(F.col("outline").isNull(), "missing").otherwise("invalid")

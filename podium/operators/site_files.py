@@ -1,7 +1,8 @@
 """Reading tables of whole text files: boards, prize schedules and deny lists.
 
-Each input row is one file, with its text in ``content``. Files are split where they are scanned,
-so reading takes no shuffle, and no group is ever larger than the one row that it came from.
+Each input row is one file, with its text in ``content``. A file is cut into records where it is
+scanned. The records are then dealt out in blocks, so that a very large file is not left to one task
+for the costly part: splitting cells and reading numbers.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from podium.functions.delimited import (
     detect_separator,
 )
 from podium.functions.numbers import clean_number, or_zero
+from podium.functions.reuse import reusable
 from podium.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from podium.functions.times import age_label
 from podium.operators.eligibility import normalize_ids
@@ -31,6 +33,8 @@ BOARD_HEADERS = ("username", "score", "purple", "legendaries", "userid")
 PRIZE_HEADERS = ("rank", "tokens", "usd")
 DENY_ID_HEADERS = ("userid", "user_id", "user id")
 
+_RECORDS_PER_BLOCK = 1000
+
 
 def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("file_kind").isin(*kinds))
@@ -44,30 +48,26 @@ def file_text() -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``text``, ``separator`` and ``header`` cells; all null for an empty file."""
-    header = F.col("header")
-    return (
-        files.withColumn("text", file_text())
-        .withColumn("header", QUOTES_ANYWHERE.first_record(F.col("text")))
-        .withColumn("separator", detect_separator(header))
-        .withColumn("header", QUOTES_ANYWHERE.cells(header, F.col("separator")))
-    )
+    for name, column in _header_steps():
+        files = files.withColumn(name, column)
+    return files
 
 
+@reusable
 def header_index(name: str) -> Column:
     """The index, from 0, of the last header cell with this name; null if there is none."""
     return F.array_max(column_indexes(F.col("header"), name))
 
 
-def split_records(headed: DataFrame) -> DataFrame:
+def split_records(headed: DataFrame, key: str) -> DataFrame:
     """One row per record: ``record_no``, from 0 for the header, and its still quoted ``cells``."""
-    records = F.posexplode(QUOTES_ANYWHERE.records(F.col("text"))).alias("record_no", "cells")
-    cells = QUOTES_ANYWHERE.raw_cells(F.col("cells"), F.col("separator"))
-    return headed.select("*", records).withColumn("cells", cells)
+    records = _in_blocks(headed, key, QUOTES_ANYWHERE.records(F.col("text")))
+    return records.withColumn("cells", _raw_cells())
 
 
 def delimited_cells(files: DataFrame, key: str) -> DataFrame:
     """One row per cell of each file, whose separator is detected from its header."""
-    cells = split_records(with_header(files)).select(
+    cells = split_records(with_header(files), key).select(
         key, "record_no", "separator", F.posexplode("cells").alias("index", "raw")
     )
     return cells.select(
@@ -85,8 +85,8 @@ def named_cells(headed: DataFrame, key: str, headers: Mapping[str, str]) -> Data
     ``headers`` maps column names to headers. A cell is null if its header or the cell is missing.
     """
     indexed = headed.withColumns({name: header_index(header) for name, header in headers.items()})
-    cells = (QUOTES_ANYWHERE.unquote(F.get("cells", F.col(name))).alias(name) for name in headers)
-    return split_records(indexed).where("record_no > 0").select(key, "record_no", *cells)
+    cells = map(_cell_at, headers)
+    return split_records(indexed, key).where("record_no > 0").select(key, "record_no", *cells)
 
 
 def board_cells(files: DataFrame, key: str) -> DataFrame:
@@ -96,8 +96,7 @@ def board_cells(files: DataFrame, key: str) -> DataFrame:
 
 def board_rows(files: DataFrame, key: str) -> DataFrame:
     """Typed board records. A missing name is empty, and a missing or unreadable metric is 0."""
-    numbers = {name: clean_number(F.col(name)) for name in METRICS}
-    return board_cells(files, key).withColumns(numbers).fillna({"username": ""})
+    return board_cells(files, key).withColumns(_metric_numbers()).fillna({"username": ""})
 
 
 def prize_rows(files: DataFrame, key: str, token_header: str = "tokens") -> DataFrame:
@@ -116,9 +115,7 @@ def deny_rows(files: DataFrame, key: str) -> DataFrame:
     text = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
     header = quoting.cells(quoting.first_record(text), comma)
     id_index = or_zero(F.array_min(column_indexes(header, *DENY_ID_HEADERS)))
-    records = files.withColumn("id_index", id_index).select(
-        key, "id_index", F.posexplode(quoting.records(text)).alias("record_no", "record")
-    )
+    records = _in_blocks(files.withColumn("id_index", id_index), key, quoting.records(text))
     cell = quoting.unquote(F.get(quoting.raw_cells(F.col("record"), comma), F.col("id_index")))
     ids = records.where("record_no > 0").select(key, cell.alias("user_id"))
     return normalize_ids(ids, "user_id").distinct()
@@ -135,7 +132,9 @@ def site_payouts(files: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame
 
 def board_states(files: DataFrame) -> DataFrame:
     """Per site, whether its ``board`` is ``missing``, ``empty`` (not even a header) or ``ok``."""
-    has_text = F.max(F.when(F.col("file_kind") == "board", file_text().isNotNull()))
+    not_blank = F.col("content").rlike(f"[^{WHITE_SPACE}{BYTE_ORDER_MARK}]")
+    not_blank = F.coalesce(not_blank, F.lit(False))
+    has_text = F.max(F.when(F.col("file_kind") == "board", not_blank))
     state = F.when(has_text, "ok").when(~has_text, "empty").otherwise("missing")
     return files.groupBy("site_id").agg(state.alias("board"))
 
@@ -154,3 +153,33 @@ def freshness(files: DataFrame, as_of: datetime) -> DataFrame:
         source.alias("source"),
         age_label(updated_at, as_of).alias("label"),
     )
+
+
+def _in_blocks(files: DataFrame, key: str, records: Column) -> DataFrame:
+    numbered = files.select("*", F.posexplode(records).alias("record_no", "record"))
+    return numbered.repartition(key, F.expr(f"record_no div {_RECORDS_PER_BLOCK}"))
+
+
+@reusable
+def _header_steps() -> tuple[tuple[str, Column], ...]:
+    return (
+        ("text", file_text()),
+        ("header", QUOTES_ANYWHERE.first_record(F.col("text"))),
+        ("separator", detect_separator(F.col("header"))),
+        ("header", QUOTES_ANYWHERE.cells(F.col("header"), F.col("separator"))),
+    )
+
+
+@reusable
+def _raw_cells() -> Column:
+    return QUOTES_ANYWHERE.raw_cells(F.col("record"), F.col("separator"))
+
+
+@reusable
+def _cell_at(index: str) -> Column:
+    return QUOTES_ANYWHERE.unquote(F.get("cells", F.col(index))).alias(index)
+
+
+@reusable
+def _metric_numbers() -> dict[str, Column]:
+    return {name: clean_number(F.col(name)) for name in METRICS}

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import floor_div, or_zero
-from podium.functions.payload import json_path_text
+from podium.functions.payload import json_path_text, parse_payload
 from podium.functions.text import lower_case
 from podium.functions.times import MINUTE, micros
 from podium.operators.eligibility import flag_denied, lacks_name
+from podium.operators.joins import SaltedRows, broadcast_if_small
 from podium.operators.metrics import attributable, counted_events, filter_event_names, scored_events
 from podium.operators.names import near_names
 from podium.operators.ordered import exact_quantiles
@@ -92,17 +93,15 @@ def reward_amount_outliers(
 ) -> DataFrame:
     """Rewards of more than ``factor`` times what their challenge usually pays (the median)."""
     events = filter_event_names(Tables(spark, data_dir).events, contest.events.reward_events)
-    challenge = json_path_text(F.col("document"), contest.events.challenge_path).try_cast("bigint")
-    rewards = pin(
-        scored_events(events, contest)
-        .where("counted AND purple > 0")
-        .select("event_id", "user_id", challenge.alias("challenge_id"), "purple")
-        .where("challenge_id IS NOT NULL")
-        .distinct()
-    )
-    usual = exact_quantiles(rewards, ["challenge_id"], "purple", {"usual_purple": Fraction(1, 2)})
+    challenge = json_path_text(parse_payload(F.col("payload")), contest.events.challenge_path)
+    paid = scored_events(events, contest).where("counted AND purple > 0")
+    columns = ("event_id", "user_id", challenge.try_cast("bigint").alias("challenge_id"), "purple")
+    rewards = pin(paid.select(*columns).distinct()).where("challenge_id IS NOT NULL")
+    median = {"usual_purple": Fraction(1, 2)}
+    usual = pin(exact_quantiles(rewards, ["challenge_id"], "purple", median))
     return (
-        rewards.join(stage(usual), "challenge_id")
+        SaltedRows(rewards, "challenge_id")
+        .join(usual, most_rows=usual.count())
         .where(F.col("purple") > F.col("usual_purple") * factor)
         .select(*rewards.columns, "usual_purple")
     )
@@ -117,6 +116,7 @@ def winner_name_lookalikes(
         "user_id", lower_case(F.col("username")).alias("name")
     )
     paid = pin(winners(contenders(tables, contest), contest).select("user_id", "rank"))
+    paid = broadcast_if_small(paid, contest.last_paid_rank)
     probes = stage(paid.join(named, "user_id").withColumnRenamed("name", "probe"))
 
     # Accounts with one name become one row. Winners stay apart, so that they can skip themselves.

@@ -7,7 +7,6 @@ finding, and the number of ``observations`` behind it. None of them learns from
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from podium.functions.times import HOUR, MINUTE, SECOND, micros, period_index, u
 from podium.operators.columns import union_batches
 from podium.operators.eligibility import flag_denied
 from podium.operators.graph import wallet_edges
+from podium.operators.joins import SaltedRows
 from podium.operators.metrics import attributable
 from podium.operators.ordered import with_running
 from podium.operators.sessions import SESSION_GAP
@@ -59,12 +59,12 @@ def unusual_play_discovery(
         "lockstep": _alike(rhythm, "timetable", limits.min_lockstep_actions),
         "signup_batch": signup_batches(tables.accounts, tables.wallet_links, limits),
     }
-    named = (found.withColumn("pattern", F.lit(name)) for name, found in by_pattern.items())
+    named = [found.withColumn("pattern", F.lit(name)) for name, found in by_pattern.items()]
     findings = pin(flag_denied(union_batches(named), tables.deny_list))
     clusters = findings.groupBy("pattern", "cluster").agg(
         F.count("*").alias("cluster_players"), F.count_if("denied").alias("cluster_denied")
     )
-    unknown = findings.where("NOT denied").join(clusters, ["pattern", "cluster"])
+    unknown = SaltedRows(findings.where("NOT denied"), "pattern", "cluster").join(clusters)
     return unknown.select("user_id", *clusters.columns, "observations")
 
 
@@ -120,10 +120,11 @@ def signup_batches(accounts: DataFrame, wallet_links: DataFrame, limits: Thresho
     """A player who is in several batches is listed with the largest."""
     signups = wallet_edges(wallet_links).join(accounts.where("created_at IS NOT NULL"), "user_id")
     batch = F.format_string("%s at hour %d", "wallet", period_index("created_at", HOUR))
-    members = signups.select("user_id", batch.alias("batch"))
+    members = pin(signups.select("user_id", batch.alias("batch")))
     batches = members.groupBy("batch").count()
     found = (
-        members.join(batches.where(F.col("count") >= limits.min_signups_in_an_hour), "batch")
+        SaltedRows(members, "batch")
+        .join(batches.where(F.col("count") >= limits.min_signups_in_an_hour))
         .groupBy("user_id")
         .agg(F.max(F.struct("count", "batch")).alias("largest"))
     )
@@ -133,8 +134,9 @@ def signup_batches(accounts: DataFrame, wallet_links: DataFrame, limits: Thresho
 def _alike(rhythm: DataFrame, fingerprint: str, min_actions: int) -> DataFrame:
     active = rhythm.where(F.col("actions") >= min_actions)
     shared = active.groupBy(fingerprint).count().where("count > 1")
-    return _findings(active.join(shared, fingerprint, "left_semi"), F.hex(fingerprint), "actions")
+    found = SaltedRows(active, fingerprint).join(shared, "left_semi")
+    return _findings(found, F.hex(fingerprint), "actions")
 
 
 def _findings(found: DataFrame, cluster: Column, observations: str) -> DataFrame:
-    return found.select("user_id", cluster.alias("cluster"), F.col(observations).alias("observations"))
+    return found.select("user_id", cluster, observations).toDF("user_id", "cluster", "observations")

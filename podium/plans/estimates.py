@@ -115,7 +115,8 @@ def approx_heavy_players(spark: SparkSession, data_dir: str, share: float = 0.00
         .groupBy(utc_date("created_at").alias("event_date"))
         .agg(F.count("*").alias("day_events"), frequent.alias("frequent"))
     )
-    players = days.select("event_date", F.inline("frequent").alias("user_id", "events"), "day_events")
+    each_player = F.inline("frequent").alias("user_id", "events")
+    players = days.select("event_date", each_player, "day_events")
     return players.where(F.col("events") >= F.col("day_events") * threshold)
 
 

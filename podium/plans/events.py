@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
-from podium.functions.payload import json_path_string
+from podium.functions.payload import json_path_string, parse_payload
 from podium.functions.times import contest_day
 from podium.operators.metrics import (
     PURPLE,
@@ -31,8 +31,9 @@ def event_metrics(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CO
 def draw_items(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST) -> DataFrame:
     """Every item of every readable draw in the log, with its banner and rarity."""
     draws = filter_event_names(Tables(spark, data_dir).events, [contest.events.draw_event])
-    banner = json_path_string(F.col("document"), contest.events.banner_path).alias("banner")
-    return explode_items(scored_events(draws, contest), "event_id", "user_id", banner)
+    banner = json_path_string(parse_payload(F.col("payload")), contest.events.banner_path)
+    metrics = scored_events(draws, contest)
+    return explode_items(metrics, "event_id", "user_id", banner.alias("banner"))
 
 
 def reward_draw_merge(

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest, utc
 from podium.operators import merges
-from podium.operators.eligibility import denied_ids, flag_members, resolve_display_name
+from podium.operators.eligibility import (
+    denied_ids,
+    distinct_ids,
+    flag_members,
+    resolve_display_name,
+)
 from podium.operators.ordered import with_running
 from podium.operators.scoring import SCORE_COLUMNS
 from podium.operators.site_files import deny_rows, of_kind
@@ -108,10 +113,21 @@ def display_name_history(
     A change that keeps the display name starts no version. A delete ends one and starts none.
     """
     tables = Tables(spark, data_dir)
-    changes = merges.changed_states(tables.account_changes).distinct()
-    states = resolve_display_name(
-        merges.snapshot_states(tables.accounts).unionByName(changes), contest.placeholder_names
+    accounts = resolve_display_name(tables.accounts, contest.placeholder_names)
+    changes = resolve_display_name(tables.account_changes, contest.placeholder_names)
+    changed = distinct_ids(changes)
+    earliest = merges.snapshot_states(accounts.join(changed, "user_id", "left_semi"))
+    versions = name_versions(earliest.unionByName(merges.changed_states(changes).distinct()))
+    untouched = accounts.join(changed, "user_id", "left_anti").select(
+        "user_id", "username", F.lit(1).alias("version")
     )
+    table = StoredTable(spark, output_dir or work_folder(spark, "name-history"))
+    table.replace(versions.unionByName(untouched, allowMissingColumns=True))
+    return table.read()
+
+
+def name_versions(states: DataFrame) -> DataFrame:
+    """Each run of a player's states with the same name, numbered, with its start and its end."""
     shown = F.when(~F.col("deleted"), F.col("username")).alias("username")
     order = merges.CHANGE_ORDER
     compared = with_running(
@@ -130,9 +146,7 @@ def display_name_history(
         (F.col("version") - F.col("opens")).cast("int").alias("version"),
         F.col("changed_at").alias("valid_to"),
     )
-    table = StoredTable(spark, output_dir or work_folder(spark, "name-history"))
-    table.replace(opened.join(closed, ["user_id", "version"], "left"))
-    return table.read()
+    return opened.join(closed, ["user_id", "version"], "left")
 
 
 def deny_list_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import display_number, display_usd, or_zero
 from podium.functions.text import escape_html
 from podium.functions.times import age_label
+from podium.operators.joins import SaltedRows
 from podium.operators.names import match_searches, search_key
 from podium.operators.ranking import METRICS
 from podium.plans.leaderboard import contest_payouts
@@ -51,7 +52,8 @@ def player_search(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CO
         .agg(F.count("*").alias("matches"), F.min("rank").alias("best_rank"))
         .join(best, "best_rank")
     )
-    return searches.join(answers, "needle", "left").select(
+    answered = SaltedRows(searches, "needle").join(answers, "left")
+    return answered.select(
         "search_id", or_zero("matches").alias("matches"), "best_rank", "user_id", "tokens"
     )
 

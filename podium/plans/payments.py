@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
+from podium.operators.joins import broadcast_if_small
 from podium.operators.merges import merge_ledger
 from podium.operators.metrics import counted_events
 from podium.operators.ordered import last_per_key
@@ -15,7 +16,7 @@ from podium.operators.prizes import prize_sums
 from podium.operators.scoring import metric_sums
 from podium.plans.leaderboard import contenders, contest_payouts, payout_table, winners
 from podium.sources.csv_files import write_csv, write_players
-from podium.sources.scratch import pin, stage, work_folder
+from podium.sources.scratch import pin, work_folder
 from podium.sources.store import KeyedTable, StoredTable
 from podium.sources.tables import Tables
 
@@ -31,7 +32,8 @@ def export_evidence(
 
     Fails if a total differs from the player's metrics. Only their payloads are parsed.
     """
-    theirs = events.join(paid.select("user_id", "rank"), "user_id")
+    ranks = broadcast_if_small(paid.select("user_id", "rank"), contest.last_paid_rank)
+    theirs = events.join(ranks, "user_id")
     evidence = counted_events(theirs, contest).select(*theirs.columns, "purple", "legendaries")
     export = StoredTable(events.sparkSession, path)
     export.replace(evidence)
@@ -77,9 +79,9 @@ def wallet_transfers(
     prizes are the row with a null wallet.
     """
     output_dir = output_dir or work_folder(spark, "transfers")
-    paid = stage(contest_payouts(spark, data_dir, contest).where("tokens > 0"))
+    paid = pin(contest_payouts(spark, data_dir, contest).where("tokens > 0"))
     links = Tables(spark, data_dir).wallet_links.where(F.col("linked_at") < contest.ends_at)
-    their_links = links.join(paid, "user_id", "left_semi")
+    their_links = links.join(broadcast_if_small(paid, contest.board_size), "user_id", "left_semi")
     addresses = last_per_key(their_links, ["user_id"], ["linked_at", "link_id"])
     prizes = pin(paid.join(addresses.where("wallet != ''"), "user_id", "left"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
-from podium.functions.text import lower_case
+from podium.functions.text import is_word, lower_case
 from podium.functions.times import HOUR, micros, utc_date
 from podium.operators.eligibility import denied_ids
 from podium.operators.metrics import counted_events
@@ -48,6 +48,37 @@ def duplicate_event_impact(
     return affected.withColumn("inflation", F.col("score") - F.col("clean_score"))
 
 
+def misnamed_event_losses(
+    spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST
+) -> DataFrame:
+    """What players lost because a client sent a scored event's name padded or in the wrong case.
+
+    Scoring matches names exactly and passes over such events without a word. ``due_score`` is the
+    player's score had they counted.
+    """
+    name, misnamed = F.col("event_name"), F.col("misnamed")
+    scored = contest.events.scored_events
+    meant = F.coalesce(*(F.when(is_word(name, known), known) for known in scored))
+    repaired = Tables(spark, data_dir).events.withColumn("misnamed", ~name.isin(*scored))
+    repaired = repaired.withColumn("event_name", F.when(misnamed, meant).otherwise(name))
+
+    def score(counts: Column) -> Column:
+        sums = (F.sum(F.when(counts, F.col(metric))) for metric in ("purple", "legendaries"))
+        return boosted_score(*sums, contest.bonus_rate)
+
+    return (
+        counted_events(repaired, contest)
+        .groupBy("user_id")
+        .agg(
+            F.count_if(misnamed).alias("misnamed_events"),
+            score(~misnamed).alias("score"),
+            score(F.lit(True)).alias("due_score"),
+        )
+        .where("misnamed_events > 0")
+        .withColumn("loss", F.col("due_score") - F.col("score"))
+    )
+
+
 def event_lateness(spark: SparkSession, data_dir: str, late_after: timedelta = HOUR) -> DataFrame:
     """Per day, how long events took to arrive, in microseconds, with exact quantiles."""
     delay = F.col("delay")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the reports on input health."""
 
 from podium.plans.events_sql import METRIC_STEPS, UTC_DATE
-from podium.plans.leaderboard_sql import DENIED_STEP, IS_DENIED, TOTALS
+from podium.plans.leaderboard_sql import DENIED_STEP, IS_DENIED, TOTALS, trimmed
 
 DUPLICATE_EVENT_IMPACT = f"""
 WITH {METRIC_STEPS},
@@ -20,6 +20,21 @@ FROM delivered JOIN clean USING (user_id)
 WHERE delivered.n > clean.n
 """
 
+MISNAMED_EVENT_LOSSES = f"""
+WITH repaired AS (
+    SELECT * REPLACE (meant AS event_name), game_events.event_name <> meant AS misnamed
+    FROM game_events
+    JOIN (VALUES ('ClaimChallengesAction'), ('UnlockChallengeAction'), ('SpendGachaAction'))
+        AS names(meant) ON lower(meant) = lower({trimmed("game_events.event_name")})
+), {METRIC_STEPS.replace("game_events", "repaired")},
+actual AS (SELECT user_id, {TOTALS} FROM counted_events WHERE NOT misnamed GROUP BY user_id),
+due AS (SELECT user_id, count(*) FILTER (misnamed) AS n, {TOTALS} FROM counted_events GROUP BY 1)
+SELECT user_id, n AS misnamed_events, coalesce(actual.score, 0) AS score, due.score AS due_score,
+       due.score - coalesce(actual.score, 0) AS loss
+FROM due LEFT JOIN actual USING (user_id)
+WHERE n > 0
+"""
+
 EVENT_LATENESS = f"""
 WITH delays AS (
     SELECT {UTC_DATE} AS event_date, epoch_us(received_at) - epoch_us(created_at) AS delay

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podium.contest import MAIN_CONTEST, Contest
 from podium.operators.eligibility import denied_ids, flag_denied
 from podium.operators.graph import nearest_sources, player_rings, spread_risk, wallet_edges
+from podium.operators.joins import SaltedRows
 from podium.operators.ranking import BOARD_COLUMNS, METRICS
 from podium.plans.leaderboard import contenders, payout_table
 from podium.sources.scratch import pin
@@ -24,14 +25,8 @@ def wallet_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked player's ring, named by its smallest id, with its players, wallets and bans."""
     tables = Tables(spark, data_dir)
     edges = pin(wallet_edges(tables.wallet_links))
-    # Each wallet is credited to one of its players, so that sums count it once.
-    keepers = edges.groupBy("wallet").agg(F.min("user_id").alias("user_id"))
-    players = (
-        edges.select("user_id")
-        .unionByName(keepers, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.count("wallet").alias("wallets"))
-    )
+    # Each wallet is credited to its hub only, so that sums count it once.
+    players = edges.groupBy("user_id").agg(F.expr("count_if(user_id = hub) AS wallets"))
     members = pin(flag_denied(with_ring(players, edges), tables.deny_list))
     rings = members.groupBy("ring").agg(
         F.min("user_id").alias("ring_id"),
@@ -39,14 +34,13 @@ def wallet_rings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("wallets").alias("ring_wallets"),
         F.count_if("denied").alias("ring_denied"),
     )
-    return members.select("user_id", "ring").join(rings, "ring").drop("ring")
+    return SaltedRows(members.select("user_id", "ring"), "ring").join(rings).drop("ring")
 
 
 def deny_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared wallets lie between each player and the nearest denied account."""
     tables = Tables(spark, data_dir)
-    edges = pin(wallet_edges(tables.wallet_links))
-    nearest = nearest_sources(edges, denied_ids(tables.deny_list))
+    nearest = nearest_sources(wallet_edges(tables.wallet_links), denied_ids(tables.deny_list))
     return nearest.withColumnRenamed("source", "nearest_denied")
 
 
@@ -55,10 +49,8 @@ def deny_risk_spread(
 ) -> DataFrame:
     """Suspicion spread from denied accounts along wallets. A crowded wallet passes on little."""
     tables = Tables(spark, data_dir)
-    edges = pin(wallet_edges(tables.wallet_links))
-    linked = edges.groupBy("user_id").agg(F.count("*").alias("wallets"))
-    players = pin(flag_denied(linked, tables.deny_list))
-    return spread_risk(edges, players, steps, damping).select("user_id", "denied", "risk")
+    edges, denied = wallet_edges(tables.wallet_links), denied_ids(tables.deny_list)
+    return spread_risk(edges, denied, steps, damping)
 
 
 def one_prize_per_ring(
@@ -73,4 +65,6 @@ def one_prize_per_ring(
         (F.count("*") - 1).alias("accounts_dropped"),
     )
     payouts = payout_table(best.select("best.*", "accounts_dropped"), tables.prize_lines, contest)
-    return payouts.select("rank", "user_id", "username", "score", "tokens", "usd", "accounts_dropped")
+    return payouts.select(
+        "rank", "user_id", "username", "score", "tokens", "usd", "accounts_dropped"
+    )

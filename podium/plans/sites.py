@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.delimited import QUOTES_ANYWHERE
 from podium.functions.numbers import clean_number, decimal_or_zero, or_zero
-from podium.functions.times import age_label
 from podium.operators import site_files
+from podium.operators.joins import SaltedRows
 from podium.operators.prizes import prize_sums
 from podium.operators.ranking import METRICS
 from podium.operators.site_files import BOARD_HEADERS, PRIZE_HEADERS, of_kind
+from podium.sources.scratch import pin
 from podium.sources.tables import SNAPSHOT_TIME, Tables
 
 log = logging.getLogger(__name__)
@@ -100,37 +101,33 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lacks one is ``rejected``.
     """
     files = of_kind(Tables(spark, data_dir).site_files, "board", "prizes")
-    is_board, missing = F.col("file_kind") == "board", F.col("missing")
+    is_board = F.col("file_kind") == "board"
 
     def absent(headers: tuple[str, ...]) -> Column:
-        names = (F.when(site_files.header_index(name).isNull(), name) for name in headers)
-        return F.array_compact(F.array(*names))
+        return F.array(*(F.when(site_files.header_index(name).isNull(), name) for name in headers))
 
-    def width(record: Column) -> Column:
-        return F.array_size(QUOTES_ANYWHERE.raw_cells(record, F.col("separator")))
-
-    measured = site_files.with_header(files).withColumns(
-        {
-            "missing": F.when(is_board, absent(BOARD_HEADERS)).otherwise(absent(PRIZE_HEADERS)),
-            "widths": F.transform(QUOTES_ANYWHERE.records(F.col("text")), width),
-        }
+    headed = site_files.with_header(files).withColumn("width", F.array_size("header"))
+    lengths = (
+        site_files.split_records(headed, "file_id")
+        .groupBy("file_id")
+        .agg(F.expr("count(*) - 1 AS records"), F.expr("count_if(size(cells) != width) AS ragged"))
     )
+    expected = F.when(is_board, absent(BOARD_HEADERS)).otherwise(absent(PRIZE_HEADERS))
+    missing = F.array_compact("expected")
     status = (
-        F.when(F.col("header").isNull(), "empty")
+        F.when(F.col("width").isNull(), "empty")
         .when(F.array_size(missing) == 0, "ok")
         .when(is_board, "defaulted")
         .otherwise("rejected")
     )
-    columns = F.array_size("header")
-    found = F.when(is_board, len(BOARD_HEADERS)).otherwise(len(PRIZE_HEADERS)) - F.size(missing)
-    return measured.select(
+    found = F.array_size("expected") - F.array_size(missing)
+    headers = headed.withColumn("expected", expected).select(
         "file_id",
         status.alias("status"),
         F.array_join(missing, ",").alias("missing"),
-        or_zero(columns - found).alias("extra_columns"),
-        or_zero(F.array_size("widths") - 1).cast("bigint").alias("records"),
-        or_zero(F.array_size(F.array_remove("widths", columns))).cast("bigint").alias("ragged"),
+        or_zero(F.col("width") - found).alias("extra_columns"),
     )
+    return headers.join(lengths, "file_id", "left").fillna(0, ["records", "ragged"])
 
 
 def metric_cell_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +168,8 @@ def board_file_audit(
     )
     listed = read_deny_files(spark, data_dir).withColumn("listed", F.lit(True))
     known = tables.accounts.select("user_id", F.lit(True).alias("known"))
-    looked_up = checked.join(listed, ["site_id", "user_id"], "left").join(known, "user_id", "left")
+    in_site = pin(checked.join(listed, ["site_id", "user_id"], "left"))
+    looked_up = SaltedRows(in_site, "user_id").join(known, "left")
 
     has_id = F.col("user_id") != ""
     problems = F.array(
@@ -188,7 +186,7 @@ def board_file_audit(
 def _misses_formula(rate: Decimal, tolerance: Decimal) -> Column:
     """Whether ``score`` is further than the tolerance from ``purple * (1 + rate * legendaries)``.
 
-    Spark rounds a product of two wide decimals to six places. The formula is therefore scaled up
+    Spark keeps six places of a product of two wide decimals. The formula is therefore scaled up
     until the product has no more than that; cells too large for this are compared unscaled.
     """
     score, purple, legendaries = map(F.col, METRICS)

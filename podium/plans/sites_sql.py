@@ -27,7 +27,8 @@ letters AS (
     FROM (SELECT *, regexp_extract_all(chr(10) || body, '(?s).') AS all_letters FROM file_texts)
 ),
 quoting AS (
-    SELECT *, count(*) FILTER (c = '"') OVER so_far % 2 = 1 AS quoted, lag(c) OVER so_far AS previous
+    SELECT *, count(*) FILTER (c = '"') OVER so_far % 2 = 1 AS quoted,
+           lag(c) OVER so_far AS previous
     FROM letters WINDOW so_far AS (PARTITION BY file_id ORDER BY i)
 ),
 in_records AS (

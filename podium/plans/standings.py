@@ -16,7 +16,7 @@ from podium.operators.metrics import PURPLE, counted_events
 from podium.operators.ordered import with_position, with_running
 from podium.operators.prizes import assign_prizes, clean_schedule, prize_sums
 from podium.operators.ranking import board_order, first_n, rank_players
-from podium.operators.scoring import SCORE, boosted_score, metric_sums, score_by_period, with_score
+from podium.operators.scoring import SCORE, boosted_score, score_by_period, with_score
 from podium.plans.leaderboard import PAYOUT_COLUMNS, contenders
 from podium.sources.scratch import pin, work_folder
 from podium.sources.store import StoredTable
@@ -82,7 +82,9 @@ def full_standings(
     placed = with_position(players, board_order(), total="players")
     position, first, last = F.col("position"), F.col("first"), F.col("last")
 
-    ties = placed.groupBy("score").agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    ties = placed.groupBy("score").agg(
+        F.min(position).alias("first"), F.max(position).alias("last")
+    )
     above = ties.select((last + 1).alias("first"), F.col("score").alias("next_score"))
     blocks = F.sequence(floor_div(first, _TIE_BLOCK), floor_div(last, _TIE_BLOCK))
     spread = ties.join(above, "first", "left").withColumn("block", F.explode(blocks))
@@ -118,8 +120,8 @@ def score_concentration(
     )
     best_first = Window.orderBy("band")
     every_band = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far, overall = (F.sum("total_score").over(w).cast("double") for w in (best_first, every_band))
-    return totals.withColumn("cumulative_share", F.try_divide(so_far, overall))
+    so_far, overall = (F.sum("total_score").over(window) for window in (best_first, every_band))
+    return totals.withColumn("cumulative_share", F.try_divide(so_far.cast("double"), overall))
 
 
 def daily_standings(
@@ -185,11 +187,11 @@ def scores_at_places(spans: DataFrame, places: Mapping[str, int]) -> DataFrame:
         .withColumn("period", F.explode(F.sequence("period", F.col("until") - 1)))
     )
 
-    in_period = Window.partitionBy("period")
+    in_period, all_places = Window.partitionBy("period"), F.lit(list(places.values()))
     above = F.sum(count).over(in_period.orderBy(F.desc("band"))) - count
     wanted = (
         histogram.withColumns({"above": above, "players": F.sum(count).over(in_period)})
-        .where(F.exists(F.lit([*places.values()]), lambda p: (p - F.col("above")).between(1, count)))
+        .where(F.exists(all_places, lambda place: (place - F.col("above")).between(1, count)))
         .select("period", "band", "above", "players")
     )
 

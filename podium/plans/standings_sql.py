@@ -88,7 +88,8 @@ hour_ends AS (
 ),
 hour_scores AS (
     SELECT hour_end, user_id, {TOTALS}
-    FROM hour_ends JOIN (FROM counted_events SEMI JOIN kept USING (user_id)) ON created_at < hour_end
+    FROM hour_ends
+    JOIN (FROM counted_events SEMI JOIN kept USING (user_id)) ON created_at < hour_end
     GROUP BY hour_end, user_id
 ),
 places AS (

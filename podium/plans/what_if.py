@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest, utc
 from podium.functions.numbers import or_zero
-from podium.functions.times import utc_date
+from podium.functions.times import HOUR, period_index, utc_date
 from podium.operators.eligibility import (
     admissible_accounts,
     drop_denied,
     eligible_players,
     flag_denied,
+    kept_players,
 )
+from podium.operators.joins import broadcast_if_small
+from podium.operators.metrics import counted_events
 from podium.operators.ordered import with_position
 from podium.operators.prizes import assign_prizes, clean_schedule
 from podium.operators.ranking import METRICS, board_order, rank_players
-from podium.operators.scoring import score_events, with_score
+from podium.operators.scoring import metric_sums, score_events, with_score
 from podium.plans.leaderboard import contenders
 from podium.sources.scratch import pin
 from podium.sources.tables import Tables
@@ -86,30 +89,38 @@ def signup_cutoff_what_if(
         .withColumn("variant", _each([*cutoffs, contest.signup_before]))
         .where("created_at < variant")
     )
-    wins, really_wins = (
-        F.coalesce(F.col(rank) <= contest.last_paid_rank, F.lit(False))
-        for rank in ("rank", "real_rank")
-    )
-    gain = F.greatest(F.col("tokens") - F.col("real_tokens"), F.lit(0))
-    changes = (
-        _against_real(entries, cutoffs, contest.signup_before, tables, contest)
-        .groupBy("variant")
-        .agg(
-            F.count_if(wins & ~really_wins).alias("new_winners"),
-            F.count_if(really_wins & ~wins).alias("lost_winners"),
-            F.sum(gain).alias("tokens_gained"),
-            F.min(F.when(wins, F.col("score"))).alias("lowest_winning_score"),
-        )
-    )
-    return (
-        spark.range(1, numPartitions=1)
-        .select(_each(cutoffs).alias("variant"))
-        .join(entries.groupBy("variant").agg(F.count("*").alias("kept")), "variant", "left")
-        .join(changes, "variant", "left")
-        .fillna(0, ["kept", "new_winners", "lost_winners", "tokens_gained"])
-        .withColumn("variant", utc_date("variant"))
-        .withColumnRenamed("variant", "cutoff")
+    changes = _winner_changes(entries, cutoffs, contest.signup_before, tables, contest)
+    return changes.withColumn("variant", utc_date("variant")).withColumnRenamed("variant", "cutoff")
+
+
+def grace_period_what_if(
+    spark: SparkSession,
+    data_dir: str,
+    contest: Contest = MAIN_CONTEST,
+    hours: Sequence[int] = (0, 1, 6, 24, 72, 120),
+) -> DataFrame:
+    """How wrong the payouts would be if the board were called final some hours after the end.
+
+    Each wait sees the events received before it is over, and is compared with the whole log.
+    """
+    tables, endless = Tables(spark, data_dir), max(hours) + 1
+    waits = sorted({*hours, endless})
+    hours_late = period_index("received_at", HOUR, contest.ends_at)
+    seen_from = F.coalesce(*(F.when(hours_late < wait, wait) for wait in waits), F.lit(endless))
+    # Totalled by the shortest wait that sees them first, so that no event is copied per wait.
+    totals = (
+        counted_events(tables.events, contest)
+        .groupBy("user_id", seen_from.alias("seen_from"))
+        .agg(*metric_sums())
+        .withColumn("variant", _each(waits))
+        .where("seen_from <= variant")
+        .groupBy("user_id", "variant")
+        .agg(*metric_sums())
     )
+    scores = with_score(totals, contest.bonus_rate)
+    entries = pin(kept_players(scores, tables.accounts, tables.deny_list, contest))
+    changes = _winner_changes(entries, hours, endless, tables, contest)
+    return changes.withColumnRenamed("variant", "grace_hours")
 
 
 def tie_break_audit(
@@ -126,14 +137,16 @@ def tie_break_audit(
     schedule = clean_schedule(tables.prize_lines)
 
     # Everyone ahead of these players is among them too, so their positions are the overall ones.
-    level_with_board = players.drop("username").join(board, list(METRICS), "left_semi")
+    levels = broadcast_if_small(board.select(*METRICS), contest.board_size)
+    level_with_board = players.drop("username").join(levels, list(METRICS), "left_semi")
     placed = with_position(level_with_board, board_order())
     ties = placed.groupBy(*METRICS).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    tied = placed.join(ties, list(METRICS)).withColumn("rank", F.col("position"))
-    by_id = assign_prizes(tied, schedule, contest.last_paid_rank).select(
+    tied = placed.join(broadcast_if_small(ties, contest.board_size), list(METRICS))
+    ranked_by_id = tied.withColumn("rank", F.col("position"))
+    by_id = assign_prizes(ranked_by_id, schedule, contest.last_paid_rank).select(
         "user_id", "score", "group_size", "position", F.col("tokens").alias("tokens_by_id")
     )
-    real = assign_prizes(board, schedule, contest.last_paid_rank).select("user_id", "rank", "tokens")
+    real = assign_prizes(board.select("user_id", "rank"), schedule, contest.last_paid_rank)
     return by_id.join(real, "user_id", "left").select(
         *("user_id", "score", "group_size", "position", "rank"),
         or_zero("tokens").alias("tokens"),
@@ -145,6 +158,34 @@ def _each(values: Sequence[object]) -> Column:
     return F.explode(F.lit(sorted(set(values))))
 
 
+def _winner_changes(
+    entries: DataFrame, variants: Sequence[object], real: object, tables: Tables, contest: Contest
+) -> DataFrame:
+    """One row per variant, even without players, that sums up how its winners differ."""
+    wins, really_wins = (
+        F.coalesce(F.col(rank) <= contest.last_paid_rank, F.lit(False))
+        for rank in ("rank", "real_rank")
+    )
+    gain = F.greatest(F.col("tokens") - F.col("real_tokens"), F.lit(0))
+    changes = (
+        _against_real(entries, variants, real, tables, contest)
+        .groupBy("variant")
+        .agg(
+            F.count_if(wins & ~really_wins).alias("new_winners"),
+            F.count_if(really_wins & ~wins).alias("lost_winners"),
+            F.sum(gain).alias("tokens_gained"),
+            F.min(F.when(wins, F.col("score"))).alias("lowest_winning_score"),
+        )
+    )
+    return (
+        tables.spark.range(1, numPartitions=1)
+        .select(_each(variants).alias("variant"))
+        .join(entries.groupBy("variant").agg(F.count("*").alias("kept")), "variant", "left")
+        .join(changes, "variant", "left")
+        .fillna(0, ["kept", "new_winners", "lost_winners", "tokens_gained"])
+    )
+
+
 def _against_real(
     entries: DataFrame,
     variants: Sequence[object],

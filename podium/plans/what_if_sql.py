@@ -1,6 +1,6 @@
 """DuckDB SQL for the payouts under other rules, and for the tie audit."""
 
-from podium.plans.leaderboard_sql import BY_ID, IS_DENIED, PAYOUT_STEPS, kept_of, payouts_of
+from podium.plans.leaderboard_sql import BY_ID, IS_DENIED, PAYOUT_STEPS, TOTALS, kept_of, payouts_of
 
 DENY_LIST_IMPACT = f"""
 WITH {PAYOUT_STEPS},
@@ -26,27 +26,49 @@ FROM other LEFT JOIN payouts USING (user_id)
 WHERE other.rank <= 1000
 """
 
-SIGNUP_CUTOFF_WHAT_IF = f"""
-WITH {PAYOUT_STEPS},
-cutoffs AS (
-    SELECT unnest(['2025-09-01', '2025-09-13', '2025-09-14', '2025-09-24'])::DATE AS cutoff
-),
-admitted AS (
-    FROM ({kept_of("scores", "admissible")}) JOIN cutoffs ON timezone('UTC', created_at) < cutoff
+
+def _winner_changes(variant: str) -> str:
+    """The end of a statement with the steps ``variants`` and ``admitted``, their players."""
+    return f"""
+other AS (FROM ({payouts_of("admitted", f"PARTITION BY {variant}")}) WHERE rank <= 1000),
+actual AS (
+    SELECT *, unnest((SELECT list({variant}) FROM variants)) AS {variant}
+    FROM payouts WHERE rank <= 1000
 ),
-other AS (FROM ({payouts_of("admitted", "PARTITION BY cutoff")}) WHERE rank <= 1000),
-actual AS (FROM payouts, cutoffs WHERE rank <= 1000),
 compared AS (
-    SELECT cutoff, other.rank, actual.rank AS real_rank, other.score,
+    SELECT {variant}, other.rank, actual.rank AS real_rank, other.score,
            greatest(coalesce(other.tokens, 0) - coalesce(actual.tokens, 0), 0) AS gain
-    FROM other FULL JOIN actual USING (cutoff, user_id)
+    FROM other FULL JOIN actual USING ({variant}, user_id)
 )
-SELECT cutoff, (SELECT count(*) FROM admitted WHERE admitted.cutoff = cutoffs.cutoff) AS kept,
+SELECT {variant},
+       (SELECT count(*) FROM admitted WHERE admitted.{variant} = variants.{variant}) AS kept,
        count(rank) FILTER (real_rank IS NULL) AS new_winners,
        count(real_rank) FILTER (rank IS NULL) AS lost_winners,
        coalesce(sum(gain), 0)::BIGINT AS tokens_gained, min(score) AS lowest_winning_score
-FROM cutoffs LEFT JOIN compared USING (cutoff)
-GROUP BY cutoff
+FROM variants LEFT JOIN compared USING ({variant})
+GROUP BY {variant}"""
+
+
+SIGNUP_CUTOFF_WHAT_IF = f"""
+WITH {PAYOUT_STEPS},
+variants AS (
+    SELECT unnest(['2025-09-01', '2025-09-13', '2025-09-14', '2025-09-24'])::DATE AS cutoff
+),
+admitted AS (
+    FROM ({kept_of("scores", "admissible")}) JOIN variants ON timezone('UTC', created_at) < cutoff
+), {_winner_changes("cutoff")}
+"""
+
+GRACE_PERIOD_WHAT_IF = f"""
+WITH {PAYOUT_STEPS},
+variants AS (SELECT unnest([0, 1, 6, 24, 72, 120]) AS grace_hours),
+seen_scores AS (
+    SELECT grace_hours, user_id, {TOTALS}
+    FROM counted_events
+    JOIN variants ON received_at < TIMESTAMPTZ '2025-09-29 16:00:00+00' + to_hours(grace_hours)
+    GROUP BY grace_hours, user_id
+),
+admitted AS ({kept_of("seen_scores")}), {_winner_changes("grace_hours")}
 """
 
 TIE_BREAK_AUDIT = f"""

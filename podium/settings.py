@@ -36,7 +36,7 @@ def load_contest(path: Path) -> Contest:
 def load_settings(path: Path) -> PublishSettings:
     """Read the settings of a run. SQL files are looked for beside the settings file."""
     settings = _read(path)
-    missing = [key for key in ("events", "accounts", "deny_csv", "output_dir") if key not in settings]
+    missing = sorted({"events", "accounts", "deny_csv", "output_dir"} - settings.keys())
     if missing:
         raise ValueError(f"{path} lacks {', '.join(missing)}")
 

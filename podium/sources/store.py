@@ -37,6 +37,7 @@ class _Commit:
     number: int = 0
     folders: Sequence[str] = ()
     schema: dict | None = None
+    read_options: Mapping[str, str] = field(default_factory=dict)
     batch_ranges: Sequence[Sequence[int]] = ()
 
 
@@ -44,7 +45,8 @@ class StoredTable:
     """A table of files that is replaced or extended atomically.
 
     A write may carry a ``batch`` number. It is recorded in the same commit as the data, and a
-    second write with that number does nothing.
+    second write with that number does nothing. Only writers need to name the format and the
+    partition column.
     """
 
     def __init__(
@@ -84,9 +86,9 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
         if not commit.folders:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         paths = [f"{self._root.path}/{folder}" for folder in commit.folders]
-        return reader.load(paths, schema=schema, basePath=self._root.path).drop("write_id")
+        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
+        return reader.load(paths, **commit.read_options).drop("write_id")
 
     def replace(self, df: DataFrame, batch: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -125,7 +127,8 @@ class StoredTable:
         if batch is not None:
             continues = ranges and ranges[-1][1] == batch - 1
             ranges.append((ranges.pop()[0] if continues else batch, batch))
-        commit = _Commit(base.number + 1, folders, df.schema.jsonValue(), ranges)
+        options = {"format": self._format.name, **self._format.read_options}
+        commit = _Commit(base.number + 1, folders, df.schema.jsonValue(), options, ranges)
         self._root.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._known = commit
 
@@ -176,7 +179,8 @@ class KeyedTable:
         """
         if not self.exists():
             return rows.limit(0)
-        return self._current(self._log.read().join(rows, list(on or self._keys), "left_semi"))
+        wanted = rows.select(*(on or self._keys)).distinct()
+        return self._current(self._log.read().join(wanted, wanted.columns, "left_semi"))
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete: DataFrame | None = None

@@ -2,5 +2,5 @@
 
 An event in a contest's window counts however late it arrives, so no job here has a watermark.
 Totals with one row per player or hour are kept in Spark's state store. Anything that grows with
-the number of events is kept in stored tables, of which a batch reads only the part that it needs.
+the number of events is kept in stored tables, to which a batch writes only what it changed.
 """

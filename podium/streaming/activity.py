@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.numbers import or_zero
 from podium.functions.times import MINUTE, period_index, period_start
 from podium.operators.metrics import attributable, filter_event_names
 from podium.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
@@ -38,8 +39,10 @@ class BurstAlertStream(StreamJob):
             (F.min(minute) - reach).alias("first_span"), F.max(minute).alias("last_span")
         )
         first, last = F.greatest(minute - reach, "first_span"), F.least(minute, "last_span")
+        low, high = counts.agg(or_zero(F.min(minute)), or_zero(F.max(minute))).first()
         alerts = (
             minutes.read()
+            .where(minute.between(low - reach, high + reach))
             .join(touched, "user_id")
             .where(first <= last)
             .withColumn("span", F.explode(F.sequence(first, last)))

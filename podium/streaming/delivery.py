@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.operators.eligibility import distinct_ids, eligible_accounts, with_verdict
+from podium.operators.joins import SaltedRows
 from podium.operators.metrics import contest_events
 from podium.operators.scoring import metric_sums
 from podium.sources.scratch import pin, work_folder
 from podium.sources.tables import Tables
-from podium.streaming.job import StreamJob, overlaps
+from podium.streaming.job import StreamJob
 from podium.streaming.replay import replay
 
 
 class DedupStream(StreamJob):
     """Appends each ``event_id`` to a clean log once, however late a copy arrives.
 
-    The clean log itself is the memory, so no state grows with the events. A copy equals its
-    original in every column, so only files that overlap the batch's ids and times are searched.
+    The clean log itself is the memory, so no state grows with the events. Ids are given on
+    receipt, so Parquet statistics skip the older files, which lie outside the batch's id range.
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         log = self._table("clean_log")
         fresh = rows.distinct()
         if log.exists():
-            seen = log.read().where(overlaps(rows, "event_id", "received_at"))
+            low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
+            seen = log.read().where(F.col("event_id").between(low, high))
             fresh = fresh.join(seen, "event_id", "left_anti")
         log.append(fresh, batch)
 
@@ -55,12 +57,12 @@ class RoutingStream(StreamJob):
             .when(F.col("user_id").isNull(), "no_user")
             .otherwise(F.col("verdict"))
         )
-        judged = events.join(pin(players.select("user_id", "verdict")), "user_id", "left")
+        judged = SaltedRows(events, "user_id").join(players.select("user_id", "verdict"), "left")
         routed = judged.select(*rows.columns, route.alias("route"))
         self._table("routed", partition_by="route").append(routed, batch)
 
     def result(self) -> DataFrame:
-        return self._table("routed", partition_by="route").read()
+        return self._table("routed").read()
 
 
 def stream_event_dedup(

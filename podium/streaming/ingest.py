@@ -41,7 +41,7 @@ class EventIngest(StreamJob):
         self._table("quarantine").append(judged.where("status != 'ok'"), batch)
 
     def result(self) -> DataFrame:
-        return self._table("events", partition_by="event_date").read()
+        return self._table("events").read()
 
     def quarantine(self) -> DataFrame:
         return self._table("quarantine").read()

@@ -19,7 +19,8 @@ def test_planted_patterns_are_found_and_nothing_else(spark, write_tables, many_t
 
     def play(user, seconds, names=None):
         for second, name in zip(seconds, names or some_names(len(seconds))):
-            events.extend([event(user, name, None, at=after(seconds=second))] * chance.choice([1, 2]))
+            copies = chance.choice([1, 2])
+            events.extend([event(user, name, None, at=after(seconds=second))] * copies)
 
     for number in range(30):
         play(f"person{number}", human_times(20))

@@ -25,7 +25,7 @@ def plays():
     chance = random.Random(9)
     users = [str(chance.randrange(60_000)) for _ in range(70_000)]
     users += ["flood"] * 20_000 + [f"busy{n}" for n in range(20) for _ in range(300 + 15 * n)]
-    return [(user, chance.randrange(6), chance.choice([0, chance.randrange(900)])) for user in users]
+    return [(user, chance.randrange(6), max(0, chance.randrange(-900, 900))) for user in users]
 
 
 @pytest.fixture
@@ -38,7 +38,8 @@ def folder(write_tables, plays):
         for number, days in CONTEST_DAYS.items()
     ]
     events = [claim(user, amount, at=day(number)) for user, number, amount in plays]
-    return write_tables(game_events=[*events, claim(None, 1), claim("a", 1, at=None)], contests=contests)
+    events += [claim(None, 1), claim("a", 1, at=None)]
+    return write_tables(game_events=events, contests=contests)
 
 
 def scores_in(plays, days):
@@ -109,7 +110,8 @@ def test_the_deny_screen_is_small_and_misses_nobody(spark, write_tables, tmp_pat
     folder = write_tables(
         player_accounts=accounts_for(*users), deny_list=[(f" {user}",) for user in users[:denied]]
     )
-    answers = Counter(rows(estimates.approx_deny_screen(spark, folder, str(tmp_path)).drop("user_id")))
+    screened = estimates.approx_deny_screen(spark, folder, str(tmp_path))
+    answers = Counter(rows(screened.select("denied", "flagged")))
     assert answers[True, True] == denied and answers.total() == len(users)
     assert answers[False, True] <= (0.01 * (len(users) - denied) if denied else 0)
     assert sum(file.stat().st_size for file in Path(tmp_path).rglob("part-*")) <= 4 * denied + 1024
@@ -120,7 +122,8 @@ def test_the_audit_sample_is_even_and_repeatable(spark, write_tables):
     quiet = [claim("b", 1, at=START + timedelta(days=1)) for _ in range(3)]
     events = [*busy, *quiet, *[busy[0]] * 500, claim("a", "x", at=START)]
     sample = rows(estimates.audit_event_sample(spark, write_tables(game_events=events)))
-    assert sample == rows(estimates.audit_event_sample(spark, write_tables(game_events=events[::-1])))
+    reversed_log = write_tables(game_events=events[::-1])
+    assert sample == rows(estimates.audit_event_sample(spark, reversed_log))
 
     strata = defaultdict(set)
     for event_id, day, *_, size in sample:

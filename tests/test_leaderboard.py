@@ -134,7 +134,7 @@ def test_the_last_line_of_a_rank_wins_entirely(spark):
         (1, "1", "10", "0.31"),
         (2, "2", "1e19", "0.005"),
         (3, "2147483647", "$4", "1e16"),
-        *((10 + n, rank, "1", "1") for n, rank in enumerate(["0", "-1", "2.5", "2147483648", None])),
+        *((n, rank, "1", "1") for n, rank in enumerate(["0", "-1", "2.5", "2147483648", None], 10)),
     ]
     assert rows(clean_schedule(frame(spark, "prize_schedule", lines))) == [
         (1, 2501, 0, 9),

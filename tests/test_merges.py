@@ -41,7 +41,8 @@ def test_a_late_event_rewrites_only_its_own_date(spark, tmp_path):
 
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path):
     newer = [change(5, "a", 2, None, "delete"), change(7, "b", 2, None), change(6, "b", 2, "lost")]
-    older = [change(8, "a", 1, "back"), change(9, "b", 1, "old"), change(1, "n", 1, "new", "DELETE")]
+    older = [change(8, "a", 1, "back"), change(9, "b", 1, "old")]
+    older.append(change(1, "n", 1, "new", kind="DELETE"))
     table = KeyedTable(spark, tmp_path, ["user_id"])
     for feed in (newer, older, newer + older):
         merges.seed_accounts(table, frame(spark, "player_accounts", accounts_for("a", "b", "c")))

@@ -143,3 +143,27 @@ def test_generated_payloads_agree_with_plain_python(spark, documents):
         draws[payload] = (len(items), [*map(int, rarities)].count(2)) if sound else "bad_rarity"
     assert outcomes(spark, CLAIM, list(rewards), "purple") == rewards
     assert outcomes(spark, DRAW, list(draws), "items", "legendaries") == draws
+
+
+def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
+    plain = [
+        '{"input":{"id":7,"cost":{"purpleStones":{"amount":5}}},'
+        '"output":{"purpleStones":{"amount":-10}}}',
+        '{"a":"b c","output":{"rewards":{"purpleStones":{"amount":"30"}}}}',
+        '{"input":{"rarity":2},"output":[{"heroId":2,"rarity":0},{"rarity":"2"}]}',
+    ]
+    one_edit_away = {
+        text[:at] + added + text[at + dropped :]
+        for text in plain
+        for at in range(len(text) + 1)
+        for dropped in (0, 1)
+        for added in ["", *'02-.e",:{}[]\\ \n', "9" * 12, '"output":1,', '"rarity":2,']
+    }
+    payloads, columns = sorted(one_edit_away), ("direct", "nested", "rarities")
+    for name in (CLAIM, DRAW):
+        # A leading space changes no meaning, but sends the payload to the parser.
+        quick, parsed = (
+            outcomes(spark, name, [lead + text for text in payloads], *columns)
+            for lead in ("", " ")
+        )
+        assert list(quick.values()) == list(parsed.values())

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from podium.operators import ranking
+from podium.operators import joins, ranking
 from podium.operators.ordered import exact_quantiles, last_per_key, with_position, with_running
 from podium.operators.sessions import merge_sessions, session_pieces
 from podium.plans import standings
@@ -30,7 +30,8 @@ def skewed():
 
 def test_positions_run_through_all_tasks(spark, skewed):
     numbered = with_position(frame(spark, SCHEMA, skewed), [F.desc("step")], total="rows")
-    assert rows(numbered.select("step", "position", "rows")) == [(n, 900 - n, 900) for n in range(900)]
+    expected = [(step, 900 - step, 900) for step in range(900)]
+    assert rows(numbered.select("step", "position", "rows")) == expected
 
 
 def test_running_values_carry_over_between_tasks(spark, skewed):
@@ -79,6 +80,18 @@ def test_first_rows_of_each_group(spark, skewed, monkeypatch, one_task_rows):
     assert rows(first.select("step", "place")) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_is_right_and_balanced(spark, skewed, configure, monkeypatch, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    many = frame(spark, SCHEMA, skewed)
+    table = frame(spark, "key string, label int", [("hot", 1), ("a", 2), (None, 3)])
+    salted = joins.SaltedRows(many, "key").join(table, how)
+    assert rows(salted) == rows(many.join(table, "key", how))
+    per_task = Counter(rows(salted.select("key", F.spark_partition_id())))
+    assert max(per_task.values()) < 250
+
+
 def test_the_last_row_of_a_key_is_kept_whole(spark, skewed):
     last = last_per_key(frame(spark, SCHEMA, skewed), ["key"], ["step"])
     assert set(rows(last)) == set({row[0]: row for row in skewed}.values())
@@ -86,7 +99,7 @@ def test_the_last_row_of_a_key_is_kept_whole(spark, skewed):
 
 def test_peak_counts_exclude_the_end_of_the_span(spark):
     chance = random.Random(3)
-    seconds = {user: [chance.randrange(400) for _ in range(n)] for user, n in [("a", 300), ("b", 9)]}
+    seconds = {"a": chance.choices(range(400), k=300), "b": chance.choices(range(400), k=9)}
     seconds["edge"] = [30, 90, 150]
     expected = []
     for user, times in seconds.items():

@@ -91,7 +91,8 @@ def test_a_failed_contest_keeps_its_files_and_spares_the_others(spark, write_tab
     events = [claim(user, 5, at=after(days=day)) for user in "ab" for day in (1, 2)]
     assert run(events, [contest(1, 9)]) == [(1, "published", 0, None, 2, 2)]
     faulty = claim(None, "x", at=after(days=1))
-    assert run([*events, faulty], [contest(1, 1), contest(2, 1), contest(3, 1), contest(4, -1)]) == [
+    contests = [contest(1, 1), contest(2, 1), contest(3, 1), contest(4, -1)]
+    assert run([*events, faulty], contests) == [
         (1, "failed", 1, faulty[0], None, None),
         (2, "published", 0, None, 2, 1),
         (3, "empty", 0, None, 0, 0),
@@ -125,7 +126,7 @@ def test_a_scoring_query_decides_the_order(spark, publish, outputs):
         [*SCORE_HEADER, "extra"],
         ["b", "10", "0", "0", "note"],
     ]
-    assert [record[-1] for record in csv_records(spark, outputs.board_path)] == ["userId", "b", "01"]
+    assert [record[-1] for record in csv_records(spark, outputs.board_path)[1:]] == ["b", "01"]
     assert not spark.catalog.tableExists("events")
 
 

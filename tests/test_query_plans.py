@@ -4,6 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.operators.scoring import score_events
 from podium.plans import leaderboard, sites, standings, what_if
@@ -29,7 +30,8 @@ def test_scoring_is_one_pruned_scan_one_parse_and_one_shuffle(spark, folder):
     plan = plan_of(scores)
     assert [plan.count(step) for step in ("FileScan", "parseJson", "Exchange")] == [1, 1, 1]
     assert "partial_sum" in plan and "received_at" not in plan
-    [pushed] = [line for line in plan_of(scores, "formatted").splitlines() if "PushedFilters" in line]
+    details = plan_of(scores, "formatted").splitlines()
+    [pushed] = [line for line in details if "PushedFilters" in line]
     for condition in ("GreaterThanOrEqual(created_at", "LessThan(created_at", "In(event_name"):
         assert condition in pushed
 
@@ -50,9 +52,10 @@ def test_boards_per_group_are_cut_before_their_shuffle(spark, folder, job):
     assert plan.count("parseJson") == 1
 
 
-@pytest.mark.parametrize("job", [sites.read_delimited_files, sites.file_header_check])
-def test_files_are_split_without_a_shuffle(spark, folder, job):
-    assert "Exchange" not in plan_of(job(spark, folder))
+def test_the_records_of_one_large_file_are_read_by_many_tasks(spark, write_tables, many_tasks):
+    folder = write_tables(site_files=[(1, 1, "board", None, "score" + "\n1" * 40_000)])
+    tasks = sites.read_board_files(spark, folder).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < 40_000 / 3
 
 
 def test_freshness_never_reads_file_contents(spark, folder):

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from podium.operators import joins
 from podium.operators.graph import connected_components
 from podium.plans import rings
 from tests.support import MID, frame, rows
@@ -23,8 +24,11 @@ def links():
     return [*chain, *crowd, *star, *loose, ("alone", "own"), ("alone", "own")]
 
 
-@pytest.fixture
-def folder(write_tables, links):
+@pytest.fixture(params=["as if small", "as if large"])
+def folder(request, write_tables, links, monkeypatch):
+    if request.param == "as if large":
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     removed = [("chain0", ""), ("centre", ""), ("nobody", None)]
     table = [(n, user, wallet, MID) for n, (user, wallet) in enumerate(links + removed)]
     return write_tables(wallet_links=table, deny_list=[(user,) for user in [*DENIED, "nobody"]])

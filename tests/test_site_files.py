@@ -76,8 +76,9 @@ def test_board_columns_are_found_by_name(spark):
     ]
 
 
+UNTIDY_DENY_FILE = 'why," User ID ",userid\r\n"a,\r\nb",\t007 ,x\r\nshort\r\n\r\nc,007\r\n'
 DENY_FILES = {
-    f'{BYTE_ORDER_MARK}why," User ID ",userid\r\n"a,\r\nb",\t007 ,x\r\nshort\r\n\r\nc,007\r\n': ["007"],
+    BYTE_ORDER_MARK + UNTIDY_DENY_FILE: ["007"],
     "account,note\n1,a\n ,b\nA": ["1", "A"],
     "11\n12": ["12"],
     "\n11\n12": ["11", "12"],

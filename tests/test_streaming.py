@@ -57,16 +57,17 @@ def deliver(spark, tmp_path, monkeypatch):
                 pq.write_table(arrow_table(name, values), tmp_path / name / str(next(file_numbers)))
         streams = [read_stream(spark, name, str(tmp_path / name)) for name in tables]
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            with monkeypatch.context() as patch:
                 patch.setattr(StoredTable, "_commit", commit_and_die)
-                job.start(*streams).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="lost"):
+                    job.start(*streams).awaitTermination()
         job.start(*streams).awaitTermination()
         return job.result()
 
     return run
 
 
-def test_a_player_returns_to_the_live_board_with_their_full_total(spark, write_tables, deliver, out):
+def test_a_player_returns_to_the_board_with_their_full_total(spark, write_tables, deliver, out):
     tables = Tables(spark, write_tables(player_accounts=accounts_for("a", "b")))
     job = PayoutStream(tables, out, replace(MAIN_CONTEST, board_size=1))
 
@@ -76,7 +77,8 @@ def test_a_player_returns_to_the_live_board_with_their_full_total(spark, write_t
     assert leader(claim("a", 10), claim("b", 8)) == [("a", 10)]
     assert leader(claim("b", 4), crash=True) == [("b", 12)]
     assert leader(claim("b", -3)) == [("a", 10)]
-    assert rows(job.totals.read().select("user_id", "score", "events")) == [("a", 10, 1), ("b", 9, 3)]
+    totals = job.totals.read().select("user_id", "score", "events")
+    assert rows(totals) == [("a", 10, 1), ("b", 9, 3)]
 
 
 def test_account_changes_alone_republish_the_board(spark, write_tables, deliver, out):
@@ -98,7 +100,8 @@ def test_site_files_may_arrive_in_either_order(spark, deliver, out):
     def tokens(*files, crash=False):
         return rows(deliver(job, crash, site_files=files).select("site_id", "rank", "tokens"))
 
-    first = [(1, 1, "board", None, board), (2, 2, "prizes", None, prizes), (3, 3, "board", None, board)]
+    first = [(site, site, "board", None, board) for site in (1, 3)]
+    first.append((2, 2, "prizes", None, prizes))
     assert tokens(*first) == [(1, 1, 0), (1, 2, 0), (3, 1, 0), (3, 2, 0)]
     rest = [(4, 1, "prizes", None, prizes), (5, 2, "board", None, board), (6, 3, "board", None, "")]
     assert tokens(*rest, crash=True) == [(1, 1, 7), (1, 2, 0), (2, 1, 7), (2, 2, 0)]
