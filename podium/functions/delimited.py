@@ -49,7 +49,7 @@ class Quoting:
         """Drop the quotes that open and close quoting, and halve the doubled ones inside it."""
         inner = F.regexp_replace(raw_cell, self.quoted_part, "$1")
         halved = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(raw_cell.contains('"'), halved).otherwise(raw_cell)
+        return F.when(raw_cell.contains('"') & (inner != raw_cell), halved).otherwise(raw_cell)
 
     def cells(self, record: Column, separator: Column) -> Column:
         return F.transform(self.raw_cells(record, separator), self.unquote)

@@ -31,11 +31,6 @@ def is_readable(document: Column) -> Column:
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
-def canonical_json(document: Column) -> Column:
-    """The payload as compact JSON without repeated keys; null if it is unreadable."""
-    return F.when(is_readable(document), F.to_json(F.try_variant_get(document, "$[0]", "variant")))
-
-
 def json_path_text(document: Column, path: str) -> Column:
     """The value at a path as text, whatever its type; null if it is absent or JSON null."""
     return F.try_variant_get(document, f"$[0].{path}", "string")

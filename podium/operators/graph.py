@@ -7,6 +7,9 @@ tasks reduce before the shuffle, and joins on a player or a wallet are salted wh
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +22,17 @@ from podium.sources.scratch import pin, stage
 _JOINS_PER_PLAN = 10
 _PASSES_PER_STAGE = 4
 
+# When a search hands small rings over to single tasks, and what counts as small.
+_HOPS_BEFORE_HANDOVER = 24
+_EDGES_PER_TASK = 200_000
+
 
 def wallet_edges(wallet_links: DataFrame) -> DataFrame:
     """Every distinct pair of a player and a wallet that they ever linked.
 
     Each has the number of ``wallet_players``, and the smallest of their ids as the ``hub``.
     """
-    pairs = pin(wallet_links.where("wallet != ''").select("user_id", "wallet").distinct())
-    wallets = pairs.groupBy("wallet").agg(
-        F.count("*").alias("wallet_players"), F.min("user_id").alias("hub")
-    )
-    return SaltedRows(pairs, "wallet").join(wallets)
+    return _with_hubs(wallet_links.where("wallet != ''").select("user_id", "wallet").distinct())
 
 
 def player_rings(edges: DataFrame) -> DataFrame:
@@ -73,7 +76,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest of ``sources``, and that ``source``, for every player they reach.
 
     A breadth-first search from all sources at once; of equally near ones the smallest id wins.
-    A level with few links is broadcast, so the long tail of a search never shuffles the edges.
+    A level with few links is broadcast, so the tail of a search never shuffles the edges. A long
+    chain would still cost a job per hop, so now and then the small rings that are left are handed
+    to one task each.
     """
     edges = pin(edges)
     degrees = edges.groupBy("user_id").agg(F.expr("count_if(wallet_players > 1) AS links"))
@@ -82,16 +87,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     by_player, by_wallet = SaltedRows(shared, "user_id"), SaltedRows(shared, "wallet")
 
     start = degrees.join(sources, "user_id", "left_semi")
-    levels = [pin(start.selectExpr("user_id", "links", "user_id AS source", "0 AS hops"))]
-    nearest = F.min("source").alias("source")
-    while links := levels[-1].agg(F.sum("links")).first()[0]:
-        frontier = levels[-1].where("links > 0").select("user_id", "source")
+    level = pin(start.selectExpr("user_id", "links", "user_id AS source", "0 AS hops"))
+    levels, finished, nearest = [level], [], F.min("source").alias("source")
+    while links := level.agg(F.sum("links")).first()[0]:
+        frontier = level.where("links > 0").select("user_id", "source")
         wallets = by_player.join(frontier, most_rows=links).groupBy("wallet").agg(nearest)
         reached = by_wallet.join(wallets, most_rows=links).groupBy("user_id", "links").agg(nearest)
         # The neighbours of a level lie in it, in the level before or in the next one.
         new = reached.join(union_batches(levels[-2:]), "user_id", "left_anti")
-        levels.append(pin(new.withColumn("hops", F.lit(len(levels)))))
-    return union_batches(levels).select("user_id", "hops", "source")
+        level = pin(new.withColumn("hops", F.lit(len(levels))))
+        levels.append(level)
+        if len(levels) % _HOPS_BEFORE_HANDOVER == 0:
+            passed = union_batches(levels[:-1])
+            found, level = _search_small_rings(by_player.join(passed, "left_anti"), level)
+            finished.append(found)
+    return union_batches([part.select("user_id", "hops", "source") for part in levels + finished])
 
 
 def spread_risk(edges: DataFrame, denied: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -123,6 +133,49 @@ def spread_risk(edges: DataFrame, denied: DataFrame, steps: int, damping: float)
     return players.join(risks, "user_id", "left").selectExpr("user_id", "denied", final)
 
 
+def _with_hubs(pairs: DataFrame) -> DataFrame:
+    pairs = pin(pairs)
+    wallets = pairs.groupBy("wallet").agg(
+        F.count("*").alias("wallet_players"), F.min("user_id").alias("hub")
+    )
+    return SaltedRows(pairs, "wallet").join(wallets)
+
+
+def _search_small_rings(pairs: DataFrame, level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Finish a search in each ring of ``pairs`` that fits one task, starting from ``level``.
+
+    Returns the players found, and the part of the level that lies in larger rings.
+    """
+
+    def search(ring: pd.DataFrame) -> pd.DataFrame:
+        wallets_of, players_of = defaultdict(list), defaultdict(list)
+        for user, wallet in zip(ring.user_id, ring.wallet):
+            wallets_of[user].append(wallet)
+            players_of[wallet].append(user)
+        starts = ring.dropna(subset="source").drop_duplicates("user_id").sort_values("source")
+        # Smaller sources enter the queue first, so they reach a player first at equal distance.
+        queue = list(zip(starts.user_id, map(int, starts.hops), starts.source))
+        seen = set(starts.user_id)
+        for user, hops, source in queue:
+            for wallet in wallets_of[user]:
+                new = set(players_of.pop(wallet, ())) - seen
+                seen |= new
+                queue.extend((other, hops + 1, source) for other in new)
+        return pd.DataFrame(queue[len(starts) :], columns=["user_id", "hops", "source"])
+
+    edges = pin(_with_hubs(pairs.select("user_id", "wallet")))
+    members = pin(player_rings(edges).join(level, "user_id", "left"))
+    labelled = pin(SaltedRows(edges, "user_id").join(members))
+    sizes = labelled.groupBy("ring").agg(
+        F.count("*").alias("edges"), F.count("hops").alias("starts")
+    )
+    fits = F.col("edges") <= _EDGES_PER_TASK
+    small = SaltedRows(labelled, "ring").join(sizes.where(fits).where("starts > 0"), "left_semi")
+    found = small.groupBy("ring").applyInPandas(search, "user_id string, hops int, source string")
+    rest = SaltedRows(members.where("hops IS NOT NULL"), "ring").join(sizes.where(~fits))
+    return found, pin(rest.select(*level.columns))
+
+
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
     priority = f"xxhash64({seed}, {{}})".format if seed else str
     first = f"if({priority('a')} < {priority('b')}, a, b) AS parent"

@@ -37,6 +37,7 @@ def with_position(
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+    # From here to the broadcast there is one row per slice.
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_row").alias("first"))
     by_slice = Window.orderBy("_slice")
     every_slice = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -81,7 +82,7 @@ def with_running(
         )
     )
 
-    # Only the last group of a slice can go on in the next one.
+    # Only the last group of a slice can go on in the next one, so one row per slice is broadcast.
     state = F.struct(*keys, *sums, *(F.col(src).alias(name) for name, src in previous.items()))
     tails = (
         sliced.where("_ends_group")

@@ -27,8 +27,9 @@ def profile_shapes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     blanked = F.regexp_replace("payload", _INTEGER_PART, ":0")
     blanked = F.regexp_replace(blanked, _PLAIN_STRING, ':""')
     outlines = events.groupBy(*keys, blanked.alias("outline")).agg(F.count("*").alias("rows"))
-    document = payload.canonical_json(payload.parse_payload(F.col("outline")))
-    otherwise = F.when(F.col("outline").isNull(), "missing").otherwise("invalid")
+    outline = F.col("outline")
+    document = F.when(payload.is_readable(payload.parse_payload(outline)), outline)
+    otherwise = F.when(outline.isNull(), "missing").otherwise("invalid")
     values = outlines.select(*keys, "rows", F.inline(_count_paths(document, otherwise)))
     return values.groupBy(*keys, "path", "json_type").agg(
         F.sum(F.col("rows") * F.col("per_row")).alias("occurrences"),
@@ -48,7 +49,9 @@ def _count_paths(document: Column, type_if_null: Column) -> Column:
         counts, pending = Counter(), [("$", json.loads(text))]
         while pending:
             path, value = pending.pop()
-            counts[path, type_names.get(type(value), "number")] += 1
+            # A key may decode to half a surrogate pair, which UTF-8 cannot carry.
+            storable = path.encode(errors="replace").decode()
+            counts[storable, type_names.get(type(value), "number")] += 1
             if isinstance(value, dict):
                 pending.extend((f"{path}.{key}", member) for key, member in value.items())
             elif isinstance(value, list):

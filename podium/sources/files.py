@@ -7,8 +7,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Inputs of this many bytes per core are worth spreading out, but have fewer row groups than cores.
-_NARROW_SCAN_BYTES = range(2**18, 2**22)
+# An input of so few files, with 256 KB to 4 MB per core, is worth spreading out but has fewer row
+# groups than there are cores.
+_FEW_FILES = 4
+_SMALL_BYTES_PER_CORE = range(2**18, 2**22)
 
 
 class Folder:
@@ -62,14 +64,14 @@ class Folder:
 
 
 def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly work per row.
+    """Deal the rows of a few small files out to all cores by ``key``, ahead of costly work per row.
 
     Any larger input already has enough splits, and is returned as it is, without a shuffle.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if df.isStreaming else df._jdf.inputFiles()
-    if len(files) >= cores:
+    if len(files) > _FEW_FILES:
         return df
     size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return df.repartition(cores, key) if size // cores in _NARROW_SCAN_BYTES else df
+    return df.repartition(cores, key) if size // cores in _SMALL_BYTES_PER_CORE else df

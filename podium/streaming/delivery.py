@@ -25,7 +25,7 @@ class DedupStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         log = self._table("clean_log")
-        fresh = rows.distinct()
+        fresh = rows.dropDuplicates(["event_id"])
         if log.exists():
             low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
             seen = log.read().where(F.col("event_id").between(low, high))

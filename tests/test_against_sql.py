@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,10 +20,24 @@ def sql_of(job):
 STATED = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, name):
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected jobs, run side by side: on small tables each mostly waits for its own stages."""
     # The smallest tables on which the board is full, so that its cut and tie-breaks matter.
-    folder, job = data_dir("sf0.01"), STATED[name]
-    expected = sql_result(sql_of(job), folder)
+    folder = data_dir("sf0.01")
+
+    def run(job):
+        return job(spark, folder).toArrow(), sql_result(sql_of(job), folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, STATED[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(outcomes, name):
+    actual, expected = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same_table(job(spark, folder).toArrow(), expected)
+    assert_same_table(actual, expected)

@@ -90,7 +90,7 @@ def test_items_keep_their_place_and_only_a_string_is_a_banner(spark, write_table
 
 
 def test_shape_profile_decodes_keys_and_never_opens_strings(spark, write_tables):
-    payloads = ['{"a\\":12":[[1,2.5]],"b":1,"b":"[1]"}', None, "", '{"b":007}', "{} x"]
+    payloads = ['{"a\\":12":[[1,1e400]],"b":1,"b":"[1]"}', None, "", '{"b":007}', "{} x"]
     folder = write_tables(game_events=[event("a", None, payload) for payload in payloads])
     assert rows(payload_shape_profile(spark, folder).drop("event_name")) == [
         ("$", "invalid", 3, 3),
@@ -103,6 +103,12 @@ def test_shape_profile_decodes_keys_and_never_opens_strings(spark, write_tables)
     ]
 
 
+def test_shape_profile_reaches_any_depth(spark, write_tables):
+    deep = "[" * 900 + '{"\\ud800":null}' + "]" * 900
+    profile = payload_shape_profile(spark, write_tables(game_events=[event("a", "x", deep)]))
+    assert rows(profile.where("json_type = 'null'").select("path")) == [("$" + "[]" * 900 + ".?",)]
+
+
 LEAVES = st.sampled_from([None, True, 0, 2, -3, 2**40, 2**70, 1.5, "", "2", " 7 ", "x", [], {}])
 
 

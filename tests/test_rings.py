@@ -6,12 +6,11 @@ from statistics import fmean
 
 import pytest
 
-from podium.operators import joins
-from podium.operators.graph import connected_components
+from podium.operators import graph, joins
 from podium.plans import rings
 from tests.support import MID, frame, rows
 
-DENIED = {"chain0", "chain8", "crowd7", "alone"}
+DENIED = {"chain0", "chain10", "crowd7", "alone"}
 
 
 @pytest.fixture
@@ -29,6 +28,8 @@ def folder(request, write_tables, links, monkeypatch):
     if request.param == "as if large":
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+        monkeypatch.setattr(graph, "_HOPS_BEFORE_HANDOVER", 3)
+        monkeypatch.setattr(graph, "_EDGES_PER_TASK", 8)
     removed = [("chain0", ""), ("centre", ""), ("nobody", None)]
     table = [(n, user, wallet, MID) for n, (user, wallet) in enumerate(links + removed)]
     return write_tables(wallet_links=table, deny_list=[(user,) for user in [*DENIED, "nobody"]])
@@ -58,7 +59,7 @@ def test_distances_prefer_the_smaller_source(spark, folder, links):
         for user, hops in distances_from(source, links).items():
             offers[user].append((hops, source))
     expected = sorted((user, *min(found)) for user, found in offers.items())
-    assert ("chain4", 4, "chain0") in expected
+    assert ("chain5", 5, "chain0") in expected
     assert rows(rings.deny_link_distance(spark, folder)) == expected
 
 
@@ -75,5 +76,13 @@ def test_risk_spread(spark, folder, links):
 
 def test_a_long_chain_in_id_order_is_one_component(spark):
     chain = frame(spark, "a int, b int", [(n, n + 1) for n in range(500)])
-    sizes = connected_components(chain).groupBy("component").count()
+    sizes = graph.connected_components(chain).groupBy("component").count()
     assert rows(sizes.select("count")) == [(501,)]
+
+
+def test_distances_have_no_upper_limit(spark, write_tables, monkeypatch):
+    monkeypatch.setattr(graph, "_HOPS_BEFORE_HANDOVER", 2)
+    chain = [(2 * n + side, str(n + side), f"w{n}", MID) for n in range(300) for side in (0, 1)]
+    folder = write_tables(wallet_links=chain, deny_list=[("0",), ("300",)])
+    expected = [(str(n), min(n, 300 - n), "0" if n <= 150 else "300") for n in range(301)]
+    assert rows(rings.deny_link_distance(spark, folder)) == sorted(expected)

@@ -83,6 +83,7 @@ DENY_FILES = {
     "11\n12": ["12"],
     "\n11\n12": ["11", "12"],
     'userid\n5" tall\n"say ""hi"""': ['5" tall', 'say "hi"'],
+    'userid\na""b': ['a""b'],
     "userid": [],
     "": [],
 }
