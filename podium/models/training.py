@@ -63,7 +63,7 @@ def classify(players: DataFrame, features: Sequence[str], label: str, run: Model
     if yes and no:
         assemble = VectorAssembler(inputCols=list(features), outputCol="features")
         train = assemble.transform(examples.where("split = 'train'"))
-        fitted = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(train)
+        fitted = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-3).fit(train)
         predicted = run.save_and_reload(assemble, fitted).transform(examples)
         scored = predicted.withColumn("chance", vector_to_array("probability")[1])
     else:

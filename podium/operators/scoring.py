@@ -13,6 +13,7 @@ from podium.functions.numbers import or_zero
 from podium.functions.reuse import reusable
 from podium.functions.times import period_index
 from podium.operators.metrics import PURPLE, counted_events, filter_event_names
+from podium.operators.ordered import Order, with_running
 
 SCORE = "decimal(38,2)"
 SCORE_COLUMNS = ("user_id", "score", "purple", "legendaries")
@@ -67,6 +68,21 @@ def score_by_period(events: DataFrame, length: timedelta, contest: Contest) -> D
     return with_score(totals, contest.bonus_rate)
 
 
+def running_scores(steps: DataFrame, order: Order, rate: Decimal) -> DataFrame:
+    """Turn the metrics of each step into the player's totals so far, with ``score`` and ``gain``.
+
+    ``order`` must tell a player's steps apart. One player's steps may span many tasks.
+    """
+    gains = {"purple": "earned", "legendaries": "drawn"}
+    totals = with_running(steps.withColumnsRenamed(gains), ["user_id"], order, sums=gains)
+    before = boosted_score(F.expr("purple - earned"), F.expr("legendaries - drawn"), rate)
+    return (
+        with_score(totals, rate)
+        .withColumns({"purple": F.col("purple").cast(PURPLE), "gain": F.col("score") - before})
+        .drop(*gains.values())
+    )
+
+
 def sum_rewards(metrics: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
     """``purple`` per player over the faultless rewards. Null ids form one group."""
     rewards = filter_event_names(metrics, contest.events.reward_events).where("fault IS NULL")

@@ -12,11 +12,11 @@ from podium.functions.numbers import floor_div, magnitude_band, or_zero
 from podium.functions.times import DAY, HOUR, period_start
 from podium.operators.contests import rank_contests
 from podium.operators.eligibility import kept_players
-from podium.operators.metrics import PURPLE, counted_events
-from podium.operators.ordered import with_position, with_running
+from podium.operators.metrics import counted_events
+from podium.operators.ordered import with_position
 from podium.operators.prizes import assign_prizes, clean_schedule, prize_sums
-from podium.operators.ranking import board_order, first_n, rank_players
-from podium.operators.scoring import SCORE, boosted_score, score_by_period, with_score
+from podium.operators.ranking import METRICS, board_order, first_n, rank_players
+from podium.operators.scoring import SCORE, metric_sums, running_scores, score_by_period
 from podium.plans.leaderboard import PAYOUT_COLUMNS, contenders
 from podium.sources.scratch import pin, work_folder
 from podium.sources.store import StoredTable
@@ -217,22 +217,7 @@ def score_timeline(
     spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST
 ) -> DataFrame:
     """Each player's running score at every instant at which it could change, and the gain."""
-    instants = (
-        counted_events(Tables(spark, data_dir).events, contest)
-        .groupBy("user_id", "created_at")
-        .agg(F.sum("purple").alias("earned"), F.sum("legendaries").alias("drawn"))
-    )
-    totals = with_running(
-        instants, ["user_id"], ["created_at"], sums={"purple": "earned", "legendaries": "drawn"}
-    )
-    before = boosted_score(
-        F.col("purple") - F.col("earned"), F.col("legendaries") - F.col("drawn"), contest.bonus_rate
-    )
-    return with_score(totals, contest.bonus_rate).select(
-        "user_id",
-        "created_at",
-        "score",
-        F.col("purple").cast(PURPLE),
-        "legendaries",
-        (F.col("score") - before).alias("gain"),
-    )
+    counted = counted_events(Tables(spark, data_dir).events, contest)
+    instants = counted.groupBy("user_id", "created_at").agg(*metric_sums())
+    timeline = running_scores(instants, ["created_at"], contest.bonus_rate)
+    return timeline.select("user_id", "created_at", *METRICS, "gain")

@@ -17,6 +17,9 @@ ARRIVAL_ORDER = {
     "site_files": "file_id",
 }
 
+# Each batch is saved as a file per core, so that all can read it, unless that makes them tiny.
+_FEWEST_ROWS_PER_FILE = 25_000
+
 
 def replay(job: StreamJob, tables: Tables, *names: str, batches: int = 3) -> DataFrame:
     """Deliver the named tables to a new job, unchanged and in batches of about equal size.
@@ -27,24 +30,27 @@ def replay(job: StreamJob, tables: Tables, *names: str, batches: int = 3) -> Dat
         raise FileExistsError(f"{job.folder} is in use, and a replay would count its rows twice")
     folder = Folder(job.spark, work_folder(job.spark, "replay"))
     for name in names:
-        numbered = _in_batches(tables.read(name), ARRIVAL_ORDER[name], batches)
-        numbered.write.parquet(f"{folder.path}/waiting/{name}", partitionBy="batch")
-        if not any(folder.exists(f"waiting/{name}/batch={batch}") for batch in range(batches)):
-            # One file without rows lets the job make its tables.
-            tables.read(name).write.parquet(f"{folder.path}/waiting/{name}/batch=0")
+        _write_batches(tables.read(name), ARRIVAL_ORDER[name], batches, f"{folder.path}/{name}")
         folder.make(f"inbox/{name}")
 
     streams = [read_stream(job.spark, name, f"{folder.path}/inbox/{name}") for name in names]
     for batch in range(batches):
         for name in names:
-            if folder.exists(f"waiting/{name}/batch={batch}"):
-                folder.move(f"waiting/{name}/batch={batch}", f"inbox/{name}/{batch}")
+            if folder.exists(f"{name}/batch={batch}"):
+                folder.move(f"{name}/batch={batch}", f"inbox/{name}/{batch}")
         job.start(*streams).awaitTermination()
     return job.result()
 
 
-def _in_batches(df: DataFrame, order: str, batches: int) -> DataFrame:
+def _write_batches(df: DataFrame, order: str, batches: int, path: str) -> None:
     arrival = F.col(order).cast("double")
-    shares = [number / batches for number in range(1, batches)]
-    cuts = df.agg(F.percentile_approx(arrival, [0.0, *shares], 100)).first()[0] or []
-    return df.withColumn("batch", sum(((arrival > cut).cast("int") for cut in cuts[1:]), F.lit(0)))
+    shares = [number / batches for number in range(1, batches + 1)]
+    size, ends = df.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    if size == 0:
+        # One file without rows lets the job make its tables.
+        df.write.parquet(f"{path}/batch=0")
+        return
+    batch = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    files = batches * df.sparkSession.sparkContext.defaultParallelism
+    writer = df.withColumn("batch", batch).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", max(size // files, _FEWEST_ROWS_PER_FILE)).parquet(path)

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.numbers import or_zero
 from podium.functions.times import HOUR, period_index, period_start
-from podium.operators.metrics import PURPLE, counted_events, scored_events
-from podium.operators.ordered import with_running
-from podium.operators.scoring import SCORE_COLUMNS, metric_sums, with_score
+from podium.operators.metrics import counted_events, scored_events
+from podium.operators.scoring import SCORE_COLUMNS, metric_sums, running_scores, with_score
 from podium.sources.scratch import pin, work_folder
 from podium.sources.tables import Tables
 from podium.streaming.job import StreamJob, TotalsJob
@@ -59,52 +57,43 @@ class MilestoneStream(StreamJob):
     """
 
     milestones = (100, 1_000, 10_000)
+    order = ("received_at", "event_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = counted_events(stream, self.contest)
-        return counted.select("user_id", "received_at", "event_id", "purple", "legendaries")
+        return counted.select("user_id", *self.order, "purple", "legendaries")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         players = self._keyed_table("players", "user_id")
         if players.has_batch(batch):
             return
         # Copies of an event all move the score the same way, so they can take effect together.
-        order = ["received_at", "event_id"]
-        steps = pin(rows.groupBy("user_id", *order).agg(*metric_sums()))
-        known = pin(players.matching(steps.withColumn("best", F.lit(0))).drop(*order))
+        steps = pin(rows.groupBy("user_id", *self.order).agg(*metric_sums()))
         # A player's stored totals have no arrival time, which sorts them ahead of the new events.
-        history = steps.unionByName(known.drop("best"), allowMissingColumns=True)
-        running = with_running(
-            history.withColumnsRenamed({"purple": "earned", "legendaries": "drawn"}),
-            ["user_id"],
-            order,
-            sums={"purple": "earned", "legendaries": "drawn"},
-        )
-        firsts = (F.min(F.when(F.col("score") >= m, F.struct(*order))) for m in self.milestones)
-        summary = pin(
-            with_score(running, self.contest.bonus_rate)
-            .groupBy("user_id")
-            .agg(
-                F.sum("earned").cast(PURPLE).alias("purple"),
-                F.sum("drawn").alias("legendaries"),
-                F.max("score").alias("peak"),
-                F.map_from_arrays(F.lit(list(self.milestones)), F.array(*firsts)).alias("firsts"),
-            )
-            .join(known.select("user_id", "best"), "user_id", "left")
-        )
-
-        reached = summary.select("*", F.explode("firsts").alias("milestone", "first"))
-        news = reached.where(F.col("first").isNotNull() & (F.col("milestone") > or_zero("best")))
-        self._table("announcements").append(
-            news.select("user_id", "milestone", "first.event_id", "first.received_at"), batch
-        )
+        known = pin(players.matching(steps))
+        history = steps.unionByName(known, allowMissingColumns=True)
+
+        announcements = self._table("announcements")
+        news = self._first_crossings(history)
+        if announcements.exists():
+            news = news.join(announcements.read(), ["user_id", "milestone"], "left_anti")
+        announcements.append(news, batch)
         # Stored last, so that a batch which is delivered again starts from the same totals.
-        best = F.greatest("best", "peak").alias("best")
-        players.upsert(summary.select("user_id", "purple", "legendaries", best), batch)
+        players.upsert(history.groupBy("user_id").agg(*metric_sums()), batch)
 
     def result(self) -> DataFrame:
         return self._table("announcements").read()
 
+    def _first_crossings(self, history: DataFrame) -> DataFrame:
+        return (
+            running_scores(history, self.order, self.contest.bonus_rate)
+            .withColumn("milestone", F.explode(F.lit(list(self.milestones))))
+            .where("event_id IS NOT NULL AND score >= milestone AND score - gain < milestone")
+            .groupBy("user_id", "milestone")
+            .agg(F.min(F.struct(*self.order)).alias("first"))
+            .select("user_id", "milestone", "first.event_id", "first.received_at")
+        )
+
 
 def stream_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every player's score, after the log has been replayed through `ScoreStream`."""
