@@ -51,7 +51,7 @@ def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFram
     Payloads under unscored names are never looked at.
     """
     payload.allow_repeated_keys(events.sparkSession)
-    metrics = spread_small_scan(events, "created_at")
+    metrics = spread_small_scan(events)
     for step in (*_reading_steps(contest.events), _metric_step(contest)):
         metrics = metrics.withColumns(step)
     return metrics.drop("plain", "document", "unreadable", "drawn")

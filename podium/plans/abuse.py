@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
-from podium.functions.numbers import floor_div, or_zero
+from podium.functions.numbers import or_zero
 from podium.functions.payload import json_path_text, parse_payload
 from podium.functions.text import lower_case
-from podium.functions.times import MINUTE, micros
+from podium.functions.times import MINUTE
+from podium.operators.bursts import peak_counts
 from podium.operators.eligibility import flag_denied, lacks_name
 from podium.operators.joins import SaltedRows, broadcast_if_small
 from podium.operators.metrics import attributable, counted_events, filter_event_names, scored_events
@@ -45,32 +46,6 @@ def lucky_draw_outliers(
     return flag_denied(lucky.withColumns({"expected": expected, "z": z}), tables.deny_list)
 
 
-def peak_counts(instants: DataFrame, span: timedelta) -> DataFrame:
-    """Per player, the most events in any span that starts at one of their events, and its start.
-
-    ``instants`` has a ``count`` per ``user_id`` and ``created_at``. Time is cut into periods as
-    long as the span. A span covers the rest of its period and the start of the next, so a running
-    sum within one period gives every count, and no window is larger than two periods of a player.
-    """
-    at, length, count = F.unix_micros("created_at"), micros(span), F.col("count")
-    period = floor_div(at, length)
-    own = F.struct(period.alias("period"), count.alias("own"), (-count).alias("step"))
-    lent = F.struct((period - 1).alias("period"), F.lit(0).alias("own"), count.alias("step"))
-    points = instants.select(
-        "user_id", at.alias("at"), F.pmod(at, length).alias("offset"), F.inline(F.array(own, lent))
-    )
-    in_period = Window.partitionBy("user_id", "period").orderBy("offset")
-    whole = in_period.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_period.rangeBetween(Window.unboundedPreceding, -1)
-    in_span = F.sum("own").over(whole) + or_zero(F.sum("step").over(earlier))
-    spans = points.withColumn("in_span", in_span).where("own > 0")
-    return spans.groupBy("user_id").agg(
-        F.max("in_span").alias("peak"),
-        F.timestamp_micros(F.min_by("at", F.struct(-F.col("in_span"), "at"))).alias("peak_start"),
-        F.sum("own").alias("events"),
-    )
-
-
 def reward_bursts(
     spark: SparkSession,
     data_dir: str,
@@ -84,7 +59,7 @@ def reward_bursts(
     instants = rewards.groupBy("user_id", "created_at").agg(
         F.count_distinct("event_id").alias("count")
     )
-    bursts = peak_counts(instants, span).where(F.col("peak") >= min_peak)
+    bursts = peak_counts(instants, span, min_peak)
     return flag_denied(bursts.withColumnRenamed("events", "rewards"), tables.deny_list)
 
 

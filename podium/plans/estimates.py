@@ -14,12 +14,13 @@ from podium.functions.numbers import or_zero
 from podium.functions.times import contest_day, utc_date
 from podium.operators.contests import events_by_contest, score_contests
 from podium.operators.eligibility import denied_ids, flag_members
+from podium.operators.joins import SaltedRows
 from podium.operators.metrics import attributable, counted_events
 from podium.operators.ordered import with_position
 from podium.operators.ranking import first_n
 from podium.operators.scoring import score_events
 from podium.operators.screen import apply_screen, build_screen
-from podium.sources.scratch import pin, stage, work_folder
+from podium.sources.scratch import pin, work_folder
 from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 
@@ -77,11 +78,12 @@ def approx_score_quantiles(
         F.count("*").alias("players"),
         F.map_from_arrays(F.lit(list(quantiles)), estimates).alias("estimates"),
     )
-    cuts = summary.select("contest_id", "players", F.explode("estimates").alias("share", "rough"))
+    each_cut = F.explode("estimates").alias("share", "rough")
+    cuts = pin(summary.select("contest_id", "players", each_cut))
     # The summary works in doubles, so each estimate is traced back to an exact score.
     return (
-        scores.withColumn("rough", rough)
-        .join(stage(cuts), ["contest_id", "rough"])
+        SaltedRows(scores.withColumn("rough", rough), "contest_id", "rough")
+        .join(cuts, most_rows=cuts.count())
         .groupBy("contest_id", F.col("share").cast("decimal(3,2)").alias("quantile"), "players")
         .agg(F.min("score").alias("score"))
     )

@@ -6,7 +6,7 @@ import logging
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
@@ -154,33 +154,34 @@ def board_file_audit(
     before it, and a player who is listed twice, is on the site's deny list or has no account.
     """
     tables = Tables(spark, data_dir)
-    rows = site_files.board_rows(of_kind(tables.site_files, "board"), "site_id")
-    in_file = Window.partitionBy("site_id").orderBy("record_no")
-    same_player = Window.partitionBy("site_id", "user_id").orderBy("record_no")
+    rows = pin(site_files.board_rows(of_kind(tables.site_files, "board"), "site_id"))
     metrics = F.struct(*METRICS)
-    checked = rows.select(
-        "site_id",
-        "record_no",
-        "user_id",
-        _misses_formula(contest.bonus_rate, tolerance).alias("wrong_score"),
-        (metrics > F.lag(metrics).over(in_file)).alias("out_of_order"),
-        (F.row_number().over(same_player) > 1).alias("repeated"),
+    previous = rows.select("site_id", F.expr("record_no + 1 AS record_no"), metrics.alias("before"))
+    of_numbers = _problems(
+        rows.join(previous, ["site_id", "record_no"], "left"),
+        wrong_score=_misses_formula(contest.bonus_rate, tolerance),
+        out_of_order=metrics > F.col("before"),
     )
-    listed = read_deny_files(spark, data_dir).withColumn("listed", F.lit(True))
+
+    with_id = rows.where("user_id != ''")
+    players = pin(with_id.groupBy("site_id", "user_id").agg(F.min("record_no").alias("first_no")))
     known = tables.accounts.select("user_id", F.lit(True).alias("known"))
-    in_site = pin(checked.join(listed, ["site_id", "user_id"], "left"))
-    looked_up = SaltedRows(in_site, "user_id").join(known, "left")
-
-    has_id = F.col("user_id") != ""
-    problems = F.array(
-        F.when(F.col("wrong_score"), "wrong_score"),
-        F.when(F.col("out_of_order"), "out_of_order"),
-        F.when(has_id & F.col("repeated"), "repeated_player"),
-        F.when(has_id & F.col("listed"), "denied"),
-        F.when(has_id & F.col("known").isNull(), "no_account"),
+    listed = read_deny_files(spark, data_dir).withColumn("listed", F.lit(True))
+    facts = SaltedRows(players, "user_id").join(known, "left")
+    facts = facts.join(listed, ["site_id", "user_id"], "left")
+    of_players = _problems(
+        SaltedRows(with_id, "site_id", "user_id").join(facts),
+        repeated_player=F.col("record_no") > F.col("first_no"),
+        denied=F.col("listed"),
+        no_account=F.col("known").isNull(),
     )
-    problem = F.explode(problems).alias("problem")
-    return looked_up.select("site_id", "record_no", problem, "user_id").where("problem IS NOT NULL")
+    return of_numbers.unionByName(of_players)
+
+
+def _problems(records: DataFrame, **tests: Column) -> DataFrame:
+    found = F.explode(F.array(*(F.when(test, name) for name, test in tests.items())))
+    problems = records.select("site_id", "record_no", found.alias("problem"), "user_id")
+    return problems.where("problem IS NOT NULL")
 
 
 def _misses_formula(rate: Decimal, tolerance: Decimal) -> Column:

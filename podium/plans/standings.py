@@ -23,7 +23,7 @@ from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 
 # Players with the same score are joined in blocks of this many positions, to spread out big ties.
-_TIE_BLOCK = 100_000
+_TIE_BLOCK = 1_000
 
 
 def payouts_of_contests(tables: Tables, contests: DataFrame, shared: Contest) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -24,12 +25,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries of a subfolder."""
-        if not self.exists(subfolder):
-            return []
-        entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def is_empty(self) -> bool:
+        return not self.exists() or len(self._files.listStatus(self._at(""))) == 0
+
+    def subfolders_with(self, name: str) -> list[str]:
+        """The sorted names of the subfolders that have an entry of this name."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        entries = self._files.globStatus(self._path_type(f"{literal_path}/*/{name}")) or ()
+        return sorted(entry.getPath().getParent().getName() for entry in entries)
 
     def size(self, name: str = "") -> int:
         return self._files.getFileStatus(self._at(name)).getLen()
@@ -63,8 +66,8 @@ class Folder:
         return self._path_type(f"{self.path}/{name}")
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a few small files out to all cores by ``key``, ahead of costly work per row.
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work per row.
 
     Any larger input already has enough splits, and is returned as it is, without a shuffle.
     """
@@ -74,4 +77,4 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     if len(files) > _FEW_FILES:
         return df
     size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return df.repartition(cores, key) if size // cores in _SMALL_BYTES_PER_CORE else df
+    return df.repartition(cores) if size // cores in _SMALL_BYTES_PER_CORE else df

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.sources.store import FileFormat
 from podium.sources.tables import SCHEMAS
 
-# Spark's default format stops at milliseconds.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
-def write_event_files(events: DataFrame, path: str) -> None:
-    """Save events to a new folder without losing a microsecond."""
-    events.write.options(timestampFormat=_TIME_FORMAT, timeZone="UTC").json(path)
+# Spark's default time format stops at milliseconds.
+JSON_LINES = FileFormat(
+    "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+)
 
 
 def stream_event_files(spark: SparkSession, inbox: str, **options: str) -> DataFrame:

@@ -108,19 +108,21 @@ class StoredTable:
             return
         base = self._latest()
         written = self._write(df)
-        replaced = {folder.partition("/")[2] for folder in written}
+        replaced = {folder.partition("/")[0] for folder in written}
         replaced.update(f"{self._partition_by}={value}" for value in clear)
-        kept = [folder for folder in base.folders if folder.partition("/")[2] not in replaced]
+        kept = [folder for folder in base.folders if folder.partition("/")[0] not in replaced]
         self._commit(base, kept + written, df, batch)
 
     def _write(self, df: DataFrame) -> list[str]:
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"write_id={self._known.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.format(self._format.name).options(**self._format.write_options)
-        writer.save(f"{self._root.path}/{folder}", partitionBy=self._partition_by)
+        write_id = f"{self._known.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder, options = f"write_id={write_id}", self._format.write_options
         if self._partition_by is None:
+            df.write.save(f"{self._root.path}/{folder}", self._format.name, **options)
             return [folder]
-        return [f"{folder}/{name}" for name in self._root.names(folder) if "=" in name]
+        writer = df.withColumn("write_id", F.lit(write_id)).write.mode("append").options(**options)
+        writer.partitionBy(self._partition_by, "write_id").save(self._root.path, self._format.name)
+        return [f"{partition}/{folder}" for partition in self._root.subfolders_with(folder)]
 
     def _commit(self, base: _Commit, folders: list[str], df: DataFrame, batch: int | None) -> None:
         ranges = list(base.batch_ranges)

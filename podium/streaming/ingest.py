@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from podium.functions.numbers import or_zero
 from podium.functions.times import utc_date
 from podium.operators.metrics import with_metrics
-from podium.sources.json_lines import stream_event_files, write_event_files
+from podium.sources.json_lines import JSON_LINES, stream_event_files
 from podium.sources.scratch import pin, work_folder
+from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 from podium.streaming.job import StreamJob
 
@@ -52,12 +53,13 @@ def event_log_ingest(
 ) -> DataFrame:
     """Load the new JSON-lines files in ``inbox``, and count both outputs by date and status.
 
-    Without an inbox, the log in ``data_dir`` is saved as such files first.
+    Without an inbox, the log in ``data_dir`` is saved as such files first, once per output.
     """
-    if inbox is None:
-        inbox = work_folder(spark, "event-files")
-        write_event_files(Tables(spark, data_dir).events, inbox)
     job = EventIngest(spark, output_dir or work_folder(spark, "ingest"))
+    if inbox is None:
+        saved = StoredTable(spark, f"{job.folder}/event_files", JSON_LINES)
+        saved.append(Tables(spark, data_dir).events, batch=0)
+        [inbox] = saved.folders()
     job.start(stream_event_files(spark, inbox)).awaitTermination()
     loaded = job.result().withColumn("status", F.lit("ok"))
     return (

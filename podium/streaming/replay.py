@@ -26,7 +26,7 @@ def replay(job: StreamJob, tables: Tables, *names: str, batches: int = 3) -> Dat
 
     The job is stopped after each batch and restarted from its checkpoint for the next one.
     """
-    if Folder(job.spark, job.folder).names():
+    if not Folder(job.spark, job.folder).is_empty():
         raise FileExistsError(f"{job.folder} is in use, and a replay would count its rows twice")
     folder = Folder(job.spark, work_folder(job.spark, "replay"))
     for name in names:

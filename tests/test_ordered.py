@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import joins, ranking
+from podium.operators.bursts import peak_counts
 from podium.operators.ordered import exact_quantiles, last_per_key, with_position, with_running
 from podium.operators.sessions import merge_sessions, session_pieces
 from podium.plans import standings
-from podium.plans.abuse import peak_counts
 from tests.support import accounts_for, after, claim, frame, rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")

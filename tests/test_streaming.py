@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from podium.contest import MAIN_CONTEST
-from podium.sources.json_lines import stream_event_files, write_event_files
+from podium.sources.json_lines import JSON_LINES, stream_event_files
 from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 from podium.streaming.activity import BurstAlertStream, SessionStream
@@ -162,7 +162,7 @@ def test_a_milestone_is_announced_once(spark, deliver, out):
 def test_ingest_keeps_values_and_loads_each_file_once(spark, tmp_path, out):
     good = event("", "Other", '{bad "é"\n', at=after(microseconds=1))
     inbox, log = tmp_path / "inbox", frame(spark, "game_events", [good, good, claim(None, "x")])
-    write_event_files(log, str(inbox))
+    log.write.options(**JSON_LINES.write_options).json(str(inbox))
     odd_time = json.dumps({"event_id": 1, "created_at": "yesterday"})
     (inbox / "extra.json").write_text(f"cut of\n{odd_time}\n")
 
