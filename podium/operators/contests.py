@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import or_zero
-from podium.functions.times import DAY, period_index, within
+from podium.functions.times import DAY, period_index
 from podium.operators.eligibility import admissible_accounts, drop_denied, filter_signup_before
 from podium.operators.joins import SaltedRows
-from podium.operators.metrics import count_rarity, scored_events
+from podium.operators.metrics import count_rarity, filter_event_window, scored_events
 from podium.operators.ranking import top_n_by_id, top_n_by_name
 from podium.operators.scoring import metric_sums, with_score
 
@@ -31,7 +31,7 @@ def events_by_contest(
         or_zero(F.sum(last_day - first_day + 1)),
     ).first()
     first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
-    metrics = scored_events(events.where(within(F.col("created_at"), first, last)), shared)
+    metrics = scored_events(filter_event_window(events, first, last), shared)
 
     running = windows.drop("title").withColumn("day", F.explode(F.sequence(first_day, last_day)))
     legendaries = count_rarity(F.col("rarities"), F.col("bonus_rarity")).cast("bigint")

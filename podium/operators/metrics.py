@@ -18,8 +18,16 @@ from podium.sources.files import spread_small_scan
 PURPLE = "decimal(29,0)"
 
 
-def filter_event_window(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Events created from ``start``, included, to ``end``, excluded."""
+def filter_event_window(
+    events: DataFrame, start: Column | datetime, end: Column | datetime
+) -> DataFrame:
+    """Events created from ``start``, included, to ``end``, excluded.
+
+    In a log that is partitioned by its UTC ``event_date``, other dates are not even opened.
+    """
+    if "event_date" in events.columns:
+        first, last = utc_date(F.lit(start)), utc_date(F.lit(end))
+        events = events.where(F.col("event_date").between(first, last))
     return events.where(within(F.col("created_at"), start, end))
 
 

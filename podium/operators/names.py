@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.numbers import floor_div
 from podium.functions.text import upper_case
+from podium.operators.joins import BROADCAST_ROWS
 
 # Names are indexed by all their pieces of up to this length. A longer search text is looked up by
 # its first piece and then compared in full.
@@ -34,12 +35,17 @@ def match_searches(needles: DataFrame, ranked: DataFrame) -> DataFrame:
     names = ranked.withColumn("haystack", upper_case(F.col("username")))
     # The lookahead yields the piece that starts at each character, in one pass over the name.
     starts = F.regexp_extract_all("haystack", F.lit(rf"(?s)(?=(.{{1,{_GRAM_LENGTH}}}))."))
-    lengths = F.sequence(F.lit(1), F.lit(_GRAM_LENGTH))
-    pieces = F.flatten(F.transform(starts, lambda s: F.transform(lengths, lambda n: F.left(s, n))))
-    index = names.select("rank", F.explode(F.array_union(pieces, F.lit([""]))).alias("gram"))
+    index = (
+        names.select("rank", F.explode(F.array_union(starts, F.lit([""]))).alias("start"))
+        .selectExpr("*", "explode(sequence(least(length(start), 1), length(start))) AS size")
+        .selectExpr("rank", "left(start, size) AS gram")
+    )
+    # Spark would judge the index by the size of the board, but names can have any length.
+    [pieces] = names.selectExpr(f"sum(length(haystack) * {_GRAM_LENGTH} + 1)").first()
+    strategy = "broadcast" if (pieces or 0) <= BROADCAST_ROWS else "merge"
     return (
         needles.withColumn("gram", F.left("needle", F.lit(_GRAM_LENGTH)))
-        .join(index, "gram")
+        .join(index.distinct().hint(strategy), "gram")
         .join(names, "rank")
         .where(F.col("haystack").contains(F.col("needle")))
         .select("needle", *ranked.columns)

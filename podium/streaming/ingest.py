@@ -14,6 +14,9 @@ from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 from podium.streaming.job import StreamJob
 
+# A backlog is loaded and committed 512 GB at a time, so that a stop loses little work.
+_BATCH_BYTES = str(512 * 2**30)
+
 
 class EventIngest(StreamJob):
     """Appends usable events to a table partitioned by date, and all others to a quarantine.
@@ -60,7 +63,7 @@ def event_log_ingest(
         saved = StoredTable(spark, f"{job.folder}/event_files", JSON_LINES)
         saved.append(Tables(spark, data_dir).events, batch=0)
         [inbox] = saved.folders()
-    job.start(stream_event_files(spark, inbox)).awaitTermination()
+    job.start(stream_event_files(spark, inbox, maxBytesPerTrigger=_BATCH_BYTES)).awaitTermination()
     loaded = job.result().withColumn("status", F.lit("ok"))
     return (
         loaded.unionByName(job.quarantine().drop("bad_line"))

@@ -2,14 +2,17 @@
 
 import io
 from contextlib import redirect_stdout
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from podium.contest import MAIN_CONTEST
+from podium.functions.times import utc_date
 from podium.operators.scoring import score_events
 from podium.plans import leaderboard, sites, standings, what_if
 from podium.sources.tables import Tables
-from tests.support import data_dir
+from tests.support import claim, data_dir, frame, rows
 
 
 @pytest.fixture
@@ -36,6 +39,17 @@ def test_scoring_is_one_pruned_scan_one_parse_and_one_shuffle(spark, folder):
         assert condition in pushed
 
 
+def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
+    edge = claim("a", 5, at=MAIN_CONTEST.ends_at - timedelta(seconds=1))
+    log = frame(spark, "game_events", [edge]).withColumn("event_date", utc_date("created_at"))
+    path = tmp_path / "game_events.parquet"
+    log.write.parquet(str(path), partitionBy="event_date")
+    # A made-up, broken file: opening it would fail the query.
+    (path / "event_date=2025-09-30").mkdir()
+    (path / "event_date=2025-09-30" / "part-0.parquet").write_text("not Parquet")
+    assert rows(score_events(Tables(spark, str(tmp_path)).events)) == [("a", 5, 5, 0)]
+
+
 def test_the_payouts_force_no_broadcast_and_sort_only_the_board(spark, folder):
     plan = plan_of(leaderboard.contest_payouts(spark, folder))
     assert "TakeOrderedAndProject(limit=3000" in plan
