@@ -24,6 +24,7 @@ def normalize_ids(df: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_ids(df: DataFrame) -> DataFrame:
+    """Each ``user_id`` once."""
     return df.select("user_id").distinct()
 
 
@@ -74,6 +75,7 @@ def filter_signup_before(accounts: DataFrame, cutoff: Column | datetime) -> Data
 
 
 def exclude_id_prefix(df: DataFrame, prefix: str) -> DataFrame:
+    """Rows whose id does not start with the prefix, in any letter case."""
     return df.where(~has_prefix(F.col("user_id"), prefix))
 
 

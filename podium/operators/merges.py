@@ -104,6 +104,7 @@ def merge_accounts(table: KeyedTable, changes: DataFrame, batch: int | None = No
 
 
 def live_accounts(table: KeyedTable) -> DataFrame:
+    """The accounts of a merged table that are not deleted."""
     return table.read().where("NOT deleted")
 
 

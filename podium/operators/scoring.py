@@ -27,6 +27,7 @@ def boosted_score(
 
 
 def with_score(totals: DataFrame, rate: Column | Decimal) -> DataFrame:
+    """Add or replace ``score``, from the columns ``purple`` and ``legendaries``."""
     return totals.withColumn("score", boosted_score("purple", "legendaries", rate))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import payload
+from podium.sources.files import spread_small_scan
 
 # In valid JSON, a letter, a quote and a colon in a row can only be the end of a key.
 _AFTER_KEY = r':(?<=[A-Za-z]":)'
@@ -26,7 +27,8 @@ def profile_shapes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     payload.allow_repeated_keys(events.sparkSession)
     blanked = F.regexp_replace("payload", _INTEGER_PART, ":0")
     blanked = F.regexp_replace(blanked, _PLAIN_STRING, ':""')
-    outlines = events.groupBy(*keys, blanked.alias("outline")).agg(F.count("*").alias("rows"))
+    by_outline = spread_small_scan(events).groupBy(*keys, blanked.alias("outline"))
+    outlines = by_outline.agg(F.count("*").alias("rows"))
     outline = F.col("outline")
     document = F.when(payload.is_readable(payload.parse_payload(outline)), outline)
     otherwise = F.when(outline.isNull(), "missing").otherwise("invalid")

@@ -37,6 +37,7 @@ _RECORDS_PER_BLOCK = 1000
 
 
 def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
+    """The files whose kind is exactly one of these."""
     return files.where(F.col("file_kind").isin(*kinds))
 
 

@@ -31,9 +31,12 @@ class Thresholds:
     # The pauses of people vary by about as much as they last, those of timers by far less.
     max_pause_variation: float = 0.4
     min_hours_in_a_day: int = 20
+    # Short sequences recur by chance. Add two actions for each tenfold of players beyond 100,000.
     min_script_actions: int = 12
     min_lockstep_actions: int = 5
     min_signups_in_an_hour: int = 2
+    # Among the many players of a custodial wallet, some always sign up in the same hour.
+    min_share_of_wallet: float = 0.1
 
 
 def unusual_play_discovery(
@@ -97,12 +100,14 @@ def player_rhythm(events: DataFrame) -> DataFrame:
 
 
 def metronomes(rhythm: DataFrame, limits: Thresholds) -> DataFrame:
+    """Players with enough pauses, all of about the same length."""
     steady = F.col("pause_spread") <= F.col("mean_pause") * limits.max_pause_variation
     found = rhythm.where((F.col("pauses") >= limits.min_pauses) & steady)
     return _findings(found, F.format_string("every %.0f s", "mean_pause"), "pauses")
 
 
 def sleepless_players(events: DataFrame, limits: Thresholds) -> DataFrame:
+    """Players with a UTC day on which they were active in nearly every hour."""
     hour_of_day = F.pmod(period_index("created_at", HOUR), 24).cast("int")
     hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)))
     found = (
@@ -120,11 +125,12 @@ def signup_batches(accounts: DataFrame, wallet_links: DataFrame, limits: Thresho
     """A player who is in several batches is listed with the largest."""
     signups = wallet_edges(wallet_links).join(accounts.where("created_at IS NOT NULL"), "user_id")
     batch = F.format_string("%s at hour %d", "wallet", period_index("created_at", HOUR))
-    members = pin(signups.select("user_id", batch.alias("batch")))
+    members = pin(signups.select("user_id", "wallet_players", batch.alias("batch")))
     batches = members.groupBy("batch").count()
     found = (
         SaltedRows(members, "batch")
         .join(batches.where(F.col("count") >= limits.min_signups_in_an_hour))
+        .where(F.col("count") >= F.col("wallet_players") * limits.min_share_of_wallet)
         .groupBy("user_id")
         .agg(F.max(F.struct("count", "batch")).alias("largest"))
     )

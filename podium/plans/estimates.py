@@ -92,7 +92,10 @@ def approx_score_quantiles(
 def approx_player_percentile(
     spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST, steps: int = 100
 ) -> DataFrame:
-    """Roughly what share of all scored players each one beat, to within ``0.5 / steps``."""
+    """Roughly what share of all scored players each one beat, to within ``0.5 / steps``.
+
+    Scores that agree in their first 15 digits may count as tied.
+    """
     scores = pin(score_events(Tables(spark, data_dir).events, contest).select("user_id", "score"))
     rough = F.col("score").cast("double")
     midpoints = [(step + 0.5) / steps for step in range(steps)]

@@ -15,16 +15,19 @@ TOTALS = """(sum(purple) * (1 + 0.10 * sum(legendaries)::BIGINT))::DECIMAL(38, 2
 
 
 def trimmed(text: str) -> str:
+    """A text expression without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
 
 
 def number(text: str) -> str:
+    """A text expression as a decimal, or 0 if it is none."""
     syntax = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"if(regexp_full_match({text}, '{syntax}'), try_cast({text} AS DECIMAL(38, 6)), NULL)"
     return f"coalesce({value}, 0)"
 
 
 def cleaned_number(text: str) -> str:
+    """Like `number`, ignoring commas and white space."""
     return number(f"regexp_replace({text}, '[,{SPACE}]', '', 'g')")
 
 
@@ -41,6 +44,7 @@ def prizes_of(lines: str, keys: str = "") -> str:
 
 
 def kept_of(scores: str, eligible: str = "eligible") -> str:
+    """The rows of a relation of scores that are eligible and not denied."""
     return f"FROM {scores} JOIN {eligible} USING (user_id) ANTI JOIN denied USING (user_id)"
 
 
@@ -52,6 +56,7 @@ def board_of(players: str, group: str = "", size: str = "3000") -> str:
 
 
 def payouts_of(players: str, group: str = "", size: str = "3000", paid: str = "1000") -> str:
+    """Like `board_of`, with each player's rank and prize."""
     return f"""
     SELECT ranked.*, coalesce(tokens, 0) AS tokens, coalesce(usd, 0) AS usd
     FROM (

@@ -6,6 +6,7 @@ AS_OF = "TIMESTAMPTZ '2025-10-06 00:00:00+00'"
 
 
 def age_of(time: str) -> str:
+    """The age label of a time expression."""
     seconds = f"greatest((epoch_us({AS_OF}) - epoch_us({time})) // 1000000, 0)"
     return f"""
     CASE WHEN {time} IS NULL THEN NULL

@@ -10,7 +10,7 @@ from podium.sources.scratch import work_folder
 from podium.sources.tables import Tables
 from podium.streaming.job import StreamJob, read_stream
 
-# The order in which each table's rows are played. Ids are given on receipt.
+# The order in which each table's rows are played.
 ARRIVAL_ORDER = {
     "game_events": "received_at",
     "account_changes": "change_id",
