@@ -83,22 +83,29 @@ class StoredTable:
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self._root.path}")
-        schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self._root.path}/{folder}" for folder in commit.folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
-        return reader.load(paths, **commit.read_options).drop("write_id")
+        return self._read(commit, commit.folders)
 
     def replace(self, df: DataFrame, batch: int | None = None) -> None:
         """Make these rows the whole table."""
         if not self.has_batch(batch):
             self._commit(self._latest(), self._write(df), df, batch)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> None:
-        if not self.has_batch(batch):
-            base = self._latest()
-            self._commit(base, [*base.folders, *self._write(df)], df, batch)
+    def append(self, df: DataFrame, batch: int | None = None, fold: int = 16) -> None:
+        """Add rows.
+
+        In a table without partitions, every ``fold``-th write takes in the folders written since
+        the last such, every ``fold``-th of those does the same, and so on. A stream of n batches
+        thus leaves about log n folders and rewrites each row as often. A ``fold`` of 1 never folds.
+        """
+        if self.has_batch(batch):
+            return
+        base = self._latest()
+        number, kept = base.number + 1, len(base.folders)
+        while fold > 1 and self._partition_by is None and number % fold == 0:
+            number, kept = number // fold, max(kept - (fold - 1), 0)
+        if base.folders[kept:]:
+            df = df.unionByName(self._read(base, base.folders[kept:]))
+        self._commit(base, [*base.folders[:kept], *self._write(df)], df, batch)
 
     def replace_partitions(
         self, df: DataFrame, batch: int | None = None, clear: Iterable[object] = ()
@@ -113,6 +120,14 @@ class StoredTable:
         kept = [folder for folder in base.folders if folder.partition("/")[0] not in replaced]
         self._commit(base, kept + written, df, batch)
 
+    def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
+        return reader.load(paths, **commit.read_options).drop("write_id")
+
     def _write(self, df: DataFrame) -> list[str]:
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
         write_id = f"{self._known.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -196,7 +211,7 @@ class KeyedTable:
         if delete is not None:
             removals = self._stamp(delete.select(*self._keys), deleted=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._log.append(changes, batch)
+        self._log.append(changes, batch, fold=1)
 
     def _stamp(self, rows: DataFrame, deleted: bool) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._log.version), "_deleted": F.lit(deleted)})

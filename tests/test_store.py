@@ -41,6 +41,15 @@ def test_each_batch_is_applied_once_in_any_order(spark, tmp_path):
     assert not table.has_batch(0) and not table.has_batch(5)
 
 
+def test_many_appends_leave_few_folders_and_every_row_once(spark, tmp_path):
+    table, folders = StoredTable(spark, tmp_path), []
+    for batch in range(10):
+        table.append(pairs(spark, ("x", batch)), batch, fold=3)
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows(table.read()) == [("x", batch) for batch in range(10)]
+
+
 def test_other_partitions_keep_their_files(spark, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by="key")
     table.replace(pairs(spark, ("a", 1), ("b", 2), ("c", 3)))
