@@ -14,6 +14,11 @@ _FEW_FILES = 4
 _SMALL_BYTES_PER_CORE = range(2**18, 2**22)
 
 
+def literal(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on whichever file system its path names. It need not exist yet."""
 
@@ -28,10 +33,14 @@ class Folder:
     def is_empty(self) -> bool:
         return not self.exists() or len(self._files.listStatus(self._at(""))) == 0
 
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries."""
+        entries = self._files.listStatus(self._at("")) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def subfolders_with(self, name: str) -> list[str]:
         """The sorted names of the subfolders that have an entry of this name."""
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        entries = self._files.globStatus(self._path_type(f"{literal_path}/*/{name}")) or ()
+        entries = self._files.globStatus(self._path_type(f"{literal(self.path)}/*/{name}")) or ()
         return sorted(entry.getPath().getParent().getName() for entry in entries)
 
     def size(self, name: str = "") -> int:
@@ -48,11 +57,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Fails if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)
@@ -62,6 +74,10 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot move {name} to {self.path}/{new_name}")
 
+    def remove(self, name: str = "") -> None:
+        """Delete an entry with all that is in it. Only for what the same run has made."""
+        self._files.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 

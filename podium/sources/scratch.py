@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.session import using_settings
+from podium.sources.files import Folder
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -49,3 +54,45 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = work_folder(df.sparkSession, "stage")
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """A new folder for the intermediate tables of one step. See `workspace`."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, work_folder(spark, purpose))
+        self._tables: dict[str, DataFrame] = {}
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write rows to the workspace and return them as read from there."""
+        name = uuid.uuid4().hex
+        path = f"{self._folder.path}/{name}"
+        df.write.parquet(path, compression="zstd")
+        self._tables[name] = self.spark.read.schema(df.schema).parquet(path)
+        return self._tables[name]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free the space of tables that `stage` returned and that nothing will read again."""
+        for name, staged in list(self._tables.items()):
+            if any(staged is table for table in tables):
+                self._folder.remove(name)
+                del self._tables[name]
+
+    def close(self) -> None:
+        self._folder.remove()
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Scratch space that lasts for a ``with`` block. `pin` or `stage` whatever must outlive it.
+
+    Inside the block each action also frees its shuffle files as soon as it ends, so a chain of
+    large steps needs the disk of the largest and not of their sum.
+    """
+    work = Workspace(spark, purpose)
+    with using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        try:
+            yield work
+        finally:
+            work.close()
