@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END_MARK = "~eof~"
+# Spark's parser refuses 1,000 levels, numbers of 1,000 digits, and far longer keys and strings.
+_PARSER_LIMIT = 990
+_LEVELS_KEPT = 100
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_TOKEN = rf'("{_CHARACTER}{{0,8000}}+){_CHARACTER}*+(")|([0-9]{{40}})[0-9]++'
+_NEVER_IN_JSON = "\x01"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -21,24 +28,29 @@ def parse_payload(payload: Column) -> Column:
     """Parse JSON text into a document for the other functions of this module. Never fails.
 
     Spark stops reading after the first value and ignores what follows. The text is therefore
-    parsed inside an array, ahead of an end mark that `is_readable` looks for.
+    parsed inside an array, between two marks that `is_readable` compares. The mark is a hash of
+    the text, so no text can bring its own. Valid JSON that exceeds the parser's limits is parsed
+    again without its oversized parts, which no amount or rarity can be.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    pared = F.when(F.octet_length(payload) > _PARSER_LIMIT, _within_limits(payload))
+    mark = F.sha2(payload, 256)
+    return F.coalesce(*(_parse_between(mark, text) for text in (payload, pared)))
 
 
 def is_readable(document: Column) -> Column:
     """Whether the payload was exactly one JSON value."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    before, after = (F.try_variant_get(document, f"$[{index}]", "string") for index in (0, 2))
+    return F.coalesce(before == after, F.lit(False))
 
 
 def json_path_text(document: Column, path: str) -> Column:
     """The value at a path as text, whatever its type; null if it is absent or JSON null."""
-    return F.try_variant_get(document, f"$[0].{path}", "string")
+    return F.try_variant_get(document, f"$[1].{path}", "string")
 
 
 def json_path_string(document: Column, path: str) -> Column:
     """The value at a path if it is a JSON string, otherwise null."""
-    value = F.try_variant_get(document, f"$[0].{path}", "variant")
+    value = F.try_variant_get(document, f"$[1].{path}", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", json_path_text(document, path))
 
 
@@ -48,7 +60,7 @@ def json_array_field(document: Column, path: str, field: str) -> Column:
     Elements that lack the field or are not objects give null. Anything that is not an array, such
     as an object or a string that holds an array, gives an empty array.
     """
-    elements = F.try_variant_get(document, f"$[0].{path}", f"array<struct<`{field}`:string>>")
+    elements = F.try_variant_get(document, f"$[1].{path}", f"array<struct<`{field}`:string>>")
     return F.coalesce(elements[field], F.array())
 
 
@@ -69,3 +81,32 @@ def cast_lost_values(texts: Column, integers: Column) -> Column:
 
     has_null = F.get(F.sort_array(integers), 0).isNull()
     return has_null & (nulls(integers.cast("array<string>")) > nulls(texts))
+
+
+def _parse_between(mark: Column, text: Column) -> Column:
+    inside = F.concat(F.lit('",'), text, F.lit(',"'))
+    return F.try_parse_json(F.call_function("concat_ws", mark, F.lit('["'), inside, F.lit('"]')))
+
+
+def _within_limits(text: Column) -> Column:
+    """Shorten very long tokens and empty very deep containers. Only valid JSON stays valid."""
+
+    def step(state: Column, piece: Column) -> Column:
+        opens, closes = piece.isin("[", "{"), piece.isin("]", "}")
+        depth = state["depth"] + opens.cast("int") - closes.cast("int")
+        # A deep container is flagged where it opens, and checked by the parser when it closes.
+        inner = F.concat(F.substring_index(state["text"], _NEVER_IN_JSON, -1), piece)
+        outer = F.left(state["text"], F.length(state["text"]) - F.length(inner))
+        emptied = F.concat(outer, F.when(F.try_parse_json(inner).isNull(), "!").otherwise("[]"))
+        flag = F.when(opens & (depth > _LEVELS_KEPT), _NEVER_IN_JSON).otherwise("")
+        kept = F.when(closes & (depth >= _LEVELS_KEPT), emptied)
+        kept = kept.otherwise(F.concat(state["text"], flag, piece))
+        return F.struct(depth.alias("depth"), kept.alias("text"))
+
+    short = F.regexp_replace(text, _LONG_TOKEN, "$1$2$3")
+    between_brackets = rf'(?s)(?:{_STRING}|[^"\[\]{{}}]++)++'
+    nested = F.regexp_replace(F.regexp_replace(text, between_brackets, ""), r"\[\]|\{\}", "")
+    may_be_deep = F.regexp_count(nested, F.lit(r"[\]}]")) > _PARSER_LIMIT
+    pieces = F.regexp_extract_all(short, F.lit(f"{between_brackets}|."), 0)
+    shallow = F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+    return F.when(may_be_deep & ~text.contains(_NEVER_IN_JSON), shallow).otherwise(short)

@@ -13,7 +13,6 @@ from podium.functions import payload, plain_payload
 from podium.functions.numbers import or_zero
 from podium.functions.reuse import reusable
 from podium.functions.times import utc_date, within
-from podium.sources.files import spread_small_scan
 
 PURPLE = "decimal(29,0)"
 
@@ -59,7 +58,7 @@ def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFram
     Payloads under unscored names are never looked at.
     """
     payload.allow_repeated_keys(events.sparkSession)
-    metrics = spread_small_scan(events)
+    metrics = events
     for step in (*_reading_steps(contest.events), _metric_step(contest)):
         metrics = metrics.withColumns(step)
     return metrics.drop("plain", "document", "unreadable", "drawn")

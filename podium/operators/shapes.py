@@ -3,61 +3,111 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import payload
-from podium.sources.files import spread_small_scan
+from podium.sources.scratch import pin
 
-# In valid JSON, a letter, a quote and a colon in a row can only be the end of a key.
-_AFTER_KEY = r':(?<=[A-Za-z]":)'
-_INTEGER_PART = _AFTER_KEY + r"[1-9][0-9]*+"
-_PLAIN_STRING = _AFTER_KEY + r'"[^"\\\x00-\x1f]*+"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# How each type of value begins in an outline.
+_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
+# A query plan has a fixed number of steps, and payloads are rarely even half this deep.
+_LEVELS_IN_PLAN = 10
 
 
 def profile_shapes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, ``path`` and ``json_type``: the ``occurrences`` and the ``event_rows`` with one.
 
-    Blanking the plain values leaves few distinct texts among many payloads. Those are counted in
-    the JVM, and only one of each is parsed and walked.
+    Without their values and spacing, many payloads have few distinct outlines. Those are counted
+    before the shuffle, and one of each is opened level by level. Only what lies below the tenth
+    level, or is beyond the JSON parser's limits, is walked in Python.
     """
     payload.allow_repeated_keys(events.sparkSession)
-    blanked = F.regexp_replace("payload", _INTEGER_PART, ":0")
-    blanked = F.regexp_replace(blanked, _PLAIN_STRING, ':""')
-    by_outline = spread_small_scan(events).groupBy(*keys, blanked.alias("outline"))
-    outlines = by_outline.agg(F.count("*").alias("rows"))
-    outline = F.col("outline")
-    document = F.when(payload.is_readable(payload.parse_payload(outline)), outline)
-    otherwise = F.when(outline.isNull(), "missing").otherwise("invalid")
-    values = outlines.select(*keys, "rows", F.inline(_count_paths(document, otherwise)))
-    return values.groupBy(*keys, "path", "json_type").agg(
-        F.sum(F.col("rows") * F.col("per_row")).alias("occurrences"),
-        F.sum("rows").alias("event_rows"),
+    text = F.col("payload")
+    outline = F.when(payload.is_readable(payload.parse_payload(text)), _outline(text))
+    counted = events.groupBy(*keys, outline.alias("text"), text.isNull().alias("missing")).count()
+    owner = F.struct(*keys, "count", F.monotonically_increasing_id()).alias("owner")
+    root = "'$' AS path", "if(missing, 'missing', 'invalid') AS json_type", "text"
+    values = counted.select(owner, *map(F.expr, root))
+    for _ in range(_LEVELS_IN_PLAN):
+        values = values.select("owner", F.inline(_opened()))
+    values = pin(values)
+
+    found, deep = values.where("text IS NULL").drop("text"), values.where("text IS NOT NULL")
+    if not deep.isEmpty():
+        found = found.unionByName(deep.select("owner", F.inline(_walked())))
+    per_outline = found.groupBy("owner", "path", "json_type").agg(F.count("*").alias("per_row"))
+    return per_outline.groupBy(*(f"owner.{key}" for key in keys), "path", "json_type").agg(
+        F.expr("sum(owner.count * per_row) AS occurrences"),
+        F.expr("sum(owner.count) AS event_rows"),
     )
 
 
-def _count_paths(document: Column, type_if_null: Column) -> Column:
-    """Walk JSON to any depth, which no Spark expression can. Self-contained, so that executors
-    need not have this package."""
-    type_names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-
-    @F.udf("array<struct<path:string, json_type:string, per_row:bigint>>", useArrow=True)
-    def count_paths(text, fallback):
-        if text is None:
-            return [("$", fallback, 1)]
-        counts, pending = Counter(), [("$", json.loads(text))]
-        while pending:
-            path, value = pending.pop()
-            # A key may decode to half a surrogate pair, which UTF-8 cannot carry.
-            storable = path.encode(errors="replace").decode()
-            counts[storable, type_names.get(type(value), "number")] += 1
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", element) for element in value)
-        return [(*found, count) for found, count in counts.items()]
-
-    return count_paths(document, type_if_null)
+def _outline(valid: Column) -> Column:
+    keys_and_quotes = rf'("{_STRING_CONTENT}")\s*+(:)|("){_STRING_CONTENT}(")|\s++'
+    compact = F.regexp_replace(valid, keys_and_quotes, "$1$2$3$4")
+    up_to_a_number = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+'
+    return F.regexp_replace(compact, up_to_a_number, r"$1\0")
+
+
+def _opened() -> Column:
+    """A row whose ``text`` is null is finished. Any other becomes itself and its children."""
+    kinds = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _TYPES.items())
+
+    def row(path: str, kind: str, text: str) -> str:
+        return f"named_struct('path', {path}, 'json_type', string({kind}), 'text', string({text}))"
+
+    members = "map_entries(try_variant_get(try_parse_json(text), '$', 'map<string, variant>'))"
+    elements = "try_variant_get(try_parse_json(text), '$', 'array<variant>')"
+    member = row("path || '.' || entry.key", "NULL", "coalesce(to_json(entry.value), 'null')")
+    element = row("path || '[]'", "NULL", "coalesce(to_json(item), 'null')")
+    children = f"""CASE left(text, 1) WHEN '{{' THEN transform({members}, entry -> {member})
+        WHEN '[' THEN transform({elements}, item -> {element}) ELSE array() END"""
+    finished = row("path", f"CASE left(text, 1) {kinds} END", "NULL")
+    unchanged = row("path", "json_type", "text")
+    opened = f"if(text IS NULL, NULL, concat(array({finished}), {children}))"
+    return F.expr(f"coalesce({opened}, array({unchanged}))")
+
+
+def _walked() -> Column:
+    """Every value in an outline, without recursion. Executors need not have this package."""
+    kinds, token = _TYPES, re.compile(rf'"{_STRING_CONTENT}":?|[a-z]+|[^,]')
+
+    @F.udf("array<struct<path:string, json_type:string>>", useArrow=True)
+    def walk(root, outline):
+        # Per open container: its path, and the values under each key, where the last one wins.
+        stack, key = [(None, {})], None
+        for text in token.findall(outline):
+            parent, members = stack[-1]
+            if text.endswith(":"):
+                # A key may decode to half a surrogate pair, which UTF-8 cannot carry.
+                key = json.loads(text[:-1]).encode(errors="replace").decode()
+            elif text in "]}":
+                stack.pop()
+            else:
+                step = "[]" if key is None else f".{key}"
+                path, inner = root if parent is None else parent + step, {}
+                members[len(members) if key is None else key] = (path, kinds[text[0]], inner)
+                key = None
+                if text in "[{":
+                    stack.append((path, inner))
+        values = list(stack[0][1].values())
+        for _, _, inner in values:
+            values.extend(inner.values())
+        return [value[:2] for value in values]
+
+    return walk("path", "text")

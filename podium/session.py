@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The last of repeated JSON keys wins, and boards per group are cut before their shuffle.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # These save fixed costs per query: recording the Python call site of every expression, and
     # compiling the same generated code again for each stage number and each streaming session.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

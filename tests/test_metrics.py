@@ -1,5 +1,6 @@
 """Reading payloads. The broken JSON in this file is made up for the tests."""
 
+import hashlib
 import json
 import re
 from dataclasses import replace
@@ -109,6 +110,42 @@ def test_shape_profile_reaches_any_depth(spark, write_tables):
     assert rows(profile.where("json_type = 'null'").select("path")) == [("$" + "[]" * 900 + ".?",)]
 
 
+def test_no_text_can_pass_for_json_by_closing_the_parsers_wrapper(spark, write_tables):
+    marks = ["~eof~", "", hashlib.sha256(direct(7).encode()).hexdigest()]
+    forged = [f'{direct(7)},"{mark}"] junk' for mark in marks] + [f"{direct(7)},{direct(7)}"]
+    assert set(outcomes(spark, CLAIM, forged, "purple").values()) == {"bad_json"}
+    folder = write_tables(game_events=[event("a", CLAIM, payload) for payload in forged])
+    assert rows(payload_shape_profile(spark, folder)) == [(CLAIM, "$", "invalid", 4, 4)]
+
+
+def test_valid_json_beyond_the_parsers_limits_keeps_its_reward(spark):
+    def beside(value):
+        return f'{{"other": {value}, {direct(7)[1:]}'
+
+    def deep(value, closing="]}"):
+        return beside('{"a":[' * 600 + value + "]}" * 300 + closing + "]}" * 299)
+
+    valid = [deep('"]\\"["'), beside("9" * 1200), beside(f'{{"{"k" * 60_000}": 0.{"1" * 1200}}}')]
+    broken = [deep("1,"), deep("1", "}]"), deep('"\x01"'), deep("1")[:-1], beside("0" + "9" * 1200)]
+    huge = direct(10**1200)
+    assert outcomes(spark, CLAIM, [*valid, *broken, huge], "purple") == {
+        **dict.fromkeys(valid, (7,)),
+        **dict.fromkeys(broken, "bad_json"),
+        huge: "bad_amount",
+    }
+
+
+def test_shape_profile_ignores_spacing_and_the_parsers_limits(spark, write_tables):
+    spaced = ['{"k1" : [ -1.5e3, "a: 1", null ] }', f'{{"k1":[{"9" * 1200},"",null]}}']
+    deep = "[" * 1100 + '{"k":[1],"k":true}' + "]" * 1100
+    folder = write_tables(game_events=[event("a", "x", payload) for payload in (*spaced, deep)])
+    leaves = payload_shape_profile(spark, folder).where("json_type NOT IN ('array', 'object')")
+    assert rows(leaves.drop("event_name")) == [
+        *(("$.k1[]", kind, 2, 2) for kind in ("null", "number", "string")),
+        ("$" + "[]" * 1100 + ".k", "boolean", 1, 1),
+    ]
+
+
 LEAVES = st.sampled_from([None, True, 0, 2, -3, 2**40, 2**70, 1.5, "", "2", " 7 ", "x", [], {}])
 
 
