@@ -7,13 +7,9 @@ tasks reduce before the shuffle, and joins on a player or a wallet are salted wh
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.columns import union_batches
 from podium.operators.eligibility import flag_members
 from podium.operators.joins import SaltedRows
 from podium.sources.scratch import pin, stage
@@ -21,10 +17,7 @@ from podium.sources.scratch import pin, stage
 # How often the loops cut their lineage, and how often they reset Spark's size estimates.
 _JOINS_PER_PLAN = 10
 _PASSES_PER_STAGE = 4
-
-# When a search hands small rings over to single tasks, and what counts as small.
-_HOPS_BEFORE_HANDOVER = 24
-_EDGES_PER_TASK = 200_000
+_STEPS_PER_PASS = 6
 
 
 def wallet_edges(wallet_links: DataFrame) -> DataFrame:
@@ -75,33 +68,38 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest of ``sources``, and that ``source``, for every player they reach.
 
-    A breadth-first search from all sources at once; of equally near ones the smallest id wins.
-    A level with few links is broadcast, so the tail of a search never shuffles the edges. A long
-    chain would still cost a job per hop, so now and then the small rings that are left are handed
-    to one task each.
+    All sources spread at once, and of equally near ones the smallest id wins. A pass takes several
+    steps from the nodes that have just come nearer, and then drops the arcs of the nodes that are
+    settled. It also adds shortcuts along chains, twice as long as the last ones, so that a chain
+    takes logarithmically many passes.
     """
     edges = pin(edges)
-    degrees = edges.groupBy("user_id").agg(F.expr("count_if(wallet_players > 1) AS links"))
-    shared = edges.where("wallet_players > 1").select("user_id", "wallet")
-    shared = pin(SaltedRows(shared, "user_id").join(degrees))
-    by_player, by_wallet = SaltedRows(shared, "user_id"), SaltedRows(shared, "wallet")
-
-    start = degrees.join(sources, "user_id", "left_semi")
-    level = pin(start.selectExpr("user_id", "links", "user_id AS source", "0 AS hops"))
-    levels, finished, nearest = [level], [], F.min("source").alias("source")
-    while links := level.agg(F.sum("links")).first()[0]:
-        frontier = level.where("links > 0").select("user_id", "source")
-        wallets = by_player.join(frontier, most_rows=links).groupBy("wallet").agg(nearest)
-        reached = by_wallet.join(wallets, most_rows=links).groupBy("user_id", "links").agg(nearest)
-        # The neighbours of a level lie in it, in the level before or in the next one.
-        new = reached.join(union_batches(levels[-2:]), "user_id", "left_anti")
-        level = pin(new.withColumn("hops", F.lit(len(levels))))
-        levels.append(level)
-        if len(levels) % _HOPS_BEFORE_HANDOVER == 0:
-            passed = union_batches(levels[:-1])
-            found, level = _search_small_rings(by_player.join(passed, "left_anti"), level)
-            finished.append(found)
-    return union_batches([part.select("user_id", "hops", "source") for part in levels + finished])
+    shared = edges.where("wallet_players > 1")
+    arcs = stage(_arcs(shared.selectExpr("'p' || user_id AS a", "'w' || wallet AS b")))
+    linked = sources.join(edges, "user_id", "left_semi")
+    own = "named_struct('distance', 0L, 'source', user_id) AS best"
+    known = stage(linked.selectExpr("'p' || user_id AS node", own, "true AS changed"))
+
+    longest = 1
+    while (nearest := known.where("changed").agg(F.min("best.distance")).first()[0]) is not None:
+        if nearest:
+            settled = known.where(F.col("best.distance") < nearest)
+            shortcuts = _doubled(arcs.where(F.col("length") == longest))
+            arcs = stage(SaltedRows(arcs, "node").join(settled, "left_anti").union(shortcuts))
+            longest = min(2 * longest, 2**62)
+        by_node, offers = SaltedRows(arcs, "node"), known.where("changed").select("node", "best")
+        reached = offers.limit(0)
+        for _ in range(_STEPS_PER_PASS):
+            further = F.col("best").withField("distance", F.expr("best.distance + length"))
+            stepped = by_node.join(offers.hint("shuffle_hash")).groupBy(F.col("head").alias("node"))
+            offers = stepped.agg(F.min(further).alias("best"))
+            reached = reached.union(offers)
+        offered = reached.unionByName(known.withColumn("was", F.col("best")), True).groupBy("node")
+        changed = F.expr("min(best) IS DISTINCT FROM min(was) AS changed")
+        known = stage(offered.agg(F.min("best").alias("best"), changed))
+    players = known.where(F.col("node").startswith("p"))
+    hops = "int(best.distance div 2) AS hops"
+    return players.selectExpr("substring(node, 2) AS user_id", hops, "best.source")
 
 
 def spread_risk(edges: DataFrame, denied: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -141,39 +139,24 @@ def _with_hubs(pairs: DataFrame) -> DataFrame:
     return SaltedRows(pairs, "wallet").join(wallets)
 
 
-def _search_small_rings(pairs: DataFrame, level: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Finish a search in each ring of ``pairs`` that fits one task, starting from ``level``.
+def _arcs(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair, from ``node`` by way of ``first`` to ``head``.
 
-    Returns the players found, and the part of the level that lies in larger rings.
+    Where the head has just one other neighbour, so that a chain goes on, that one is ``onward``.
     """
-
-    def search(ring: pd.DataFrame) -> pd.DataFrame:
-        wallets_of, players_of = defaultdict(list), defaultdict(list)
-        for user, wallet in zip(ring.user_id, ring.wallet):
-            wallets_of[user].append(wallet)
-            players_of[wallet].append(user)
-        starts = ring.dropna(subset="source").drop_duplicates("user_id").sort_values("source")
-        # Smaller sources enter the queue first, so they reach a player first at equal distance.
-        queue = list(zip(starts.user_id, map(int, starts.hops), starts.source))
-        seen = set(starts.user_id)
-        for user, hops, source in queue:
-            for wallet in wallets_of[user]:
-                new = set(players_of.pop(wallet, ())) - seen
-                seen |= new
-                queue.extend((other, hops + 1, source) for other in new)
-        return pd.DataFrame(queue[len(starts) :], columns=["user_id", "hops", "source"])
-
-    edges = pin(_with_hubs(pairs.select("user_id", "wallet")))
-    members = pin(player_rings(edges).join(level, "user_id", "left"))
-    labelled = pin(SaltedRows(edges, "user_id").join(members))
-    sizes = labelled.groupBy("ring").agg(
-        F.count("*").alias("edges"), F.count("hops").alias("starts")
-    )
-    fits = F.col("edges") <= _EDGES_PER_TASK
-    small = SaltedRows(labelled, "ring").join(sizes.where(fits).where("starts > 0"), "left_semi")
-    found = small.groupBy("ring").applyInPandas(search, "user_id string, hops int, source string")
-    rest = SaltedRows(members.where("hops IS NOT NULL"), "ring").join(sizes.where(~fits))
-    return found, pin(rest.select(*level.columns))
+    arcs = pairs.selectExpr("stack(2, a, b, b, a) AS (node, head)")
+    ends = F.expr("min(node) AS a"), F.expr("max(node) AS b"), F.expr("count(*) AS neighbours")
+    passing = arcs.groupBy("head").agg(*ends).where("neighbours = 2")
+    ways_on = passing.selectExpr("head", "stack(2, a, b, b, a) AS (node, onward)")
+    linked = arcs.join(ways_on, ["node", "head"], "left")
+    return linked.selectExpr("node", "head AS first", "head", "onward", "1L AS length")
+
+
+def _doubled(arcs: DataFrame) -> DataFrame:
+    """Each arc joined to the one of the same length that continues its chain."""
+    starts = arcs.selectExpr("node AS start", "first AS via", "head AS node", "onward AS first")
+    joined = starts.join(arcs, ["node", "first"]).where("start != head")
+    return joined.selectExpr("start node", "via first", "head", "onward", "2 * length AS length")
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:

@@ -28,8 +28,6 @@ def folder(request, write_tables, links, monkeypatch):
     if request.param == "as if large":
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-        monkeypatch.setattr(graph, "_HOPS_BEFORE_HANDOVER", 3)
-        monkeypatch.setattr(graph, "_EDGES_PER_TASK", 8)
     removed = [("chain0", ""), ("centre", ""), ("nobody", None)]
     table = [(n, user, wallet, MID) for n, (user, wallet) in enumerate(links + removed)]
     return write_tables(wallet_links=table, deny_list=[(user,) for user in [*DENIED, "nobody"]])
@@ -81,8 +79,10 @@ def test_a_long_chain_in_id_order_is_one_component(spark):
 
 
 def test_distances_have_no_upper_limit(spark, write_tables, monkeypatch):
-    monkeypatch.setattr(graph, "_HOPS_BEFORE_HANDOVER", 2)
+    passes, doubled = [], graph._doubled
+    monkeypatch.setattr(graph, "_doubled", lambda arcs: passes.append(arcs) or doubled(arcs))
     chain = [(2 * n + side, str(n + side), f"w{n}", MID) for n in range(300) for side in (0, 1)]
     folder = write_tables(wallet_links=chain, deny_list=[("0",), ("300",)])
     expected = [(str(n), min(n, 300 - n), "0" if n <= 150 else "300") for n in range(301)]
     assert rows(rings.deny_link_distance(spark, folder)) == sorted(expected)
+    assert len(passes) < 10
