@@ -15,7 +15,8 @@ BROADCAST_ROWS = 500_000
 # A key with fewer rows than this is no burden for one task, whatever its share.
 HOT_KEY_ROWS = 50_000
 
-_MOST_HOT_KEYS = 500
+# The most items that Spark's frequent-items sketch can track.
+_SKETCH_CAPACITY = 1_000_000
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -60,7 +61,9 @@ class SaltedRows:
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def _find_hot_keys(self) -> list[int]:
-        reported, tracked = F.lit(_MOST_HOT_KEYS), F.lit(2 * _MOST_HOT_KEYS)
-        frequent = F.call_function("approx_top_k", F.xxhash64(*self._keys), reported, tracked)
+        # Only so many keys can each hold a quarter of what a partition gets on average.
+        tracked = min(16 * shuffle_partitions(self._rows), _SKETCH_CAPACITY)
+        sizes = F.lit(tracked // 4), F.lit(tracked)
+        frequent = F.call_function("approx_top_k", F.xxhash64(*self._keys), *sizes)
         [counts] = self._rows.agg(frequent).first()
         return [key_hash for key_hash, rows in counts if rows >= HOT_KEY_ROWS]

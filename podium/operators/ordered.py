@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.numbers import floor_div, magnitude_band, or_zero
+from podium.functions.numbers import magnitude_band, or_zero
 from podium.operators.joins import SaltedRows, shuffle_partitions
 from podium.sources.scratch import pin
 
@@ -124,19 +124,24 @@ def exact_quantiles(
     bands = bands.withColumns(
         {"_below": F.sum(rows).over(group.orderBy("_band")) - rows, "_n": F.sum(rows).over(group)}
     )
-    places_in_band = {
-        name: -floor_div(-F.col("_n") * share.numerator, share.denominator) - F.col("_below")
-        for name, share in quantiles.items()
-    }
-    holds_one = F.exists(F.array(*places_in_band.values()), lambda place: place.between(1, rows))
-    wanted = pin(bands.where(holds_one).drop("_rows"))
-
-    near = SaltedRows(banded, *keys, "_band").join(wanted, most_rows=wanted.count())
-    counts = near.groupBy(*wanted.columns, value).count()
+    places = ", ".join(
+        f"(_n * {share.numerator} + {share.denominator - 1}) div {share.denominator} - _below"
+        for share in quantiles.values()
+    )
+    bands = bands.withColumn("_places", F.expr(f"array({places})"))
+    holds_one = F.exists("_places", lambda place: place.between(1, rows))
+    wanted = pin(bands.where(holds_one).select(*keys, "_band", "_places"))
+    most_rows = wanted.count()
+
+    near = SaltedRows(banded, *keys, "_band").join(wanted.drop("_places"), most_rows=most_rows)
+    counts = near.groupBy(*keys, "_band", value).count()
     reached = with_running(counts, [*keys, "_band"], [value], sums={"_reached": "count"})
-    return reached.groupBy(*keys).agg(
-        *(
-            F.min(F.when(F.col("_reached") >= place, F.col(value))).alias(name)
-            for name, place in places_in_band.items()
-        )
+    found = (
+        SaltedRows(reached, *keys, "_band")
+        .join(wanted, most_rows=most_rows)
+        .selectExpr("*", "posexplode(_places) AS (_quantile, _place)")
+        .where("_place > _reached - count AND _place <= _reached")
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_quantile", value))).alias("_found"))
     )
+    return found.selectExpr(*keys, *(f"_found[{i}] AS {name}" for i, name in enumerate(quantiles)))

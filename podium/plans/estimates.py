@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from podium.operators.contests import events_by_contest, score_contests
 from podium.operators.eligibility import denied_ids, flag_members
 from podium.operators.joins import SaltedRows
 from podium.operators.metrics import attributable, counted_events
-from podium.operators.ordered import with_position
+from podium.operators.ordered import exact_quantiles, with_position
 from podium.operators.ranking import first_n
 from podium.operators.scoring import score_events
 from podium.operators.screen import apply_screen, build_screen
@@ -94,14 +95,13 @@ def approx_player_percentile(
 ) -> DataFrame:
     """Roughly what share of all scored players each one beat, to within ``0.5 / steps``.
 
-    Scores that agree in their first 15 digits may count as tied.
+    Each score is held against ``steps`` exact cut points, so the players are never ranked.
     """
     scores = pin(score_events(Tables(spark, data_dir).events, contest).select("user_id", "score"))
-    rough = F.col("score").cast("double")
-    midpoints = [(step + 0.5) / steps for step in range(steps)]
-    cuts = scores.agg(F.percentile_approx(rough, midpoints, _RANK_ACCURACY)).scalar()
-    beaten = F.array_size(F.filter("cuts", lambda cut: cut < F.col("rough")))
-    measured = scores.withColumns({"cuts": cuts, "rough": rough})
+    midpoints = {f"cut_{step}": Fraction(2 * step + 1, 2 * steps) for step in range(steps)}
+    cuts = exact_quantiles(scores, [], "score", midpoints).select(F.array(*midpoints)).scalar()
+    beaten = F.array_size(F.filter("cuts", lambda cut: cut < F.col("score")))
+    measured = scores.withColumn("cuts", cuts)
     return measured.select("user_id", "score", (beaten / steps).alias("share_below"))
 
 

@@ -130,3 +130,10 @@ def test_the_audit_sample_is_even_and_repeatable(spark, write_tables):
         strata[day, size].add(event_id)
     assert {key: len(ids) for key, ids in strata.items()} == {(1, 1000): 200, (2, 3): 3}
     assert 60 <= sum(event_id < busy[500][0] for event_id in strata[1, 1000]) <= 140
+
+
+def test_percentiles_tell_huge_scores_apart(spark, write_tables):
+    folder = write_tables(game_events=[claim(f"{n:02}", 2**62 + n) for n in range(50)])
+    shares = [row[-1] for row in rows(estimates.approx_player_percentile(spark, folder))]
+    assert shares == pytest.approx([n / 50 for n in range(50)], abs=0.005)
+    assert rows(estimates.approx_player_percentile(spark, write_tables())) == []

@@ -145,3 +145,10 @@ def test_standings_of_a_tie_that_spans_many_blocks(spark, write_tables, monkeypa
     table = standings.full_standings(spark, folder).select("position", "gap_to_next", "share_below")
     tied = [(position, 0, 1 / 8) for position in range(3, 8)]
     assert rows(table) == [(1, None, 7 / 8), (2, 4, 1 / 8), *tied, (8, 6, 0)]
+
+
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    table = spark.range(20 * 700).selectExpr("id % 700 AS key")
+    assert len(joins.SaltedRows(table, "key")._find_hot_keys()) == 700
