@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from podium.functions.numbers import or_zero
 from podium.functions.times import utc_date
 from podium.operators.metrics import scored_events
 from podium.operators.ordered import last_per_key
+from podium.operators.ranking import board_order, first_n, project_board
 from podium.operators.scoring import SCORE_COLUMNS, metric_sums, score_events, with_score
 from podium.sources.scratch import pin
 from podium.sources.store import KeyedTable, StoredTable
@@ -18,7 +21,11 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def merge_scores(
-    table: KeyedTable, events: DataFrame, batch: int, contest: Contest = MAIN_CONTEST
+    table: KeyedTable,
+    events: DataFrame,
+    batch: int,
+    contest: Contest = MAIN_CONTEST,
+    progress: Sequence[int] | None = None,
 ) -> None:
     """Add a batch of events to the stored scores. Only the batch's players are rewritten."""
     if table.has_batch(batch):
@@ -32,11 +39,15 @@ def merge_scores(
             .agg(*metric_sums(), F.max("last_batch").alias("last_batch"))
         )
         scores = with_score(totals, contest.bonus_rate)
-    table.upsert(scores.select(*SCORE_COLUMNS, "last_batch"), batch)
+    table.upsert(scores.select(*SCORE_COLUMNS, "last_batch"), batch, progress=progress)
 
 
 def merge_daily_totals(
-    table: StoredTable, events: DataFrame, batch: int, contest: Contest = MAIN_CONTEST
+    table: StoredTable,
+    events: DataFrame,
+    batch: int,
+    contest: Contest = MAIN_CONTEST,
+    progress: Sequence[int] | None = None,
 ) -> None:
     """Add a batch of events to totals partitioned by date. Only the batch's dates are rewritten."""
     if table.has_batch(batch):
@@ -61,7 +72,7 @@ def merge_daily_totals(
                 F.max("last_batch").alias("last_batch"),
             )
         )
-    table.replace_partitions(totals.hint("rebalance", "event_date"), batch)
+    table.replace_partitions(totals.hint("rebalance", "event_date"), batch, progress=progress)
 
 
 def snapshot_states(accounts: DataFrame) -> DataFrame:
@@ -108,12 +119,45 @@ def live_accounts(table: KeyedTable) -> DataFrame:
     return table.read().where("NOT deleted")
 
 
-def merge_ledger(
-    ledger: KeyedTable, corrections: StoredTable, winners: DataFrame, revision: int
-) -> None:
-    """Make the ledger hold exactly ``winners``, recording each player's correction first."""
-    new = winners.select("user_id", "rank", "tokens")
-    old = ledger.read() if ledger.exists() else new.limit(0)
+def merge_leaders(
+    table: StoredTable,
+    touched: DataFrame,
+    changed: DataFrame,
+    everyone: Callable[[], DataFrame],
+    size: int,
+    batch: int,
+) -> DataFrame:
+    """Keep a table of the best contenders, and return rows among which the best ``size`` are.
+
+    ``touched`` has the ids that a batch may have changed, and ``changed`` those of them that are
+    contenders now. The table holds up to twice ``size`` players and a *floor*, a place in the order
+    that no other contender is above. Only when fewer than ``size`` stay above it, the table is
+    filled again from ``everyone``.
+    """
+
+    def best(candidates: DataFrame) -> DataFrame:
+        order = (*board_order(), F.asc("floor"))
+        ranked = first_n(candidates, order, 2 * size + 1, "place")
+        return pin(ranked.withColumn("floor", F.expr(f"floor OR place > {2 * size}")))
+
+    def entries(players: DataFrame) -> DataFrame:
+        return project_board(players).withColumn("floor", F.lit(False))
+
+    if not table.has_batch(batch):
+        candidates = entries(changed)
+        if table.exists():
+            candidates = candidates.unionByName(table.read().join(touched, "user_id", "left_anti"))
+        leaders = best(candidates)
+        floor = leaders.where("floor").agg(F.min("place")).first()[0] or 2 * size + 1
+        if floor <= size:
+            leaders, floor = best(entries(everyone())), 2 * size + 1
+        table.replace(leaders.where(F.col("place") <= floor).drop("place"), batch)
+    return table.read().where("NOT floor").drop("floor")
+
+
+def compare_winners(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each player in either list of winners, how their rank and tokens have changed."""
+    old, new = (winners.select("user_id", "rank", "tokens") for winners in (old, new))
     both = old.toDF("user_id", "old_rank", "old_tokens").join(
         new.toDF("user_id", "new_rank", "new_tokens"), "user_id", "full"
     )
@@ -123,7 +167,7 @@ def merge_ledger(
         .when(F.col("old_rank") != F.col("new_rank"), "update")
         .otherwise("keep")
     )
-    found = both.select(
+    return both.select(
         "user_id",
         action.alias("action"),
         "old_rank",
@@ -131,10 +175,20 @@ def merge_ledger(
         or_zero("old_tokens").alias("old_tokens"),
         or_zero("new_tokens").alias("new_tokens"),
         (or_zero("new_tokens") - or_zero("old_tokens")).alias("tokens_due"),
-        F.lit(revision).alias("revision"),
     )
-    corrections.append(found, revision)
 
-    recorded = corrections.read().where(F.col("revision") == revision)
-    staying = recorded.where("action != 'delete'").select("user_id", "new_rank", "new_tokens")
-    ledger.upsert(staying.toDF(*new.columns), revision, delete=recorded.where("action = 'delete'"))
+
+def winners_at(corrections: StoredTable, revision: int) -> DataFrame:
+    """The ledger as it was after one revision."""
+    recorded = corrections.read().where(f"revision = {revision} AND action != 'delete'")
+    return recorded.selectExpr("user_id", "new_rank AS rank", "new_tokens AS tokens")
+
+
+def merge_ledger(
+    ledger: KeyedTable, corrections: StoredTable, winners: DataFrame, revision: int
+) -> None:
+    """Make the ledger hold exactly ``winners``, recording each player's correction first."""
+    found = compare_winners(ledger.read() if ledger.exists() else winners.limit(0), winners)
+    corrections.append(found.withColumn("revision", F.lit(revision)), revision)
+    leaving = corrections.read().where(f"revision = {revision} AND action = 'delete'")
+    ledger.upsert(winners_at(corrections, revision), revision, delete=leaving)

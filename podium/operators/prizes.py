@@ -22,8 +22,10 @@ def clean_schedule(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Lines whose rank is not a positive whole number are dropped, the last line for a rank wins,
     and an unreadable or oversized prize is 0.
     """
+    # Passing each line through a generator keeps the filter from being pushed down to where the
+    # cells are split, which would repeat all that work for every mention of the rank.
     prizes = (
-        lines.select(*keys, *_typed_cells(), "line_no")
+        lines.select(*keys, F.inline(F.array(F.struct(*_typed_cells()))), "line_no")
         .where("rank >= 1 AND rank = try_cast(rank AS INT)")
         .withColumn("rank", F.expr("try_cast(rank AS INT)"))
     )

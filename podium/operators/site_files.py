@@ -41,15 +41,21 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return files.where(F.col("file_kind").isin(*kinds))
 
 
-def file_text() -> Column:
-    """A file's content without carriage returns and outer padding; null if nothing is left."""
+def file_text(exact: bool = False) -> Column:
+    """A file's content without carriage returns and outer padding; null if nothing is left.
+
+    With ``exact``, only those go that belong to no cell of a record.
+    """
+    if exact:
+        padding = rf"\A[{WHITE_SPACE}{BYTE_ORDER_MARK}]++|[\r\n]++\z|\r(?=\n)"
+        return F.nullif(F.regexp_replace("content", f'("[^"]*+"?+)|{padding}', "$1"), F.lit(""))
     bare = F.replace(F.col("content"), F.lit("\r"), F.lit(""))
     return F.nullif(F.btrim(bare, F.lit(WHITE_SPACE + BYTE_ORDER_MARK)), F.lit(""))
 
 
-def with_header(files: DataFrame) -> DataFrame:
+def with_header(files: DataFrame, exact: bool = False) -> DataFrame:
     """Add each file's ``text``, ``separator`` and ``header`` cells; all null for an empty file."""
-    for name, column in _header_steps():
+    for name, column in _header_steps(exact):
         files = files.withColumn(name, column)
     return files
 
@@ -90,14 +96,14 @@ def named_cells(headed: DataFrame, key: str, headers: Mapping[str, str]) -> Data
     return split_records(indexed, key).where("record_no > 0").select(key, "record_no", *cells)
 
 
-def board_cells(files: DataFrame, key: str) -> DataFrame:
+def board_cells(files: DataFrame, key: str, exact: bool = False) -> DataFrame:
     """The five cells of every board record, as text."""
-    return named_cells(with_header(files), key, dict(zip(BOARD_COLUMNS, BOARD_HEADERS)))
+    return named_cells(with_header(files, exact), key, dict(zip(BOARD_COLUMNS, BOARD_HEADERS)))
 
 
-def board_rows(files: DataFrame, key: str) -> DataFrame:
+def board_rows(files: DataFrame, key: str, exact: bool = False) -> DataFrame:
     """Typed board records. A missing name is empty, and a missing or unreadable metric is 0."""
-    return board_cells(files, key).withColumns(_metric_numbers()).fillna({"username": ""})
+    return board_cells(files, key, exact).withColumns(_metric_numbers()).fillna({"username": ""})
 
 
 def prize_rows(files: DataFrame, key: str, token_header: str = "tokens") -> DataFrame:
@@ -118,7 +124,8 @@ def deny_rows(files: DataFrame, key: str) -> DataFrame:
     id_index = or_zero(F.array_min(column_indexes(header, *DENY_ID_HEADERS)))
     records = _in_blocks(files.withColumn("id_index", id_index), key, quoting.records(text))
     cell = quoting.unquote(F.get(quoting.raw_cells(F.col("record"), comma), F.col("id_index")))
-    ids = records.where("record_no > 0").select(key, cell.alias("user_id"))
+    # The generator keeps the test for blank ids from being pushed below the repartition.
+    ids = records.where("record_no > 0").select(key, F.explode(F.array(cell)).alias("user_id"))
     return normalize_ids(ids, "user_id").distinct()
 
 
@@ -162,9 +169,9 @@ def _in_blocks(files: DataFrame, key: str, records: Column) -> DataFrame:
 
 
 @reusable
-def _header_steps() -> tuple[tuple[str, Column], ...]:
+def _header_steps(exact: bool) -> tuple[tuple[str, Column], ...]:
     return (
-        ("text", file_text()),
+        ("text", file_text(exact)),
         ("header", QUOTES_ANYWHERE.first_record(F.col("text"))),
         ("separator", detect_separator(F.col("header"))),
         ("header", QUOTES_ANYWHERE.cells(F.col("header"), F.col("separator"))),

@@ -6,8 +6,10 @@ and returns the table as read back. The merges themselves are in `podium.operato
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +30,45 @@ from podium.sources.scratch import pin, work_folder
 from podium.sources.store import KeyedTable, StoredTable
 from podium.sources.tables import Tables
 
+log = logging.getLogger(__name__)
 
-def arrivals(events: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Split events by ``received_at``. A row that arrived exactly at a cut is in the later part."""
-    parts = []
-    for cut in cuts:
-        parts.append(events.where(F.col("received_at") < cut))
-        events = events.where(F.col("received_at") >= cut)
-    return [*parts, events]
+
+def take_in(
+    table: KeyedTable | StoredTable,
+    events: DataFrame,
+    merge: Callable[..., None],
+    cuts: Sequence[datetime] = (),
+    deliveries: Iterable[int] = (),
+) -> None:
+    """Merge into a table the events that arrived after the last one that it holds.
+
+    ``deliveries`` are batch numbers, from 1. Batch n ends just before the n-th of ``cuts``, and one
+    that the table has had does nothing. A number past the last cut stands for all the rest, which
+    becomes a new batch whenever there is any.
+    """
+    arrival = F.col("received_at")
+    for number in deliveries:
+        batch = number if number <= len(cuts) else max(number, table.last_batch + 1)
+        if table.has_batch(batch):
+            continue
+        new = events.where(arrival < cuts[number - 1]) if number <= len(cuts) else events
+        reached, held = table.progress or (None, 0)
+        if reached is not None:
+            new = new.where(arrival > F.timestamp_micros(F.lit(reached)))
+        last, rows = new.agg(F.unix_micros(F.max(arrival)), F.count("*")).first()
+        if rows or not table.has_batch(number):
+            merge(table, new, batch, progress=(last, held + rows) if rows else None)
+
+
+def reset_if_outdated(table: KeyedTable | StoredTable, events: DataFrame) -> None:
+    """Empty a table if the part of the log that it has taken in has since gained or lost rows."""
+    if table.progress:
+        reached, held = table.progress
+        if events.where(F.col("received_at") <= F.timestamp_micros(F.lit(reached))).count() == held:
+            return
+        log.warning("the log has changed behind the table's last event, so it is built again")
+    if table.exists():
+        table.reset()
 
 
 def score_table_upsert(
@@ -50,14 +83,16 @@ def score_table_upsert(
 
     ``runs`` lists the batches, numbered from 1, that each run of the job is handed. By default one
     batch is delivered twice, and a restarted run begins with a batch that was already merged.
+    The last batch is open-ended: a later run on the same ``output_dir`` adds what is new to it.
     """
-    path = output_dir or work_folder(spark, "score-table")
-    batches = arrivals(Tables(spark, data_dir).events, cuts)
-    for run in runs:
-        table = KeyedTable(spark, path, ["user_id"])
-        for number in run:
-            merges.merge_scores(table, batches[number - 1], number, contest)
-    return KeyedTable(spark, path, ["user_id"]).read().select(*SCORE_COLUMNS, "last_batch")
+    path, events = output_dir or work_folder(spark, "score-table"), Tables(spark, data_dir).events
+    table = KeyedTable(spark, path, ["user_id"])
+    merge = partial(merges.merge_scores, contest=contest)
+    reset_if_outdated(table, events)
+    for deliveries in runs:
+        take_in(KeyedTable(spark, path, ["user_id"]), events, merge, cuts, deliveries)
+    last_batch = F.least("last_batch", F.lit(len(cuts) + 1)).alias("last_batch")
+    return table.read().select(*SCORE_COLUMNS, last_batch)
 
 
 def daily_totals_refresh(
@@ -70,14 +105,16 @@ def daily_totals_refresh(
     """Build per-player daily totals at ``built_at``, then refresh them with what arrived later.
 
     ``change`` tells whether the refresh made the row, revised it with late events or left it.
+    A later run on the same ``output_dir`` refreshes the table again, with whatever is new.
     """
     path = output_dir or work_folder(spark, "daily-totals")
     table = StoredTable(spark, path, partition_by="event_date")
-    for number, batch in enumerate(arrivals(Tables(spark, data_dir).events, [built_at])):
-        merges.merge_daily_totals(table, batch, number, contest)
+    events = Tables(spark, data_dir).events
+    reset_if_outdated(table, events)
+    take_in(table, events, partial(merges.merge_daily_totals, contest=contest), [built_at], (1, 2))
     change = (
-        F.when(F.col("first_batch") > 0, "new")
-        .when(F.col("last_batch") > 0, "revised")
+        F.when(F.col("first_batch") > 1, "new")
+        .when(F.col("last_batch") > 1, "revised")
         .otherwise("same")
     )
     return table.read().select(

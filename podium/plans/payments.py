@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.operators.joins import broadcast_if_small
-from podium.operators.merges import merge_ledger
+from podium.operators.merges import compare_winners, merge_ledger, winners_at
 from podium.operators.metrics import counted_events
 from podium.operators.ordered import last_per_key
 from podium.operators.prizes import prize_sums
 from podium.operators.scoring import metric_sums
 from podium.plans.leaderboard import contenders, contest_payouts, payout_table, winners
 from podium.sources.csv_files import write_csv, write_players
+from podium.sources.exports import read_export, write_export
 from podium.sources.scratch import pin, work_folder
 from podium.sources.store import KeyedTable, StoredTable
 from podium.sources.tables import Tables
@@ -35,11 +36,10 @@ def export_evidence(
     ranks = broadcast_if_small(paid.select("user_id", "rank"), contest.last_paid_rank)
     theirs = events.join(ranks, "user_id")
     evidence = counted_events(theirs, contest).select(*theirs.columns, "purple", "legendaries")
-    export = StoredTable(events.sparkSession, path)
-    export.replace(evidence)
+    write_export(evidence, path)
 
     totals = pin(
-        export.read()
+        read_export(events.sparkSession, path)
         .groupBy("rank", "user_id")
         .agg(
             F.count("*").alias("events"),
@@ -103,14 +103,24 @@ def payout_ledger_corrections(
     """What each player is owed, or was overpaid, once late events have corrected the ledger.
 
     The provisional ledger holds the winners by the events that had arrived when the contest ended.
+    Each run that finds other winners than the ledger has adds a revision to the stored corrections.
+    The result is their net effect since the provisional ledger.
     """
     output_dir = output_dir or work_folder(spark, "ledger")
     ledger = KeyedTable(spark, f"{output_dir}/ledger", ["user_id"])
     corrections = StoredTable(spark, f"{output_dir}/corrections")
-    final = Tables(spark, data_dir)
-    provisional = replace(final, received_before=contest.ends_at)
-    for revision, tables in enumerate([provisional, final]):
+
+    def paid(tables: Tables) -> DataFrame:
         payouts = payout_table(contenders(tables, contest), tables.prize_lines, contest)
-        paid = payouts.where(F.col("rank") <= contest.last_paid_rank)
-        merge_ledger(ledger, corrections, paid, revision)
-    return corrections.read().where("revision = 1").drop("revision")
+        return payouts.where(F.col("rank") <= contest.last_paid_rank)
+
+    tables = Tables(spark, data_dir)
+    merge_ledger(ledger, corrections, paid(replace(tables, received_before=contest.ends_at)), 0)
+    final, differs = pin(paid(tables)), "action != 'keep' OR tokens_due != 0"
+    # This repeats only if a stopped run has left a revision recorded but not yet merged.
+    while (
+        corrections.last_batch > ledger.last_batch
+        or not compare_winners(ledger.read(), final).where(differs).isEmpty()
+    ):
+        merge_ledger(ledger, corrections, final, ledger.last_batch + 1)
+    return compare_winners(winners_at(corrections, 0), ledger.read())

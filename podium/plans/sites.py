@@ -17,7 +17,9 @@ from podium.operators.joins import SaltedRows
 from podium.operators.prizes import prize_sums
 from podium.operators.ranking import METRICS
 from podium.operators.site_files import BOARD_HEADERS, PRIZE_HEADERS, of_kind
-from podium.sources.scratch import pin
+from podium.sources.csv_files import write_csv
+from podium.sources.exports import read_export
+from podium.sources.scratch import pin, work_folder
 from podium.sources.tables import SNAPSHOT_TIME, Tables
 
 log = logging.getLogger(__name__)
@@ -29,10 +31,15 @@ def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_files.delimited_cells(files, "file_id")
 
 
-def read_board_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every published board as typed rows. Boards without a header are logged."""
+def read_board_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The records of every published board as typed rows.
+
+    All boards without a header are listed in the CSV export ``unusable_boards``.
+    """
     boards = of_kind(Tables(spark, data_dir).site_files, "board")
-    _log_unusable_boards(boards)
+    _report_unusable_boards(boards, output_dir)
     return site_files.board_rows(boards, "site_id")
 
 
@@ -47,11 +54,17 @@ def read_deny_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_payout_tables(
-    spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contest: Contest = MAIN_CONTEST,
 ) -> DataFrame:
-    """The ranks and prizes that each site's page shows. Sites without a usable board are logged."""
+    """The ranks and prizes that each site's page shows.
+
+    All sites whose board is missing or empty are listed in the CSV export ``unusable_boards``.
+    """
     files = Tables(spark, data_dir).site_files
-    _log_unusable_boards(files)
+    _report_unusable_boards(files, output_dir)
     return site_files.site_payouts(files, contest)
 
 
@@ -200,10 +213,9 @@ def _misses_formula(rate: Decimal, tolerance: Decimal) -> Column:
     return F.coalesce(misses(10**8), misses(1), F.lit(True))
 
 
-def _log_unusable_boards(files: DataFrame, shown: int = 20) -> None:
-    unusable = site_files.board_states(files).where("board != 'ok'")
-    first = unusable.orderBy("site_id").take(shown + 1)
-    if first:
-        sites = ", ".join(f"{row.site_id} ({row.board})" for row in first[:shown])
-        more = " and more, which unusable_site_boards lists" if len(first) > shown else ""
-        log.error("sites without a usable board: %s%s", sites, more)
+def _report_unusable_boards(files: DataFrame, output_dir: str | None) -> None:
+    spark = files.sparkSession
+    path = f"{output_dir or work_folder(spark, 'sites')}/unusable_boards"
+    write_csv(site_files.board_states(files).where("board != 'ok'"), path)
+    if sites := read_export(spark, path).count():
+        log.error("%d sites have no usable board; they are listed in %s", sites, path)

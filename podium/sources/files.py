@@ -4,14 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-# An input of so few files, with 256 KB to 4 MB per core, is worth spreading out but has fewer row
-# groups than there are cores.
-_FEW_FILES = 4
-_SMALL_BYTES_PER_CORE = range(2**18, 2**22)
+from pyspark.sql import SparkSession
 
 
 def literal(path: str) -> str:
@@ -24,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,13 +33,15 @@ class Folder:
         entries = self._files.listStatus(self._at("")) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def subfolders_with(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that have an entry of this name."""
-        entries = self._files.globStatus(self._path_type(f"{literal(self.path)}/*/{name}")) or ()
-        return sorted(entry.getPath().getParent().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted entries that match a pattern with wildcards, as paths within the folder."""
+        entries = self._files.globStatus(self._path_type(f"{literal(self.path)}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
 
-    def size(self, name: str = "") -> int:
-        return self._files.getFileStatus(self._at(name)).getLen()
+    def parent_and_name(self) -> tuple[Folder, str]:
+        full = self._files.makeQualified(self._at(""))
+        return Folder(self._spark, full.getParent().toString()), full.getName()
 
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
@@ -80,17 +77,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly work per row.
-
-    Any larger input already has enough splits, and is returned as it is, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if df.isStreaming else df._jdf.inputFiles()
-    if len(files) > _FEW_FILES:
-        return df
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
-    return df.repartition(cores) if size // cores in _SMALL_BYTES_PER_CORE else df

@@ -1,19 +1,19 @@
-"""Outputs that readers never find half-written, and that a repeated batch does not change.
+"""Tables that readers never find half-written, and that a repeated batch does not change.
 
 Spark's overwrite mode deletes the old data before the new data exists, so a stopped job leaves
 nothing. Here every write is a plain Spark write into a new folder, and a small commit file then
-names the folders that make up the table. Nothing is changed in place or deleted. A table has one
-writer at a time.
+names the folders that make up the table. Nothing is changed in place, and a table has one writer at
+a time. These tables hold the jobs' own state; files for others go through `exports`.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,14 +39,16 @@ class _Commit:
     schema: dict | None = None
     read_options: Mapping[str, str] = field(default_factory=dict)
     batch_ranges: Sequence[Sequence[int]] = ()
+    appends: Mapping[str, int] = field(default_factory=dict)
+    progress: Sequence[int] | None = None
 
 
 class StoredTable:
     """A table of files that is replaced or extended atomically.
 
     A write may carry a ``batch`` number. It is recorded in the same commit as the data, and a
-    second write with that number does nothing. Only writers need to name the format and the
-    partition column.
+    second write with that number does nothing. So is its ``progress``, with which a job notes how
+    far into its input it has come. Only writers need to name the format and the partition column.
     """
 
     def __init__(
@@ -61,6 +63,7 @@ class StoredTable:
         self._format = file_format
         self._partition_by = partition_by
         self._known = _Commit()
+        self._own_folders: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -74,51 +77,93 @@ class StoredTable:
         ranges = () if batch is None else self._latest().batch_ranges
         return any(first <= batch <= last for first, last in ranges)
 
+    @property
+    def last_batch(self) -> int:
+        """The highest batch number so far, or -1."""
+        return max((last for _, last in self._latest().batch_ranges), default=-1)
+
+    @property
+    def progress(self) -> Sequence[int] | None:
+        return self._latest().progress
+
     def folders(self) -> list[str]:
         """The folders that hold the current data. Any other data folder is superseded."""
         return [f"{self._root.path}/{folder}" for folder in self._latest().folders]
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not affect the returned DataFrame."""
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The table as of now, or only some partitions. Later writes do not affect the result."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self._root.path}")
-        return self._read(commit, commit.folders)
+        if partitions is None:
+            return self._read(commit, commit.folders)
+        wanted = {f"{self._partition_by}={value}" for value in partitions}
+        return self._read(commit, [name for name in commit.folders if _partition(name) in wanted])
 
     def replace(self, df: DataFrame, batch: int | None = None) -> None:
         """Make these rows the whole table."""
         if not self.has_batch(batch):
-            self._commit(self._latest(), self._write(df), df, batch)
+            self._commit(_extended(self._next(df, batch), [], self._write(df)))
 
-    def append(self, df: DataFrame, batch: int | None = None, fold: int = 16) -> None:
+    def append(
+        self,
+        df: DataFrame,
+        batch: int | None = None,
+        fold: int = 16,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        progress: Sequence[int] | None = None,
+    ) -> None:
         """Add rows.
 
-        In a table without partitions, every ``fold``-th write takes in the folders written since
-        the last such, every ``fold``-th of those does the same, and so on. A stream of n batches
-        thus leaves about log n folders and rewrites each row as often. A ``fold`` of 1 never folds.
+        Every ``fold``-th write to a partition merges its folders since the last such, every
+        ``fold``-th of those does the same, and so on. A stream of n batches thus leaves about log n
+        folders per partition and rewrites each row as often. ``condense`` is applied when merging.
         """
         if self.has_batch(batch):
             return
-        base = self._latest()
-        number, kept = base.number + 1, len(base.folders)
-        while fold > 1 and self._partition_by is None and number % fold == 0:
-            number, kept = number // fold, max(kept - (fold - 1), 0)
-        if base.folders[kept:]:
-            df = df.unionByName(self._read(base, base.folders[kept:]))
-        self._commit(base, [*base.folders[:kept], *self._write(df)], df, batch)
+        commit = self._next(df, batch, progress)
+        written = self._write(df)
+        commit, due = _extended(commit, commit.folders, written), []
+        for partition in map(_partition, written):
+            appends, taken = commit.appends[partition], 1
+            while fold > 1 and appends % fold == 0:
+                appends, taken = appends // fold, taken + fold - 1
+            if taken > 1:
+                due += [name for name in commit.folders if _partition(name) == partition][-taken:]
+        if due:
+            rows = self._read(commit, due)
+            merged = self._write(condense(rows) if condense else rows)
+            commit = replace(commit, folders=[*sorted({*commit.folders} - {*due}), *merged])
+        self._commit(commit)
 
     def replace_partitions(
-        self, df: DataFrame, batch: int | None = None, clear: Iterable[object] = ()
+        self,
+        df: DataFrame,
+        batch: int | None = None,
+        clear: Iterable[object] = (),
+        progress: Sequence[int] | None = None,
     ) -> None:
         """Replace the partitions that occur in ``df`` or are listed in ``clear``; keep the rest."""
         if self.has_batch(batch):
             return
-        base = self._latest()
+        commit = self._next(df, batch, progress)
         written = self._write(df)
-        replaced = {folder.partition("/")[0] for folder in written}
-        replaced.update(f"{self._partition_by}={value}" for value in clear)
-        kept = [folder for folder in base.folders if folder.partition("/")[0] not in replaced]
-        self._commit(base, kept + written, df, batch)
+        replaced = {*map(_partition, written), *(f"{self._partition_by}={key}" for key in clear)}
+        kept = [folder for folder in commit.folders if _partition(folder) not in replaced]
+        self._commit(_extended(commit, kept, written))
+
+    def reset(self) -> None:
+        """Empty the table and forget its batches, so that it can be built again."""
+        base = self._latest()
+        self._commit(_Commit(base.number + 1, [], base.schema, base.read_options))
+
+    def remove_superseded(self) -> list[str]:
+        """Delete the superseded folders that this very object wrote. Returns those that remain."""
+        pattern = "*/write_id=*" if self._partition_by else "write_id=*"
+        superseded = {*self._root.matching(pattern)} - {*self._latest().folders}
+        for folder in superseded & self._own_folders:
+            self._root.remove(folder)
+        return [f"{self._root.path}/{folder}" for folder in sorted(superseded - self._own_folders)]
 
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -134,18 +179,33 @@ class StoredTable:
         folder, options = f"write_id={write_id}", self._format.write_options
         if self._partition_by is None:
             df.write.save(f"{self._root.path}/{folder}", self._format.name, **options)
-            return [folder]
-        writer = df.withColumn("write_id", F.lit(write_id)).write.mode("append").options(**options)
-        writer.partitionBy(self._partition_by, "write_id").save(self._root.path, self._format.name)
-        return [f"{partition}/{folder}" for partition in self._root.subfolders_with(folder)]
-
-    def _commit(self, base: _Commit, folders: list[str], df: DataFrame, batch: int | None) -> None:
+            written = [folder]
+        else:
+            writer = df.withColumn("write_id", F.lit(write_id)).write.mode("append")
+            writer = writer.options(**options).partitionBy(self._partition_by, "write_id")
+            writer.save(self._root.path, self._format.name)
+            written = self._root.matching(f"*/{folder}")
+        self._own_folders.update(written)
+        return written
+
+    def _next(
+        self, df: DataFrame, batch: int | None, progress: Sequence[int] | None = None
+    ) -> _Commit:
+        base = self._latest()
         ranges = list(base.batch_ranges)
         if batch is not None:
             continues = ranges and ranges[-1][1] == batch - 1
             ranges.append((ranges.pop()[0] if continues else batch, batch))
-        options = {"format": self._format.name, **self._format.read_options}
-        commit = _Commit(base.number + 1, folders, df.schema.jsonValue(), options, ranges)
+        return replace(
+            base,
+            number=base.number + 1,
+            schema=df.schema.jsonValue(),
+            read_options={"format": self._format.name, **self._format.read_options},
+            batch_ranges=ranges,
+            progress=progress or base.progress,
+        )
+
+    def _commit(self, commit: _Commit) -> None:
         self._root.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._known = commit
 
@@ -166,19 +226,39 @@ def _commit_file(number: int) -> str:
     return f"_commits/{number:08d}.json"
 
 
+def _partition(folder: str) -> str:
+    return folder.rpartition("/")[0]
+
+
+def _extended(commit: _Commit, kept: Sequence[str], written: Sequence[str]) -> _Commit:
+    appends = {partition: commit.appends.get(partition, 1) for partition in map(_partition, kept)}
+    for partition in map(_partition, written):
+        appends[partition] = appends.get(partition, 0) + 1
+    return replace(commit, folders=[*kept, *written], appends=appends)
+
+
 class KeyedTable:
-    """A stored table with one row per key, where an update writes only the rows that changed.
+    """A stored table with one row per key, where an update touches only what it changes.
 
-    Changes are appended, and reading picks each key's newest row. After ``compact_after`` appends
-    the table is rewritten, so no key ever has more rows than that.
+    Rows lie in ``buckets`` partitions by the hash of their first key column, which must keep its
+    type and not be null. The number is fixed when the table is made, by default at one per core.
+    Changes are appended, and reading picks each key's newest row. A bucket merges its changes
+    ``compact_after`` at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        buckets: int | None = None,
     ) -> None:
-        self._log = StoredTable(spark, path)
+        self._log = StoredTable(spark, path, partition_by="_bucket")
+        self._root = Folder(spark, path)
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         return self._log.exists()
@@ -186,38 +266,75 @@ class KeyedTable:
     def has_batch(self, batch: int | None) -> bool:
         return self._log.has_batch(batch)
 
+    @property
+    def last_batch(self) -> int:
+        return self._log.last_batch
+
+    @property
+    def progress(self) -> Sequence[int] | None:
+        return self._log.progress
+
+    def reset(self) -> None:
+        self._log.reset()
+
     def read(self) -> DataFrame:
         return self._current(self._log.read())
 
-    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or the key columns ``on``, with one of ``rows``.
+    def matching(
+        self, rows: DataFrame, on: Sequence[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The stored rows that share their key, or its first columns ``on``, with one of ``rows``.
 
-        Before the first write this is empty, with the columns of ``rows``.
+        Only the buckets of those keys are opened, so ``rows`` is read twice. ``where`` narrows the
+        scan further. It must hold for every later version of a row that it holds for, including a
+        deletion, which is null outside the key. Before the first write the result is empty, with
+        the columns of ``rows``.
         """
         if not self.exists():
             return rows.limit(0)
-        wanted = rows.select(*(on or self._keys)).distinct()
-        return self._current(self._log.read().join(wanted, wanted.columns, "left_semi"))
+        first, wanted = self._keys[0], rows.select(*(on or self._keys)).distinct()
+        extent = rows.agg(F.collect_set(self._bucket()), F.min(first), F.max(first))
+        buckets, low, high = extent.first()
+        stored = self._log.read(buckets).where(F.lit(True) if where is None else where)
+        if isinstance(low, (str, int)):
+            stored = stored.where(F.col(first).between(low, high))
+        return self._current(stored.join(wanted, wanted.columns, "left_semi"))
 
     def upsert(
-        self, rows: DataFrame, batch: int | None = None, delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        delete: DataFrame | None = None,
+        progress: Sequence[int] | None = None,
     ) -> None:
         """Insert or update ``rows`` and remove the keys in ``delete``. No key may occur twice."""
-        if self.has_batch(batch):
-            return
-        if len(self._log.folders()) >= self._compact_after:
-            self._log.replace(self._stamp(self.read(), deleted=False))
+        if not self._root.exists("_buckets"):
+            self._root.create_text("_buckets", str(self._buckets))
         changes = self._stamp(rows, deleted=False)
         if delete is not None:
             removals = self._stamp(delete.select(*self._keys), deleted=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._log.append(changes, batch, fold=1)
+        # Sorted files let a lookup of few keys skip most row groups of their buckets.
+        changes = changes.repartition("_bucket").sortWithinPartitions("_bucket", *self._keys)
+
+        def newest(versions: DataFrame) -> DataFrame:
+            return self._newest(versions.repartition("_bucket"), "_bucket")
+
+        self._log.append(changes, batch, self._compact_after, newest, progress)
+
+    def _bucket(self) -> Column:
+        buckets = int(self._root.read_text("_buckets"))
+        return F.pmod(F.hash(self._keys[0]), F.lit(buckets))
 
     def _stamp(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self._log.version), "_deleted": F.lit(deleted)})
+        marks = {"_version": F.lit(self._log.version), "_deleted": F.lit(deleted)}
+        return rows.withColumns({**marks, "_bucket": self._bucket()})
+
+    def _newest(self, log: DataFrame, *within: str) -> DataFrame:
+        newest_first = Window.partitionBy(*within, *self._keys).orderBy(F.desc("_version"))
+        aged = log.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
 
     def _current(self, log: DataFrame) -> DataFrame:
-        if len(self._log.folders()) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-            log = log.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return log.where("NOT _deleted").drop("_version", "_deleted", "_age")
+        newest = self._newest(log) if self._log.version > 1 else log
+        return newest.where("NOT _deleted").drop("_version", "_deleted", "_bucket")

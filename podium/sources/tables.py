@@ -13,11 +13,14 @@ from podium.operators.columns import require_columns
 # When the account snapshot was taken. Ages are measured from here unless a job is told otherwise.
 SNAPSHOT_TIME = utc(2025, 10, 6)
 
+_EVENT_LOG = (
+    "event_id bigint, user_id string, created_at timestamp, event_name string, payload string,"
+    " received_at timestamp"
+)
+
 SCHEMAS = {
-    "game_events": (
-        "event_id bigint, user_id string, created_at timestamp, event_name string,"
-        " payload string, received_at timestamp"
-    ),
+    "game_events": _EVENT_LOG,
+    "practice_events": _EVENT_LOG,
     "player_accounts": "user_id string, username string, created_at timestamp",
     "account_changes": (
         "change_id bigint, user_id string, changed_at timestamp, change_kind string,"
@@ -66,6 +69,10 @@ class Tables:
             return events
         return events.where(events.received_at < self.received_before)
 
+    @property
+    def practice_events(self) -> DataFrame:
+        return self.read("practice_events")
+
     @property
     def accounts(self) -> DataFrame:
         return self.read("player_accounts")

@@ -69,7 +69,12 @@ class SessionStream(StreamJob):
         if table.has_batch(batch):
             return
         pieces = pin(session_pieces(rows, gap=self.gap))
-        stored = pin(table.matching(pieces, ["user_id"]))
+        span = (or_zero(F.unix_micros(time)) for time in (F.min("first_at"), F.max("last_at")))
+        low, high = (F.timestamp_micros(F.lit(time)) for time in pieces.agg(*span).first())
+        # A session only ever grows, so this holds for the newest version if it holds for any.
+        reaches = F.col("last_at").isNull() | (F.col("last_at") >= low - self.gap)
+        nearby = reaches & (F.col("first_at") <= high + self.gap)
+        stored = pin(table.matching(pieces, ["user_id"], nearby))
         both = stored.withColumn("news", F.lit(0)).unionByName(pieces.withColumn("news", F.lit(1)))
         sessions = pin(merge_sessions(both, ["news"], self.gap))
         table.upsert(

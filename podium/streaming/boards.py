@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.operators import merges
-from podium.operators.eligibility import kept_players
+from podium.operators.eligibility import denied_ids, distinct_ids, kept_players
 from podium.operators.ordered import last_per_key
 from podium.operators.ranking import BOARD_COLUMNS, top_n_by_id
 from podium.operators.site_files import of_kind, site_payouts
@@ -23,7 +23,8 @@ class PayoutStream(ScoreStream):
     """Publishes ranks and provisional prizes. Accounts, deny list and prizes come from ``tables``.
 
     Every player's total is kept, not just the board's: a negative amount can drop a leader below
-    someone who has been idle for days.
+    someone who has been idle for days. A batch looks only at its own players and at the leaders.
+    The accounts are copied once, and a lifted ban takes effect with the player's next event.
     """
 
     def __init__(self, tables: Tables, folder: str, contest: Contest = MAIN_CONTEST) -> None:
@@ -31,10 +32,19 @@ class PayoutStream(ScoreStream):
         self.tables = tables
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        super().apply(rows, batch)
-        tables = self.tables
-        players = kept_players(self.totals.read(), tables.accounts, tables.deny_list, self.contest)
-        payouts = payout_table(players, tables.prize_lines, self.contest)
+        totals, deny_list, contest = pin(rows), self.tables.deny_list, self.contest
+        super().apply(totals, batch)
+        accounts = self._keyed_table("accounts", "user_id")
+        merges.seed_accounts(accounts, self.tables.accounts)
+        leaders = merges.merge_leaders(
+            self._table("leaders"),
+            totals.select("user_id").union(denied_ids(deny_list)),
+            kept_players(totals, accounts.matching(totals), deny_list, contest),
+            lambda: kept_players(self.totals.read(), accounts.read(), deny_list, contest),
+            contest.board_size,
+            batch,
+        )
+        payouts = payout_table(leaders, self.tables.prize_lines, contest)
         self._table("payouts").replace(payouts.select(*PAYOUT_COLUMNS), batch)
 
     def result(self) -> DataFrame:
@@ -67,9 +77,21 @@ class BoardStream(StreamJob):
         merges.seed_accounts(accounts, self.tables.accounts)
         merges.merge_accounts(accounts, pin(changes), batch)
 
-        current = merges.live_accounts(accounts)
-        players = kept_players(scores.read(), current, self.tables.deny_list, self.contest)
-        board = top_n_by_id(players, self.contest.board_size)
+        deny_list, size = self.tables.deny_list, self.contest.board_size
+        touched = pin(distinct_ids(events.select("user_id").union(changes.select("user_id"))))
+
+        def contenders(totals: DataFrame, states: DataFrame) -> DataFrame:
+            return kept_players(totals, states.where("NOT deleted"), deny_list, self.contest)
+
+        leaders = merges.merge_leaders(
+            self._table("leaders"),
+            touched.union(denied_ids(deny_list)),
+            contenders(scores.matching(touched), accounts.matching(touched)),
+            lambda: contenders(scores.read(), accounts.read()),
+            size,
+            batch,
+        )
+        board = top_n_by_id(leaders, size)
         self._table("board").replace(board.select("position", *BOARD_COLUMNS), batch)
 
     def result(self) -> DataFrame:

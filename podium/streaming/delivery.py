@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
+from podium.functions.times import utc_date
+from podium.operators.columns import union_batches
 from podium.operators.eligibility import distinct_ids, eligible_accounts, with_verdict
 from podium.operators.joins import SaltedRows
+from podium.operators.merges import seed_accounts
 from podium.operators.metrics import contest_events
 from podium.operators.scoring import metric_sums
 from podium.sources.scratch import pin, work_folder
@@ -19,26 +22,31 @@ from podium.streaming.replay import replay
 class DedupStream(StreamJob):
     """Appends each ``event_id`` to a clean log once, however late a copy arrives.
 
-    The clean log itself is the memory, so no state grows with the events. Ids are given on
-    receipt, so Parquet statistics skip the older files, which lie outside the batch's id range.
+    The clean log itself is the memory, so no state grows with the events. It is partitioned by the
+    day of receipt, which a copy shares with its original, so a batch opens only its own days. Ids
+    are given on receipt, so within a day Parquet statistics skip what lies outside the batch's ids.
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        log = self._table("clean_log")
-        fresh = rows.dropDuplicates(["event_id"])
-        if log.exists():
-            low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
-            seen = log.read().where(F.col("event_id").between(low, high))
-            fresh = fresh.join(seen, "event_id", "left_anti")
-        log.append(fresh, batch)
+        log = self._table("clean_log", partition_by="received_on")
+        dated = rows.withColumn("received_on", utc_date("received_at"))
+        fresh = dated.dropDuplicates(["event_id"])
+        extents = dated.groupBy("received_on").agg(F.min("event_id"), F.max("event_id"))
+        if log.exists() and (days := extents.collect()):
+            seen = [log.read([day]).where(F.col("event_id").between(*ids)) for day, *ids in days]
+            fresh = fresh.join(union_batches(seen), "event_id", "left_anti")
+        log.append(fresh.hint("rebalance", "received_on"), batch)
 
     def result(self) -> DataFrame:
-        return self._table("clean_log").read()
+        return self._table("clean_log").read().drop("received_on")
 
 
 class RoutingStream(StreamJob):
     """Appends each scored event of the contest to the folder of the first route that applies:
-    ``faulty``, ``no_user``, ``ineligible``, ``denied`` or ``kept``."""
+    ``faulty``, ``no_user``, ``ineligible``, ``denied`` or ``kept``.
+
+    The accounts are copied once into a table in which a batch can look up just its own players.
+    """
 
     def __init__(self, tables: Tables, folder: str, contest: Contest = MAIN_CONTEST) -> None:
         super().__init__(tables.spark, folder, contest)
@@ -49,8 +57,9 @@ class RoutingStream(StreamJob):
         return metrics.select(*stream.columns, "purple", "legendaries", "fault")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = pin(rows)
-        eligible = eligible_accounts(self.tables.accounts, self.contest)
+        events, accounts = pin(rows), self._keyed_table("accounts", "user_id")
+        seed_accounts(accounts, self.tables.accounts)
+        eligible = eligible_accounts(accounts.matching(events), self.contest)
         players = with_verdict(distinct_ids(events), eligible, self.tables.deny_list)
         route = (
             F.when(F.col("fault").isNotNull(), "faulty")

@@ -73,16 +73,15 @@ class MilestoneStream(StreamJob):
         known = pin(players.matching(steps))
         history = steps.unionByName(known, allowMissingColumns=True)
 
-        announcements = self._table("announcements")
-        news = self._first_crossings(history)
-        if announcements.exists():
-            news = news.join(announcements.read(), ["user_id", "milestone"], "left_anti")
-        announcements.append(news, batch)
+        announcements = self._keyed_table("announcements", "user_id", "milestone")
+        crossings = pin(self._first_crossings(history))
+        earlier = announcements.matching(crossings)
+        announcements.upsert(crossings.join(earlier, ["user_id", "milestone"], "left_anti"), batch)
         # Stored last, so that a batch which is delivered again starts from the same totals.
         players.upsert(history.groupBy("user_id").agg(*metric_sums()), batch)
 
     def result(self) -> DataFrame:
-        return self._table("announcements").read()
+        return self._keyed_table("announcements", "user_id", "milestone").read()
 
     def _first_crossings(self, history: DataFrame) -> DataFrame:
         return (

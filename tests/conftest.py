@@ -17,6 +17,8 @@ def spark():
         "spark.driver.memory": "4g",
         # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A stage that is too large to compile is an error here, not just slow.
+        "spark.sql.codegen.fallback": "false",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

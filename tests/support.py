@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from podium.contest import utc
-from podium.sources.store import StoredTable
 from podium.sources.tables import SCHEMAS
 
 CLAIM, UNLOCK, DRAW = "ClaimChallengesAction", "UnlockChallengeAction", "SpendGachaAction"
@@ -96,11 +95,10 @@ def accounts_for(*users: str) -> list[tuple]:
     return [(user, f"name of {user}", EARLY_SIGNUP) for user in users]
 
 
-def csv_records(spark: SparkSession, path: str) -> list[list[str]]:
-    """The header and records of the current export at a path, as a standard reader sees them."""
-    [folder] = StoredTable(spark, path).folders()
+def csv_records(path: str | Path) -> list[list[str]]:
+    """The header and records of every CSV file under a path, as a standard reader sees them."""
     records = []
-    for part in sorted(Path(folder).glob("part-*")):
+    for part in sorted(Path(path).rglob("*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             records += list(csv.reader(file))[1 if records else 0 :]
     return records

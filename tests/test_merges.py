@@ -1,11 +1,13 @@
 """Tables that are maintained batch by batch, and the payment jobs."""
 
+import random
 from datetime import date
 
 import pytest
 
 from podium.contest import MAIN_CONTEST
 from podium.operators import merges
+from podium.operators.ranking import top_n_by_id
 from podium.plans import maintenance, payments
 from podium.sources.store import KeyedTable, StoredTable
 from tests.support import EARLY_SIGNUP, accounts_for, after, claim, csv_records, draw, frame, rows
@@ -39,6 +41,52 @@ def test_a_late_event_rewrites_only_its_own_date(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.score_table_upsert,
+        maintenance.daily_totals_refresh,
+        payments.payout_ledger_corrections,
+    ],
+)
+def test_a_rerun_takes_in_new_events_and_nothing_else(spark, write_tables, tmp_path, job):
+    log = [claim("a", 10), claim("b", 5), claim("a", 1, received=after(days=6))]
+    fixed = {"player_accounts": accounts_for("a", "b"), "prize_schedule": [(1, "1", "9", "1")]}
+    first = rows(job(spark, write_tables(game_events=log, **fixed), str(tmp_path)))
+    # The second of these claims to have arrived before the last run.
+    for late in (claim("b", 100, received=after(days=9)), claim("a", 200, received=after(days=7))):
+        log.append(late)
+        folder, before = write_tables(game_events=log, **fixed), first
+        first = rows(job(spark, folder, str(tmp_path)))
+        assert before != first == rows(job(spark, folder))
+    files = sorted(tmp_path.rglob("*"))
+    assert rows(job(spark, folder, str(tmp_path))) == first
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_leaders_equal_a_full_ranking_but_rarely_need_one(spark, tmp_path):
+    chance, table, scores, refills = random.Random(3), StoredTable(spark, tmp_path), {}, []
+    schema = "username string, score int, purple int, legendaries int, user_id string"
+
+    def players(ids):
+        return frame(spark, schema, [(user, scores[user], 0, 0, user) for user in ids])
+
+    def everyone():
+        refills.append(True)
+        return players(scores)
+
+    best = []
+    for batch in range(8):
+        changes = {str(chance.randrange(40)): chance.randrange(9) for _ in range(3 if best else 40)}
+        changes |= dict.fromkeys(best[:2], -1)
+        scores |= changes
+        touched = players(changes).select("user_id")
+        leaders = merges.merge_leaders(table, touched, players(changes), everyone, 3, batch)
+        best = sorted(scores, key=lambda user: (-scores[user], user))[:3]
+        assert [row.user_id for row in top_n_by_id(leaders, 3).collect()] == best
+    assert 0 < len(refills) < 4
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path):
     newer = [change(5, "a", 2, None, "delete"), change(7, "b", 2, None), change(6, "b", 2, "lost")]
     older = [change(8, "a", 1, "back"), change(9, "b", 1, "old")]
@@ -80,7 +128,7 @@ def test_merging_deny_files_again_changes_nothing(spark, write_tables, tmp_path)
     for _ in range(2):
         merged = rows(maintenance.deny_list_merge(spark, folder, str(tmp_path)))
         assert merged == [("01", True, 2, False), ("1", False, 2, True), ("main", True, 0, False)]
-        header, *ids = csv_records(spark, tmp_path)
+        header, *ids = csv_records(tmp_path)
         assert (header, sorted(ids)) == (["userid"], [["01"], ["1"], ["main"]])
 
 
@@ -117,14 +165,14 @@ def test_a_removed_or_late_address_holds_the_prize(spark, write_tables, tmp_path
     )
     transfers = payments.wallet_transfers(spark, folder, str(tmp_path))
     assert rows(transfers) == [(None, 2, 3, 20, 2), ("shared", 2, 1, 20, 2)]
-    assert csv_records(spark, tmp_path / "transfers")[1:] == [["shared", "2", "1", "20", "2.00"]]
-    assert sorted(record[1] for record in csv_records(spark, tmp_path / "held")[1:]) == ["c", "d"]
+    assert csv_records(tmp_path / "transfers")[1:] == [["shared", "2", "1", "20", "2.00"]]
+    assert sorted(record[1] for record in csv_records(tmp_path / "held")[1:]) == ["c", "d"]
 
 
 def test_evidence_that_does_not_add_up_is_an_error(spark, tmp_path):
     events = frame(spark, "game_events", [claim("a", 5), claim("a", "x"), claim("other", 1)])
     schema = "user_id string, rank int, purple bigint, legendaries bigint"
     payments.export_evidence(events, frame(spark, schema, [("a", 1, 5, 0)]), str(tmp_path))
-    assert rows(StoredTable(spark, tmp_path).read().select("user_id", "purple")) == [("a", 5)]
+    assert rows(spark.read.parquet(str(tmp_path)).select("user_id", "purple")) == [("a", 5)]
     with pytest.raises(payments.EvidenceMismatchError, match="rank 1"):
         payments.export_evidence(events, frame(spark, schema, [("a", 1, 6, 0)]), str(tmp_path))

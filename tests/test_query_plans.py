@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST
+from podium.functions.delimited import SEPARATORS
 from podium.functions.times import utc_date
 from podium.operators.scoring import score_events
 from podium.plans import leaderboard, sites, standings, what_if
 from podium.sources.tables import Tables
 from tests.support import claim, data_dir, frame, rows
 
+# Parsing a payload names the parser three times, twice for a text that is beyond its limits.
+ONE_PARSE = 3
+
 
 @pytest.fixture
 def folder(configure):
@@ -31,7 +35,8 @@ def plan_of(df, mode="simple"):
 def test_scoring_is_one_pruned_scan_one_parse_and_one_shuffle(spark, folder):
     scores = score_events(Tables(spark, folder).events)
     plan = plan_of(scores)
-    assert [plan.count(step) for step in ("FileScan", "parseJson", "Exchange")] == [1, 1, 1]
+    assert [plan.count(step) for step in ("FileScan", "Exchange")] == [1, 1]
+    assert plan.count("parseJson") == ONE_PARSE
     assert "partial_sum" in plan and "received_at" not in plan
     details = plan_of(scores, "formatted").splitlines()
     [pushed] = [line for line in details if "PushedFilters" in line]
@@ -39,6 +44,17 @@ def test_scoring_is_one_pruned_scan_one_parse_and_one_shuffle(spark, folder):
         assert condition in pushed
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_payouts_have_the_same_shuffles_at_every_size(spark, folder, scale):
+    plans = (plan_of(leaderboard.contest_payouts(spark, at)) for at in (folder, data_dir(scale)))
+    assert len({plan.count("Exchange") for plan in plans}) == 1
+
+
+def test_prize_cells_are_split_once_and_after_the_records_are_dealt_out(spark, folder):
+    after, _, before = plan_of(sites.read_prize_files(spark, folder)).partition("REPARTITION_BY")
+    assert "split(record" not in before and after.count("split(record") == len(SEPARATORS)
+
+
 def test_a_log_partitioned_by_date_is_pruned(spark, tmp_path):
     edge = claim("a", 5, at=MAIN_CONTEST.ends_at - timedelta(seconds=1))
     log = frame(spark, "game_events", [edge]).withColumn("event_date", utc_date("created_at"))
@@ -63,7 +79,7 @@ def test_the_payouts_force_no_broadcast_and_sort_only_the_board(spark, folder):
 def test_boards_per_group_are_cut_before_their_shuffle(spark, folder, job):
     plan = plan_of(job(spark, folder))
     assert "row_number(), 3000, Partial" in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == ONE_PARSE
 
 
 def test_the_records_of_one_large_file_are_read_by_many_tasks(spark, write_tables, many_tasks):

@@ -13,7 +13,7 @@ from podium.functions.text import BYTE_ORDER_MARK
 from podium.operators import site_files
 from podium.plans import sites
 from podium.sources import csv_files
-from tests.support import accounts_for, frame, rows
+from tests.support import accounts_for, csv_records, frame, rows
 
 BOARD_HEADER = "username,score,purple,legendaries,userId\n"
 
@@ -157,7 +157,8 @@ def test_unusable_boards_are_reported_and_stop_nothing(spark, write_tables, capl
         ]
     )
     assert rows(sites.site_payout_tables(spark, folder).select("site_id")) == [(1,)]
-    assert "2 (empty), 3 (missing)" in caplog.text
+    listed = csv_records(caplog.messages[-1].split()[-1])
+    assert sorted(listed[1:]) == [["2", "empty"], ["3", "missing"]]
     summary = sites.site_summary(spark, folder).select("site_id", "qualifying", "pool_tokens")
     assert rows(summary) == [(1, 1, 0), (2, None, 0), (3, None, 5), (4, 0, 0)]
 
@@ -175,3 +176,11 @@ def test_the_score_check_is_exact_at_its_tolerance(spark, write_tables):
     folder = write_tables(site_files=files, player_accounts=accounts_for("a"))
     expected = [(n, "wrong_score") for n, wrong in enumerate(records.values()) if wrong]
     assert rows(sites.board_file_audit(spark, folder).select("site_id", "problem")) == expected
+
+
+def test_every_unusable_site_is_reported(spark, write_tables, tmp_path, caplog):
+    kinds = ["board", "prizes"] * 25
+    folder = write_tables(site_files=[(n, n, kind, None, " ") for n, kind in enumerate(kinds)])
+    sites.site_payout_tables(spark, folder, str(tmp_path))
+    assert len(csv_records(tmp_path / "unusable_boards")[1:]) == 50
+    assert "50 sites" in caplog.text

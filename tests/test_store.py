@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from podium.sources.exports import read_export, write_export
 from podium.sources.files import Folder
-from podium.sources.scratch import shared_folder, work_folder
+from podium.sources.scratch import shared_folder, work_folder, workspace
 from podium.sources.store import KeyedTable, StoredTable
 from tests.support import frame, rows
 
@@ -62,7 +63,7 @@ def test_other_partitions_keep_their_files(spark, tmp_path):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
+    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2, buckets=1)
     table.upsert(pairs(spark, ("a", 1), ("b", 2), ("c", 3)), batch=0)
     table.upsert(pairs(spark, (None, 1)), batch=1, delete=pairs(spark, ("b", 2), ("c", 3)))
     table.upsert(pairs(spark, ("back", 2)), batch=2)
@@ -72,6 +73,51 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert len(StoredTable(spark, tmp_path).folders()) == 2
 
 
+def test_each_partition_folds_by_its_own_writes(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="key")
+    table.append(pairs(spark, ("idle", 1)), fold=2)
+    [idle] = table.folders()
+    for value in "abcd":
+        table.append(pairs(spark, (value, 2)), fold=2)
+    assert len(table.folders()) == 2 and idle in table.folders()
+    assert rows(table.read([2])) == [(value, 2) for value in "abcd"]
+
+
+def test_one_key_opens_and_rewrites_only_its_bucket(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["key"], buckets=10).upsert(pairs(spark, *zip("x" * 99, range(99))))
+    table, before = KeyedTable(spark, tmp_path, ["key"], 2), StoredTable(spark, tmp_path).folders()
+    assert len(table.matching(pairs(spark, ("", 7))).inputFiles()) == 1 and len(before) == 10
+    table.upsert(pairs(spark, ("new", 7)))
+    assert len({*before} - {*StoredTable(spark, tmp_path).folders()}) == 1
+    assert rows(table.read().where("key IN (7, 8)")) == [("new", 7), ("x", 8)]
+
+
+def test_any_reader_of_an_export_finds_just_the_last_complete_write(spark, tmp_path):
+    path = str(tmp_path / "export")
+    for value in ("old", "new"):
+        write_export(pairs(spark, (value, 1)), path)
+    with pytest.raises(PySparkException):
+        write_export(spark.range(9).selectExpr("if(id < 8, 'part', raise_error('stop')) v"), path)
+    everything = spark.read.option("recursiveFileLookup", True).parquet(path)
+    assert rows(everything) == rows(read_export(spark, path)) == [("new", 1)]
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_export(pairs(spark), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_workspace_frees_its_tables(spark):
+    with workspace(spark, "test") as work:
+        tables = [work.stage(pairs(spark, ("x", 1)).coalesce(1)) for _ in range(2)]
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+        work.release(tables[0])
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_commit_never_replaces_another(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("commit", "first")

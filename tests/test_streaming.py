@@ -114,6 +114,19 @@ def test_a_copy_in_a_later_batch_is_dropped_and_a_retry_is_not(spark, deliver, o
     assert rows(deliver(job, True, game_events=[blank, retry, first])) == [first, blank, retry]
 
 
+def test_an_old_copy_opens_only_its_own_day(spark, deliver, out, tmp_path):
+    job, log = DedupStream(spark, out), [claim("a", 1, at=after(days=day)) for day in range(6)]
+    deliver(job, game_events=log[:5])
+    between = {file: file.read_bytes() for file in tmp_path.glob("out/*/*09-2[6-9]/*/*.parquet")}
+    # While they are broken on purpose, opening any of the days in between would fail the batch.
+    for file in between:
+        file.write_text("not Parquet")
+    deliver(job, game_events=[log[0], log[5]])
+    for file, content in between.items():
+        file.write_bytes(content)
+    assert len(between) == 4 and rows(job.result()) == log
+
+
 def test_each_event_takes_the_first_route_that_applies(spark, write_tables, deliver, out):
     folder = write_tables(player_accounts=accounts_for("a", "b"), deny_list=[("b",), ("ghost",)])
     events = [claim(None, "x"), claim(None, 1), claim("ghost", 1), claim("b", 1), claim("a", 1)]
