@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or publish a leaderboard from a settings file."""
+"""The command line: list or run the jobs, publish a leaderboard, pay one, or extract its inputs."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from podium.contest import MAIN_CONTEST, Contest
 from podium.jobs import all_jobs
-from podium.plans.publisher import Outputs, publish_leaderboard
+from podium.plans.databases import extract_contest, publish_from_sources
+from podium.plans.publisher import Outputs
+from podium.plans.publishing import payouts_from_files
 from podium.session import build_session
 from podium.settings import load_contest, load_settings
-from podium.sources import jdbc
-from podium.sources.csv_files import read_denylist
-from podium.sources.store import StoredTable
+from podium.sources.csv_files import read_denylist, write_players
 
 log = logging.getLogger("podium")
 
@@ -51,6 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="export the scores and publish the board")
     publish.add_argument("settings", type=Path, help="a TOML file")
     publish.set_defaults(command=_publish)
+
+    pay = commands.add_parser("pay", help="rank a published board and pay it from a prize file")
+    pay.add_argument("board")
+    pay.add_argument("prizes")
+    pay.add_argument("output", help="the folder of the CSV export")
+    pay.add_argument("--token-column", default="tokens", help="the header of the prize amounts")
+    pay.add_argument("--rules", type=Path, help="a TOML file with a [contest] table")
+    pay.set_defaults(command=_pay)
+
+    extract = commands.add_parser("extract", help="copy a contest's rows out of its databases")
+    extract.add_argument("settings", type=Path, help="a TOML file, as for publish")
+    extract.add_argument("output", help="the folder of the two Parquet tables")
+    extract.set_defaults(command=_extract)
     return parser
 
 
@@ -80,26 +94,39 @@ def _run(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings)
-    spark, contest = build_session(), settings.contest
-    if isinstance(settings.events, str):
-        events = spark.read.parquet(settings.events)
-    else:
-        events = jdbc.read_events(spark, settings.events, contest.starts_at, contest.ends_at)
-    if isinstance(settings.accounts, str):
-        accounts = spark.read.parquet(settings.accounts)
-    else:
-        accounts = jdbc.read_accounts(spark, settings.accounts)
-
     outputs = Outputs.under(settings.output_dir)
-    report = publish_leaderboard(
-        events,
-        accounts,
-        read_denylist(spark, settings.deny_csv),
+    report = publish_from_sources(
+        settings.events,
+        settings.accounts,
+        read_denylist(build_session(), settings.deny_csv),
         outputs,
-        contest,
+        settings.contest,
         settings.strict,
         settings.scoring_query,
         settings.eligibility_query,
     )
-    current = {key: StoredTable(spark, path).folders()[0] for key, path in asdict(outputs).items()}
-    print(json.dumps({**asdict(report), **current}))
+    written = asdict(outputs)
+    if settings.prize_csv:
+        files = outputs.board_path, settings.prize_csv, settings.token_column
+        written["payouts_path"] = f"{settings.output_dir}/payouts"
+        _write_payouts(*files, settings.contest, written["payouts_path"])
+    print(json.dumps({**asdict(report), **written}))
+
+
+def _pay(options: argparse.Namespace) -> None:
+    contest = load_contest(options.rules) if options.rules else MAIN_CONTEST
+    _write_payouts(options.board, options.prizes, options.token_column, contest, options.output)
+
+
+def _write_payouts(board: str, prizes: str, token_column: str, contest: Contest, path: str) -> None:
+    payouts = payouts_from_files(build_session(), board, prizes, token_column, contest)
+    write_players(payouts.orderBy("rank"), path)
+
+
+def _extract(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings)
+    sources = settings.events, settings.accounts
+    if any(isinstance(source, str) for source in sources):
+        raise ValueError("an extract needs a database for both events and accounts")
+    fetched = extract_contest(build_session(), *sources, options.output, settings.contest)
+    print(json.dumps(asdict(fetched)))

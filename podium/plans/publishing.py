@@ -6,6 +6,7 @@ Without an ``output_dir``, a run writes to a new folder under the cluster's shar
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -15,14 +16,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest, utc
+from podium.functions.numbers import or_zero
 from podium.functions.times import EPOCH
+from podium.operators.columns import union_batches
 from podium.operators.contests import events_by_contest
 from podium.operators.eligibility import eligible_accounts
-from podium.operators.ranking import BOARD_COLUMNS, first_n, project_board, score_order
-from podium.plans.leaderboard import contenders
+from podium.operators.metrics import PURPLE
+from podium.operators.prizes import assign_prizes
+from podium.operators.ranking import project_board, top_n_by_name
+from podium.operators.scoring import SCORE
+from podium.plans.leaderboard import PAYOUT_COLUMNS, contenders
 from podium.plans.publisher import (
     Outputs,
-    RunReport,
     checked_scores,
     export_scores,
     fault_totals,
@@ -31,10 +36,16 @@ from podium.plans.publisher import (
     scores_of,
     tally_players,
 )
-from podium.sources.csv_files import read_denylist, read_players, write_csv, write_players
-from podium.sources.embedded import embedded_copy
-from podium.sources.jdbc import DatabaseSource, read_accounts, read_events
-from podium.sources.scratch import stage, work_folder
+from podium.sources.csv_files import (
+    check_prize_file,
+    read_board,
+    read_denylist,
+    read_players,
+    read_prize_schedule,
+    write_csv,
+    write_players,
+)
+from podium.sources.scratch import pin, stage, work_folder
 from podium.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -93,7 +104,8 @@ def leaderboard_publish(
     tables = Tables(spark, data_dir, verify=True)
     events, accounts = tables.events, tables.accounts
     if deny_csv is None:
-        [deny_csv] = write_csv(tables.deny_list, work_folder(spark, "deny-list")).folders()
+        deny_csv = f"{work_folder(spark, 'deny-list')}/ids"
+        write_csv(tables.deny_list, deny_csv)
     outputs = Outputs.under(output_dir or work_folder(spark, "leaderboard"))
     publish_leaderboard(events, accounts, read_denylist(spark, deny_csv), outputs, contest, strict)
     return outputs.read_board(spark)
@@ -131,7 +143,7 @@ def leaderboard_restart(
         raise RunStopped("the scores are exported, but the board is not published")
 
     def board_at(stage_name: str) -> DataFrame:
-        return outputs.read_board(spark).select(F.lit(stage_name).alias("stage"), "*")
+        return pin(outputs.read_board(spark).select(F.lit(stage_name).alias("stage"), "*"))
 
     arrived = events.where(F.col("received_at") < first_run_at)
     publish_leaderboard(arrived, accounts, deny_list, outputs, contest)
@@ -144,36 +156,56 @@ def leaderboard_restart(
     return stopped.unionByName(board_at("resumed"))
 
 
-def publish_from_databases(
-    event_source: DatabaseSource,
-    account_source: DatabaseSource,
-    deny_list: DataFrame,
-    outputs: Outputs,
+def payouts_from_files(
+    spark: SparkSession,
+    board_path: str,
+    prize_path: str,
+    token_column: str = "tokens",
     contest: Contest = MAIN_CONTEST,
-    strict: bool = False,
-) -> RunReport:
-    """Publish from two separately configured databases. Each is read once, and Spark joins them."""
-    spark = deny_list.sparkSession
-    events = read_events(spark, event_source, contest.starts_at, contest.ends_at)
-    accounts = read_accounts(spark, account_source)
-    return publish_leaderboard(events, accounts, deny_list, outputs, contest, strict)
+) -> DataFrame:
+    """Rank a published board and pay it from a prize file, as the public page does.
+
+    ``token_column`` is the header of the prize amounts, in any letter case. A prize file that is
+    ``missing``, or ``rejected`` for lack of a column, pays 0 and says so in ``schedule_status`` and
+    in a warning. A board that is missing or has no header is an error.
+    """
+    board = read_board(spark, board_path).withColumn("place", F.struct("path", "record_no"))
+    ranked = top_n_by_name(board, contest.board_size, last_resort="place")
+    status = check_prize_file(spark, prize_path, token_column)
+    schedule = read_prize_schedule(spark, prize_path, token_column).where(F.lit(status == "ok"))
+    types = {"score": SCORE, "purple": PURPLE, "legendaries": "bigint"}
+    payouts = assign_prizes(ranked, schedule, contest.last_paid_rank).withColumns(
+        {name: or_zero(F.col(name).try_cast(kind)) for name, kind in types.items()}
+    )
+    return payouts.select(F.lit(status).alias("schedule_status"), *PAYOUT_COLUMNS)
 
 
-def leaderboard_from_databases(
+def published_file_payouts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     contest: Contest = MAIN_CONTEST,
+    first_run_at: datetime = utc(2025, 9, 27),
+    token_columns: Sequence[str] = ("coins", "tokens"),
 ) -> DataFrame:
-    """Publish over JDBC, from copies of the tables in two embedded databases (local mode only)."""
+    """The hand-over to the page: publish, publish again, and pay from nothing but the files.
+
+    The prize table is saved with its amounts under ``COINS``, and then read once under each of
+    ``token_columns``, which shows what a wrong setting would pay.
+    """
     tables = Tables(spark, data_dir, verify=True)
-    outputs = Outputs.under(output_dir or work_folder(spark, "from-databases"))
-    with (
-        embedded_copy(tables.events, "game_events") as event_source,
-        embedded_copy(tables.accounts, "player_accounts") as account_source,
-    ):
-        publish_from_databases(event_source, account_source, tables.deny_list, outputs, contest)
-    return _numbered_board(spark, outputs, contest)
+    folder = output_dir or work_folder(spark, "hand-over")
+    outputs, prize_path = Outputs.under(folder), f"{folder}/prizes"
+    for events in (replace(tables, received_before=first_run_at).events, tables.events):
+        publish_leaderboard(events, tables.accounts, tables.deny_list, outputs, contest)
+    lines = tables.prize_lines.orderBy("line_no").drop("line_no")
+    write_csv(lines.toDF("Rank", "COINS", "USD"), prize_path)
+
+    def paid(column: str) -> DataFrame:
+        payouts = payouts_from_files(spark, outputs.board_path, prize_path, column, contest)
+        return payouts.select(F.lit(column).alias("token_column"), "*")
+
+    return union_batches([paid(column) for column in token_columns])
 
 
 def custom_score_board(
@@ -188,7 +220,7 @@ def custom_score_board(
     outputs = Outputs.under(output_dir or work_folder(spark, "custom-scores"))
     sources = tables.events, tables.accounts, tables.deny_list
     publish_leaderboard(*sources, outputs, contest, scoring_query=query)
-    return _numbered_board(spark, outputs, contest)
+    return outputs.read_numbered_board(spark, contest.board_size)
 
 
 def custom_eligibility_board(
@@ -203,7 +235,7 @@ def custom_eligibility_board(
     outputs = Outputs.under(output_dir or work_folder(spark, "custom-eligibility"))
     sources = tables.events, tables.accounts, tables.deny_list
     publish_leaderboard(*sources, outputs, contest, eligibility_query=query)
-    return _numbered_board(spark, outputs, contest)
+    return outputs.read_numbered_board(spark, contest.board_size)
 
 
 def strict_contest_runs(
@@ -254,9 +286,3 @@ def strict_contest_runs(
         "contest_id bigint, status string, faulty_events bigint, first_faulty_event bigint,"
         " raw_rows bigint, board_rows bigint",
     )
-
-
-def _numbered_board(spark: SparkSession, outputs: Outputs, contest: Contest) -> DataFrame:
-    board = outputs.read_board(spark)
-    numbered = first_n(board, score_order(board), contest.board_size, "position")
-    return numbered.select("position", *BOARD_COLUMNS)

@@ -3,6 +3,7 @@
 from podium.plans.leaderboard_sql import (
     BOARD_COLUMNS,
     BOARD_STEPS,
+    PAYOUT_STEPS,
     SCORE_STEPS,
     TOTALS,
     board_of,
@@ -14,7 +15,13 @@ RAW_SCORE_EXPORT = f"WITH {SCORE_STEPS} FROM scores"
 
 LEADERBOARD_PUBLISH = f"WITH {BOARD_STEPS} SELECT {BOARD_COLUMNS} FROM board"
 
-LEADERBOARD_FROM_DATABASES = f"WITH {BOARD_STEPS} SELECT position, {BOARD_COLUMNS} FROM board"
+PUBLISHED_FILE_PAYOUTS = f"""
+WITH {PAYOUT_STEPS}
+SELECT 'coins' AS token_column, 'ok' AS schedule_status, rank, {BOARD_COLUMNS}, tokens, usd
+FROM payouts
+UNION ALL
+SELECT 'tokens', 'rejected', rank, {BOARD_COLUMNS}, 0, 0 FROM payouts
+"""
 
 FULL_BOARD_ROUND_TRIP = f"WITH {BOARD_STEPS} SELECT {BOARD_COLUMNS} FROM kept"
 

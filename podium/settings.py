@@ -26,6 +26,8 @@ class PublishSettings:
     strict: bool
     scoring_query: str | None
     eligibility_query: str | None
+    prize_csv: str | None
+    token_column: str
 
 
 def load_contest(path: Path) -> Contest:
@@ -52,6 +54,8 @@ def load_settings(path: Path) -> PublishSettings:
         strict=settings.get("strict", False),
         scoring_query=query("scoring_sql"),
         eligibility_query=query("eligibility_sql"),
+        prize_csv=settings.get("prize_csv"),
+        token_column=settings.get("token_column", "tokens"),
     )
 
 

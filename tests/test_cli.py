@@ -8,7 +8,7 @@ import pytest
 from podium import cli
 from podium.contest import MAIN_CONTEST
 from podium.settings import load_settings
-from tests.support import accounts_for, claim, draw, rows
+from tests.support import accounts_for, claim, csv_records, draw, rows
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "publish.toml"
 
@@ -57,9 +57,14 @@ def test_publishing_reports_success_and_failure(folder, tmp_path, capsys):
     assert cli.main(["publish", str(settings)]) == 1
     assert not (tmp_path / "out").exists()
 
-    settings.write_text(entries)
+    (tmp_path / "prizes.csv").write_text("Rank,GEMS,USD\n1,70,2\n")
+    settings.write_text(f'{entries}prize_csv = "{tmp_path}/prizes.csv"\ntoken_column = "gems"')
     assert cli.main(["publish", str(settings)]) == 0
     report = json.loads(capsys.readouterr().out)
     assert report["funnel"] == {"scored": 2, "ineligible": 0, "denied": 1, "kept": 1}
     [board] = Path(report["board_path"]).glob("part-*.csv")
     assert board.read_text().splitlines()[1:] == ["name of a,11.00,10,1,a"]
+    assert csv_records(report["payouts_path"])[1][-3:] == ["a", "70", "2.00"]
+
+    assert cli.main(["pay", report["board_path"], f"{tmp_path}/prizes.csv", f"{tmp_path}/pay"]) == 0
+    assert csv_records(tmp_path / "pay")[1][0] == "rejected"

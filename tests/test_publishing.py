@@ -43,22 +43,22 @@ def test_files_are_in_order_and_the_run_is_reported(spark, publish, outputs, man
 
     assert report.faults == Faults(2, faulty[0])
     assert report.funnel == Funnel(scored=4, ineligible=1, denied=1, kept=2)
-    assert csv_records(spark, outputs.scores_path) == [
+    assert csv_records(outputs.scores_path) == [
         SCORE_HEADER,
         ["01", "11.00", "10", "1"],
         ["banned", "7.00", "7", "0"],
         ["ghost", "6.00", "6", "0"],
         ["b", "5.00", "5", "0"],
     ]
-    assert csv_records(spark, outputs.board_path) == [
+    assert csv_records(outputs.board_path) == [
         BOARD_HEADER,
         ["name of 01", "11.00", "10", "1", "01"],
         ["name of b", "5.00", "5", "0", "b"],
     ]
 
     publish([])
-    assert csv_records(spark, outputs.scores_path) == [SCORE_HEADER]
-    assert csv_records(spark, outputs.board_path) == [BOARD_HEADER]
+    assert csv_records(outputs.scores_path) == [SCORE_HEADER]
+    assert csv_records(outputs.board_path) == [BOARD_HEADER]
 
 
 def test_a_strict_run_fails_before_any_write(publish, tmp_path):
@@ -98,8 +98,8 @@ def test_a_failed_contest_keeps_its_files_and_spares_the_others(spark, write_tab
         (3, "empty", 0, None, 0, 0),
         (4, "failed", 0, None, None, None),
     ]
-    assert len(csv_records(spark, f"{tmp_path}/contest-1/board")) == 3
-    assert csv_records(spark, f"{tmp_path}/contest-3/board") == [BOARD_HEADER]
+    assert len(csv_records(f"{tmp_path}/contest-1/board")) == 3
+    assert csv_records(f"{tmp_path}/contest-3/board") == [BOARD_HEADER]
     assert not (tmp_path / "contest-4").exists()
 
 
@@ -110,7 +110,7 @@ def test_any_name_survives_the_export(spark, tmp_path):
     names += ["".join(chance.choices(letters, k=chance.randrange(1, 6))) for _ in range(2000)]
     players = [(name, name) for name in names]
     write_players(frame(spark, "username string, user_id string", players), str(tmp_path))
-    assert csv_records(spark, str(tmp_path)) == [["username", "userId"], *map(list, players)]
+    assert csv_records(str(tmp_path)) == [["username", "userId"], *map(list, players)]
     assert rows(read_players(spark, str(tmp_path))) == sorted(players)
 
 
@@ -122,11 +122,11 @@ def test_a_scoring_query_decides_the_order(spark, publish, outputs):
         FROM mine GROUP BY user_id;
     """
     publish([claim("01", 99), claim("b", 1), claim("b", 1)], scoring_query=query)
-    assert csv_records(spark, outputs.scores_path)[:2] == [
+    assert csv_records(outputs.scores_path)[:2] == [
         [*SCORE_HEADER, "extra"],
         ["b", "10", "0", "0", "note"],
     ]
-    assert [record[-1] for record in csv_records(spark, outputs.board_path)[1:]] == ["b", "01"]
+    assert [record[-1] for record in csv_records(outputs.board_path)[1:]] == ["b", "01"]
     assert not spark.catalog.tableExists("events")
 
 
@@ -161,3 +161,25 @@ def test_a_missing_deny_file_denies_nobody(spark, write_tables, tmp_path):
     contest, missing = replace(MAIN_CONTEST, board_size=1), str(tmp_path / "missing.csv")
     board = publishing.leaderboard_publish(spark, folder, contest=contest, deny_csv=missing)
     assert rows(board) == [("b", 2, 2, 0, "b")]
+
+
+def test_payouts_from_files_keep_names_and_warn_of_unusable_prizes(spark, tmp_path, caplog):
+    names = ["a\r\nb", ' "x"; ', "\r", "tab\t"]
+    board = [(name, 9 - place, 1, 0, name) for place, name in enumerate(names)]
+    schema = "username string, score int, purple int, legendaries int, user_id string"
+    paths = f"{tmp_path}/board", f"{tmp_path}/prizes.csv"
+    with pytest.raises(ValueError, match="no board"):
+        publishing.payouts_from_files(spark, *paths)
+    for players in ([("gone", 99, 1, 0, "gone")], board):
+        write_players(frame(spark, schema, players), paths[0])
+
+    def paid(column):
+        found = rows(publishing.payouts_from_files(spark, *paths, column))
+        assert [row[2:7] for row in found] == board
+        return found[0][0], [row[7] for row in found]
+
+    assert paid("gems") == ("missing", [0, 0, 0, 0])
+    Path(paths[1]).write_text("USD;Gems;Rank\r\n1;5;2\r\n1;1,000;1\r\n")
+    assert paid("GEMS") == ("ok", [1000, 5, 0, 0])
+    assert paid("tokens") == ("rejected", [0, 0, 0, 0])
+    assert "no prize file" in caplog.text and "lacks tokens" in caplog.text
