@@ -1,148 +1,190 @@
 """Scripted and coordinated play that the deny list does not know yet.
 
-Each detector returns findings: a ``user_id``, the ``cluster`` that groups accounts with the same
-finding, and the number of ``observations`` behind it. None of them learns from the deny list.
+Each detector looks for its pattern anywhere in a player's history, so extra, skipped or shifted
+actions elsewhere do not hide it. It returns a ``user_id``, the ``group_id`` of the accounts that
+belong together, and the ``evidence`` in words. None of them learns from the deny list.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
+from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.times import HOUR, MINUTE, SECOND, micros, period_index, utc_date
 from podium.operators.columns import union_batches
-from podium.operators.eligibility import flag_denied
-from podium.operators.graph import wallet_edges
+from podium.operators.eligibility import drop_denied
+from podium.operators.graph import connected_components
 from podium.operators.joins import SaltedRows
-from podium.operators.metrics import attributable
 from podium.operators.ordered import with_running
-from podium.operators.sessions import SESSION_GAP
-from podium.sources.scratch import pin
+from podium.sources.scratch import pin, stage
 from podium.sources.tables import Tables
 
+_ACTIONS_PER_STRETCH = 500
+
+# Players who agree in three min-hashes of one set become candidates for lockstep. At the least
+# overlap that counts, a third of their joint minutes, 98% of pairs do.
+_HASH_SETS, _HASHES_PER_SET = 16, 5
+
 
 @dataclass(frozen=True)
 class Thresholds:
     """How much evidence a finding needs."""
 
-    min_pauses: int = 8
-    # The pauses of people vary by about as much as they last, those of timers by far less.
-    max_pause_variation: float = 0.4
-    min_hours_in_a_day: int = 20
-    # Short sequences recur by chance. Add two actions for each tenfold of players beyond 100,000.
-    min_script_actions: int = 12
-    min_lockstep_actions: int = 5
-    min_signups_in_an_hour: int = 2
-    # Among the many players of a custodial wallet, some always sign up in the same hour.
-    min_share_of_wallet: float = 0.1
+    timer_gaps: int = 10
+    timer_spread: Fraction = Fraction(6, 5)
+    script_actions: int = 20
+    lockstep_minutes: int = 12
+    batch_accounts: int = 3
+    batch_span: timedelta = timedelta(hours=168)
+    hours_in_a_day: int = 23
 
 
 def unusual_play_discovery(
     spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
 ) -> DataFrame:
-    """One row per player who is not denied and unusual ``pattern`` that they show.
+    """One row per unusual ``pattern`` and player who shows it, in contests or in practice mode.
 
-    - ``metronome``: the pauses between actions barely vary. Clustered by the length of the pause.
-    - ``sleepless``: active in nearly every hour of a day. Clustered by the first such day.
-    - ``shared_script``: exactly the same long sequence of actions as other accounts.
-    - ``lockstep``: active in exactly the same minutes as other accounts.
-    - ``signup_batch``: signed up in the same hour as other accounts of the same wallet.
+    - ``timer``: ten gaps in a row between actions, the longest at most 1.2 times the shortest.
+    - ``shared_script``: a run of 20 actions that another player also has, unless one kind of action
+      fills more than half of it.
+    - ``lockstep``: 12 or more active minutes shared with another player, and half of each one's.
+    - ``signup_batch``: one of three or more accounts of a wallet, all from the same seven days.
+    - ``sleepless``: active in nearly every hour of a day.
 
-    ``cluster_players`` counts the accounts with the same finding, and ``cluster_denied`` those that
-    are banned already. A cluster with none of those is a new kind of play.
+    Denied players count as partners, but are not listed.
     """
     tables = Tables(spark, data_dir)
-    rhythm = pin(player_rhythm(tables.events))
+    actions = numbered_actions(tables.events.unionByName(tables.practice_events))
+    stretches = pin(_stretches(actions, max(limits.timer_gaps, limits.script_actions - 1)))
     by_pattern = {
-        "metronome": metronomes(rhythm, limits),
-        "sleepless": sleepless_players(tables.events, limits),
-        "shared_script": _alike(rhythm, "script", limits.min_script_actions),
-        "lockstep": _alike(rhythm, "timetable", limits.min_lockstep_actions),
+        "timer": timers(stretches, limits),
+        "shared_script": shared_scripts(stretches, limits),
+        "lockstep": lockstep_players(actions, limits),
         "signup_batch": signup_batches(tables.accounts, tables.wallet_links, limits),
+        "sleepless": sleepless_players(actions, limits),
     }
     named = [found.withColumn("pattern", F.lit(name)) for name, found in by_pattern.items()]
-    findings = pin(flag_denied(union_batches(named), tables.deny_list))
-    clusters = findings.groupBy("pattern", "cluster").agg(
-        F.count("*").alias("cluster_players"), F.count_if("denied").alias("cluster_denied")
-    )
-    unknown = SaltedRows(findings.where("NOT denied"), "pattern", "cluster").join(clusters)
-    return unknown.select("user_id", *clusters.columns, "observations")
-
-
-def player_rhythm(events: DataFrame) -> DataFrame:
-    """Per player, the pauses within sessions, and fingerprints of what they did and when.
-
-    ``script`` is equal for the same sequence of event names, and ``timetable`` for the same
-    sequence of minutes. Each folds one hash per action, so no sequence is ever held in memory.
+    unknown = drop_denied(union_batches(named), tables.deny_list)
+    return unknown.select("pattern", "user_id", "group_id", "evidence")
+
+
+def numbered_actions(events: DataFrame) -> DataFrame:
+    """Each event with a player, a time and a name, once, with its ``step`` among the player's."""
+    order = ["created_at", "event_id", "event_name"]
+    actions = events.select("user_id", *order).dropna().distinct().withColumn("one", F.lit(1))
+    return with_running(actions, ["user_id"], order, sums={"step": "one"}).drop("one")
+
+
+def timers(stretches: DataFrame, limits: Thresholds) -> DataFrame:
+    """Players are grouped by their shortest steady gap, in whole seconds."""
+    gaps = "transform(slice(times, 2, size(times)), (at, before) -> at - times[before])"
+    runs = _runs(stretches, gaps, limits.timer_gaps)
+    shortest, longest, spread = F.array_min("run"), F.array_max("run"), limits.timer_spread
+    steady = (shortest > 0) & (longest * spread.denominator <= shortest * spread.numerator)
+    pace = F.min(shortest / micros(SECOND)).alias("pace")
+    found = runs.where(steady).groupBy("user_id").agg(pace, F.count("*").alias("runs"))
+    return _findings(found, F.expr("'every ' || bigint(pace) || ' s'"), "%s steady runs", "runs")
+
+
+def shared_scripts(stretches: DataFrame, limits: Thresholds) -> DataFrame:
+    """Players who are connected by shared runs form a group, named after one of them."""
+    size = limits.script_actions
+    # An action that fills more than half of a run is in the middle of the sorted run.
+    others = F.expr(f"size(array_remove(run, sort_array(run)[{size // 2}]))")
+    varied = _runs(stretches, "names", size).where(2 * others >= size)
+    held = stage(varied.select("user_id", F.xxhash64("run").alias("run")).distinct())
+    holders = held.groupBy("run").agg(F.min("user_id").alias("partner"), F.count("*").alias("n"))
+    shared = pin(SaltedRows(held, "run").join(holders.where("n > 1")))
+    groups = _groups(shared.select("user_id", "partner").where("user_id != partner").distinct())
+    found = shared.groupBy("user_id").count().join(groups, "user_id")
+    return _findings(found, F.col("group_id"), f"%s shared runs of {size} actions", "count")
+
+
+def lockstep_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
+    """Candidates come from min-hashes of the active minutes, and are then compared exactly.
+
+    In a bucket, each player meets just two others, drawn anew for every bucket. A crowd that was
+    active in the same few minutes therefore costs no more than its size.
     """
-    at = F.unix_micros("created_at").alias("at")
-    minute = period_index("created_at", MINUTE).alias("minute")
-    actions = attributable(events).groupBy("user_id", at, minute)
-    ordered = with_running(
-        actions.agg(F.min(F.xxhash64("event_name")).alias("action"), F.lit(1).alias("one")),
-        ["user_id"],
-        ["at"],
-        sums={"step": "one"},
-        previous={"previous_at": "at"},
-    )
-    gap = F.col("at") - F.col("previous_at")
-    pause = F.when(gap <= micros(SESSION_GAP), gap / micros(SECOND))
-    return ordered.groupBy("user_id").agg(
-        F.count("*").alias("actions"),
-        F.count(pause).alias("pauses"),
-        F.avg(pause).alias("mean_pause"),
-        F.stddev_pop(pause).alias("pause_spread"),
-        F.bit_xor(F.xxhash64("step", "action")).alias("script"),
-        F.bit_xor(F.xxhash64("step", "minute")).alias("timetable"),
-    )
-
+    minutes = actions.select("user_id", period_index("created_at", MINUTE).alias("minute"))
+    timetables = minutes.groupBy("user_id").agg(F.collect_set("minute").alias("minutes"))
+    timetables = stage(timetables.where(F.size("minutes") >= limits.lockstep_minutes))
+
+    sets = timetables.selectExpr("user_id", "explode(minutes) AS minute")
+    sets = sets.selectExpr("*", f"explode(sequence(1, {_HASH_SETS})) AS seed")
+    least = (F.expr(f"min(xxhash64(seed, {n}, minute)) AS h{n}") for n in range(_HASHES_PER_SET))
+    triples = combinations((f"h{n}" for n in range(_HASHES_PER_SET)), 3)
+    bucket = F.explode(F.array(*(F.xxhash64(*triple) for triple in triples))).alias("bucket")
+    members = stage(sets.groupBy("user_id", "seed").agg(*least).select("user_id", bucket))
+    lot = F.struct(F.xxhash64("bucket", "user_id"), "user_id")
+    drawn = members.groupBy("bucket").agg(F.array(F.min(lot), F.max(lot))["user_id"].alias("two"))
+    offers = SaltedRows(members, "bucket").join(drawn.where("two[0] != two[1]"))
+    pairs = offers.selectExpr("user_id", "explode(two) AS partner").where("user_id != partner")
+
+    compared = stage(pairs.distinct()).join(timetables, "user_id")
+    compared = SaltedRows(compared, "partner").join(timetables.toDF("partner", "theirs"))
+    shared = F.size(F.array_intersect("minutes", "theirs"))
+    enough = F.greatest(F.lit(limits.lockstep_minutes), F.size("minutes") / 2, F.size("theirs") / 2)
+    links = pin(compared.where(shared >= enough).select("user_id", "partner", shared.alias("n")))
+    ends = links.selectExpr("explode(array(user_id, partner)) AS user_id", "n")
+    found = ends.groupBy("user_id").max("n").join(_groups(links.drop("n")), "user_id")
+    return _findings(found, F.col("group_id"), "%s minutes shared with one player", "max(n)")
 
-def metronomes(rhythm: DataFrame, limits: Thresholds) -> DataFrame:
-    """Players with enough pauses, all of about the same length."""
-    steady = F.col("pause_spread") <= F.col("mean_pause") * limits.max_pause_variation
-    found = rhythm.where((F.col("pauses") >= limits.min_pauses) & steady)
-    return _findings(found, F.format_string("every %.0f s", "mean_pause"), "pauses")
 
-
-def sleepless_players(events: DataFrame, limits: Thresholds) -> DataFrame:
-    """Players with a UTC day on which they were active in nearly every hour."""
+def signup_batches(accounts: DataFrame, wallet_links: DataFrame, limits: Thresholds) -> DataFrame:
+    """The group is the wallet. A player who is in several batches is listed with the largest."""
+    links = wallet_links.where("wallet != ''").select("user_id", "wallet").distinct()
+    signups = accounts.select("user_id", F.unix_micros("created_at").alias("at")).dropna()
+    members = pin(links.join(signups, "user_id"))
+    batches = members.groupBy("wallet").agg(F.expr("count(*) n"), F.expr("max(at) - min(at) span"))
+    close = (F.col("n") >= limits.batch_accounts) & (F.col("span") <= micros(limits.batch_span))
+    found = SaltedRows(members, "wallet").join(batches.where(close)).groupBy("user_id")
+    found = found.agg(F.max(F.struct("n", "wallet")).alias("largest"))
+    return _findings(found, F.col("largest.wallet"), "%s accounts on one wallet", "largest.n")
+
+
+def sleepless_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
+    """The group is the first UTC day on which the player hardly stopped."""
     hour_of_day = F.pmod(period_index("created_at", HOUR), 24).cast("int")
     hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)))
     found = (
-        attributable(events)
-        .groupBy("user_id", utc_date("created_at").alias("day"))
+        actions.groupBy("user_id", utc_date("created_at").alias("day"))
         .agg(hours.alias("hours"))
-        .where(F.col("hours") >= limits.min_hours_in_a_day)
+        .where(F.col("hours") >= limits.hours_in_a_day)
         .groupBy("user_id")
         .agg(F.min("day").alias("first_day"), F.count("*").alias("days"))
     )
-    return _findings(found, F.concat(F.lit("since "), F.col("first_day").cast("string")), "days")
+    return _findings(found, F.expr("'since ' || first_day"), "%s days without a rest", "days")
 
 
-def signup_batches(accounts: DataFrame, wallet_links: DataFrame, limits: Thresholds) -> DataFrame:
-    """A player who is in several batches is listed with the largest."""
-    signups = wallet_edges(wallet_links).join(accounts.where("created_at IS NOT NULL"), "user_id")
-    batch = F.format_string("%s at hour %d", "wallet", period_index("created_at", HOUR))
-    members = pin(signups.select("user_id", "wallet_players", batch.alias("batch")))
-    batches = members.groupBy("batch").count()
-    found = (
-        SaltedRows(members, "batch")
-        .join(batches.where(F.col("count") >= limits.min_signups_in_an_hour))
-        .where(F.col("count") >= F.col("wallet_players") * limits.min_share_of_wallet)
-        .groupBy("user_id")
-        .agg(F.max(F.struct("count", "batch")).alias("largest"))
-    )
-    return _findings(found, F.col("largest.batch"), "largest.count")
+def _stretches(actions: DataFrame, overlap: int) -> DataFrame:
+    """Each player's ``times`` and ``names`` in arrays of bounded size that overlap the next one."""
+    first = F.expr(f"greatest(step - 1 - {overlap}, 0) div {_ACTIONS_PER_STRETCH}")
+    stretch = F.explode(F.sequence(first, F.expr(f"(step - 1) div {_ACTIONS_PER_STRETCH}")))
+    action = F.expr("struct(step, unix_micros(created_at) AS at, xxhash64(event_name) AS name)")
+    grouped = actions.withColumn("stretch", stretch).groupBy("user_id", "stretch")
+    listed = grouped.agg(F.sort_array(F.collect_list(action)).alias("actions"))
+    return listed.selectExpr("user_id", "actions.at AS times", "actions.name AS names")
+
+
+def _runs(stretches: DataFrame, values: str, size: int) -> DataFrame:
+    """Every ``run`` of so many consecutive values that begins in a stretch's own part."""
+    long_enough = stretches.where(F.size("times") >= size).selectExpr("user_id", f"{values} series")
+    last = f"least(size(series) - {size - 1}, {_ACTIONS_PER_STRETCH})"
+    starts = f"explode(if({last} > 0, sequence(1, {last}), NULL)) AS start"
+    run = f"slice(series, start, {size}) AS run"
+    return long_enough.selectExpr("*", starts).selectExpr("user_id", run)
 
 
-def _alike(rhythm: DataFrame, fingerprint: str, min_actions: int) -> DataFrame:
-    active = rhythm.where(F.col("actions") >= min_actions)
-    shared = active.groupBy(fingerprint).count().where("count > 1")
-    found = SaltedRows(active, fingerprint).join(shared, "left_semi")
-    return _findings(found, F.hex(fingerprint), "actions")
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("user_id", "group_id")
 
 
-def _findings(found: DataFrame, cluster: Column, observations: str) -> DataFrame:
-    return found.select("user_id", cluster, observations).toDF("user_id", "cluster", "observations")
+def _findings(found: DataFrame, group: Column, evidence: str, number: str) -> DataFrame:
+    described = F.format_string(evidence, number).alias("evidence")
+    return found.select("user_id", group.alias("group_id"), described)

@@ -1,21 +1,23 @@
-"""Each kind of unusual play is planted among ordinary players, and must be all that is found."""
+"""Each kind of unusual play is planted among innocent lookalikes, and must be all that is found."""
 
 import random
-from itertools import accumulate
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, pairwise
 
 from podium.plans.discovery import unusual_play_discovery
-from tests.support import CLAIM, DRAW, MID, UNLOCK, after, event, rows
+from podium.plans.leaderboard_sql import DENIED_STEP
+from tests.support import CLAIM, DRAW, MID, UNLOCK, after, data_dir, event, rows, sql_result
 
 
 def test_planted_patterns_are_found_and_nothing_else(spark, write_tables, many_tasks):
     chance, events = random.Random(10), [event(None, CLAIM, None), event("x", None, None, at=None)]
 
     def some_names(size):
-        return chance.choices([CLAIM, DRAW, UNLOCK, None], k=size)
+        return chance.choices([CLAIM, DRAW, UNLOCK, "Open", "Close"], k=size)
 
     def human_times(size):
         pauses = (chance.expovariate(1 / 90) for _ in range(size - 1))
-        return list(accumulate(pauses, initial=chance.randrange(10**6)))
+        return list(accumulate(pauses, initial=chance.randrange(10**8)))
 
     def play(user, seconds, names=None):
         for second, name in zip(seconds, names or some_names(len(seconds))):
@@ -23,29 +25,79 @@ def test_planted_patterns_are_found_and_nothing_else(spark, write_tables, many_t
             events.extend([event(user, name, None, at=after(seconds=second))] * copies)
 
     for number in range(30):
-        play(f"person{number}", human_times(20))
-    for number, user in enumerate(["timer", "known timer"]):
-        play(user, [9000 * number + 4 * step + chance.random() / 5 for step in range(11)])
-    play("owl", [3600 * hour + chance.randrange(600) for hour in range(23)])
-    script = some_names(14)
+        play(f"person{number}", human_times(30))
+    for user, gaps in {"timer": 10, "known timer": 10, "too brief": 9}.items():
+        play(user, [-500, *accumulate(([5, 6] * 5)[:gaps], initial=0), 900])
+    play("owl", [3600 * hour + hour % 2 * 2000 for hour in range(23)])
+
+    # The script begins at another step for each, and for one it spans two stretches.
+    script = some_names(30)
+    for before in (0, 3, 490):
+        names = some_names(before) + script + some_names(before % 7)
+        play(f"bot{before}", human_times(len(names)), names)
     for twin in ("1", "2"):
-        play(f"copy{twin}", human_times(14), script)
-        play(f"step{twin}", [60 * minute + chance.randrange(60) for minute in (3, 9, 70, 400, 401)])
+        play(f"claimer{twin}", human_times(40), [CLAIM, CLAIM, CLAIM, DRAW] * 10)
+
+    turns, announcements = chance.sample(range(10**5), 20), chance.sample(range(10**5), 13)
+    for twin in range(3):
+        own = chance.sample(turns, 17) + chance.sample(range(10**5), 4)
+        play(f"step{twin}", [60 * minute + chance.randrange(60) for minute in own])
+    for number in range(15):
+        play(f"fan{number}", [60 * minute for minute in announcements + human_times(17)])
 
-    signups = {"farm1": after(minutes=1), "farm2": after(minutes=9), "person0": after(days=-9)}
+    signups = {"farm1": after(), "farm2": after(hours=9), "farm3": after(hours=168), "anon": None}
+    signups |= {"kin1": after(), "kin2": after(), "kin3": after(hours=168, seconds=1)}
+    links = [(user, "kin" if "kin" in user else "farm") for user in signups]
     folder = write_tables(
-        game_events=events,
+        game_events=[row for row in events if row[0] % 3],
+        practice_events=[row for row in events if not row[0] % 3],
         player_accounts=[(user, None, at) for user, at in signups.items()],
-        wallet_links=[(number, user, "family", MID) for number, user in enumerate(signups)],
-        deny_list=[("known timer",)],
+        wallet_links=[(number, *link, MID) for number, link in enumerate(links)],
+        deny_list=[("known timer",), ("farm3",)],
     )
-    assert rows(unusual_play_discovery(spark, folder).drop("cluster")) == [
-        ("copy1", "shared_script", 2, 0, 14),
-        ("copy2", "shared_script", 2, 0, 14),
-        ("farm1", "signup_batch", 2, 0, 2),
-        ("farm2", "signup_batch", 2, 0, 2),
-        ("owl", "sleepless", 1, 0, 1),
-        ("step1", "lockstep", 2, 0, 5),
-        ("step2", "lockstep", 2, 0, 5),
-        ("timer", "metronome", 2, 1, 10),
+    groups = defaultdict(list)
+    for pattern, user, group, evidence in rows(unusual_play_discovery(spark, folder)):
+        groups[pattern, group].append(user)
+        assert group and evidence
+    assert [(pattern, users) for (pattern, _), users in groups.items()] == [
+        ("lockstep", ["step0", "step1", "step2"]),
+        ("shared_script", ["bot0", "bot3", "bot490"]),
+        ("signup_batch", ["farm1", "farm2"]),
+        ("sleepless", ["owl"]),
+        ("timer", ["timer"]),
     ]
+
+
+def exhaustive_findings(folder):
+    """The acting players, and the timers, scripts and locksteps among those who are not denied."""
+    logs = "FROM game_events UNION FROM practice_events"
+    columns = "user_id, epoch_us(created_at), event_id, event_name"
+    histories, holders, minutes, found = defaultdict(list), defaultdict(set), {}, set()
+    for user, *action in rows(sql_result(f"SELECT {columns} FROM ({logs})", folder).drop_null()):
+        histories[user].append(action)
+    for user, history in histories.items():
+        times, _, names = zip(*history)
+        gaps = [later - earlier for earlier, later in pairwise(times)]
+        runs = (gaps[start : start + 10] for start in range(len(gaps) - 9))
+        if any(0 < 5 * max(run) <= 6 * min(run) for run in runs):
+            found.add(("timer", user))
+        for run in (names[start : start + 20] for start in range(len(names) - 19)):
+            if max(Counter(run).values()) <= 10:
+                holders[run].add(user)
+        if len(active := {time // 60_000_000 for time in times}) >= 12:
+            minutes[user] = active
+    found |= {("shared_script", user) for ids in holders.values() if len(ids) > 1 for user in ids}
+    for (a, ours), (b, theirs) in combinations(minutes.items(), 2):
+        if 2 * len(ours & theirs) >= max(24, len(ours), len(theirs)):
+            found |= {("lockstep", a), ("lockstep", b)}
+    denied = {user for (user,) in rows(sql_result(f"WITH {DENIED_STEP} FROM denied", folder))}
+    return len(histories), {finding for finding in found if finding[1] not in denied}
+
+
+def test_the_sample_logs_give_what_an_exhaustive_search_finds(spark):
+    players, expected = exhaustive_findings(data_dir("sf0.01"))
+    found = {row[:2] for row in rows(unusual_play_discovery(spark, data_dir("sf0.01")))}
+    for pattern in ("timer", "shared_script", "lockstep"):
+        ours, theirs = ({row for row in side if row[0] == pattern} for side in (found, expected))
+        assert ours <= theirs and len(ours) >= 0.98 * len(theirs) > 0
+    assert sum(pattern == "sleepless" for pattern, _ in found) < 0.01 * players
