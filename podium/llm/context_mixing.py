@@ -224,7 +224,8 @@ def train_context_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Con
 def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     """``doc_id``, ``bits``, ``n_bytes`` and ``bits_per_byte`` of every row. Lower is more typical.
 
-    The end mark counts as a byte, so a null or empty text has one. Ids may be null or repeated.
+    A text of any length is scored whole. The end mark counts as a byte, so a null or empty text has
+    one. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -79,7 +79,8 @@ def contamination(
     at least ``share`` of all, are hit.
 
     Rows equal in id and text are reported once, and a null id is an id like any other. An item
-    without an id hits words but is not listed. With no items, nothing is hit.
+    without an id hits words but is not listed. A text longer than a shard is still indexed whole.
+    Other columns are ignored. With no items nothing is hit, and no documents give no rows.
     """
 
     def hits(shard: _SearchedShard) -> dict:
@@ -115,7 +116,10 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """The rows that `contamination`, given the same options, does not find contaminated."""
+    """The rows that `contamination`, given the same options, does not find contaminated.
+
+    They keep all their columns, and repeated rows stay repeated.
+    """
     report = contamination(docs, benchmark, **options)
     found = stage(report.where("contaminated").select(F.struct("doc_id", "digest").alias("key")))
     rows = keyed_rows(docs, document_key())

@@ -41,8 +41,9 @@ class ExactDedupStream:
     A batch takes at most ``batch_bytes`` of files. A smaller ``digest_bytes`` shrinks the state
     and leaves the groups as they are.
 
-    A null text is empty. Every row counts, so a repeated row is a copy of itself. Rows without an
-    id are grouped like any other. Without any rows, both outputs are empty.
+    Texts of any length are compared whole, and a null text is empty. Every row counts, so a
+    repeated row is a copy of itself. Rows without an id are grouped like any other. Columns other
+    than ``doc_id`` and ``text`` are ignored. Without any rows, both outputs are empty.
     """
 
     def __init__(

@@ -71,6 +71,9 @@ def map_with_frequencies(
 
     ``fingerprints`` returns the distinct, evenly spread 64-bit fingerprints of each of some texts,
     end to end, and the texts' offsets among them. The result is staged in the workspace.
+
+    A task needs about ten times ``shard_bytes`` of memory. Every shard writes to every bucket, so
+    beyond a terabyte of text, larger shards keep the packets from becoming tiny.
     """
     rows, size = texts.agg(F.count("*"), F.sum(F.col("n_bytes") + _ROW_BYTES)).first()
     cores = work.spark.sparkContext.defaultParallelism
@@ -111,6 +114,7 @@ def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
 def _with_shards(texts: DataFrame, rows: int) -> DataFrame:
     """Number runs of so many stored texts. They lie in hash order, so the runs are of like size."""
     texts = texts.withColumn("file", F.shiftright("text_id", 33))
+    # There is one row here for each task that wrote the texts.
     files = sorted(texts.groupBy("file").count().collect())
     before = offsets_of([count for _, count in files])
     shifts = [(file, int(start) - (file << 33)) for (file, _), start in zip(files, before)]

@@ -112,7 +112,8 @@ def predicted_language(
 
     ``score`` is the calibrated probability, and texts below ``min_confidence`` are rejected. A
     text that is null, empty or without a letter is ``und`` with score 0, as is every text under a
-    model that knows no language.
+    model that knows no language. Equally likely languages go by name. No other column is read,
+    so null ids, repeated rows and further columns make no difference.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -132,7 +133,10 @@ def predicted_language(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_confidence: float = 0.65
 ) -> DataFrame:
-    """The rows that are not rejected. Each row is judged alone, by nothing but its text."""
+    """The rows that `predicted_language` does not reject, with all their columns.
+
+    Each row is judged alone, so repeated rows all stay or all go. No rows give no rows.
+    """
     return docs.where(~predicted_language(docs.sparkSession, model, min_confidence)["rejected"])
 
 

@@ -70,7 +70,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> MixPlan:
 
     Weights are given by source, or by a function of the sources in code-point order with null
     last. A source without a weight is left out. Documents without words are never taken. Rows equal
-    in id, source and text are one document, and a null id is an id like any other.
+    in id, source and text are one document, and a null id is an id like any other. A source misses
+    its target by at most half of its longest document. Other columns are ignored, and no rows give
+    an empty mix.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
@@ -94,7 +96,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> MixPlan:
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of the mix that `plan_mix` decides on, with one shuffled partition per shard."""
+    """The rows that `plan_mix` draws, with all their columns. A shard is a shuffled partition."""
     plan = plan_mix(docs, mix)
     rows = keyed_rows(docs, _key()).dropDuplicates(["key"]).join(plan.draws, "key")
     return rows.repartitionById(plan.shards, "shard").sortWithinPartitions("order").select("row.*")
@@ -179,7 +181,7 @@ def _lay_out(documents: DataFrame, seed: int, work: Workspace) -> DataFrame:
     starts = "explode(transform(sequence(0, uses - 1), n -> n * source_size + end - size)) position"
     whole = epochs.where("uses > 0").selectExpr("key", "number", starts)
 
-    # The first document that does not fit leaves a gap. The waiting one nearest in size fills it.
+    # Each source is left with at most one gap. The waiting document nearest in size fills it.
     waiting = queued.where(~fits)
     gaps = waiting.selectExpr("number", "words % source_size - (end - size) AS gap")
     helpful = waiting.join(F.broadcast(gaps.where("gap > 0")), "number").where("size < 2 * gap")

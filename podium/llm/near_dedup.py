@@ -59,7 +59,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     The class is named after its smallest id, null last, and that document is kept. Words lie
     between ASCII white space, with A-Z in lower case. Texts that are null or have no words form
-    one class. A repeated row counts in its class again and has the same verdict.
+    one class, and long texts are compared whole. A repeated row counts in its class again and has
+    the same verdict. Other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession, "near-dedup") as work:
         texts = distinct_texts(docs, work)
@@ -93,7 +94,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of `near_duplicate_classes`: that with the smallest id."""
+    """One row of each class of `near_duplicate_classes`: the kept one, with all its columns."""
     kept = near_duplicate_classes(docs, similarity).where("kept")
     keys = kept.select(F.struct("doc_id", "digest").alias("key"))
     rows = keyed_rows(docs, document_key()).join(keys.hint("shuffle_hash"), "key", "left_semi")

@@ -70,6 +70,8 @@ def remove_repeats(
     Spans are maximal, half-open and count UTF-8 bytes from 0, so a cut can split a character.
     Windows are judged on the input and never cross documents. Repeats within a document stay, and
     so do those between rows with the same id. A null text is empty and a null id is the largest.
+    Long texts are searched whole, other columns are ignored, and no rows give no rows.
+
     A task transforms about ``index_bytes`` at a time, and needs a hundred times that in memory.
     """
     with workspace(docs.sparkSession, "substring-dedup") as work:

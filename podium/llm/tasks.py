@@ -16,17 +16,20 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from podium.llm.arrays import offsets_of, runs
+from podium.operators.joins import shuffle_partitions
 from podium.sources.files import Folder
 from podium.sources.scratch import work_folder
 
 Batches = Iterable[pa.RecordBatch]
 Output = Iterator[Mapping[str, object]]
 
+_TASKS_PER_CORE = 64
+
 _contexts_with_library = weakref.WeakSet()
 
 
@@ -39,13 +42,13 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Output], schema: st
 def map_shards(
     df: DataFrame, shards: int, function: Callable[[pa.Table], Output], schema: str
 ) -> DataFrame:
-    """Give each value of the ``shard`` column, from 0 to ``shards``, whole to a task of its own."""
+    """Apply a function to all rows of each value of the ``shard`` column, from 0 to ``shards``."""
     layout = _prepare(df, schema)
 
     def apply(table):
         return pa.Table.from_batches(_typed(function(table), layout), layout)
 
-    return df.repartitionById(shards, "shard").groupBy("shard").applyInArrow(apply, schema)
+    return _by_shard(df, shards).applyInArrow(apply, schema)
 
 
 def map_shard_pairs(
@@ -61,8 +64,7 @@ def map_shard_pairs(
     def apply(first, second):
         return pa.Table.from_batches(_typed(function(first, second), layout), layout)
 
-    left, right = (df.repartitionById(shards, "shard").groupBy("shard") for df in (left, right))
-    return left.cogroup(right).applyInArrow(apply, schema)
+    return _by_shard(left, shards).cogroup(_by_shard(right, shards)).applyInArrow(apply, schema)
 
 
 def text_chunks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
@@ -113,6 +115,13 @@ def _add_sources(archive: zipfile.ZipFile, package: Traversable, path: str) -> N
             archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
 
 
+def _by_shard(df: DataFrame, shards: int) -> GroupedData:
+    """Deal the shards out in turn. Hashing them would give some tasks several and others none."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    most = max(shuffle_partitions(df), _TASKS_PER_CORE * cores)
+    return df.repartitionById(min(shards, most), "shard").groupBy("shard")
+
+
 def _prepare(df: DataFrame, schema: str) -> pa.Schema:
     ship_library(df.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -65,7 +65,8 @@ def write_token_files(
     With ``by_id`` the files, taken by name, hold the documents in ascending ``doc_id``, with null
     first and equal ids ordered by text. Without it nothing is shuffled: each partition becomes a
     file with its rows in their order. A null or empty text is just the end id, and a repeated row
-    is written again. No rows give a folder that reads as empty.
+    is written again. A text that spells a special token gets that token's id, as it does from the
+    tokenizer itself. Other columns are ignored, and no rows give a folder that reads as empty.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

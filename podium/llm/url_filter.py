@@ -57,8 +57,9 @@ def judge_captures(
     ``pattern``, ``valid_from`` and ``valid_to``. The capture is ``blocked`` unless that list is one
     of ``allow_lists``. Between equally specific entries a block wins, and then the first list name.
 
-    A null or empty URL matches nothing. A capture without a time meets the lists as they stand
-    last. Ids may be null, and repeated rows each get their verdict. No entries block nothing.
+    A URL may have any length, and a null or empty one matches nothing. A capture without a time
+    meets the lists as they stand last. Ids may be null, and repeated rows each get their verdict.
+    Other columns are ignored. No entries block nothing, and no captures give no rows.
     """
     rows = captures.select("page_id", "url", "fetched_at", _capture_key().alias("key"))
     return rows.join(_decisions(captures, entries, allow_lists), "key", "left").selectExpr(
@@ -74,7 +75,7 @@ def judge_captures(
 def drop_blocked(
     captures: DataFrame, entries: DataFrame, allow_lists: Collection[str] = ()
 ) -> DataFrame:
-    """The rows that `judge_captures` does not block."""
+    """The rows that `judge_captures` does not block, with all their columns."""
     blocked = _decisions(captures, entries, allow_lists).where("NOT rule.allows").select("key")
     rows = keyed_rows(captures, _capture_key())
     return rows.join(broadcast_if_small(blocked, blocked.count()), "key", "anti").select("row.*")

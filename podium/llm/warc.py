@@ -51,9 +51,9 @@ def write_archives(
     and the others are revisits that refer to it. A record's date is the row's ``fetched_at``, or
     ``crawled_at`` where that column or value is missing.
 
-    Null html is an empty payload and a null URL is ``about:blank``. White space in a URL is
-    percent-encoded. A null id is the largest. Repeated rows give repeated records, and no rows
-    give a folder without records.
+    A payload of any length is stored whole, and null html is an empty one. A null URL is
+    ``about:blank``, and white space in a URL is percent-encoded. A null id is the largest. Repeated
+    rows give repeated records, other columns are ignored, and no rows give no records.
     """
     dated = "fetched_at" in (name.lower() for name in pages.columns)
     time = F.coalesce(F.col("fetched_at"), F.lit(crawled_at)) if dated else F.lit(crawled_at)

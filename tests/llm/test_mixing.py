@@ -67,8 +67,8 @@ def test_shards_hold_the_planned_rows_shuffled(spark):
     mixed = mix_sources(docs, MIX)
     assert mixed.columns == docs.columns
     found = mixed.selectExpr("spark_partition_id() AS part", "doc_id", "source", "text").collect()
-    planned = {n: taken // size for n, size, *_, taken, _ in rows(plan_mix(docs, MIX).usage()) if taken}
-    assert Counter(row.doc_id for row in found) == planned
+    planned = plan_mix(docs, MIX).usage().where("taken > 0").selectExpr("doc_id", "taken div size")
+    assert Counter(row.doc_id for row in found) == dict(rows(planned))
     assert {row.part for row in found} == set(range(6))
     for part in range(6):
         own = [row for row in found if row.part == part]
