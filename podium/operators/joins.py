@@ -36,11 +36,18 @@ class SaltedRows:
 
     One pass with a frequent-items sketch finds the hot keys, so ``rows`` should be cheap to read
     again. A hot key's rows are dealt out to all shuffle partitions, and its one partner is copied
-    to each. A known bound ``most_rows`` on the rows saves that pass when they are few.
+    to each. A known bound ``most_rows`` on the rows saves that pass when they are few, and so do
+    ``counts``: the result of grouping the rows by their keys and counting, if it is at hand.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, most_rows: int | None = None) -> None:
-        self._rows, self._keys = rows, list(keys)
+    def __init__(
+        self,
+        rows: DataFrame,
+        *keys: str,
+        most_rows: int | None = None,
+        counts: DataFrame | None = None,
+    ) -> None:
+        self._rows, self._keys, self._counts = rows, list(keys), counts
         self._hot = [] if most_rows is not None and most_rows < HOT_KEY_ROWS else None
 
     def join(self, table: DataFrame, how: str = "inner", most_rows: int | None = None) -> DataFrame:
@@ -63,6 +70,10 @@ class SaltedRows:
     def _find_hot_keys(self) -> list[int]:
         # Only so many keys can each hold a quarter of what a partition gets on average.
         tracked = min(16 * shuffle_partitions(self._rows), _SKETCH_CAPACITY)
+        if self._counts is not None:
+            hot = self._counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+            hashes = hot.limit(tracked // 4).select(F.xxhash64(*self._keys))
+            return [key_hash for (key_hash,) in hashes.collect()]
         sizes = F.lit(tracked // 4), F.lit(tracked)
         frequent = F.call_function("approx_top_k", F.xxhash64(*self._keys), *sizes)
         [counts] = self._rows.agg(frequent).first()

@@ -15,7 +15,6 @@ from podium.functions.numbers import or_zero
 from podium.functions.times import contest_day, utc_date
 from podium.operators.contests import events_by_contest, score_contests
 from podium.operators.eligibility import denied_ids, flag_members
-from podium.operators.joins import SaltedRows
 from podium.operators.metrics import attributable, counted_events
 from podium.operators.ordered import exact_quantiles, with_position
 from podium.operators.ranking import first_n
@@ -29,8 +28,6 @@ QUANTILES = tuple(map(Decimal, ("0.25", "0.50", "0.75", "0.90", "0.99")))
 
 # Distinct-count sketches have 2^14 slots, for a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Quantile summaries misplace a value by at most one part in this many.
-_RANK_ACCURACY = 10_000
 
 
 def daily_player_sketches(events: DataFrame) -> DataFrame:
@@ -73,21 +70,13 @@ def approx_score_quantiles(
     tables = Tables(spark, data_dir)
     scored = score_contests(tables.events, tables.contests, contest)
     scores = pin(scored.select("contest_id", "score"))
-    rough = F.col("score").cast("double")
-    estimates = F.percentile_approx(rough, [float(q) for q in quantiles], _RANK_ACCURACY)
-    summary = scores.groupBy("contest_id").agg(
-        F.count("*").alias("players"),
-        F.map_from_arrays(F.lit(list(quantiles)), estimates).alias("estimates"),
-    )
-    each_cut = F.explode("estimates").alias("share", "rough")
-    cuts = pin(summary.select("contest_id", "players", each_cut))
-    # The summary works in doubles, so each estimate is traced back to an exact score.
-    return (
-        SaltedRows(scores.withColumn("rough", rough), "contest_id", "rough")
-        .join(cuts, most_rows=cuts.count())
-        .groupBy("contest_id", F.col("share").cast("decimal(3,2)").alias("quantile"), "players")
-        .agg(F.min("score").alias("score"))
-    )
+    shares = {f"cut_{number}": Fraction(share) for number, share in enumerate(quantiles)}
+    cuts = exact_quantiles(scores, ["contest_id"], "score", shares)
+    labels = F.lit(list(quantiles)).cast("array<decimal(3,2)>")
+    by_share = F.map_from_arrays(labels, F.array(*shares))
+    each = cuts.select("contest_id", F.explode(by_share).alias("quantile", "score"))
+    players = scores.groupBy("contest_id").agg(F.count("*").alias("players"))
+    return each.join(players, "contest_id").select("contest_id", "quantile", "players", "score")
 
 
 def approx_player_percentile(

@@ -15,7 +15,7 @@ from podium.operators.joins import SaltedRows
 from podium.operators.names import match_searches, search_key
 from podium.operators.ranking import METRICS
 from podium.plans.leaderboard import contest_payouts
-from podium.sources.scratch import stage
+from podium.sources.scratch import pin, stage
 from podium.sources.tables import SNAPSHOT_TIME, Tables
 
 
@@ -45,14 +45,15 @@ def player_search(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CO
     searches = Tables(spark, data_dir).searches.select(
         "search_id", search_key(F.col("search_text")).alias("needle")
     )
+    typed = pin(searches.groupBy("needle").count())
     best = board.select(F.col("rank").alias("best_rank"), "user_id", "tokens")
     answers = (
-        match_searches(searches.select("needle").distinct(), board)
+        match_searches(typed.select("needle"), board)
         .groupBy("needle")
         .agg(F.count("*").alias("matches"), F.min("rank").alias("best_rank"))
         .join(best, "best_rank")
     )
-    answered = SaltedRows(searches, "needle").join(answers, "left")
+    answered = SaltedRows(searches, "needle", counts=typed).join(answers, "left")
     return answered.select(
         "search_id", or_zero("matches").alias("matches"), "best_rank", "user_id", "tokens"
     )

@@ -20,7 +20,7 @@ from podium.functions.numbers import or_zero
 from podium.functions.times import EPOCH
 from podium.operators.columns import union_batches
 from podium.operators.contests import events_by_contest
-from podium.operators.eligibility import eligible_accounts
+from podium.operators.eligibility import kept_players
 from podium.operators.metrics import PURPLE
 from podium.operators.prizes import assign_prizes
 from podium.operators.ranking import project_board, top_n_by_name
@@ -271,8 +271,8 @@ def strict_contest_runs(
         scores = scores_of(tallies.where(F.col("contest_id") == run.contest_id), rules)
         outputs = Outputs.under(f"{output_dir}/contest-{run.contest_id}")
         export_scores(scores, outputs.scores_path)
-        eligible = eligible_accounts(accounts, rules)
-        publish_board(scores, eligible, deny_list, outputs.board_path, run.board_size)
+        kept = kept_players(scores, accounts, deny_list, rules)
+        publish_board(kept, outputs.board_path, run.board_size)
         rows = outputs.read_scores(spark).count(), outputs.read_board(spark).count()
         return (run.contest_id, "published" if rows[0] else "empty", *found, *rows)
 
