@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import or_zero
 from podium.functions.times import utc_date
+from podium.operators.columns import union_batches
 from podium.operators.metrics import scored_events
 from podium.operators.ordered import last_per_key
 from podium.operators.ranking import board_order, first_n, project_board
@@ -146,7 +147,10 @@ def merge_leaders(
     if not table.has_batch(batch):
         candidates = entries(changed)
         if table.exists():
-            candidates = candidates.unionByName(table.read().join(touched, "user_id", "left_anti"))
+            # The floor stays, even if the player whom it was taken from has moved.
+            stored = table.read()
+            untouched = stored.where("NOT floor").join(touched, "user_id", "left_anti")
+            candidates = union_batches([candidates, untouched, stored.where("floor")])
         leaders = best(candidates)
         floor = leaders.where("floor").agg(F.min("place")).first()[0] or 2 * size + 1
         if floor <= size:

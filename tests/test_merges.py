@@ -87,6 +87,20 @@ def test_leaders_equal_a_full_ranking_but_rarely_need_one(spark, tmp_path):
     assert 0 < len(refills) < 4
 
 
+def test_the_floor_outlasts_the_player_who_set_it(spark, tmp_path):
+    table, scores = StoredTable(spark, tmp_path), {}
+
+    def players(ids):
+        schema = "username string, score int, purple int, legendaries int, user_id string"
+        return frame(spark, schema, [(user, scores[user], 0, 0, user) for user in ids])
+
+    for batch, changes in enumerate([{"a": 9, "b": 8, "c": 7, "d": 6}, dict.fromkeys("abc", 0)]):
+        scores |= changes
+        sources = players(changes).select("user_id"), players(changes), lambda: players(scores)
+        leaders = merges.merge_leaders(table, *sources, 1, batch)
+    assert top_n_by_id(leaders, 1).first().user_id == "d"
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path):
     newer = [change(5, "a", 2, None, "delete"), change(7, "b", 2, None), change(6, "b", 2, "lost")]
     older = [change(8, "a", 1, "back"), change(9, "b", 1, "old")]
