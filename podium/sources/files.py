@@ -75,5 +75,9 @@ class Folder:
         """Delete an entry with all that is in it. Only for what the same run has made."""
         self._files.delete(self._at(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Delete the folder when this Spark application ends. Only for what it has made."""
+        self._files.deleteOnExit(self._at(""))
+
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -49,10 +49,12 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `pin`, but through Parquet: slower, and afterwards the planner knows the true size.
 
     A checkpoint keeps the size estimate of the plan behind it, and a loop of joins multiplies
-    those estimates until planning takes longer than the work.
+    those estimates until planning takes longer than the work. The files last as long as the
+    application.
     """
     path = work_folder(df.sparkSession, "stage")
     df.write.parquet(path, partitionBy=partition_by)
+    Folder(df.sparkSession, path).remove_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
