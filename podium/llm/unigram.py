@@ -6,12 +6,14 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.numbers import magnitude_band
 from podium.llm.arrays import sums_between
 from podium.llm.tasks import Batches, Output, list_array, map_batches, text_chunks
 from podium.llm.text import BY_WHITE_SPACE, ids_and_texts, split_words
@@ -20,6 +22,7 @@ from podium.sources.scratch import stage, workspace
 
 _CHUNK_BYTES = 2**21
 _WORDS_IN_MEMORY = 2_000_000
+_LONGEST_COMMON_WORD = 32
 _PARTS = "doc_id bigint, n_words bigint, n_known bigint, log_counts double, rest array<binary>"
 
 
@@ -27,7 +30,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 500
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of every row.
 
     A token seen c times among N training tokens of V kinds has probability (c + 1) / (N + V + 1),
-    and ``base_score`` sums the log10 of those. The ``common_words`` most frequent words are
+    and ``base_score`` sums the log10 of those. Up to ``common_words`` frequent, short words are
     broadcast and looked up in place. All others are joined, so that number changes no result.
 
     A null or empty text has only the end token. Ids may be null or repeated, and repeated training
@@ -38,7 +41,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, common_words: int = 500
         counts = work.stage(seen.groupBy("word").agg(F.sum("n").alias("n")))
         words, kinds = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         ends = training.count()
-        common = counts.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+        common = _most_frequent(counts, common_words)
 
         parts = _score_common(docs, common).withColumn("row", F.monotonically_increasing_id())
         parts = work.stage(parts)
@@ -74,6 +77,16 @@ def _count_words(batches: Batches) -> Output:
         yield totals(held)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """A histogram finds the cut, so that no more than ``most`` words ever leave the tasks."""
+    short = counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
+    band = magnitude_band(F.col("n"), steps=8)
+    histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_rare = next((level for (level, _), total in zip(histogram, totals) if total > most), -1)
+    return short.where(band > too_rare).toArrow()
+
+
 def _score_common(docs: DataFrame, common: pa.Table) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common)
 

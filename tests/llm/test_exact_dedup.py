@@ -75,6 +75,22 @@ def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     assert rows(job.groups().drop("digest")) == expected_groups(docs)
 
 
+def test_a_running_stream_takes_in_new_files(spark, tmp_path):
+    deliver(tmp_path / "in", "first", [(2, "a b")])
+    job = ExactDedupStream(spark, str(tmp_path / "in"), str(tmp_path / "job"))
+    deliver(tmp_path / "later", "second", [(1, "ab")])
+    queries = job.start(interval="1 second")
+    try:
+        queries[0].processAllAvailable()
+        (tmp_path / "later/second.parquet").rename(tmp_path / "in/second.parquet")
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows(job.groups().drop("digest")) == [(1, 2, 2, False), (2, 2, 2, True)]
+
+
 def test_no_documents_give_no_groups(spark, tmp_path):
     deliver(tmp_path / "in", "empty", [])
     job = ExactDedupStream(spark, str(tmp_path / "in/empty.parquet"), str(tmp_path / "job"))
