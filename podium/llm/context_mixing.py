@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
@@ -109,17 +110,18 @@ class ContextModel:
 
 
 class Coder:
-    """A model at work inside one task. All log-odds are in favour of the bit that really came."""
+    """A model in the form that tasks work with. Log-odds favour the bit that really came."""
 
     def __init__(self, model: ContextModel) -> None:
         self._contexts = model.contexts
-        self.weights, self.refinement = model.weights.copy(), model.refinement.copy()
-        # Per slot, a binary tree in heap order over its 16 counters.
-        tree = np.zeros((len(model.counts) // 16, 32), np.float32)
-        tree[:, 16:] = model.counts.reshape(-1, 16)
-        for width in (8, 4, 2):
-            children = tree[:, 2 * width : 4 * width]
-            tree[:, width : 2 * width] = children[:, ::2] + children[:, 1::2]
+        self.weights, self.refinement = model.weights, model.refinement
+        # Per slot, a binary tree in heap order over its 16 counters. A node keeps the upper half
+        # of a 32-bit float, which is exact up to 256 and within 1% beyond.
+        tree = np.zeros((len(model.counts) // 16, 32), np.uint16)
+        level = model.counts.reshape(-1, 16)
+        for width in (16, 8, 4, 2):
+            tree[:, width : 2 * width] = level.view(np.uint32) >> 16
+            level = level[:, ::2] + level[:, 1::2]
         self._tree = tree.reshape(-1)
         self._memo_windows = self._memo_bits = None
 
@@ -154,6 +156,7 @@ class Coder:
         Each window is predicted as if that one occurrence had not been counted. Otherwise a context
         seen only once would always be right, and the mixer would trust it blindly.
         """
+        self.weights, self.refinement = self.weights.copy(), self.refinement.copy()
         mixer, refiner = _Adagrad(self.weights, 0.05), _Adagrad(self.refinement, 0.02)
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
             part = slice(start, start + _WINDOWS_PER_STEP)
@@ -169,12 +172,15 @@ class Coder:
         cells = self._contexts.cells_of(windows)[:, :, None]
         nodes = (cells >> 4 << 5) + ((cells & 15 | 16) >> np.arange(3, -1, -1)[:, None])
         nodes = nodes.reshape(len(cells), 8, len(windows))
-        same, other = np.maximum(self._tree[nodes] - left_out, 0), self._tree[nodes ^ 1]
+        same, other = np.maximum(self._seen(nodes) - left_out, 0), self._seen(nodes ^ 1)
         inputs = np.log((same + _PRIOR) / (other + _PRIOR))
         levels = np.minimum(np.frexp(same[-2:] + other[-2:])[1], _CONFIDENCE_LEVELS - 1)
         gates = (levels[0] * _CONFIDENCE_LEVELS + levels[1]) * 8 + np.arange(8)[:, None]
         return inputs, gates, (inputs * self.weights.take(gates, axis=1)).sum(axis=0)
 
+    def _seen(self, nodes: np.ndarray) -> np.ndarray:
+        return (self._tree[nodes].astype(np.uint32) << 16).view(np.float32)
+
     def _refine(self, windows: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, ...]:
         prefixes = (windows & 255 | 256).view(np.int64) >> np.arange(7, -1, -1)[:, None]
         signs = (2 * (prefixes & 1) - 1).astype(np.float32)
@@ -227,13 +233,11 @@ def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     A text of any length is scored whole. The end mark counts as a byte, so a null or empty text has
     one. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Coder(model))
 
     def score(batches: Batches) -> Output:
-        coder = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            coder = coder or Coder(shared.value)
-            bits, n_bytes = coder.text_bits(chunk["text"].to_pylist())
+            bits, n_bytes = shared.value.text_bits(chunk["text"].to_pylist())
             yield {"doc_id": chunk["doc_id"], "bits": bits, "n_bytes": n_bytes}
 
     scores = map_batches(ids_and_texts(docs), score, "doc_id bigint, bits double, n_bytes bigint")
@@ -271,10 +275,10 @@ def _count_cells(contexts: Contexts, batches: Batches) -> Output:
 
 
 def _learn_mixer(model: ContextModel, windows: DataFrame) -> ContextModel:
-    shared = windows.sparkSession.sparkContext.broadcast(model)
+    shared = windows.sparkSession.sparkContext.broadcast(Coder(model))
 
     def learn(shard: pa.Table) -> Output:
-        coder, seen = Coder(shared.value), shard["window"].to_numpy().view(np.uint64)
+        coder, seen = copy(shared.value), shard["window"].to_numpy().view(np.uint64)
         order = np.argsort(scramble(seen))
         visits = np.concatenate(coder.learn(seen[order], shard["n"].to_numpy()[order]))
         values = np.concatenate([coder.weights.ravel(), coder.refinement])

@@ -36,7 +36,13 @@ _contexts_with_library = weakref.WeakSet()
 def map_batches(df: DataFrame, function: Callable[[Batches], Output], schema: str) -> DataFrame:
     """Apply a function to the batches of each partition."""
     layout = _prepare(df, schema)
-    return df.mapInArrow(lambda batches: _typed(function(batches), layout), schema)
+
+    def apply(batches):
+        # A worker outlives its tasks, and would otherwise hold on to the buffers of earlier ones.
+        pa.default_memory_pool().release_unused()
+        return _typed(function(batches), layout)
+
+    return df.mapInArrow(apply, schema)
 
 
 def map_shards(
