@@ -156,9 +156,11 @@ class ExactDedupStream:
             return places.withColumn("content", F.lit(b""))
         files = [literal(unquote(file)) for file in rows_by_file]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(*files).select(_place(), "text")
-        found = stored.join(broadcast_if_small(places, wanted), "place", "left_semi")
+        # A hash is far narrower than a path, and at worst fetches a text that nothing asks for.
+        hashes = broadcast_if_small(places.select(F.xxhash64("place").alias("hash")), wanted)
+        found = stored.join(hashes, F.xxhash64("place") == F.col("hash"), "left_semi")
         contents = work.stage(found.select("place", _content().alias("content")))
-        if contents.count() != wanted:
+        if contents.count() < wanted:
             raise RuntimeError(f"files under {self._source} have changed since they were read")
         return contents
 
