@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
@@ -23,34 +23,14 @@ def events_by_contest(
     ``legendaries`` follows that contest's bonus rarity. Payloads are parsed once, before the join,
     and the join is on the day, so an event meets only the contests that run on its day.
     """
-    windows = contests.where("starts_at < ends_at")
-    first_day, last_day = period_index("starts_at", DAY), period_index("ends_at", DAY)
-    *span, contest_days = windows.agg(
-        or_zero(F.unix_micros(F.min("starts_at"))),
-        or_zero(F.unix_micros(F.max("ends_at"))),
-        or_zero(F.sum(last_day - first_day + 1)),
-    ).first()
-    first, last = (F.timestamp_micros(F.lit(bound)) for bound in span)
-    metrics = scored_events(filter_event_window(events, first, last), shared)
-
-    running = windows.drop("title").withColumn("day", F.explode(F.sequence(first_day, last_day)))
-    legendaries = count_rarity(F.col("rarities"), F.col("bonus_rarity")).cast("bigint")
-    return (
-        SaltedRows(metrics.withColumn("day", period_index("created_at", DAY)), "day")
-        .join(running, most_rows=contest_days)
-        .where("created_at >= starts_at AND created_at < ends_at")
-        .withColumn("legendaries", legendaries)
-        .drop("day")
-    )
+    return _match(events, contests, _extent(contests), shared)
 
 
 def score_contests(
     events: DataFrame, contests: DataFrame, shared: Contest = MAIN_CONTEST
 ) -> DataFrame:
     """One row per contest and scored player, with the metrics and the rules that apply next."""
-    rules = ("contest_id", "bonus_rate", "signup_before", "board_size", "last_paid_rank")
-    counted = events_by_contest(events, contests, shared).where("counted")
-    return with_score(counted.groupBy(*rules, "user_id").agg(*metric_sums()), F.col("bonus_rate"))
+    return _score(events_by_contest(events, contests, shared))
 
 
 def rank_contests(
@@ -61,9 +41,43 @@ def rank_contests(
     shared: Contest = MAIN_CONTEST,
 ) -> DataFrame:
     """The ranked board of every contest. Rules that ``contests`` lacks come from ``shared``."""
-    scores = score_contests(events, contests, shared)
+    extent = _extent(contests)
+    scores = _score(_match(events, contests, extent, shared))
     named = scores.join(drop_denied(admissible_accounts(accounts, shared), deny_list), "user_id")
     kept = filter_signup_before(named, F.col("signup_before"))
-    largest = max(contests.agg(F.max("board_size")).first()[0] or 0, 0)
-    boards = top_n_by_id(kept, largest, ["contest_id"]).where("position <= board_size")
-    return top_n_by_name(boards, largest, ["contest_id"])
+    boards = top_n_by_id(kept, extent.largest_board, ["contest_id"]).where("position <= board_size")
+    return top_n_by_name(boards, extent.largest_board, ["contest_id"])
+
+
+def _extent(contests: DataFrame) -> Row:
+    """The bounds that plans need: the span of all windows, their days, and the largest board."""
+    runs = F.expr("starts_at < ends_at")
+    days = period_index("ends_at", DAY) - period_index("starts_at", DAY) + 1
+    return contests.agg(
+        or_zero(F.min(F.when(runs, F.unix_micros("starts_at")))).alias("start"),
+        or_zero(F.max(F.when(runs, F.unix_micros("ends_at")))).alias("end"),
+        or_zero(F.sum(F.when(runs, days))).alias("days"),
+        F.greatest(F.max("board_size"), F.lit(0)).alias("largest_board"),
+    ).first()
+
+
+def _match(events: DataFrame, contests: DataFrame, extent: Row, shared: Contest) -> DataFrame:
+    start, end = (F.timestamp_micros(F.lit(bound)) for bound in (extent.start, extent.end))
+    metrics = scored_events(filter_event_window(events, start, end), shared)
+
+    days = F.sequence(period_index("starts_at", DAY), period_index("ends_at", DAY))
+    running = contests.where("starts_at < ends_at").drop("title").withColumn("day", F.explode(days))
+    legendaries = count_rarity(F.col("rarities"), F.col("bonus_rarity")).cast("bigint")
+    return (
+        SaltedRows(metrics.withColumn("day", period_index("created_at", DAY)), "day")
+        .join(running, most_rows=extent.days)
+        .where("created_at >= starts_at AND created_at < ends_at")
+        .withColumn("legendaries", legendaries)
+        .drop("day")
+    )
+
+
+def _score(matched: DataFrame) -> DataFrame:
+    rules = ("contest_id", "bonus_rate", "signup_before", "board_size", "last_paid_rank")
+    totals = matched.where("counted").groupBy(*rules, "user_id").agg(*metric_sums())
+    return with_score(totals, F.col("bonus_rate"))
