@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.contest import Contest
@@ -23,24 +25,28 @@ def contest_play(events: DataFrame, contest: Contest) -> DataFrame:
     )
 
 
-def pace(events: DataFrame) -> DataFrame:
+def pace(events: DataFrame, until: datetime | None = None, **tallies: Column) -> DataFrame:
     """How much and how fast each player acts, from event times alone.
 
     ``minutes`` and ``days`` count those with an event, ``peak`` is the most events in one minute,
-    and ``quick_share`` the share of events that followed another in the same minute.
+    and ``quick_share`` the share of events that followed another in the same minute. Events from
+    ``until`` on count only in ``tallies``, the numbers of events that meet these conditions.
     """
-    last_at = F.max("last_at").alias("last_at")
+    at = F.col("created_at")
+    met = (F.count_if(condition).alias(name) for name, condition in tallies.items())
     minutes = (
         attributable(events)
-        .groupBy("user_id", period_index("created_at", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("events"), F.max("created_at").alias("last_at"))
+        .withColumn("at", F.when(at < until, at) if until else at)
+        .groupBy("user_id", period_index("at", MINUTE).alias("minute"))
+        .agg(F.count("at").alias("events"), F.max("at").alias("last_at"), *met)
     )
     players = minutes.groupBy("user_id").agg(
         F.sum("events").alias("events"),
-        F.count("*").alias("minutes"),
+        F.count("minute").alias("minutes"),
         F.count_distinct(floor_div(F.col("minute"), 24 * 60)).alias("days"),
         F.max("events").alias("peak"),
-        last_at,
+        F.max("last_at").alias("last_at"),
+        *(F.sum(name).alias(name) for name in tallies),
     )
     return players.withColumn("quick_share", 1 - F.col("minutes") / F.col("events"))
 

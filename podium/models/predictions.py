@@ -69,19 +69,16 @@ def return_after_contest_model(
     """
     tables, at = Tables(spark, data_dir), F.col("created_at")
     start, end = contest.starts_at, contest.ends_at
-    activity = (
-        tables.events.where(at < end + horizon)
-        .groupBy("user_id")
-        .agg(
-            F.bool_or(at >= end).alias("returned"),
-            F.count_if(at < start).alias("earlier_events"),
-            F.count_if(within(at, end - 2 * DAY, end)).alias("closing_events"),
-        )
+    activity = pace(
+        tables.events.where(at < end + horizon),
+        until=end,
+        earlier_events=at < start,
+        closing_events=within(at, end - 2 * DAY, end),
+        later_events=at >= end,
     )
     players = (
         distinct_ids(counted_events(tables.events, contest))
-        .join(activity, "user_id")
-        .join(pace(tables.events.where(at < end)), "user_id")
+        .join(activity.withColumn("returned", F.col("later_events") > 0), "user_id")
         .join(tables.accounts, "user_id", "left")
     )
     counts = ("events", "minutes", "days", "earlier_events", "closing_events")
