@@ -110,19 +110,28 @@ def with_running(
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    **tallies: Column,
 ) -> DataFrame:
     """Per group of n rows, the values at the ascending positions ``ceil(quantile * n)``.
 
     A first pass counts the rows in narrow bands of values. A second sorts only the bands that hold
     a wanted position, so ``df`` is read twice and never shuffled whole. Neither the keys nor the
-    value may be null.
+    value may be null. The first pass also counts the rows that meet each condition of ``tallies``.
     """
-    banded = df.select(*keys, value, magnitude_band(F.col(value), steps=256).alias("_band"))
+    banded = df.withColumn("_band", magnitude_band(F.col(value), steps=256))
     group, rows = Window.partitionBy(*keys), F.col("_rows")
-    bands = banded.groupBy(*keys, "_band").agg(F.count("*").alias("_rows"))
+    met = (F.count_if(condition).alias(name) for name, condition in tallies.items())
+    bands = banded.groupBy(*keys, "_band").agg(F.count("*").alias("_rows"), *met)
     bands = bands.withColumns(
-        {"_below": F.sum(rows).over(group.orderBy("_band")) - rows, "_n": F.sum(rows).over(group)}
+        {
+            "_below": F.sum(rows).over(group.orderBy("_band")) - rows,
+            "_n": F.sum(rows).over(group),
+            **{name: F.sum(name).over(group) for name in tallies},
+        }
     )
     places = ", ".join(
         f"(_n * {share.numerator} + {share.denominator - 1}) div {share.denominator} - _below"
@@ -130,10 +139,11 @@ def exact_quantiles(
     )
     bands = bands.withColumn("_places", F.expr(f"array({places})"))
     holds_one = F.exists("_places", lambda place: place.between(1, rows))
-    wanted = pin(bands.where(holds_one).select(*keys, "_band", "_places"))
+    wanted = pin(bands.where(holds_one).select(*keys, "_band", "_places", *tallies))
     most_rows = wanted.count()
 
-    near = SaltedRows(banded, *keys, "_band").join(wanted.drop("_places"), most_rows=most_rows)
+    values = SaltedRows(banded.select(*keys, "_band", value), *keys, "_band")
+    near = values.join(wanted.select(*keys, "_band"), most_rows=most_rows)
     counts = near.groupBy(*keys, "_band", value).count()
     reached = with_running(counts, [*keys, "_band"], [value], sums={"_reached": "count"})
     found = (
@@ -141,7 +151,8 @@ def exact_quantiles(
         .join(wanted, most_rows=most_rows)
         .selectExpr("*", "posexplode(_places) AS (_quantile, _place)")
         .where("_place > _reached - count AND _place <= _reached")
-        .groupBy(*keys)
+        .groupBy(*keys, *tallies)
         .agg(F.map_from_entries(F.collect_list(F.struct("_quantile", value))).alias("_found"))
     )
-    return found.selectExpr(*keys, *(f"_found[{i}] AS {name}" for i, name in enumerate(quantiles)))
+    named = (f"_found[{index}] AS {name}" for index, name in enumerate(quantiles))
+    return found.selectExpr(*keys, *tallies, *named)

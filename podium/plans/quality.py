@@ -86,17 +86,9 @@ def event_lateness(spark: SparkSession, data_dir: str, late_after: timedelta = H
         utc_date("created_at").alias("event_date"),
         (F.unix_micros("received_at") - F.unix_micros("created_at")).alias("delay"),
     )
-    counts = delays.groupBy("event_date").agg(
-        F.count("*").alias("events"),
-        F.count_if(delay < 0).alias("early"),
-        F.count_if(delay > micros(late_after)).alias("late"),
-        F.max(delay).alias("max_delay"),
-    )
-    wanted = {"median_delay": Fraction(1, 2), "p99_delay": Fraction(99, 100)}
-    quantiles = exact_quantiles(delays, ["event_date"], "delay", wanted)
-    return counts.join(quantiles, "event_date").select(
-        "event_date", "events", "early", "late", *wanted, "max_delay"
-    )
+    shares = dict(median_delay=Fraction(1, 2), p99_delay=Fraction(99, 100), max_delay=Fraction(1))
+    tallies = dict(events=F.lit(True), early=delay < 0, late=delay > micros(late_after))
+    return exact_quantiles(delays, ["event_date"], "delay", shares, **tallies)
 
 
 def source_id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
