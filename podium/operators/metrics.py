@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,9 @@ def count_rarity(rarities: Column, rarity: Column | int) -> Column:
     return or_zero(F.array_size(rarities) - F.array_size(F.array_remove(rarities, rarity)))
 
 
-def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
+def with_metrics(
+    events: DataFrame, contest: Contest = MAIN_CONTEST, **fields: Callable[[Column], Column]
+) -> DataFrame:
     """Read every event's payload, once, and add what it is worth.
 
     - ``fault``: ``bad_json``, ``bad_amount``, ``bad_rarity`` or null. A faulty event has null in
@@ -55,11 +57,14 @@ def with_metrics(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFram
     - ``counted``: whether the event gives its player a score. It must be a faultless reward, or a
       faultless draw with items, and have a player and a time.
 
-    Payloads under unscored names are never looked at.
+    Each of ``fields`` adds a column of its name, which it takes from the same parsed document and
+    which is null for a faulty event. Payloads under unscored names are never looked at.
     """
     payload.allow_repeated_keys(events.sparkSession)
+    sound, document = F.isnull("fault"), F.col("document")
+    further = {name: F.when(sound, read(document)) for name, read in fields.items()}
     metrics = events
-    for step in (*_reading_steps(contest.events), _metric_step(contest)):
+    for step in (*_reading_steps(contest.events, bool(fields)), _metric_step(contest) | further):
         metrics = metrics.withColumns(step)
     return metrics.drop("plain", "document", "unreadable", "drawn")
 
@@ -90,7 +95,7 @@ def explode_items(metrics: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 @reusable
-def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
+def _reading_steps(layout: EventFormat, parse_all: bool) -> tuple[dict[str, Column], ...]:
     name, text, plain, document = map(F.col, ("event_name", "payload", "plain", "document"))
     is_reward, is_draw = name.isin(*layout.reward_events), name == layout.draw_event
     paths = {"direct": layout.direct_amount_path, "nested": layout.nested_amount_path}
@@ -98,6 +103,8 @@ def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
     shortcut = F.when(is_reward, plain_payload.integer_member(text, list(paths.values()))).when(
         is_draw, plain_payload.array_member(text, *items)
     )
+    if parse_all:
+        shortcut = F.when(is_reward | is_draw, "")
     needs_parser = plain == ""
 
     def either(parsed: Column, matched: Column) -> Column:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.numbers import or_zero
-from podium.functions.payload import json_path_text, parse_payload
+from podium.functions.payload import json_path_text
 from podium.functions.text import lower_case
 from podium.functions.times import MINUTE
 from podium.operators.bursts import peak_counts
 from podium.operators.eligibility import flag_denied, lacks_name
 from podium.operators.joins import SaltedRows, broadcast_if_small
-from podium.operators.metrics import attributable, counted_events, filter_event_names, scored_events
+from podium.operators.metrics import attributable, counted_events, filter_event_names, with_metrics
 from podium.operators.names import near_names
 from podium.operators.ordered import exact_quantiles
 from podium.plans.leaderboard import contenders, winners
@@ -68,10 +69,10 @@ def reward_amount_outliers(
 ) -> DataFrame:
     """Rewards of more than ``factor`` times what their challenge usually pays (the median)."""
     events = filter_event_names(Tables(spark, data_dir).events, contest.events.reward_events)
-    challenge = json_path_text(parse_payload(F.col("payload")), contest.events.challenge_path)
-    paid = scored_events(events, contest).where("counted AND purple > 0")
-    columns = ("event_id", "user_id", challenge.try_cast("bigint").alias("challenge_id"), "purple")
-    rewards = pin(paid.select(*columns).distinct()).where("challenge_id IS NOT NULL")
+    challenge = partial(json_path_text, path=contest.events.challenge_path)
+    paid = with_metrics(events, contest, challenge=challenge).where("counted AND purple > 0")
+    columns = ("event_id", "user_id", "try_cast(challenge AS bigint) AS challenge_id", "purple")
+    rewards = pin(paid.selectExpr(*columns).where("challenge_id IS NOT NULL").distinct())
     median = {"usual_purple": Fraction(1, 2)}
     usual = pin(exact_quantiles(rewards, ["challenge_id"], "purple", median))
     return (

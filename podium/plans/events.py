@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
-from podium.functions.payload import json_path_string, parse_payload
+from podium.functions.payload import json_path_string
 from podium.functions.times import contest_day
 from podium.operators.metrics import (
     PURPLE,
@@ -15,6 +17,7 @@ from podium.operators.metrics import (
     explode_items,
     filter_event_names,
     scored_events,
+    with_metrics,
 )
 from podium.operators.scoring import count_matching_items, merge_metrics, sum_rewards
 from podium.sources.tables import Tables
@@ -31,9 +34,9 @@ def event_metrics(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CO
 def draw_items(spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST) -> DataFrame:
     """Every item of every readable draw in the log, with its banner and rarity."""
     draws = filter_event_names(Tables(spark, data_dir).events, [contest.events.draw_event])
-    banner = json_path_string(parse_payload(F.col("payload")), contest.events.banner_path)
-    metrics = scored_events(draws, contest)
-    return explode_items(metrics, "event_id", "user_id", banner.alias("banner"))
+    banner = partial(json_path_string, path=contest.events.banner_path)
+    metrics = with_metrics(draws, contest, banner=banner)
+    return explode_items(metrics, "event_id", "user_id", "banner")
 
 
 def reward_draw_merge(

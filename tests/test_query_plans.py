@@ -11,7 +11,7 @@ from podium.contest import MAIN_CONTEST
 from podium.functions.delimited import SEPARATORS
 from podium.functions.times import utc_date
 from podium.operators.scoring import score_events
-from podium.plans import leaderboard, sites, standings, what_if
+from podium.plans import events, leaderboard, quality, sites, standings, what_if
 from podium.sources.tables import Tables
 from tests.support import claim, data_dir, frame, rows
 
@@ -90,3 +90,12 @@ def test_the_records_of_one_large_file_are_read_by_many_tasks(spark, write_table
 
 def test_freshness_never_reads_file_contents(spark, folder):
     assert "content" not in plan_of(sites.site_freshness(spark, folder), "formatted")
+
+
+def test_a_further_field_costs_no_further_reading_of_the_payload(spark, folder):
+    plan = plan_of(events.draw_items(spark, folder).where("banner IS NOT NULL"))
+    assert plan.count("parseJson") == ONE_PARSE and "regexp_extract(payload" not in plan
+
+
+def test_lateness_needs_no_scan_after_the_two_that_find_its_quantiles(spark, folder):
+    assert "FileScan" not in plan_of(quality.event_lateness(spark, folder))
