@@ -24,6 +24,9 @@ from podium.plans.leaderboard import contenders, winners
 from podium.sources.scratch import pin, stage
 from podium.sources.tables import Tables
 
+# So many rewards in a minute are more than a person can claim.
+BURST_REWARDS = 10
+
 
 def lucky_draw_outliers(
     spark: SparkSession,
@@ -52,16 +55,22 @@ def reward_bursts(
     data_dir: str,
     contest: Contest = MAIN_CONTEST,
     span: timedelta = MINUTE,
-    min_peak: int = 10,
+    min_peak: int = BURST_REWARDS,
 ) -> DataFrame:
     """Players who claimed rewards faster than a person could, with their busiest minute."""
     tables = Tables(spark, data_dir)
-    rewards = attributable(filter_event_names(tables.events, contest.events.reward_events))
+    return flag_denied(bursts_in(tables.events, contest, span, min_peak), tables.deny_list)
+
+
+def bursts_in(
+    events: DataFrame, contest: Contest, span: timedelta = MINUTE, min_peak: int = BURST_REWARDS
+) -> DataFrame:
+    """The players with ``min_peak`` distinct rewards within one ``span`` of these events."""
+    rewards = attributable(filter_event_names(events, contest.events.reward_events))
     instants = rewards.groupBy("user_id", "created_at").agg(
         F.count_distinct("event_id").alias("count")
     )
-    bursts = peak_counts(instants, span, min_peak)
-    return flag_denied(bursts.withColumnRenamed("events", "rewards"), tables.deny_list)
+    return peak_counts(instants, span, min_peak).withColumnRenamed("events", "rewards")
 
 
 def reward_amount_outliers(

@@ -27,9 +27,14 @@ def duplicate_event_impact(
     A copy repeats an ``event_id``. A retry is the same player, time, name and payload under a new
     id. Payloads are compared by their SHA-256 digest, so their text stays out of the shuffle.
     """
+    return repeats_in(Tables(spark, data_dir).events, contest)
+
+
+def repeats_in(events: DataFrame, contest: Contest) -> DataFrame:
+    """The rows of `duplicate_event_impact` for the players of these events."""
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     actions = (
-        counted_events(Tables(spark, data_dir).events, contest)
+        counted_events(events, contest)
         .groupBy("user_id", "created_at", "event_name", digest, "purple", "legendaries")
         .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("ids"))
     )

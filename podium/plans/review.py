@@ -9,11 +9,12 @@ from podium.contest import MAIN_CONTEST, Contest
 from podium.models.predictions import deny_risk_model
 from podium.operators.joins import broadcast_if_small
 from podium.operators.ranking import first_n
-from podium.plans.abuse import lucky_draw_outliers, reward_amount_outliers, reward_bursts
+from podium.plans.abuse import bursts_in, lucky_draw_outliers, reward_amount_outliers
 from podium.plans.leaderboard import contest_payouts
-from podium.plans.quality import duplicate_event_impact
+from podium.plans.quality import repeats_in
 from podium.plans.rings import wallet_rings
-from podium.sources.scratch import pin
+from podium.sources.scratch import pin, stage
+from podium.sources.tables import Tables
 
 # What counts as one signal each, and the values of a player who shows none.
 SIGNALS = (
@@ -34,20 +35,23 @@ def winner_review_queue(
 ) -> DataFrame:
     """Every winner with their abuse signals and model risk, most signals first and then by rank.
 
-    Each signal is measured against all players. The risk model is saved under ``output_dir``.
+    Luck, amounts, rings and risk are measured against all players. Bursts and repeats need only
+    the winners' own events, which are fetched once. The risk model is saved under ``output_dir``.
     """
+    paid = contest_payouts(spark, data_dir, contest).where(F.col("rank") <= contest.last_paid_rank)
+    queue = pin(paid.select("user_id", "rank", "username", "tokens"))
+    ids = broadcast_if_small(queue.select("user_id"), contest.last_paid_rank)
+    own_events = stage(Tables(spark, data_dir).events.join(ids, "user_id", "left_semi"))
+
     outsized = reward_amount_outliers(spark, data_dir, contest).groupBy("user_id").count()
     findings = [
         lucky_draw_outliers(spark, data_dir, contest).selectExpr("user_id", "z AS luck_z"),
-        reward_bursts(spark, data_dir, contest).selectExpr("user_id", "peak AS burst_peak"),
+        bursts_in(own_events, contest).selectExpr("user_id", "peak AS burst_peak"),
         outsized.withColumnRenamed("count", "outsized_rewards"),
-        duplicate_event_impact(spark, data_dir, contest).select("user_id", "inflation"),
+        repeats_in(own_events, contest).select("user_id", "inflation"),
         wallet_rings(spark, data_dir).select("user_id", "ring_players", "ring_denied"),
         deny_risk_model(spark, data_dir, output_dir, contest).select("user_id", "risk"),
     ]
-    paid = contest_payouts(spark, data_dir, contest).where(F.col("rank") <= contest.last_paid_rank)
-    queue = paid = pin(paid.select("user_id", "rank", "username", "tokens"))
-    ids = broadcast_if_small(paid.select("user_id"), contest.last_paid_rank)
     for finding in findings:
         queue = queue.join(finding.join(ids, "user_id", "left_semi"), "user_id", "left")
 
