@@ -49,6 +49,9 @@ class StoredTable:
     A write may carry a ``batch`` number. It is recorded in the same commit as the data, and a
     second write with that number does nothing. So is its ``progress``, with which a job notes how
     far into its input it has come. Only writers need to name the format and the partition column.
+
+    With ``keep_versions``, the folders that this very object wrote are deleted once none of the
+    last so many versions needs them. A reader has that many commits of time to finish.
     """
 
     def __init__(
@@ -57,13 +60,18 @@ class StoredTable:
         path: str,
         file_format: FileFormat = PARQUET,
         partition_by: str | None = None,
+        keep_versions: int | None = None,
     ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.spark = spark
         self._root = Folder(spark, path)
         self._format = file_format
         self._partition_by = partition_by
+        self._keep_versions = keep_versions
         self._known = _Commit()
-        self._own_folders: set[str] = set()
+        # The folders that this object wrote, each with the last version known to need it.
+        self._own_folders: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -161,9 +169,14 @@ class StoredTable:
         """Delete the superseded folders that this very object wrote. Returns those that remain."""
         pattern = "*/write_id=*" if self._partition_by else "write_id=*"
         superseded = {*self._root.matching(pattern)} - {*self._latest().folders}
-        for folder in superseded & self._own_folders:
+        foreign = superseded - self._own_folders.keys()
+        self._remove_own(superseded - foreign)
+        return [f"{self._root.path}/{folder}" for folder in sorted(foreign)]
+
+    def _remove_own(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            del self._own_folders[folder]
             self._root.remove(folder)
-        return [f"{self._root.path}/{folder}" for folder in sorted(superseded - self._own_folders)]
 
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -185,7 +198,7 @@ class StoredTable:
             writer = writer.options(**options).partitionBy(self._partition_by, "write_id")
             writer.save(self._root.path, self._format.name)
             written = self._root.matching(f"*/{folder}")
-        self._own_folders.update(written)
+        self._own_folders.update(dict.fromkeys(written, self._known.number))
         return written
 
     def _next(
@@ -207,7 +220,14 @@ class StoredTable:
 
     def _commit(self, commit: _Commit) -> None:
         self._root.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        # The version before this one may have come from another writer.
+        for version in (self._known, commit):
+            needed = self._own_folders.keys() & version.folders
+            self._own_folders.update(dict.fromkeys(needed, version.number))
         self._known = commit
+        if self._keep_versions:
+            expired = commit.number - self._keep_versions
+            self._remove_own([name for name, last in self._own_folders.items() if last <= expired])
 
     def _latest(self) -> _Commit:
         # Commits are numbered without gaps, so the last one is found without listing them all.
@@ -243,7 +263,7 @@ class KeyedTable:
     Rows lie in ``buckets`` partitions by the hash of their first key column, which must keep its
     type and not be null. The number is fixed when the table is made, by default at one per core.
     Changes are appended, and reading picks each key's newest row. A bucket merges its changes
-    ``compact_after`` at a time.
+    ``compact_after`` at a time. ``keep_versions`` is as for `StoredTable`.
     """
 
     def __init__(
@@ -253,8 +273,9 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
         buckets: int | None = None,
+        keep_versions: int | None = None,
     ) -> None:
-        self._log = StoredTable(spark, path, partition_by="_bucket")
+        self._log = StoredTable(spark, path, partition_by="_bucket", keep_versions=keep_versions)
         self._root = Folder(spark, path)
         self._keys = list(keys)
         self._compact_after = compact_after

@@ -34,14 +34,20 @@ class StreamJob(ABC):
 
     After a stop, Spark delivers the last batch again under the same number. Every table records
     the numbers that it has applied, so nothing is lost or doubled wherever the stop fell.
+
+    A job deletes the files that it wrote itself once none of a table's last ``keep_versions``
+    versions needs them, so its folder follows the size of its tables and not its running time.
     """
 
     output_mode = "append"
+    keep_versions = 100
 
     def __init__(self, spark: SparkSession, folder: str, contest: Contest = MAIN_CONTEST) -> None:
         self.spark = spark
         self.folder = folder
         self.contest = contest
+        # Only the object that wrote a folder may delete it, so each table is opened once.
+        self._opened: dict[str, StoredTable | KeyedTable] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming query."""
@@ -70,10 +76,16 @@ class StreamJob(ABC):
             return writer.start()
 
     def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by=partition_by)
+        return self._open(StoredTable, name, partition_by=partition_by)
 
     def _keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        return self._open(KeyedTable, name, keys=keys)
+
+    def _open[Table](self, kind: type[Table], name: str, **layout: object) -> Table:
+        if name not in self._opened:
+            path = f"{self.folder}/{name}"
+            self._opened[name] = kind(self.spark, path, keep_versions=self.keep_versions, **layout)
+        return self._opened[name]
 
 
 class TotalsJob(StreamJob):

@@ -92,6 +92,29 @@ def test_one_key_opens_and_rewrites_only_its_bucket(spark, tmp_path):
     assert rows(table.read().where("key IN (7, 8)")) == [("new", 7), ("x", 8)]
 
 
+def test_a_table_deletes_its_own_expired_versions_and_no_others(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(pairs(spark, ("earlier run", 0)))
+    table, readers = StoredTable(spark, tmp_path, keep_versions=2), []
+    for version in range(1, 5):
+        readers.append(table.read())
+        table.replace(pairs(spark, ("this run", version)))
+    assert len(list(tmp_path.glob("write_id=*"))) == 3
+    assert rows(readers[0]) == [("earlier run", 0)]
+    assert rows(readers[-1]) == [("this run", 3)]
+    assert rows(table.read()) == [("this run", 4)]
+
+
+def test_expiry_spares_old_folders_that_are_still_current(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="key", keep_versions=1)
+    table.append(pairs(spark, ("idle", 1)), fold=2)
+    for value in "abcd":
+        table.append(pairs(spark, (value, 2)), fold=2)
+    assert sorted(map(str, tmp_path.glob("*/write_id=*"))) == sorted(table.folders())
+    assert rows(table.read()) == [*((value, 2) for value in "abcd"), ("idle", 1)]
+    with pytest.raises(ValueError):
+        StoredTable(spark, tmp_path, keep_versions=0)
+
+
 def test_any_reader_of_an_export_finds_just_the_last_complete_write(spark, tmp_path):
     path = str(tmp_path / "export")
     for value in ("old", "new"):

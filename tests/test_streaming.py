@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,15 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_a_running_job_frees_its_expired_boards(spark, write_tables, deliver, out):
+    job = PayoutStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
+    job.keep_versions = 1
+    deliver(job, game_events=[claim("a", 5)])
+    board = deliver(job, crash=True, game_events=[claim("a", 7)])
+    assert rows(board.select("user_id", "score")) == [("a", 12)]
+    assert len(list(Path(out, "payouts").glob("write_id=*"))) == 1
+
+
 def test_a_player_returns_to_the_board_with_their_full_total(spark, write_tables, deliver, out):
     tables = Tables(spark, write_tables(player_accounts=accounts_for("a", "b")))
     job = PayoutStream(tables, out, replace(MAIN_CONTEST, board_size=1))
