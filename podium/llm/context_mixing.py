@@ -4,16 +4,19 @@ Each byte is predicted bit by bit, as in Mahoney's "Adaptive Weighing of Context
 Data Compression":
 
 1. One predictor per context length looks up, in a hashed table, how often each bit followed.
-2. A logistic mixer weighs their log-odds. A gate picks the set of weights, from the bit's place
-   and from how often the two longest contexts have been seen.
-3. An adaptive map, chosen by the bits of the byte so far, refines the mixed probability.
+2. A match predictor expects the byte that followed a long context the last time in the same text.
+3. A logistic mixer weighs their log-odds. A gate picks the set of weights, from the bit's place,
+   from how often the two longest contexts have been seen, and from whether a match still holds.
+4. An adaptive map, chosen by the bits of the byte so far, refines the mixed probability.
 
 The mixer and the map learn online: they predict, see the bit and take a gradient step. A byte with
-its longest context is a *window*. Equal windows teach the same, so the corpus is first reduced to
-the count of each. Every shard of windows is then learned in a task, and the shards are averaged.
+its longest context and its expected byte is a *window*. Equal windows teach the same, so the corpus
+is first reduced to the count of each. Every shard of windows is then learned in a task, and the
+shards are averaged.
 
 The model reads a text as its words, with A-Z in lower case and single spaces, and then an end
-mark. It stays fixed while it scores, so a text's score never depends on its neighbours.
+mark. While it scores, only the match predictor goes on learning. That starts afresh with each
+text, so a score does not depend on the text's neighbours.
 """
 
 from __future__ import annotations
@@ -47,7 +50,9 @@ _EDGE = b"\xff"
 
 _PRIOR = np.float32(0.05)
 _CONFIDENCE_LEVELS = 8
-_GATES = 8 * _CONFIDENCE_LEVELS**2
+_GATES = 2 * 8 * _CONFIDENCE_LEVELS**2
+# A match's log-odds for a bit that it gets right, for its first wrong bit, and after that.
+_MATCH_ODDS = np.array([4, -4, 0], np.float32)
 _KNOTS = 25
 
 _CHUNK_BYTES = 2**18
@@ -59,13 +64,22 @@ _MEMO_BITS = 22
 
 @dataclass(frozen=True)
 class Contexts:
-    """The context lengths in bytes, two or more in ascending order and at most 7.
+    """The context lengths in bytes, two or more in ascending order and at most 6.
 
     Each has a table of up to ``2 ** table_bits`` slots of 64 bytes, which bounds the model's size.
+    The match predictor's context has ``match_bytes``, from 8 to 16. None turns it off, so that a
+    text gains nothing by repeating itself.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
     table_bits: int = 18
+    match_bytes: int | None = 12
+
+    def __post_init__(self) -> None:
+        if len(self.orders) < 2 or list(self.orders) != sorted({*self.orders} & {*range(7)}):
+            raise ValueError("orders must be two or more ascending lengths of at most 6")
+        if self.match_bytes not in (None, *range(8, 17)):
+            raise ValueError("match_bytes must be None or from 8 to 16")
 
     @property
     def bits(self) -> list[int]:
@@ -76,13 +90,20 @@ class Contexts:
         return 16 * sum(2**bits for bits in self.bits)
 
     def windows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """A window for each byte and end mark, which is its lowest byte, and the texts' offsets."""
-        longest = self.orders[-1]
+        """A window for each byte and end mark, and the texts' offsets among them.
+
+        A window's lowest byte is the one to predict. Its highest is the expected byte, or zero.
+        """
+        longest, margin = self.orders[-1], self.match_bytes or self.orders[-1]
         texts = [b" ".join(text.lower().split()) for text in texts]
         lengths = np.array([len(text) for text in texts])
-        ahead = eight_bytes((_EDGE * longest).join([b"", *texts, b""]))
-        starts = ranges(offsets_of(lengths + longest)[:-1], lengths + 1)
-        return ahead[starts] >> (56 - 8 * longest), offsets_of(lengths + 1)
+        ahead = eight_bytes((_EDGE * margin).join([b"", *texts, b""]))
+        places = ranges(offsets_of(lengths + margin)[:-1] + margin, lengths + 1)
+        windows, offsets = ahead[places - longest] >> (56 - 8 * longest), offsets_of(lengths + 1)
+        if self.match_bytes:
+            earlier, later = _recurrences(ahead[places - margin], ahead[places - 8], offsets)
+            windows[later] |= windows[earlier] << 56
+        return windows, offsets
 
     def cells_of(self, windows: np.ndarray) -> np.ndarray:
         """The counter of each half of the byte in each context, shaped (context, half, window).
@@ -101,7 +122,7 @@ class Contexts:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' counts, the mixer's weights by context and gate, and the refining map."""
+    """The predictors' counts, the mixer's weights by predictor and gate, and the refining map."""
 
     contexts: Contexts
     counts: np.ndarray
@@ -173,9 +194,11 @@ class Coder:
         nodes = (cells >> 4 << 5) + ((cells & 15 | 16) >> np.arange(3, -1, -1)[:, None])
         nodes = nodes.reshape(len(cells), 8, len(windows))
         same, other = np.maximum(self._seen(nodes) - left_out, 0), self._seen(nodes ^ 1)
-        inputs = np.log((same + _PRIOR) / (other + _PRIOR))
+        match = _match_odds(windows)
+        inputs = np.concatenate([np.log((same + _PRIOR) / (other + _PRIOR)), match[None]])
         levels = np.minimum(np.frexp(same[-2:] + other[-2:])[1], _CONFIDENCE_LEVELS - 1)
         gates = (levels[0] * _CONFIDENCE_LEVELS + levels[1]) * 8 + np.arange(8)[:, None]
+        gates = 2 * gates + (match != 0)
         return inputs, gates, (inputs * self.weights.take(gates, axis=1)).sum(axis=0)
 
     def _seen(self, nodes: np.ndarray) -> np.ndarray:
@@ -222,7 +245,8 @@ def train_context_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Con
         counts = np.zeros(contexts.cells, np.float32)
         counts[filled["cell"].to_numpy()] = filled["n"].to_numpy()
 
-        weights = np.full((len(contexts.orders), _GATES), 1 / len(contexts.orders), np.float32)
+        weights = np.zeros((len(contexts.orders) + 1, _GATES), np.float32)
+        weights[:-1] = 1 / len(contexts.orders)
         model = ContextModel(contexts, counts, weights, np.zeros(256 * _KNOTS, np.float32))
         return _learn_mixer(model, windows)
 
@@ -244,6 +268,30 @@ def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     return scores.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
 
+def _recurrences(heads: np.ndarray, tails: np.ndarray, offsets: np.ndarray) -> tuple:
+    """The earlier and the later place of each two successive uses of a context in one text.
+
+    A context is given by its first and its last eight bytes.
+    """
+    place_bits = len(heads).bit_length()
+    keys = (scramble(heads) + tails) * GOLDEN >> place_bits << place_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    alike = np.flatnonzero((keys[1:] ^ keys[:-1]) >> place_bits == 0)
+    earlier, later = ((keys[alike + step] & (2**place_bits - 1)).view(np.int64) for step in (0, 1))
+    text_starts = offsets[np.searchsorted(offsets, later, side="right") - 1]
+    equal = (heads[earlier] == heads[later]) & (tails[earlier] == tails[later])
+    recurs = equal & (earlier >= text_starts)
+    return earlier[recurs], later[recurs]
+
+
+def _match_odds(windows: np.ndarray) -> np.ndarray:
+    odds, matched = np.zeros((8, len(windows)), np.float32), np.flatnonzero(windows >> 56)
+    wrong_bits = ((windows[matched] >> 56 ^ windows[matched]) & 255).view(np.int64)
+    odds[:, matched] = _MATCH_ODDS.take(wrong_bits >> np.arange(7, -1, -1)[:, None], mode="clip")
+    return odds
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 

@@ -27,12 +27,43 @@ def test_every_training_byte_is_counted_once_per_table(model):
     assert model.counts.sum(dtype=np.float64) == size * 2 * len(SMALL.orders)
 
 
-@pytest.mark.parametrize("context", [b"kaki ", b"\xff" * 5, b"never"])
+@pytest.mark.parametrize("context", [b"kaki ", b"\xff" * 5, b"never", b"r\0kaki "])
 def test_the_next_byte_has_a_probability_distribution(model, context):
     windows = np.array([int.from_bytes(context + bytes([byte])) for byte in range(256)], np.uint64)
     assert np.exp2(-Coder(model).window_bits(windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("length", [8, 12, 16])
+def test_the_expected_byte_is_what_last_followed_the_context_in_the_same_text(length):
+    random = Random(length)
+    texts = [bytes(random.choices(b"ab", [9, 1], k=size)) for size in (0, 5, 400, 0, 3_000)]
+    texts += [texts[2], b"a" * 99]
+    expected = []
+    for text in texts:
+        padded, followers = b"\xff" * length + text + b"\xff", {}
+        for place in range(length, len(padded)):
+            expected.append(followers.get(padded[place - length : place], 0))
+            followers[padded[place - length : place]] = padded[place]
+    windows, _ = Contexts(match_bytes=length).windows(texts)
+    assert (windows >> 56).tolist() == expected
+    assert np.array_equal(windows << 8 >> 8, Contexts(match_bytes=None).windows(texts)[0])
+
+
+def test_a_passage_costs_far_less_the_second_time_in_a_text(spark):
+    refrains = [(n, " ".join([prose(-n, 30)] * 2)) for n in range(1, 100)]
+    coder = Coder(train_context_model(documents(spark, TRAINING + refrains), SMALL))
+    passage = prose("held out", 300).encode()
+    (once, again, twice), _ = coder.text_bits([passage, passage, passage + b" " + passage])
+    assert once == again
+    assert once < twice < 1.3 * once
+
+
+@pytest.mark.parametrize("wrong", [{"orders": (1, 7)}, {"orders": (2, 1)}, {"match_bytes": 7}])
+def test_contexts_that_do_not_fit_a_window_are_refused(wrong):
+    with pytest.raises(ValueError):
+        Contexts(**wrong)
+
+
 def test_held_out_text_costs_little_more_than_its_entropy(spark, model):
     text = prose("held out", 5_000)
     shuffled = "".join(Random(1).sample(text, len(text)))
