@@ -3,7 +3,7 @@
 Each byte is predicted bit by bit, as in Mahoney's "Adaptive Weighing of Context Models for Lossless
 Data Compression":
 
-1. One predictor per context length looks up, in a hashed table, how often each bit followed.
+1. One predictor per context length looks up how often each bit followed that very context.
 2. A match predictor expects the byte that followed a long context the last time in the same text.
 3. A logistic mixer weighs their log-odds. A gate picks the set of weights, from the bit's place,
    from how often the two longest contexts have been seen, and from whether a match still holds.
@@ -14,6 +14,9 @@ its longest context and its expected byte is a *window*. Equal windows teach the
 is first reduced to the count of each. Every shard of windows is then learned in a task, and the
 shards are averaged.
 
+Every context has counters of its own, so the model grows with the corpus. The most frequent ones
+are broadcast. The others stay in a table, and are joined to the shards of windows that need them.
+
 The model reads a text as its words, with A-Z in lower case and single spaces, and then an end
 mark. While it scores, only the match predictor goes on learning. That starts afresh with each
 text, so a score does not depend on the text's neighbours.
@@ -22,16 +25,20 @@ text, so a score does not depend on the text's neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.numbers import magnitude_band
 from podium.llm.arrays import (
     GOLDEN,
     eight_bytes,
@@ -41,9 +48,20 @@ from podium.llm.arrays import (
     sum_by_key,
     sums_between,
 )
-from podium.llm.tasks import Batches, Output, map_batches, map_shards, text_chunks
+from podium.llm.tasks import (
+    Batches,
+    Output,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_batches,
+    map_shard_pairs,
+    map_shards,
+    text_chunks,
+)
 from podium.llm.text import ids_and_texts
-from podium.sources.scratch import workspace
+from podium.operators.joins import SaltedRows
+from podium.sources.scratch import stage, workspace
 
 # This byte never occurs in UTF-8. It fills the context before a text, and marks the text's end.
 _EDGE = b"\xff"
@@ -58,15 +76,18 @@ _KNOTS = 25
 _CHUNK_BYTES = 2**18
 _WINDOWS_PER_STEP = 512
 _WINDOWS_PER_SHARD = 500_000
-_WINDOWS_IN_MEMORY = 3_000_000
+_KEYS_IN_MEMORY = 3_000_000
 _MEMO_BITS = 22
+_PARTS = "doc_id bigint, bits double, n_bytes bigint, rest array<bigint>"
 
 
 @dataclass(frozen=True)
 class Contexts:
     """The context lengths in bytes, two or more in ascending order and at most 6.
 
-    Each has a table of up to ``2 ** table_bits`` slots of 64 bytes, which bounds the model's size.
+    Each adds up to ``2 ** table_bits`` slots of 64 bytes to the table that is broadcast. Slots
+    that do not fit there are joined, so that number changes no result.
+
     The match predictor's context has ``match_bytes``, from 8 to 16. None turns it off, so that a
     text gains nothing by repeating itself.
     """
@@ -82,12 +103,8 @@ class Contexts:
             raise ValueError("match_bytes must be None or from 8 to 16")
 
     @property
-    def bits(self) -> list[int]:
-        return [min(self.table_bits, 12 + 2 * order) for order in self.orders]
-
-    @property
-    def cells(self) -> int:
-        return 16 * sum(2**bits for bits in self.bits)
+    def common_slots(self) -> int:
+        return sum(2 ** min(self.table_bits, 12 + 2 * order) for order in self.orders)
 
     def windows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A window for each byte and end mark, and the texts' offsets among them.
@@ -108,67 +125,89 @@ class Contexts:
     def cells_of(self, windows: np.ndarray) -> np.ndarray:
         """The counter of each half of the byte in each context, shaped (context, half, window).
 
-        A slot has 16 counters, one for each value of half a byte.
+        A slot has 16 counters, one for each value of half a byte. Its number spells out the
+        context, its length and the half before, so no two contexts share a slot.
         """
         high, low = (windows >> 4) & 15, windows & 15
-        cells, first_slot = np.empty((len(self.orders), 2, len(windows)), np.int64), 0
-        for row, order, bits in zip(cells, self.orders, self.bits):
-            context = ((windows >> 8) & (2 ** (8 * order) - 1)) << 5
+        cells = np.empty((len(self.orders), 2, len(windows)), np.int64)
+        for row, order in zip(cells, self.orders):
+            context = (((windows >> 8) & (2 ** (8 * order) - 1)) << 3 | order) << 5
             for half, (known, value) in enumerate(((16, high), (high, low))):
-                row[half] = (first_slot + (scramble(context | known) >> (64 - bits))) * 16 + value
-            first_slot += 2**bits
+                row[half] = (context | known) << 4 | value
         return cells
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' counts, the mixer's weights by predictor and gate, and the refining map."""
+    """The predictors' counts, the mixer's weights by predictor and gate, and the refining map.
+
+    ``counts`` has a row for each of the most frequent ``slots``. The ``n_rare`` other slots are in
+    the table ``rare``, which lasts as long as the Spark application.
+    """
 
     contexts: Contexts
+    slots: np.ndarray
     counts: np.ndarray
+    rare: DataFrame
+    n_rare: int
     weights: np.ndarray
     refinement: np.ndarray
 
 
 class Coder:
-    """A model in the form that tasks work with. Log-odds favour the bit that really came."""
+    """A model in the form that tasks work with. Log-odds favour the bit that really came.
+
+    It holds the frequent slots. A cost that may depend on a rare one is NaN; see `completed`.
+    """
 
     def __init__(self, model: ContextModel) -> None:
-        self._contexts = model.contexts
+        self._contexts, self._complete = model.contexts, not model.n_rare
         self.weights, self.refinement = model.weights, model.refinement
-        # Per slot, a binary tree in heap order over its 16 counters. A node keeps the upper half
-        # of a 32-bit float, which is exact up to 256 and within 1% beyond.
-        tree = np.zeros((len(model.counts) // 16, 32), np.uint16)
-        level = model.counts.reshape(-1, 16)
-        for width in (16, 8, 4, 2):
-            tree[:, width : 2 * width] = level.view(np.uint32) >> 16
-            level = level[:, ::2] + level[:, 1::2]
-        self._tree = tree.reshape(-1)
+        self._slots, self._tree = pd.Index(model.slots), _trees(model.counts)
         self._memo_windows = self._memo_bits = None
 
+    def lacking(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that windows need and that are not held, and the place of each one's window."""
+        slots = self._contexts.cells_of(windows).ravel() >> 4
+        absent = np.flatnonzero(self._slots.get_indexer(slots) < 0)
+        return slots[absent], absent % len(windows)
+
+    def completed(self, rare: pa.Table) -> Coder:
+        """A coder for some windows, given all of the model's rare slots that they are `lacking`."""
+        coder, (slots, counts) = copy(self), _slots_and_counts(rare)
+        coder._slots = pd.Index(np.concatenate([self._slots, slots]))
+        coder._tree = np.concatenate([self._tree[:-32], _trees(counts)])
+        coder._complete, coder._memo_windows, coder._memo_bits = True, None, None
+        return coder
+
     def text_bits(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and the number of its bytes with the end mark."""
+        windows, offsets = self._contexts.windows(texts)
+        return sums_between(self.recalled_bits(windows), offsets), np.diff(offsets)
+
+    def recalled_bits(self, windows: np.ndarray) -> np.ndarray:
+        """Like `window_bits`. Most windows recur, so recent costs are kept under their hashes."""
         if self._memo_windows is None:
             self._memo_windows = np.zeros(2**_MEMO_BITS, np.uint64)
             self._memo_bits = np.full(2**_MEMO_BITS, self.window_bits(self._memo_windows[:1])[0])
-        windows, offsets = self._contexts.windows(texts)
-        # Most windows recur, so recent costs are remembered under the window's hash.
         slots = (windows * GOLDEN >> (64 - _MEMO_BITS)).view(np.int64)
         bits, missed = self._memo_bits[slots], np.flatnonzero(self._memo_windows[slots] != windows)
         new, which = np.unique(windows[missed], return_inverse=True)
         bits[missed] = self.window_bits(new)[which]
         self._memo_windows[slots[missed]] = windows[missed]
         self._memo_bits[slots[missed]] = bits[missed]
-        return sums_between(bits, offsets), np.diff(offsets)
+        return bits
 
     def window_bits(self, windows: np.ndarray) -> np.ndarray:
         """The cost in bits of each window's last byte."""
         bits = np.empty(len(windows), np.float32)
         for start in range(0, len(windows), 2 * _WINDOWS_PER_STEP):
             part = slice(start, start + 2 * _WINDOWS_PER_STEP)
-            *_, mixed = self._mix(windows[part], left_out=0)
+            cells = self._find(windows[part])
+            *_, mixed = self._mix(windows[part], cells, left_out=0)
             *_, refined = self._refine(windows[part], mixed)
-            bits[part] = sum(-np.log2(_squash(refined)))
+            settled = self._complete or (cells >= 0).all(axis=(0, 1))
+            bits[part] = np.where(settled, sum(-np.log2(_squash(refined))), np.nan)
         return bits
 
     def learn(self, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +220,7 @@ class Coder:
         mixer, refiner = _Adagrad(self.weights, 0.05), _Adagrad(self.refinement, 0.02)
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
             part = slice(start, start + _WINDOWS_PER_STEP)
-            inputs, gates, mixed = self._mix(windows[part], left_out=1)
+            inputs, gates, mixed = self._mix(windows[part], self._find(windows[part]), left_out=1)
             signs, knots, shares, refined = self._refine(windows[part], mixed)
             rows = _GATES * np.arange(len(inputs))[:, None, None]
             mixer.step(rows + gates, inputs * (counts[part] * _squash(-mixed)))
@@ -189,8 +228,13 @@ class Coder:
             refiner.step(np.stack([knots, knots + 1]), np.stack([1 - shares, shares]) * errors)
         return mixer.visits, refiner.visits
 
-    def _mix(self, windows: np.ndarray, left_out: int) -> tuple[np.ndarray, ...]:
-        cells = self._contexts.cells_of(windows)[:, :, None]
+    def _find(self, windows: np.ndarray) -> np.ndarray:
+        """Where the windows' counters are held. Those of absent slots count back from the end."""
+        cells = self._contexts.cells_of(windows)
+        return self._slots.get_indexer(cells.ravel() >> 4).reshape(cells.shape) << 4 | cells & 15
+
+    def _mix(self, windows: np.ndarray, cells: np.ndarray, left_out: int) -> tuple[np.ndarray, ...]:
+        cells = cells[:, :, None]
         nodes = (cells >> 4 << 5) + ((cells & 15 | 16) >> np.arange(3, -1, -1)[:, None])
         nodes = nodes.reshape(len(cells), 8, len(windows))
         same, other = np.maximum(self._seen(nodes) - left_out, 0), self._seen(nodes ^ 1)
@@ -239,15 +283,14 @@ def train_context_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Con
         seen = map_batches(ids_and_texts(docs).select("text"), count, "window bigint, n bigint")
         windows = work.stage(seen.groupBy("window").agg(F.sum("n").alias("n")))
 
-        # There are at most contexts.cells rows here, however large the corpus.
-        cells = map_batches(windows, partial(_count_cells, contexts), "cell int, n bigint")
-        filled = cells.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-        counts = np.zeros(contexts.cells, np.float32)
-        counts[filled["cell"].to_numpy()] = filled["n"].to_numpy()
+        slots = work.stage(_count_slots(contexts, windows))
+        common, rare = _split_by_frequency(slots, contexts.common_slots)
+        held, rare = _slots_and_counts(common.toArrow()), stage(rare)
 
         weights = np.zeros((len(contexts.orders) + 1, _GATES), np.float32)
         weights[:-1] = 1 / len(contexts.orders)
-        model = ContextModel(contexts, counts, weights, np.zeros(256 * _KNOTS, np.float32))
+        refinement = np.zeros(256 * _KNOTS, np.float32)
+        model = ContextModel(contexts, *held, rare, rare.count(), weights, refinement)
         return _learn_mixer(model, windows)
 
 
@@ -257,14 +300,35 @@ def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     A text of any length is scored whole. The end mark counts as a byte, so a null or empty text has
     one. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Coder(model))
+    contexts, shared = model.contexts, docs.sparkSession.sparkContext.broadcast(Coder(model))
 
-    def score(batches: Batches) -> Output:
+    def score_common(batches: Batches) -> Output:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            bits, n_bytes = shared.value.text_bits(chunk["text"].to_pylist())
-            yield {"doc_id": chunk["doc_id"], "bits": bits, "n_bytes": n_bytes}
-
-    scores = map_batches(ids_and_texts(docs), score, "doc_id bigint, bits double, n_bytes bigint")
+            windows, offsets = contexts.windows(chunk["text"].to_pylist())
+            bits = shared.value.recalled_bits(windows)
+            rest = np.flatnonzero(np.isnan(bits))
+            bits[rest] = 0
+            yield {
+                "doc_id": chunk["doc_id"],
+                "bits": sums_between(bits, offsets),
+                "n_bytes": np.diff(offsets),
+                "rest": list_array(windows[rest].view(np.int64), np.searchsorted(rest, offsets)),
+            }
+
+    def score_rest(coder: Coder, shard: pa.Table) -> Output:
+        windows = shard["window"].to_numpy()
+        yield {"window": windows, "cost": coder.window_bits(windows.view(np.uint64))}
+
+    with workspace(docs.sparkSession, "context-scores") as work:
+        parts = map_batches(ids_and_texts(docs), score_common, _PARTS)
+        parts = work.stage(parts.withColumn("row", F.monotonically_increasing_id()))
+        rest = parts.selectExpr("row", "explode(rest) AS window")
+        distinct = work.stage(rest.select("window").distinct())
+        costs = _map_windows(model, shared, distinct, score_rest, "window bigint, cost float")
+        sums = SaltedRows(rest, "window").join(costs).groupBy("row").agg(F.expr("sum(cost) more"))
+        bits = F.expr("bits + coalesce(more, 0) AS bits")
+        scores = stage(parts.join(sums, "row", "left").select("doc_id", bits, "n_bytes"))
+    shared.destroy()
     return scores.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
 
@@ -296,46 +360,115 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
-def _count_windows(contexts: Contexts, batches: Batches) -> Output:
+def _trees(counts: np.ndarray) -> np.ndarray:
+    """Per slot, a binary tree in heap order over its 16 counters, and then an empty one.
+
+    A node keeps the upper half of a 32-bit float, which is exact up to 256 and within 1% beyond.
+    """
+    trees, level = np.zeros((len(counts) + 1, 32), np.uint16), counts
+    for width in (16, 8, 4, 2):
+        trees[:-1, width : 2 * width] = level.view(np.uint32) >> 16
+        level = level[:, ::2] + level[:, 1::2]
+    return trees.reshape(-1)
+
+
+def _slots_and_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    data = b"".join(flat_bytes(chunk)[0] for chunk in table["counts"].chunks if len(chunk))
+    return table["slot"].to_numpy(), np.frombuffer(data, np.float32).reshape(-1, 16)
+
+
+def _partial_sums(parts: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up pairs of keys and counts by key, as far as memory allows."""
     held, size = [], 0
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        held.append(np.unique(contexts.windows(chunk["text"].to_pylist())[0], return_counts=True))
-        size += len(held[-1][0])
-        if size > _WINDOWS_IN_MEMORY:
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > _KEYS_IN_MEMORY:
             held = [sum_by_key(*map(np.concatenate, zip(*held)))]
             size = len(held[0][0])
-            if size > _WINDOWS_IN_MEMORY // 2:
-                windows, counts = held.pop()
+            if size > _KEYS_IN_MEMORY // 2:
                 size = 0
-                yield {"window": windows.view(np.int64), "n": counts}
+                yield held.pop()
     if held:
-        windows, counts = sum_by_key(*map(np.concatenate, zip(*held)))
+        yield sum_by_key(*map(np.concatenate, zip(*held)))
+
+
+def _count_windows(contexts: Contexts, batches: Batches) -> Output:
+    chunks = (chunk["text"].to_pylist() for chunk in text_chunks(batches, _CHUNK_BYTES))
+    parts = (np.unique(contexts.windows(texts)[0], return_counts=True) for texts in chunks)
+    for windows, counts in _partial_sums(parts):
         yield {"window": windows.view(np.int64), "n": counts}
 
 
-def _count_cells(contexts: Contexts, batches: Batches) -> Output:
-    totals = np.zeros(contexts.cells, np.int64)
-    for batch in batches:
+def _count_slots(contexts: Contexts, windows: DataFrame) -> DataFrame:
+    """Every ``slot`` that the windows reach, with its 16 ``counts`` and their sum ``n``."""
+
+    def cells_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         cells = contexts.cells_of(batch["window"].to_numpy().view(np.uint64))
-        np.add.at(totals, cells.ravel(), np.tile(batch["n"].to_numpy(), 2 * len(cells)))
-    filled = np.flatnonzero(totals)
-    yield {"cell": filled, "n": totals[filled]}
+        return sum_by_key(cells.ravel(), np.tile(batch["n"].to_numpy(), 2 * len(cells)))
+
+    def count(batches: Batches) -> Output:
+        for cells, counts in _partial_sums(map(cells_in, batches)):
+            yield {"cell": cells, "n": counts}
+
+    def gather(shard: pa.Table) -> Output:
+        cells, sums = sum_by_key(shard["cell"].to_numpy(), shard["n"].to_numpy())
+        slots, starts, rows = np.unique(cells >> 4, return_index=True, return_inverse=True)
+        counts = np.zeros(16 * len(slots), np.float32)
+        counts[rows << 4 | cells & 15] = sums
+        packed = binary_array(counts, 64 * np.arange(len(slots) + 1))
+        yield {"slot": slots, "counts": packed, "n": np.add.reduceat(sums, starts)}
+
+    shards = max(math.ceil(windows.count() * 2 * len(contexts.orders) / _KEYS_IN_MEMORY), 1)
+    seen = map_batches(windows, count, "cell bigint, n bigint")
+    dealt = seen.withColumn("shard", F.pmod(F.hash(F.shiftright("cell", 4)), F.lit(shards)))
+    return map_shards(dealt, shards, gather, "slot bigint, counts binary, n bigint")
+
+
+def _split_by_frequency(slots: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Up to ``most`` of the most frequent slots, and all others. A histogram finds the border."""
+    band = magnitude_band(F.col("n"), steps=8)
+    histogram = sorted(slots.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    too_rare = next((level for (level, _), total in zip(histogram, totals) if total > most), -1)
+    return slots.where(band > too_rare).drop("n"), slots.where(band <= too_rare).drop("n")
+
+
+def _map_windows(
+    model: ContextModel,
+    shared: Broadcast[Coder],
+    windows: DataFrame,
+    function: Callable[[Coder, pa.Table], Output],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each shard of distinct windows, with a coder that has all their slots."""
+
+    def ask(batches: Batches) -> Output:
+        for batch in batches:
+            slots, places = shared.value.lacking(batch["window"].to_numpy().view(np.uint64))
+            yield {"shard": batch["shard"].take(places), "slot": slots}
+
+    def apply(shard: pa.Table, rare: pa.Table) -> Output:
+        return function(shared.value.completed(rare), shard)
+
+    shards = max(math.ceil(windows.count() / _WINDOWS_PER_SHARD), 1)
+    dealt = windows.withColumn("shard", F.pmod(F.hash("window"), F.lit(shards)))
+    wanted = map_batches(dealt, ask, "shard int, slot bigint").distinct()
+    return map_shard_pairs(dealt, wanted.join(model.rare, "slot"), shards, apply, schema)
 
 
 def _learn_mixer(model: ContextModel, windows: DataFrame) -> ContextModel:
     shared = windows.sparkSession.sparkContext.broadcast(Coder(model))
 
-    def learn(shard: pa.Table) -> Output:
-        coder, seen = copy(shared.value), shard["window"].to_numpy().view(np.uint64)
+    def learn(coder: Coder, shard: pa.Table) -> Output:
+        seen = shard["window"].to_numpy().view(np.uint64)
         order = np.argsort(scramble(seen))
         visits = np.concatenate(coder.learn(seen[order], shard["n"].to_numpy()[order]))
         values = np.concatenate([coder.weights.ravel(), coder.refinement])
         used = np.flatnonzero(visits)
         yield {"place": used, "value": values[used], "visits": visits[used]}
 
-    shards = max(math.ceil(windows.count() / _WINDOWS_PER_SHARD), 1)
-    dealt = windows.withColumn("shard", F.pmod(F.hash("window"), F.lit(shards)))
-    learned = map_shards(dealt, shards, learn, "place int, value double, visits double")
+    learned = _map_windows(model, shared, windows, learn, "place int, value double, visits double")
     means = learned.groupBy("place").agg(F.expr("sum(value * visits) / sum(visits) AS mean"))
     means = means.toArrow()
     shared.destroy()
@@ -343,4 +476,4 @@ def _learn_mixer(model: ContextModel, windows: DataFrame) -> ContextModel:
     values = np.concatenate([model.weights.ravel(), model.refinement])
     values[means["place"].to_numpy()] = means["mean"].to_numpy()
     weights, refinement = np.split(values, [model.weights.size])
-    return ContextModel(model.contexts, model.counts, weights.reshape(-1, _GATES), refinement)
+    return replace(model, weights=weights.reshape(-1, _GATES), refinement=refinement)

@@ -1,8 +1,9 @@
 """The context-mixing model on held-out texts, and the unigram model against plain counting."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -96,6 +97,32 @@ def test_training_is_repeatable_whatever_the_partitions(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+@pytest.fixture(scope="module")
+def cramped(spark):
+    return train_context_model(documents(spark, TRAINING), Contexts(table_bits=8))
+
+
+def test_contexts_beyond_the_broadcast_keep_their_own_counts(cramped):
+    expected = defaultdict(lambda: [0] * 16)
+    for _, text in TRAINING:
+        padded = b"\xff" * 5 + (text or "").encode() + b"\xff"
+        for place, order in product(range(5, len(padded)), SMALL.orders):
+            context, (high, low) = padded[place - order : place], divmod(padded[place], 16)
+            expected[context, None][high] += 1
+            expected[context, high][low] += 1
+    rare = [np.frombuffer(row.counts, np.float32).tolist() for row in cramped.rare.collect()]
+    assert 0 < len(cramped.counts) <= 5 * 2**8 < len(expected)
+    assert sorted(cramped.counts.tolist() + rare) == sorted(expected.values())
+
+
+def test_the_size_of_the_broadcast_changes_no_score(spark, model, cramped):
+    texts = [prose("held out", 2_000), prose(1, 300, "west"), TRAINING[0][1], None]
+    docs = documents(spark, [*enumerate(texts), *[(None, texts[0])] * 2])
+    expected = [pytest.approx(row) for row in rows(score_documents(docs, model))]
+    assert rows(score_documents(docs, cramped)) == expected
+    assert np.array_equal(cramped.weights, model.weights)
+
+
 def test_a_model_of_no_rows_spends_eight_bits_on_a_byte(spark):
     empty = train_context_model(documents(spark, []), SMALL)
     assert rows(score_documents(documents(spark, [(1, "abc")]), empty)) == [(1, 32, 4, 8)]
