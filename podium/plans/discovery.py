@@ -19,7 +19,7 @@ from podium.functions.times import HOUR, MINUTE, SECOND, micros, period_index, u
 from podium.operators.columns import union_batches
 from podium.operators.eligibility import drop_denied
 from podium.operators.graph import connected_components
-from podium.operators.joins import SaltedRows
+from podium.operators.joins import SaltedRows, shuffle_partitions
 from podium.operators.ordered import with_running
 from podium.sources.scratch import pin, stage
 from podium.sources.tables import Tables
@@ -30,6 +30,8 @@ _ACTIONS_PER_STRETCH = 500
 # overlap that counts, a third of their joint minutes, 98% of pairs do.
 _HASH_SETS, _HASHES_PER_SET = 16, 5
 
+_MINUTES_PER_TILE = 8_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -108,8 +110,9 @@ def shared_scripts(stretches: DataFrame, limits: Thresholds) -> DataFrame:
 def lockstep_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
     """Candidates come from min-hashes of the active minutes, and are then compared exactly.
 
-    In a bucket, each player meets just two others, drawn anew for every bucket. A crowd that was
-    active in the same few minutes therefore costs no more than its size.
+    In a bucket, each player first meets two others, drawn anew for every bucket. That joins most of
+    a real group at no more cost than its size. Then all of a bucket's players who are still in
+    different groups meet, so the players and groups found are those of comparing every candidate.
     """
     minutes = actions.select("user_id", period_index("created_at", MINUTE).alias("minute"))
     timetables = minutes.groupBy("user_id").agg(F.collect_set("minute").alias("minutes"))
@@ -128,9 +131,9 @@ def lockstep_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
 
     compared = stage(pairs.distinct()).join(timetables, "user_id")
     compared = SaltedRows(compared, "partner").join(timetables.toDF("partner", "theirs"))
-    shared = F.size(F.array_intersect("minutes", "theirs"))
-    enough = F.greatest(F.lit(limits.lockstep_minutes), F.size("minutes") / 2, F.size("theirs") / 2)
-    links = pin(compared.where(shared >= enough).select("user_id", "partner", shared.alias("n")))
+    links = pin(_in_lockstep(compared, limits))
+    tiles = _tiles(members, _groups(links.drop("n")), timetables)
+    links = stage(links.union(_in_lockstep(_pairs_across_groups(tiles), limits).distinct()))
     ends = links.selectExpr("explode(array(user_id, partner)) AS user_id", "n")
     found = ends.groupBy("user_id").max("n").join(_groups(links.drop("n")), "user_id")
     return _findings(found, F.col("group_id"), "%s minutes shared with one player", "max(n)")
@@ -162,6 +165,49 @@ def sleepless_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
     return _findings(found, F.expr("'since ' || first_day"), "%s days without a rest", "days")
 
 
+def _in_lockstep(pairs: DataFrame, limits: Thresholds) -> DataFrame:
+    """The pairs whose ``minutes`` and ``theirs`` overlap enough, with the number ``n`` shared."""
+    shared = F.size(F.array_intersect("minutes", "theirs"))
+    enough = F.greatest(F.lit(limits.lockstep_minutes), F.size("minutes") / 2, F.size("theirs") / 2)
+    return pairs.where(shared >= enough).select("user_id", "partner", shared.alias("n"))
+
+
+def _tiles(members: DataFrame, groups: DataFrame, timetables: DataFrame) -> DataFrame:
+    """The ``players`` of each unsettled bucket, dealt into as many ``tiles`` as their minutes need.
+
+    A player without a link is a group of one. A tile of a single group names it as ``sole``.
+    """
+    players = timetables.join(groups, "user_id", "left")
+    players = stage(players.withColumn("group_id", F.coalesce("group_id", "user_id")))
+    loads = members.join(players.selectExpr("user_id", "group_id", "size(minutes) n"), "user_id")
+    # Among up to three players, every pair includes one of the two who were drawn.
+    unsettled = F.expr("count(*) > 3 AND min(group_id) != max(group_id) AS unsettled")
+    needed = F.expr(f"least(ceil(sum(n) / {_MINUTES_PER_TILE}), count(*)) AS tiles")
+    buckets = loads.groupBy("bucket").agg(unsettled, needed).where("unsettled")
+    seats = SaltedRows(members, "bucket").join(buckets).join(players, "user_id")
+    tiles = seats.groupBy("bucket", "tiles", F.pmod(F.xxhash64("user_id"), "tiles").alias("tile"))
+    seated = F.collect_list(F.struct("user_id", "group_id", "minutes")).alias("players")
+    sole = F.expr("if(min(group_id) = max(group_id), min(group_id), NULL) AS sole")
+    return stage(tiles.agg(seated, sole))
+
+
+def _pairs_across_groups(tiles: DataFrame) -> DataFrame:
+    """Every two players of a bucket who are in different groups, one pair of tiles at a time."""
+    others = tiles.selectExpr("bucket", "tile other", "sole other_sole", "players partners")
+    later = F.expr("explode(sequence(tile, tiles - 1)) AS other")
+    meetings = tiles.select("bucket", "tile", "sole", later)
+    meetings = meetings.join(others.drop("partners"), ["bucket", "other"])
+    meetings = meetings.where("(sole = other_sole) IS NOT TRUE").select("bucket", "tile", "other")
+    return (
+        meetings.repartition(shuffle_partitions(tiles), "bucket", "tile")
+        .join(tiles, ["bucket", "tile"])
+        .join(others, ["bucket", "other"])
+        .selectExpr("tile", "other", "partners", "inline(players)")
+        .selectExpr("*", "inline(partners) AS (partner, their_group, theirs)")
+        .where("group_id != their_group AND (tile != other OR user_id < partner)")
+    )
+
+
 def _stretches(actions: DataFrame, overlap: int) -> DataFrame:
     """Each player's ``times`` and ``names`` in arrays of bounded size that overlap the next one."""
     first = F.expr(f"greatest(step - 1 - {overlap}, 0) div {_ACTIONS_PER_STRETCH}")

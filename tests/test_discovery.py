@@ -4,9 +4,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 
-from podium.plans.discovery import unusual_play_discovery
+from podium.plans.discovery import Thresholds, lockstep_players, unusual_play_discovery
 from podium.plans.leaderboard_sql import DENIED_STEP
-from tests.support import CLAIM, DRAW, MID, UNLOCK, after, data_dir, event, rows, sql_result
+from tests.support import CLAIM, DRAW, MID, UNLOCK, after, data_dir, event, frame, rows, sql_result
 
 
 def test_planted_patterns_are_found_and_nothing_else(spark, write_tables, many_tasks):
@@ -68,6 +68,31 @@ def test_planted_patterns_are_found_and_nothing_else(spark, write_tables, many_t
     ]
 
 
+def test_a_crowd_of_thousands_hides_no_lockstep(spark, many_tasks):
+    chance = random.Random(3)
+    unused = iter(chance.sample(range(10**6), 10**5))
+
+    def fresh(size):
+        return [next(unused) for _ in range(size)]
+
+    # The announcements alone are one minute short of half of a fan's. Each leader shares one more
+    # minute with eight of the fans, and so meets them mostly in the buckets of the whole crowd.
+    announcements = fresh(13)
+    timetables = {f"fan{number}": announcements + fresh(15) for number in range(2_000)}
+    expected = set()
+    for number in range(10):
+        followers = [f"fan{8 * number + seat}" for seat in range(8)]
+        timetables[f"leader{number}"] = announcements + [timetables[fan][-1] for fan in followers]
+        expected |= {f"leader{number}", *followers}
+    active = [(user, minute) for user, minutes in timetables.items() for minute in minutes]
+    actions = frame(spark, "user_id string, minute bigint", active)
+    actions = actions.selectExpr("user_id", "timestamp_seconds(60 * minute) AS created_at")
+
+    users, groups, _ = zip(*rows(lockstep_players(actions, Thresholds())))
+    assert len(users) == len(expected) and set(users) == expected
+    assert len(set(groups)) == 1
+
+
 def exhaustive_findings(folder):
     """The acting players, and the timers, scripts and locksteps among those who are not denied."""
     logs = "FROM game_events UNION FROM practice_events"
