@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest, EventFormat
-from podium.functions import payload, plain_payload
+from podium.functions import payload
 from podium.functions.numbers import or_zero
 from podium.functions.reuse import reusable
 from podium.functions.times import utc_date, within
@@ -64,9 +64,9 @@ def with_metrics(
     sound, document = F.isnull("fault"), F.col("document")
     further = {name: F.when(sound, read(document)) for name, read in fields.items()}
     metrics = events
-    for step in (*_reading_steps(contest.events, bool(fields)), _metric_step(contest) | further):
+    for step in (*_reading_steps(contest.events), _metric_step(contest) | further):
         metrics = metrics.withColumns(step)
-    return metrics.drop("plain", "document", "unreadable", "drawn")
+    return metrics.drop("document", "unreadable", "drawn")
 
 
 def scored_events(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFrame:
@@ -95,29 +95,17 @@ def explode_items(metrics: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 @reusable
-def _reading_steps(layout: EventFormat, parse_all: bool) -> tuple[dict[str, Column], ...]:
-    name, text, plain, document = map(F.col, ("event_name", "payload", "plain", "document"))
+def _reading_steps(layout: EventFormat) -> tuple[dict[str, Column], ...]:
+    name, text, document = map(F.col, ("event_name", "payload", "document"))
     is_reward, is_draw = name.isin(*layout.reward_events), name == layout.draw_event
     paths = {"direct": layout.direct_amount_path, "nested": layout.nested_amount_path}
     items = layout.items_path, layout.rarity_field
-    shortcut = F.when(is_reward, plain_payload.integer_member(text, list(paths.values()))).when(
-        is_draw, plain_payload.array_member(text, *items)
-    )
-    if parse_all:
-        shortcut = F.when(is_reward | is_draw, "")
-    needs_parser = plain == ""
-
-    def either(parsed: Column, matched: Column) -> Column:
-        return F.when(needs_parser, parsed).otherwise(matched)
-
-    def amount(path: str) -> Column:
-        return either(payload.json_path_text(document, path), plain_payload.integer_at(plain, path))
-
-    drawn = either(payload.json_array_field(document, *items), plain_payload.array_integers(plain))
+    needs_parser = (is_reward | is_draw) & text.isNotNull()
+    amounts = {source: payload.json_path_text(document, path) for source, path in paths.items()}
     texts = {
         "unreadable": needs_parser & ~payload.is_readable(document),
-        **{source: F.when(is_reward, amount(path)) for source, path in paths.items()},
-        "drawn": F.when(is_draw, drawn),
+        **{source: F.when(is_reward, amount) for source, amount in amounts.items()},
+        "drawn": F.when(is_draw & needs_parser, payload.json_array_field(document, *items)),
     }
     numbers = {
         "direct": payload.amount_or_zero(F.col("direct")),
@@ -130,7 +118,6 @@ def _reading_steps(layout: EventFormat, parse_all: bool) -> tuple[dict[str, Colu
         .when(payload.cast_lost_values(F.col("drawn"), F.col("rarities")), "bad_rarity")
     )
     return (
-        {"plain": shortcut},
         {"document": F.when(needs_parser, payload.parse_payload(text))},
         texts,
         numbers,

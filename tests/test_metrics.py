@@ -188,7 +188,13 @@ def test_generated_payloads_agree_with_plain_python(spark, documents):
     assert outcomes(spark, DRAW, list(draws), "items", "legendaries") == draws
 
 
-def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
+def test_no_pattern_reads_a_payload_ahead_of_the_parser(spark):
+    events = frame(spark, "game_events", [event("a", CLAIM, direct(5))])
+    plan = with_metrics(events)._jdf.queryExecution().analyzed().toString()
+    assert "try_parse_json(" in plan and "regexp_extract(" not in plan
+
+
+def test_a_leading_space_changes_no_outcome(spark):
     plain = [
         '{"input":{"id":7,"cost":{"purpleStones":{"amount":5}}},'
         '"output":{"purpleStones":{"amount":-10}}}',
@@ -204,9 +210,8 @@ def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
     }
     payloads, columns = sorted(one_edit_away), ("direct", "nested", "rarities")
     for name in (CLAIM, DRAW):
-        # A leading space changes no meaning, but sends the payload to the parser.
-        quick, parsed = (
+        compact, spaced = (
             outcomes(spark, name, [lead + text for text in payloads], *columns)
             for lead in ("", " ")
         )
-        assert list(quick.values()) == list(parsed.values())
+        assert list(compact.values()) == list(spaced.values())
