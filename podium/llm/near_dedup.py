@@ -1,10 +1,14 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
-A text is a bag of word shingles. A shingle that it has tf times, and that df of the N distinct
-texts have, weighs ``tf * (1 + ln((1 + N) / (1 + df)))``, so boilerplate counts for little. Texts
-whose signatures agree in a whole band share a bucket. Two texts of a bucket are linked if their
-weighted Jaccard similarity, computed from the weights themselves, reaches the threshold. A class is
-a connected set of links.
+A text is a bag of word shingles. A shingle that df of the N distinct texts have has the rarity
+``idf = 1 + ln((1 + N) / (1 + df))``. In a text that has it tf times it weighs
+``tf * min(1, idf / usual)``, where ``usual`` is the mean rarity of the text's commonest shingles,
+as large a share of them as the threshold. Boilerplate therefore counts for little beside a text's
+own words, but an edit never outweighs the text, however many copies have made that text common.
+
+Texts whose signatures agree in a whole band share a bucket. Two texts of a bucket are linked if
+their weighted Jaccard similarity, computed from the weights themselves, reaches the threshold. A
+class is a connected set of links.
 
 No bucket is capped, and none is expanded into all its pairs. Every member is first compared with
 one leader, which settles a bucket of true copies at a linear cost. Only buckets that then still
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.arrays import offsets_of, ranges, sums_between
+from podium.llm.arrays import offsets_of, owners_of, ranges, sums_between
 from podium.llm.frequencies import SHARD_BYTES, Lookup, distinct_texts, map_with_frequencies
 from podium.llm.tasks import Batches, Output, binary_array, flat_bytes, list_array, map_batches
 from podium.llm.text import document_key, keyed_rows
@@ -106,7 +110,7 @@ def _weigh_and_sign(
 ) -> dict:
     hashes, offsets, counts = shingles(texts["text"], similarity.shingle_words)
     spread = frequency(hashes)
-    weights = (counts * (1 + np.log((1 + corpus_size) / (1.0 + spread)))).astype(np.float32)
+    weights = _weights(counts, spread, offsets, corpus_size, similarity.threshold)
     totals, common = sums_between(weights, offsets), sums_between(weights * (spread > 1), offsets)
     # Even a partner with all of a text's common shingles, and no others, may be too far from it.
     possible = similarity.reached(common, totals, common)
@@ -127,6 +131,20 @@ def _weigh_and_sign(
     }
 
 
+def _weights(
+    counts: np.ndarray, spread: np.ndarray, offsets: np.ndarray, corpus_size: int, share: float
+) -> np.ndarray:
+    """TF-IDF, with each rarity taken relative to the commonest ``share`` of its text, up to 1."""
+    rarity = 1 + np.log((1 + corpus_size) / (1.0 + spread))
+    lengths = sums_between(counts, offsets, np.int64)
+    ranked, bounds = rarity.repeat(counts), offsets_of(lengths)
+    for start, end in zip(bounds, bounds[1:]):
+        ranked[start:end].sort()
+    taken = np.maximum(share * lengths, 1).astype(np.int64)
+    usual = sums_between(ranked[ranges(bounds[:-1], taken)], offsets_of(taken)) / taken
+    return (counts * np.minimum(rarity / usual[owners_of(offsets)], 1)).astype(np.float32)
+
+
 def _link(vectors: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """``text_id`` and ``label`` for every text that has a link."""
     members = vectors.selectExpr(

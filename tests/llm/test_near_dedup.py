@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from itertools import combinations
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -23,10 +24,17 @@ def brute_force_classes(texts):
     bags = {text or "": bag(text or "") for text in texts}
     spread = Counter(shingle for counts in bags.values() for shingle in counts)
     rarity = {shingle: 1 + math.log((1 + len(bags)) / (1 + n)) for shingle, n in spread.items()}
-    totals = {text: sum(n * rarity[s] for s, n in counts.items()) for text, counts in bags.items()}
+
+    def weigh(counts):
+        ranked = sorted(rarity[s] for s in counts.elements())
+        usual = fmean(ranked[: max(int(0.8 * len(ranked)), 1)])
+        return {s: n * min(rarity[s] / usual, 1) for s, n in counts.items()}
+
+    weights = {text: weigh(counts) for text, counts in bags.items()}
+    totals = {text: sum(own.values()) for text, own in weights.items()}
     classes = {text: {text} for text in bags}
     for a, b in combinations(bags, 2):
-        overlap = sum(min(bags[a][s], bags[b][s]) * rarity[s] for s in bags[a].keys() & bags[b])
+        overlap = sum(min(weights[a][s], weights[b][s]) for s in bags[a].keys() & bags[b])
         if overlap / (totals[a] + totals[b] - overlap) >= 0.8:
             classes.update(dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b]))
     members = [[n for n, t in enumerate(texts) if (t or "") in classes[own or ""]] for own in texts]
@@ -53,11 +61,25 @@ def test_classes_equal_brute_force_however_the_work_is_cut(spark, sizes):
     texts += [f"{prose(n, 30)} {footer}" for n in range(30)] + [prose("copied", 50)] * 100
     # Variants around the threshold, without their original: most links avoid a bucket's leader.
     texts += [edited(template, *random.sample(range(5, 200, 8), 3)) for _ in range(120)]
+    sparse = prose("sparse", 140)
+    texts += [edited(sparse, *random.sample(range(5, 140, 5), 3)) for _ in range(120)]
     random.shuffle(texts)
     found = near_duplicate_classes(documents(spark, list(enumerate(texts))), Similarity(**sizes))
     assert rows(found.drop("digest")) == brute_force_classes(texts)
 
 
+def test_a_near_copy_is_found_however_large_its_group(spark):
+    random, texts, expected = Random(2), [], []
+    for size in (2, 20, 400):
+        original, first = prose(f"group {size}", 200), len(texts)
+        places = (random.sample(range(5, 195, 5), 3) for _ in range(size - 1))
+        texts += [original, *(edited(original, *some, mark=n) for n, some in enumerate(places))]
+        texts.append(edited(original, *range(10, 200, 25), mark="far"))
+        expected += [first] * size + [first + size]
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert rows(found.select("doc_id", "class_id")) == list(enumerate(expected))
+
+
 def test_one_row_of_each_class_stays_as_it_was(spark):
     first, second = prose(1, 300), prose(2, 300)
     kept = [(4, first, "north", None), (4, prose(3, 20)), (None, second), (7, None)]
