@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.contest import Contest
-from podium.functions.numbers import floor_div
+from podium.functions.numbers import floor_div, or_zero
 from podium.functions.times import MINUTE, period_index
 from podium.operators.graph import wallet_edges
 from podium.operators.metrics import attributable, counted_events
@@ -48,7 +48,7 @@ def pace(events: DataFrame, until: datetime | None = None, **tallies: Column) ->
         F.max("last_at").alias("last_at"),
         *(F.sum(name).alias(name) for name in tallies),
     )
-    return players.withColumn("quick_share", 1 - F.col("minutes") / F.col("events"))
+    return players.withColumn("quick_share", or_zero(1 - F.try_divide("minutes", "events")))
 
 
 def wallet_sharing(wallet_links: DataFrame) -> DataFrame:

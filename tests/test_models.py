@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from podium.models import predictions
+from podium.models.features import pace
 from podium.models.segments import MEASURES, player_segments
-from tests.support import claim, data_dir, rows
+from tests.support import MID, after, claim, data_dir, frame, rows
 
 
 def area_under_roc(labels, scores):
@@ -86,3 +87,10 @@ def test_forecasts_from_one_or_no_train_player(spark, write_tables):
 def test_segments_of_players_who_are_all_alike(spark, write_tables, players):
     folder = write_tables(game_events=[claim(str(user), 5) for user in range(players)])
     assert rows(player_segments(spark, folder).select("segment")) == [(0,)] * players
+
+
+def test_a_player_who_only_acts_after_the_cutoff_has_no_pace(spark):
+    log = frame(spark, "game_events", [claim("old", 1, at=after(days=-1))] * 2 + [claim("new", 1)])
+    paces = pace(log, until=MID, later=log.created_at >= MID)
+    found = rows(paces.select("user_id", "events", "quick_share", "later"))
+    assert found == [("new", 0, 0, 1), ("old", 2, 0.5, 0)]
