@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +18,17 @@ from podium.functions.times import HOUR, MINUTE, SECOND, micros, period_index, u
 from podium.operators.columns import union_batches
 from podium.operators.eligibility import drop_denied
 from podium.operators.graph import connected_components
-from podium.operators.joins import SaltedRows, shuffle_partitions
+from podium.operators.joins import SaltedRows, broadcast_if_small
 from podium.operators.ordered import with_running
+from podium.operators.overlaps import half_overlaps
 from podium.sources.scratch import pin, stage
 from podium.sources.tables import Tables
 
 _ACTIONS_PER_STRETCH = 500
 
-# Players who agree in three min-hashes of one set become candidates for lockstep. At the least
-# overlap that counts, a third of their joint minutes, 98% of pairs do.
-_HASH_SETS, _HASHES_PER_SET = 16, 5
-
-_MINUTES_PER_TILE = 8_000
+# A history of about this many actions or more is put in order by several tasks. One action in
+# every hundred is enough to tell, and the choice does not affect the result.
+_LONG_HISTORY, _ACTIONS_PER_PROBE = 20_000, 100
 
 
 @dataclass(frozen=True)
@@ -61,8 +59,15 @@ def unusual_play_discovery(
     Denied players count as partners, but are not listed.
     """
     tables = Tables(spark, data_dir)
-    actions = numbered_actions(tables.events.unionByName(tables.practice_events))
-    stretches = pin(_stretches(actions, max(limits.timer_gaps, limits.script_actions - 1)))
+    overlap = max(limits.timer_gaps, limits.script_actions - 1)
+    fewest = min(
+        limits.timer_gaps + 1, limits.script_actions, limits.lockstep_minutes, limits.hours_in_a_day
+    )
+    events = tables.events.unionByName(tables.practice_events)
+    stretches = stage(action_stretches(events, overlap, fewest))
+    own_times = f"explode(slice(times, 1, {_ACTIONS_PER_STRETCH})) AS at"
+    actions = stretches.selectExpr("user_id", own_times)
+    actions = actions.select("user_id", F.timestamp_micros("at").alias("created_at"))
     by_pattern = {
         "timer": timers(stretches, limits),
         "shared_script": shared_scripts(stretches, limits),
@@ -75,6 +80,36 @@ def unusual_play_discovery(
     return unknown.select("pattern", "user_id", "group_id", "evidence")
 
 
+def action_stretches(
+    events: DataFrame, overlap: int, fewest: int, long_history: int = _LONG_HISTORY
+) -> DataFrame:
+    """The distinct actions, in order, of every player who has ``fewest`` or more.
+
+    ``times`` and ``names`` are arrays of bounded size that overlap the player's next ones. An
+    ordinary history is gathered in a single shuffle, and a long one is numbered across tasks.
+    """
+    events = events.select("user_id", "created_at", "event_id", "event_name").dropna()
+    probes = events.where(F.pmod(F.xxhash64("*"), F.lit(_ACTIONS_PER_PROBE)) == 0).distinct()
+    sizes = probes.groupBy("user_id").count()
+    busy = stage(sizes.where(F.col("count") * _ACTIONS_PER_PROBE >= long_history).drop("count"))
+    busy = broadcast_if_small(busy, busy.count())
+
+    action = F.expr("struct(unix_micros(created_at) AS at, event_id, event_name)")
+    starts = f"explode(sequence(1, size(times), {_ACTIONS_PER_STRETCH})) AS start"
+    length = _ACTIONS_PER_STRETCH + overlap
+    ordinary = (
+        events.join(busy, "user_id", "left_anti")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(action)).alias("own"))
+        .where(F.size("own") >= fewest)
+        .selectExpr("user_id", "own.at times", "transform(own.event_name, n -> xxhash64(n)) names")
+        .selectExpr("*", starts)
+        .select("user_id", *(F.slice(c, "start", length).alias(c) for c in ("times", "names")))
+    )
+    numbered = numbered_actions(events.join(busy, "user_id", "left_semi"))
+    return ordinary.unionByName(_stretches(numbered, overlap))
+
+
 def numbered_actions(events: DataFrame) -> DataFrame:
     """Each event with a player, a time and a name, once, with its ``step`` among the player's."""
     order = ["created_at", "event_id", "event_name"]
@@ -108,34 +143,15 @@ def shared_scripts(stretches: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def lockstep_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
-    """Candidates come from min-hashes of the active minutes, and are then compared exactly.
-
-    In a bucket, each player first meets two others, drawn anew for every bucket. That joins most of
-    a real group at no more cost than its size. Then all of a bucket's players who are still in
-    different groups meet, so the players and groups found are those of comparing every candidate.
-    """
+    """Players who are connected by enough shared minutes form a group, named after one of them."""
     minutes = actions.select("user_id", period_index("created_at", MINUTE).alias("minute"))
-    timetables = minutes.groupBy("user_id").agg(F.collect_set("minute").alias("minutes"))
+    in_order = F.sort_array(F.collect_set("minute")).alias("minutes")
+    timetables = minutes.groupBy("user_id").agg(in_order)
     timetables = stage(timetables.where(F.size("minutes") >= limits.lockstep_minutes))
 
-    sets = timetables.selectExpr("user_id", "explode(minutes) AS minute")
-    sets = sets.selectExpr("*", f"explode(sequence(1, {_HASH_SETS})) AS seed")
-    least = (F.expr(f"min(xxhash64(seed, {n}, minute)) AS h{n}") for n in range(_HASHES_PER_SET))
-    triples = combinations((f"h{n}" for n in range(_HASHES_PER_SET)), 3)
-    bucket = F.explode(F.array(*(F.xxhash64(*triple) for triple in triples))).alias("bucket")
-    members = stage(sets.groupBy("user_id", "seed").agg(*least).select("user_id", bucket))
-    lot = F.struct(F.xxhash64("bucket", "user_id"), "user_id")
-    drawn = members.groupBy("bucket").agg(F.array(F.min(lot), F.max(lot))["user_id"].alias("two"))
-    offers = SaltedRows(members, "bucket").join(drawn.where("two[0] != two[1]"))
-    pairs = offers.selectExpr("user_id", "explode(two) AS partner").where("user_id != partner")
-
-    compared = stage(pairs.distinct()).join(timetables, "user_id")
-    compared = SaltedRows(compared, "partner").join(timetables.toDF("partner", "theirs"))
-    links = pin(_in_lockstep(compared, limits))
-    tiles = _tiles(members, _groups(links.drop("n")), timetables)
-    links = stage(links.union(_in_lockstep(_pairs_across_groups(tiles), limits).distinct()))
-    ends = links.selectExpr("explode(array(user_id, partner)) AS user_id", "n")
-    found = ends.groupBy("user_id").max("n").join(_groups(links.drop("n")), "user_id")
+    links = stage(half_overlaps(timetables, limits.lockstep_minutes))
+    groups = _groups(links.drop("n").where("user_id != partner").distinct())
+    found = links.groupBy("user_id").max("n").join(groups, "user_id")
     return _findings(found, F.col("group_id"), "%s minutes shared with one player", "max(n)")
 
 
@@ -165,49 +181,6 @@ def sleepless_players(actions: DataFrame, limits: Thresholds) -> DataFrame:
     return _findings(found, F.expr("'since ' || first_day"), "%s days without a rest", "days")
 
 
-def _in_lockstep(pairs: DataFrame, limits: Thresholds) -> DataFrame:
-    """The pairs whose ``minutes`` and ``theirs`` overlap enough, with the number ``n`` shared."""
-    shared = F.size(F.array_intersect("minutes", "theirs"))
-    enough = F.greatest(F.lit(limits.lockstep_minutes), F.size("minutes") / 2, F.size("theirs") / 2)
-    return pairs.where(shared >= enough).select("user_id", "partner", shared.alias("n"))
-
-
-def _tiles(members: DataFrame, groups: DataFrame, timetables: DataFrame) -> DataFrame:
-    """The ``players`` of each unsettled bucket, dealt into as many ``tiles`` as their minutes need.
-
-    A player without a link is a group of one. A tile of a single group names it as ``sole``.
-    """
-    players = timetables.join(groups, "user_id", "left")
-    players = stage(players.withColumn("group_id", F.coalesce("group_id", "user_id")))
-    loads = members.join(players.selectExpr("user_id", "group_id", "size(minutes) n"), "user_id")
-    # Among up to three players, every pair includes one of the two who were drawn.
-    unsettled = F.expr("count(*) > 3 AND min(group_id) != max(group_id) AS unsettled")
-    needed = F.expr(f"least(ceil(sum(n) / {_MINUTES_PER_TILE}), count(*)) AS tiles")
-    buckets = loads.groupBy("bucket").agg(unsettled, needed).where("unsettled")
-    seats = SaltedRows(members, "bucket").join(buckets).join(players, "user_id")
-    tiles = seats.groupBy("bucket", "tiles", F.pmod(F.xxhash64("user_id"), "tiles").alias("tile"))
-    seated = F.collect_list(F.struct("user_id", "group_id", "minutes")).alias("players")
-    sole = F.expr("if(min(group_id) = max(group_id), min(group_id), NULL) AS sole")
-    return stage(tiles.agg(seated, sole))
-
-
-def _pairs_across_groups(tiles: DataFrame) -> DataFrame:
-    """Every two players of a bucket who are in different groups, one pair of tiles at a time."""
-    others = tiles.selectExpr("bucket", "tile other", "sole other_sole", "players partners")
-    later = F.expr("explode(sequence(tile, tiles - 1)) AS other")
-    meetings = tiles.select("bucket", "tile", "sole", later)
-    meetings = meetings.join(others.drop("partners"), ["bucket", "other"])
-    meetings = meetings.where("(sole = other_sole) IS NOT TRUE").select("bucket", "tile", "other")
-    return (
-        meetings.repartition(shuffle_partitions(tiles), "bucket", "tile")
-        .join(tiles, ["bucket", "tile"])
-        .join(others, ["bucket", "other"])
-        .selectExpr("tile", "other", "partners", "inline(players)")
-        .selectExpr("*", "inline(partners) AS (partner, their_group, theirs)")
-        .where("group_id != their_group AND (tile != other OR user_id < partner)")
-    )
-
-
 def _stretches(actions: DataFrame, overlap: int) -> DataFrame:
     """Each player's ``times`` and ``names`` in arrays of bounded size that overlap the next one."""
     first = F.expr(f"greatest(step - 1 - {overlap}, 0) div {_ACTIONS_PER_STRETCH}")

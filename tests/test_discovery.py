@@ -4,7 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 
-from podium.plans.discovery import Thresholds, lockstep_players, unusual_play_discovery
+import pytest
+
+from podium.operators.overlaps import MINUTES_PER_TILE, half_overlaps
+from podium.plans.discovery import (
+    Thresholds,
+    action_stretches,
+    lockstep_players,
+    unusual_play_discovery,
+)
 from podium.plans.leaderboard_sql import DENIED_STEP
 from tests.support import CLAIM, DRAW, MID, UNLOCK, after, data_dir, event, frame, rows, sql_result
 
@@ -93,6 +101,44 @@ def test_a_crowd_of_thousands_hides_no_lockstep(spark, many_tasks):
     assert len(set(groups)) == 1
 
 
+def connected(pairs):
+    groups = {}
+    for a, b in pairs:
+        joined = frozenset({a, b, *groups.get(a, ()), *groups.get(b, ())})
+        groups.update(dict.fromkeys(joined, joined))
+    return set(groups.values())
+
+
+@pytest.mark.parametrize("tile_minutes", [MINUTES_PER_TILE, 1_500])
+def test_overlaps_equal_those_of_comparing_every_pair(spark, tile_minutes):
+    chance, timetables = random.Random(4), {}
+    for number in range(150):
+        size = chance.choice([12, 13, 24, 25, 40, 63, 64, 100, 127, 255, 256, 400])
+        start = chance.randrange(-3_000, 3_000)
+        pool = chance.sample(range(start, start + chance.choice([2, 20]) * size), 2 * size)
+        shared = max(12, -(-size // 2)) - chance.randrange(2)
+        timetables[f"a{number}"] = set(pool[:size])
+        timetables[f"b{number}"] = set(pool[size - shared :][: chance.randint(shared, size)])
+    pairs, most = [], Counter()
+    for (a, ours), (b, theirs) in combinations(timetables.items(), 2):
+        if 2 * len(ours & theirs) >= max(24, len(ours), len(theirs)):
+            pairs.append((a, b))
+            most |= Counter(dict.fromkeys((a, b), len(ours & theirs)))
+
+    listed = [(user, sorted(minutes)) for user, minutes in timetables.items()]
+    table = frame(spark, "user_id string, minutes array<bigint>", listed)
+    found = rows(half_overlaps(table, 12, tile_minutes).select("user_id", "n", "partner"))
+    assert {user: n for user, n, _ in found} == most and 100 < len(most) < 250
+    assert connected((user, partner) for user, _, partner in found) == connected(pairs)
+
+
+def test_long_and_ordinary_histories_give_the_same_stretches(spark, many_tasks):
+    log = [event("busy", f"Name{n % 7}", None, at=after(seconds=n // 2)) for n in range(1_010)]
+    events = frame(spark, "game_events", [*log, *log[:30], event("busy", None, None)])
+    apart, whole = (rows(action_stretches(events, 19, 11, long)) for long in (1, 10**6))
+    assert apart == whole and [len(times) for _, times, _ in whole] == [519, 510, 10]
+
+
 def exhaustive_findings(folder):
     """The acting players, and the timers, scripts and locksteps among those who are not denied."""
     logs = "FROM game_events UNION FROM practice_events"
