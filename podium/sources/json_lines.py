@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.sources.store import FileFormat
 from podium.sources.tables import SCHEMAS
 
-# Spark's default time format stops at milliseconds.
 JSON_LINES = FileFormat(
-    "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    "json",
+    {
+        # Spark's default time format stops at milliseconds.
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+        # A compressed file is read by a single task, so none may be large.
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": "250000",
+    },
 )
 
 

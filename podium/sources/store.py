@@ -30,6 +30,7 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+ZSTD_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from podium.functions.numbers import or_zero
 from podium.functions.times import utc_date
 from podium.operators.metrics import with_metrics
 from podium.sources.json_lines import JSON_LINES, stream_event_files
-from podium.sources.scratch import pin, work_folder
+from podium.sources.scratch import work_folder, workspace
 from podium.sources.store import StoredTable
 from podium.sources.tables import Tables
 from podium.streaming.job import StreamJob
@@ -37,18 +37,19 @@ class EventIngest(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        judged = pin(rows)
-        usable = judged.where("status = 'ok'").drop("status", "bad_line")
-        # Rebalancing gathers each date into few files, and splits a date that is too large.
-        by_date = usable.hint("rebalance", "event_date")
-        self._table("events", partition_by="event_date").append(by_date, batch)
-        self._table("quarantine").append(judged.where("status != 'ok'"), batch)
+        with workspace(rows.sparkSession, "ingest-batch") as work:
+            judged = work.stage(rows)
+            usable = judged.where("status = 'ok'").drop("status", "bad_line")
+            # Rebalancing gathers each date into few files, and splits a date that is too large.
+            by_date = usable.hint("rebalance", "event_date")
+            self._event_table("events", "event_date").append(by_date, batch)
+            self._event_table("quarantine").append(judged.where("status != 'ok'"), batch)
 
     def result(self) -> DataFrame:
-        return self._table("events").read()
+        return self._event_table("events", "event_date").read()
 
     def quarantine(self) -> DataFrame:
-        return self._table("quarantine").read()
+        return self._event_table("quarantine").read()
 
 
 def event_log_ingest(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.functions.payload import allow_repeated_keys
-from podium.sources.store import KeyedTable, StoredTable
+from podium.sources.store import ZSTD_PARQUET, KeyedTable, StoredTable
 from podium.sources.tables import SCHEMAS
 
 # State of one row per player does not fit the heap. A session's own choice takes precedence.
@@ -78,6 +78,10 @@ class StreamJob(ABC):
     def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return self._open(StoredTable, name, partition_by=partition_by)
 
+    def _event_table(self, name: str, partition_by: str | None = None) -> StoredTable:
+        """A table of whole events, whose payloads repay a stronger compression."""
+        return self._open(StoredTable, name, file_format=ZSTD_PARQUET, partition_by=partition_by)
+
     def _keyed_table(self, name: str, *keys: str) -> KeyedTable:
         return self._open(KeyedTable, name, keys=keys)
 
