@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
@@ -28,17 +28,20 @@ class DedupStream(StreamJob):
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        log = self._table("clean_log", partition_by="received_on")
-        dated = rows.withColumn("received_on", utc_date("received_at"))
-        fresh = dated.dropDuplicates(["event_id"])
-        extents = dated.groupBy("received_on").agg(F.min("event_id"), F.max("event_id"))
+        log, key = self._event_table("clean_log", "received_on"), ("received_on", "event_id")
+        copies = rows.withColumns({"received_on": utc_date("received_at"), "new": F.lit(True)})
+        extents = copies.groupBy("received_on").agg(F.min("event_id"), F.max("event_id"))
         if log.exists() and (days := extents.collect()):
             seen = [log.read([day]).where(F.col("event_id").between(*ids)) for day, *ids in days]
-            fresh = fresh.join(union_batches(seen), "event_id", "left_anti")
-        log.append(fresh.hint("rebalance", "received_on"), batch)
+            stored = union_batches(seen).select(*key, F.lit(False).alias("new"))
+            copies = copies.unionByName(stored, allowMissingColumns=True)
+        # One shuffle brings the copies of an event together and gathers each day into few files.
+        is_first = F.lag("new").over(Window.partitionBy(*key).orderBy("new")).isNull()
+        marked = copies.repartitionByRange(*key).withColumn("is_first", is_first)
+        log.append(marked.where("new AND is_first").drop("new", "is_first"), batch)
 
     def result(self) -> DataFrame:
-        return self._table("clean_log").read().drop("received_on")
+        return self._event_table("clean_log", "received_on").read().drop("received_on")
 
 
 class RoutingStream(StreamJob):

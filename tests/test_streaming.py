@@ -124,6 +124,20 @@ def test_a_copy_in_a_later_batch_is_dropped_and_a_retry_is_not(spark, deliver, o
     assert rows(deliver(job, True, game_events=[blank, retry, first])) == [first, blank, retry]
 
 
+def test_a_batch_is_shuffled_once_on_its_way_to_the_clean_log(spark, out, monkeypatch, capsys):
+    job, append, log = DedupStream(spark, out), StoredTable.append, [claim("a", 1), claim("b", 2)]
+
+    def explain_and_append(table, fresh, batch):
+        fresh.explain()
+        append(table, fresh, batch)
+
+    job.apply(frame(spark, "game_events", log[:1]), 0)
+    monkeypatch.setattr(StoredTable, "append", explain_and_append)
+    job.apply(frame(spark, "game_events", log * 2), 1)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows(job.result()) == log
+
+
 def test_an_old_copy_opens_only_its_own_day(spark, deliver, out, tmp_path):
     job, log = DedupStream(spark, out), [claim("a", 1, at=after(days=day)) for day in range(6)]
     deliver(job, game_events=log[:5])
