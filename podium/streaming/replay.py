@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import using_settings
 from podium.sources.files import Folder
 from podium.sources.scratch import work_folder
 from podium.sources.tables import Tables
@@ -20,6 +21,8 @@ ARRIVAL_ORDER = {
 # Each batch is saved as a file per core, so that all can read it, unless that makes them tiny.
 _FEWEST_ROWS_PER_FILE = 25_000
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def replay(job: StreamJob, tables: Tables, *names: str, batches: int = 3) -> DataFrame:
     """Deliver the named tables to a new job, unchanged and in batches of about equal size.
@@ -53,4 +56,7 @@ def _write_batches(df: DataFrame, order: str, batches: int, path: str) -> None:
     batch = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
     files = batches * df.sparkSession.sparkContext.defaultParallelism
     writer = df.withColumn("batch", batch).write.partitionBy("batch")
-    writer.option("maxRecordsPerFile", max(size // files, _FEWEST_ROWS_PER_FILE)).parquet(path)
+    writer = writer.option("maxRecordsPerFile", max(size // files, _FEWEST_ROWS_PER_FILE))
+    # With a file open for each batch, rows stream through. Otherwise a task sorts all that it read.
+    with using_settings(df.sparkSession, {_OPEN_FILES: str(batches + 1)}):
+        writer.parquet(path, compression="zstd")
