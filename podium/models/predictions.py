@@ -29,14 +29,16 @@ def deny_risk_model(
     data_dir: str,
     output_dir: str | None = None,
     contest: Contest = MAIN_CONTEST,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Each scored player's ``risk`` of belonging on the deny list, for review before payout.
 
     It is learnt from how denied players differ in pace, luck, account age and shared wallets.
+    ``metrics`` are the log's `counted_metrics`, if they are at hand.
     """
     tables = Tables(spark, data_dir)
     players = (
-        contest_play(tables.events, contest)
+        contest_play(metrics or tables.events, contest)
         .join(pace(tables.events), "user_id")
         .join(tables.accounts, "user_id", "left")
         .join(wallet_sharing(tables.wallet_links), "user_id", "left")

@@ -59,7 +59,11 @@ def with_metrics(
 
     Each of ``fields`` adds a column of its name, which it takes from the same parsed document and
     which is null for a faulty event. Payloads under unscored names are never looked at.
+
+    Events that come from `counted_metrics` have been read already, and are returned as they are.
     """
+    if "payload" not in events.columns and {"counted", *fields} <= {*events.columns}:
+        return events
     payload.allow_repeated_keys(events.sparkSession)
     sound, document = F.isnull("fault"), F.col("document")
     further = {name: F.when(sound, read(document)) for name, read in fields.items()}
@@ -84,6 +88,19 @@ def counted_events(events: DataFrame, contest: Contest = MAIN_CONTEST) -> DataFr
     return contest_events(events, contest).where("counted")
 
 
+def counted_metrics(
+    events: DataFrame, contest: Contest = MAIN_CONTEST, **fields: Callable[[Column], Column]
+) -> DataFrame:
+    """Counted events of any time, with their totals and ``fields`` in place of the payload.
+
+    Once stored, they can stand in for the log in several steps of the same contest.
+    """
+    scored = filter_event_names(events, contest.events.scored_events)
+    counted = with_metrics(scored, contest, **fields).where("counted")
+    worth = ("purple", "items", "legendaries", "counted", *fields)
+    return counted.select("event_id", "user_id", "created_at", "event_name", *worth)
+
+
 def explode_items(metrics: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per drawn item: the event's ``columns``, ``item_no`` from 1 and ``rarity``."""
     return (

@@ -34,10 +34,15 @@ def lucky_draw_outliers(
     contest: Contest = MAIN_CONTEST,
     min_items: int = 20,
     min_z: float = 4.0,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
-    """Players who drew far more legendaries than the rate of all players explains."""
+    """Players who drew far more legendaries than the rate of all players explains.
+
+    ``metrics`` are the log's `counted_metrics`, if they are at hand.
+    """
     tables = Tables(spark, data_dir)
-    draws = counted_events(filter_event_names(tables.events, [contest.events.draw_event]), contest)
+    draws = filter_event_names(metrics or tables.events, [contest.events.draw_event])
+    draws = counted_events(draws, contest)
     sums = [F.sum(name).alias(name) for name in ("items", "legendaries")]
     once_each = draws.select("event_id", "user_id", "items", "legendaries").distinct()
     players = pin(once_each.groupBy("user_id").agg(*sums))
@@ -74,10 +79,18 @@ def bursts_in(
 
 
 def reward_amount_outliers(
-    spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST, factor: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    contest: Contest = MAIN_CONTEST,
+    factor: int = 10,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
-    """Rewards of more than ``factor`` times what their challenge usually pays (the median)."""
-    events = filter_event_names(Tables(spark, data_dir).events, contest.events.reward_events)
+    """Rewards of more than ``factor`` times what their challenge usually pays (the median).
+
+    ``metrics`` are the log's `counted_metrics` with each ``challenge``, if they are at hand.
+    """
+    log = metrics or Tables(spark, data_dir).events
+    events = filter_event_names(log, contest.events.reward_events)
     challenge = partial(json_path_text, path=contest.events.challenge_path)
     paid = with_metrics(events, contest, challenge=challenge).where("counted AND purple > 0")
     columns = ("event_id", "user_id", "try_cast(challenge AS bigint) AS challenge_id", "purple")

@@ -27,9 +27,11 @@ from podium.sources.tables import Tables
 PAYOUT_COLUMNS = ("rank", *BOARD_COLUMNS, "tokens", "usd")
 
 
-def contenders(tables: Tables, contest: Contest = MAIN_CONTEST) -> DataFrame:
+def contenders(
+    tables: Tables, contest: Contest = MAIN_CONTEST, metrics: DataFrame | None = None
+) -> DataFrame:
     """Every scored player who is eligible and not denied, with metrics and display name."""
-    scores = score_events(tables.events, contest)
+    scores = score_events(metrics or tables.events, contest)
     return kept_players(scores, tables.accounts, tables.deny_list, contest)
 
 
@@ -48,11 +50,17 @@ def payout_table(
 
 
 def contest_payouts(
-    spark: SparkSession, data_dir: str, contest: Contest = MAIN_CONTEST
+    spark: SparkSession,
+    data_dir: str,
+    contest: Contest = MAIN_CONTEST,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
-    """The final rank and prize of every player on the board, straight from the event log."""
+    """The final rank and prize of every player on the board, straight from the event log.
+
+    ``metrics`` are the log's `counted_metrics`, if they are at hand.
+    """
     tables = Tables(spark, data_dir)
-    payouts = payout_table(contenders(tables, contest), tables.prize_lines, contest)
+    payouts = payout_table(contenders(tables, contest, metrics), tables.prize_lines, contest)
     return payouts.select(*PAYOUT_COLUMNS)
 
 

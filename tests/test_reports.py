@@ -5,11 +5,13 @@ import math
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from podium.contest import MAIN_CONTEST, utc
 from podium.functions.times import DAY, HOUR
+from podium.operators import metrics
 from podium.plans import abuse, engagement, events, quality, rings, sites, standings, what_if
 from podium.plans.publishing import leaderboard_restart
 from podium.plans.review import winner_review_queue
@@ -148,6 +150,20 @@ def test_the_winner_with_more_signals_is_reviewed_first(spark, write_tables):
     assert all(0 <= risk <= 1 for risk in queue["risk"].to_pylist())
 
 
+def test_the_review_queue_reads_the_payloads_of_the_log_once(spark, write_tables, monkeypatch):
+    def reward(user, amount, at):
+        body = {"input": {"challengeId": 7}, **json.loads(direct(amount))}
+        return event(user, CLAIM, json.dumps(body), at=at)
+
+    earlier = [reward(user, amount, START - DAY) for user, amount in zip("xyc", (1, 1, 50))]
+    folder = write_tables(**{**RACE, "game_events": RACE["game_events"] + earlier})
+    monkeypatch.setattr(metrics, "_reading_steps", reading := Mock(wraps=metrics._reading_steps))
+    queue = winner_review_queue(spark, folder, contest=SMALL)
+    assert rows(queue.select("rank", "user_id", "outsized_rewards")) == [(1, "c", 1), (2, "a", 0)]
+    # The second reading is that of the winners' own events.
+    assert reading.call_count == 2
+
+
 def test_reward_source_rollup(spark, write_tables):
     stones = {"purpleStones": {"amount": 5}}
     both = event("a", CLAIM, json.dumps({"output": {**stones, "rewards": stones}}), at=START)
