@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from podium.session import using_settings
 from podium.sources.files import Folder
 
 
@@ -336,13 +337,18 @@ class KeyedTable:
         if delete is not None:
             removals = self._stamp(delete.select(*self._keys), deleted=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        # Sorted files let a lookup of few keys skip most row groups of their buckets.
-        changes = changes.repartition("_bucket").sortWithinPartitions("_bucket", *self._keys)
 
         def newest(versions: DataFrame) -> DataFrame:
             return self._newest(versions.repartition("_bucket"), "_bucket")
 
-        self._log.append(changes, batch, self._compact_after, newest, progress)
+        # Rebalancing needs adaptive execution, which Spark turns off in a stream that has state.
+        with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._log.append(self._arranged(changes), batch, self._compact_after, newest, progress)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Buckets grow with the table, so a large one is shared among tasks by its size.
+        # Sorted files let a lookup of few keys skip most row groups of their buckets.
+        return rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self._keys)
 
     def _bucket(self) -> Column:
         buckets = int(self._root.read_text("_buckets"))

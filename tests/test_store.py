@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -92,6 +93,15 @@ def test_one_key_opens_and_rewrites_only_its_bucket(spark, tmp_path):
     assert rows(table.read().where("key IN (7, 8)")) == [("new", 7), ("x", 8)]
 
 
+def test_no_task_sorts_a_whole_large_bucket(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    table = KeyedTable(spark, tmp_path, ["id"], buckets=1)
+    table.upsert(spark.range(8_000, numPartitions=8))
+    files = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert max(map(len, files)) <= 2_000 and all(ids == sorted(ids) for ids in files)
+    assert rows(table.read()) == [(number,) for number in range(8_000)]
+
+
 def test_a_table_deletes_its_own_expired_versions_and_no_others(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(pairs(spark, ("earlier run", 0)))
     table, readers = StoredTable(spark, tmp_path, keep_versions=2), []

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from podium.contest import MAIN_CONTEST
 from podium.sources.json_lines import JSON_LINES, stream_event_files
-from podium.sources.store import StoredTable
+from podium.sources.store import KeyedTable, StoredTable
 from podium.sources.tables import Tables
 from podium.streaming.activity import BurstAlertStream, SessionStream
 from podium.streaming.boards import BoardStream, PayoutStream, SitePayoutStream
@@ -68,6 +68,11 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
+def file_rows(table):
+    folders = map(Path, table.folders())
+    return [pq.read_metadata(file).num_rows for at in folders for file in at.glob("*.parquet")]
+
+
 def test_a_running_job_frees_its_expired_boards(spark, write_tables, deliver, out):
     job = PayoutStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
     job.keep_versions = 1
@@ -91,6 +96,17 @@ def test_a_player_returns_to_the_board_with_their_full_total(spark, write_tables
     assert rows(totals) == [("a", 10, 1), ("b", 9, 3)]
 
 
+def test_only_a_large_batch_of_totals_is_divided(spark, configure, write_tables, deliver, out):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    job = PayoutStream(Tables(spark, write_tables(player_accounts=accounts_for("7"))), out)
+    job._opened["totals"] = KeyedTable(spark, f"{out}/totals", job.keys, buckets=1)
+    for players in (10, 4_000):
+        board = deliver(job, game_events=[claim(str(number), 3) for number in range(players)])
+    assert rows(board.select("user_id", "score")) == [("7", 6)]
+    small, *large = file_rows(StoredTable(spark, f"{out}/totals"))
+    assert small == 10 and sum(large) == 4_000 and max(large) <= 1_500
+
+
 def test_account_changes_alone_republish_the_board(spark, write_tables, deliver, out):
     job = BoardStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
 
