@@ -339,7 +339,7 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
 
         def newest(versions: DataFrame) -> DataFrame:
-            return self._newest(versions.repartition("_bucket"), "_bucket")
+            return self._arranged(self._newest(versions))
 
         # Rebalancing needs adaptive execution, which Spark turns off in a stream that has state.
         with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
@@ -358,8 +358,8 @@ class KeyedTable:
         marks = {"_version": F.lit(self._log.version), "_deleted": F.lit(deleted)}
         return rows.withColumns({**marks, "_bucket": self._bucket()})
 
-    def _newest(self, log: DataFrame, *within: str) -> DataFrame:
-        newest_first = Window.partitionBy(*within, *self._keys).orderBy(F.desc("_version"))
+    def _newest(self, log: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
         aged = log.withColumn("_age", F.row_number().over(newest_first))
         return aged.where("_age = 1").drop("_age")
 

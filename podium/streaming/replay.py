@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ ARRIVAL_ORDER = {
 _FEWEST_ROWS_PER_FILE = 25_000
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Threads share a session's settings, and a write fails if this one is reset after its planning.
+_OPEN_FILES_LOCK = Lock()
 
 
 def replay(job: StreamJob, tables: Tables, *names: str, batches: int = 3) -> DataFrame:
@@ -58,5 +62,5 @@ def _write_batches(df: DataFrame, order: str, batches: int, path: str) -> None:
     writer = df.withColumn("batch", batch).write.partitionBy("batch")
     writer = writer.option("maxRecordsPerFile", max(size // files, _FEWEST_ROWS_PER_FILE))
     # With a file open for each batch, rows stream through. Otherwise a task sorts all that it read.
-    with using_settings(df.sparkSession, {_OPEN_FILES: str(batches + 1)}):
+    with _OPEN_FILES_LOCK, using_settings(df.sparkSession, {_OPEN_FILES: str(batches + 1)}):
         writer.parquet(path, compression="zstd")

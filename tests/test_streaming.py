@@ -19,7 +19,7 @@ from podium.streaming.delivery import DedupStream, RoutingStream
 from podium.streaming.ingest import EventIngest
 from podium.streaming.job import read_stream
 from podium.streaming.replay import replay
-from podium.streaming.scores import MilestoneStream
+from podium.streaming.scores import MilestoneStream, ScoreStream
 from tests.support import (
     EARLY_SIGNUP,
     MID,
@@ -107,6 +107,17 @@ def test_only_a_large_batch_of_totals_is_divided(spark, configure, write_tables,
     assert small == 10 and sum(large) == 4_000 and max(large) <= 1_500
 
 
+def test_live_scores_are_merged_across_tasks(spark, configure, many_tasks, deliver, out):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    job, players = ScoreStream(spark, out), sorted(map(str, range(4_000)))
+    job._opened["totals"] = KeyedTable(spark, f"{out}/totals", job.keys, compact_after=2, buckets=1)
+    for amount in (3, 4):
+        scores = deliver(job, game_events=[claim(player, amount) for player in players])
+    assert rows(scores.select("user_id", "score")) == [(player, 7) for player in players]
+    merged = file_rows(StoredTable(spark, f"{out}/totals"))
+    assert sum(merged) == 4_000 and max(merged) <= 1_500
+
+
 def test_account_changes_alone_republish_the_board(spark, write_tables, deliver, out):
     job = BoardStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
 
