@@ -71,6 +71,12 @@ class Folder:
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot move {name} to {self.path}/{new_name}")
 
+    def move_in(self, path: str, name: str) -> None:
+        """Make a path on the same file system an entry. Fails rather than replace another."""
+        self._files.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._files.rename(self._path_type(path), self._at(name)):
+            raise FileExistsError(f"cannot move {path} to {self.path}/{name}")
+
     def remove(self, name: str = "") -> None:
         """Delete an entry with all that is in it. Only for what the same run has made."""
         self._files.delete(self._at(name), True)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.session import using_settings
 from podium.sources.files import Folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -61,19 +63,29 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 class Workspace:
     """A new folder for the intermediate tables of one step. See `workspace`."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, under: str | None = None) -> None:
         self.spark = spark
-        self._folder = Folder(spark, work_folder(spark, purpose))
+        path = f"{under}/_{purpose}-{uuid.uuid4().hex}" if under else work_folder(spark, purpose)
+        self._folder = Folder(spark, path)
         self._tables: dict[str, DataFrame] = {}
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write rows to the workspace and return them as read from there."""
         name = uuid.uuid4().hex
         path = f"{self._folder.path}/{name}"
-        df.write.parquet(path, compression="zstd")
+        df.write.parquet(path, partitionBy=partition_by, compression="zstd")
         self._tables[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._tables[name]
 
+    def partitions(self, table: DataFrame) -> dict[str | None, str]:
+        """The folders of a table that `stage` returned, by the partition value in their name."""
+        [name] = [name for name, staged in self._tables.items() if staged is table]
+        folders = {}
+        for folder in self._folder.matching(f"{name}/*=*"):
+            value = folder.partition("=")[2]
+            folders[None if value == _NULL_PARTITION else value] = f"{self._folder.path}/{folder}"
+        return folders
+
     def release(self, *tables: DataFrame) -> None:
         """Free the space of tables that `stage` returned and that nothing will read again."""
         for name, staged in list(self._tables.items()):
@@ -86,13 +98,14 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+def workspace(spark: SparkSession, purpose: str, under: str | None = None) -> Iterator[Workspace]:
     """Scratch space that lasts for a ``with`` block. `pin` or `stage` whatever must outlive it.
 
     Inside the block each action also frees its shuffle files as soon as it ends, so a chain of
-    large steps needs the disk of the largest and not of their sum.
+    large steps needs the disk of the largest and not of their sum. The space is a new folder in
+    ``under``, by default in the shared folder.
     """
-    work = Workspace(spark, purpose)
+    work = Workspace(spark, purpose, under)
     with using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         try:
             yield work

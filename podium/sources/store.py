@@ -122,17 +122,22 @@ class StoredTable:
         fold: int = 16,
         condense: Callable[[DataFrame], DataFrame] | None = None,
         progress: Sequence[int] | None = None,
+        staged: Mapping[str | None, str] | None = None,
     ) -> None:
         """Add rows.
 
         Every ``fold``-th write to a partition merges its folders since the last such, every
         ``fold``-th of those does the same, and so on. A stream of n batches thus leaves about log n
         folders per partition and rewrites each row as often. ``condense`` is applied when merging.
+
+        ``staged`` names scratch folders that already hold exactly these rows, in the table's format
+        and on its file system: one per partition value, or one under None if it has no partitions.
+        They are moved in instead of being written again. Columns that ``df`` lacks are never read.
         """
         if self.has_batch(batch):
             return
         commit = self._next(df, batch, progress)
-        written = self._write(df)
+        written = self._write(df) if staged is None else self._move_in(staged)
         commit, due = _extended(commit, commit.folders, written), []
         for partition in map(_partition, written):
             appends, taken = commit.appends[partition], 1
@@ -189,8 +194,7 @@ class StoredTable:
         return reader.load(paths, **commit.read_options).drop("write_id")
 
     def _write(self, df: DataFrame) -> list[str]:
-        # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        write_id = f"{self._known.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write_id = self._new_write_id()
         folder, options = f"write_id={write_id}", self._format.write_options
         if self._partition_by is None:
             df.write.save(f"{self._root.path}/{folder}", self._format.name, **options)
@@ -203,6 +207,19 @@ class StoredTable:
         self._own_folders.update(dict.fromkeys(written, self._known.number))
         return written
 
+    def _move_in(self, staged: Mapping[str | None, str]) -> list[str]:
+        folder, moved = f"write_id={self._new_write_id()}", []
+        for value, path in staged.items():
+            name = f"{self._partition_by}={value}/{folder}" if self._partition_by else folder
+            self._root.move_in(path, name)
+            self._own_folders[name] = self._known.number
+            moved.append(name)
+        return moved
+
+    def _new_write_id(self) -> str:
+        # The random part keeps a retry clear of whatever a stopped attempt left behind.
+        return f"{self._known.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _next(
         self, df: DataFrame, batch: int | None, progress: Sequence[int] | None = None
     ) -> _Commit:

@@ -37,13 +37,26 @@ class EventIngest(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with workspace(rows.sparkSession, "ingest-batch") as work:
-            judged = work.stage(rows)
-            usable = judged.where("status = 'ok'").drop("status", "bad_line")
-            # Rebalancing gathers each date into few files, and splits a date that is too large.
-            by_date = usable.hint("rebalance", "event_date")
-            self._event_table("events", "event_date").append(by_date, batch)
-            self._event_table("quarantine").append(judged.where("status != 'ok'"), batch)
+        values = rows.drop("bad_line", "status", "event_date").columns
+        ok = F.col("status") == "ok"
+        day, reason = F.when(ok, F.col("event_date")), F.when(~ok, F.col("status"))
+        by_day = (
+            # Columns that barely vary compress best in a shuffle when they lead the row.
+            rows.select(day.alias("day"), "bad_line", reason.alias("status"), *values)
+            # Rebalancing gathers each day into few files, and splits a day that is too large.
+            .hint("rebalance", "day")
+            .withColumn("event_date", utc_date("created_at"))
+        )
+        # The batch is written once, beside the tables, which then take over its folders.
+        # Rejected rows have no day, so they get a folder of their own.
+        with workspace(rows.sparkSession, "ingest-batch", under=self.folder) as work:
+            judged = work.stage(by_day, partition_by="day")
+            days = work.partitions(judged)
+            no_day = {None: days.pop(None)} if None in days else {}
+            usable = judged.where("day IS NOT NULL").select(*values, "event_date")
+            rejected = judged.where("day IS NULL").select(*rows.columns)
+            self._event_table("events", "event_date").append(usable, batch, staged=days)
+            self._event_table("quarantine").append(rejected, batch, staged=no_day)
 
     def result(self) -> DataFrame:
         return self._event_table("events", "event_date").read()

@@ -4,9 +4,19 @@ import gzip
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from podium.sources import scratch
-from podium.streaming.ingest import event_log_ingest
-from tests.support import MID, claim, rows
+from podium.sources.store import StoredTable
+from podium.streaming.ingest import EventIngest, event_log_ingest
+from tests.support import MID, after, claim, event, frame, rows
+
+
+def load(job, batch, *events):
+    lines = frame(job.spark, "game_events", list(events))
+    job.apply(job.prepare(lines.withColumn("bad_line", F.lit(None).cast("string"))), batch)
 
 
 def test_event_files_are_compressed_and_no_copy_of_a_batch_remains(
@@ -28,3 +38,44 @@ def test_event_files_are_compressed_and_no_copy_of_a_batch_remains(
     lines = b"".join(map(gzip.decompress, packed))
     assert lines.count(b"\n") == 2_000 and 5 * sum(map(len, packed)) < len(lines)
     assert working_copies() <= before
+
+
+def test_one_write_fills_both_tables(spark, tmp_path, monkeypatch):
+    job, writers = EventIngest(spark, str(tmp_path)), []
+
+    def write(df):
+        writers.append(DataFrameWriter(df))
+        return writers[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(write))
+    load(job, 0, claim("a", 1), claim("a", 2, at=after(days=1)), claim("a", "x"))
+    assert (job.result().count(), job.quarantine().count(), len(writers)) == (2, 1, 1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["events", "quarantine"]
+    days = sorted(path.parent.name for path in tmp_path.glob("events/*/write_id=*"))
+    assert days == ["event_date=2025-09-25", "event_date=2025-09-26"]
+
+
+def test_odd_rows_land_once_despite_a_stop_between_the_tables(spark, tmp_path, monkeypatch):
+    job, commit = EventIngest(spark, str(tmp_path)), StoredTable._commit
+    good, blank = event("", "Other", None), event(None, None, None, at=None)
+    timeless, nameless, faulty = claim("a", 1, at=None), event("a", None, ""), claim("a", "x")
+
+    def commit_and_die(*arguments):
+        commit(*arguments)
+        raise RuntimeError("the machine was lost")
+
+    load(job, 0)
+    assert rows(job.result()) == rows(job.quarantine()) == []
+    mixed = [good, good, blank, blank, timeless, nameless]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+        patch.setattr(StoredTable, "_commit", commit_and_die)
+        load(job, 1, *mixed)
+    for batch, events in enumerate([mixed, [faulty], [good]], 1):
+        load(job, batch, *events)
+    assert rows(job.result()) == [(*good, MID.date())] * 3
+    assert rows(job.quarantine()) == [
+        *[(*blank, None, "no_user", None)] * 2,
+        (*timeless, None, "no_time", None),
+        (*nameless, None, "no_name", MID.date()),
+        (*faulty, None, "bad_amount", MID.date()),
+    ]

@@ -151,6 +151,16 @@ def test_a_workspace_frees_its_tables(spark):
     assert not files[1].exists()
 
 
+def test_staged_folders_fold_and_expire_like_written_ones(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "table", partition_by="key", keep_versions=1)
+    for value in "ab":
+        with workspace(spark, "test", under=str(tmp_path)) as work:
+            staged = work.stage(pairs(spark, (value, 1), (value, 2)), partition_by="key")
+            table.append(staged, fold=2, staged=work.partitions(staged))
+    assert rows(table.read()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+    assert len(list(tmp_path.rglob("write_id=*"))) == len(table.folders()) == 2
+
+
 def test_a_commit_never_replaces_another(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("commit", "first")
