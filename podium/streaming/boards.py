@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
 from podium.operators import merges
-from podium.operators.eligibility import denied_ids, distinct_ids, kept_players
+from podium.operators.eligibility import denied_ids, distinct_ids, exclude_id_prefix, kept_players
 from podium.operators.ordered import last_per_key
 from podium.operators.ranking import BOARD_COLUMNS, top_n_by_id
 from podium.operators.site_files import of_kind, site_payouts
@@ -70,15 +70,19 @@ class BoardStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         scores = self._keyed_table("scores", "user_id")
         accounts = self._keyed_table("accounts", "user_id")
-        events, changes = (
-            rows.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("event", "change")
-        )
+        # Every use of a batch reads both streams' files whole, so one pass finds its changes and
+        # its players together. Only the scoring needs another.
+        player = F.coalesce("event.user_id", "change.user_id").alias("user_id")
+        news = pin(rows.select("change", player).distinct())
+        changes = news.where("change IS NOT NULL").select("change.*")
+        events = rows.where("event IS NOT NULL").select("event.*")
         merges.merge_scores(scores, events, batch, self.contest)
         merges.seed_accounts(accounts, self.tables.accounts)
         merges.merge_accounts(accounts, pin(changes), batch)
 
         deny_list, size = self.tables.deny_list, self.contest.board_size
-        touched = pin(distinct_ids(events.select("user_id").union(changes.select("user_id"))))
+        # Without the ids that can never win, both lookups want the same ones and share a shuffle.
+        touched = distinct_ids(exclude_id_prefix(news, self.contest.excluded_id_prefix))
 
         def contenders(totals: DataFrame, states: DataFrame) -> DataFrame:
             return kept_players(totals, states.where("NOT deleted"), deny_list, self.contest)

@@ -131,6 +131,39 @@ def test_account_changes_alone_republish_the_board(spark, write_tables, deliver,
     assert board([], late) == [("Nia", 5)]
 
 
+def test_a_live_board_reads_its_batch_at_most_twice(spark, write_tables, tmp_path, out):
+    job = BoardStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
+    batch = {
+        "game_events": [claim("a", 1) for _ in range(9)],
+        "account_changes": [(1, "a", MID, "upsert", "Ann", EARLY_SIGNUP)],
+    }
+    for name, values in batch.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table(name, values), tmp_path / name / "0")
+    query = job.start(*(read_stream(spark, name, str(tmp_path / name)) for name in batch))
+    query.awaitTermination()
+    assert rows(job.result().select("username", "score")) == [("Ann", 9)]
+    # Spark counts a row of the batch each time that it is read.
+    assert 10 <= sum(progress.numInputRows for progress in query.recentProgress) <= 20
+
+
+def test_a_live_board_with_odd_rows_and_a_lifted_ban(spark, write_tables, deliver, out):
+    accounts = accounts_for("a", "banned", "LINE1")
+    tables = Tables(spark, write_tables(player_accounts=accounts, deny_list=[("banned",), (None,)]))
+    job, reward = BoardStream(tables, out), claim("a", 4)
+    unnamed = (1, "a", MID, "upsert", None, EARLY_SIGNUP)
+
+    def board(events, changes):
+        result = deliver(job, game_events=events, account_changes=changes)
+        return rows(result.select("position", "username", "score"))
+
+    events = [reward, reward, event(None, None, None, at=None)]
+    events += [claim(user, 9) for user in (None, "", "banned", "LINE1")]
+    assert board(events, [unnamed, unnamed, (None,) * 6]) == [(1, "a", 8)]
+    job.tables = Tables(spark, write_tables(player_accounts=accounts))
+    assert board([event("banned", "Other", None)], []) == [(1, "name of banned", 9), (2, "a", 8)]
+
+
 def test_site_files_may_arrive_in_either_order(spark, deliver, out):
     job, board, prizes = SitePayoutStream(spark, out), "username\nx\ny", "rank,tokens,usd\n1,7,1"
 
