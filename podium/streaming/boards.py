stream_board_with_account_changes: read each batch once

Symptom: The live board read the files of every batch twice, payloads included.
Evidence: On 500,000 events it read 2,767,217 rows. One pass over a batch found its players and account changes, and a second scored it.
Fix: Condense the batch in one pass to its changes and a row of totals per player, and feed the scores, the accounts and the leaders from that summary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1494 -> 1671 s, shuffle 2.89 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 3.62 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 545 -> 709 MB; at 6 GB of input CPU 7041 -> 6708 s, shuffle 17.00 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 42.51 -> 21.46 GB, longest task 50 -> 57 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1602 -> 1520 s, shuffle 2.71 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 512 -> 642 MB.

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.contest import MAIN_CONTEST, Contest
+from podium.functions.times import within
 from podium.operators import merges
 from podium.operators.eligibility import denied_ids, distinct_ids, exclude_id_prefix, kept_players
+from podium.operators.metrics import with_metrics
 from podium.operators.ordered import last_per_key
 from podium.operators.ranking import BOARD_COLUMNS, top_n_by_id
+from podium.operators.scoring import metric_sums
 from podium.operators.site_files import of_kind, site_payouts
 from podium.plans.leaderboard import PAYOUT_COLUMNS, payout_table
 from podium.sources.scratch import pin, work_folder
@@ -70,26 +73,23 @@ class BoardStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         scores = self._keyed_table("scores", "user_id")
         accounts = self._keyed_table("accounts", "user_id")
-        # Every use of a batch reads both streams' files whole, so one pass finds its changes and
-        # its players together. Only the scoring needs another.
-        player = F.coalesce("event.user_id", "change.user_id").alias("user_id")
-        news = pin(rows.select("change", player).distinct())
+        # Every use of a batch reads both streams' files whole, so all steps share one summary.
+        news = pin(self._summary(rows))
         changes = news.where("change IS NOT NULL").select("change.*")
-        events = rows.where("event IS NOT NULL").select("event.*")
-        merges.merge_scores(scores, events, batch, self.contest)
+        merges.merge_scores(scores, news, batch, self.contest)
         merges.seed_accounts(accounts, self.tables.accounts)
         merges.merge_accounts(accounts, pin(changes), batch)
 
         deny_list, size = self.tables.deny_list, self.contest.board_size
         # Without the ids that can never win, both lookups want the same ones and share a shuffle.
-        touched = distinct_ids(exclude_id_prefix(news, self.contest.excluded_id_prefix))
+        touched = exclude_id_prefix(news, self.contest.excluded_id_prefix)
 
         def contenders(totals: DataFrame, states: DataFrame) -> DataFrame:
             return kept_players(totals, states.where("NOT deleted"), deny_list, self.contest)
 
         leaders = merges.merge_leaders(
             self._table("leaders"),
-            touched.union(denied_ids(deny_list)),
+            distinct_ids(touched).union(denied_ids(deny_list)),
             contenders(scores.matching(touched), accounts.matching(touched)),
             lambda: contenders(scores.read(), accounts.read()),
             size,
@@ -101,6 +101,31 @@ class BoardStream(StreamJob):
     def result(self) -> DataFrame:
         return self._table("board").read()
 
+    def _summary(self, rows: DataFrame) -> DataFrame:
+        """Each ``change`` of a batch once, and a row for each player who had an event of any kind.
+
+        To the scoring, a player's row is one event that has been read already and is worth all
+        their counted events together. Without any, it is not ``counted``.
+        """
+        contest = self.contest
+        in_contest = within(F.col("event.created_at"), contest.starts_at, contest.ends_at)
+        events = rows.select(
+            "change",
+            F.coalesce("event.user_id", "change.user_id").alias("user_id"),
+            "event.created_at",
+            # Without its name, an event outside the contest earns nothing and is never parsed.
+            F.when(in_contest, F.col("event.event_name")).alias("event_name"),
+            "event.payload",
+        )
+        last_counted = F.max(F.when(F.col("counted"), F.col("created_at")))
+        return (
+            with_metrics(events, contest)
+            .groupBy("change", "user_id")
+            .agg(*metric_sums(), last_counted.alias("created_at"))
+            .withColumn("counted", F.col("created_at").isNotNull())
+            .withColumn("event_name", F.lit(contest.events.scored_events[0]))
+        )
+
 
 class SitePayoutStream(StreamJob):
     """Recomputes a site's payout table when its board or prize file arrives, and no other's."""

@@ -131,7 +131,7 @@ def test_account_changes_alone_republish_the_board(spark, write_tables, deliver,
     assert board([], late) == [("Nia", 5)]
 
 
-def test_a_live_board_reads_its_batch_at_most_twice(spark, write_tables, tmp_path, out):
+def test_a_live_board_reads_its_batch_once(spark, write_tables, tmp_path, out):
     job = BoardStream(Tables(spark, write_tables(player_accounts=accounts_for("a"))), out)
     batch = {
         "game_events": [claim("a", 1) for _ in range(9)],
@@ -144,7 +144,7 @@ def test_a_live_board_reads_its_batch_at_most_twice(spark, write_tables, tmp_pat
     query.awaitTermination()
     assert rows(job.result().select("username", "score")) == [("Ann", 9)]
     # Spark counts a row of the batch each time that it is read.
-    assert 10 <= sum(progress.numInputRows for progress in query.recentProgress) <= 20
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 10
 
 
 def test_a_live_board_with_odd_rows_and_a_lifted_ban(spark, write_tables, deliver, out):
@@ -164,6 +164,17 @@ def test_a_live_board_with_odd_rows_and_a_lifted_ban(spark, write_tables, delive
     assert board([event("banned", "Other", None)], []) == [(1, "name of banned", 9), (2, "a", 8)]
 
 
+def test_only_counted_events_reach_a_live_board(spark, write_tables, deliver, out):
+    accounts = accounts_for("a", "idle", "zero")
+    job = BoardStream(Tables(spark, write_tables(player_accounts=accounts)), out)
+    events = [claim("a", 5, at=MAIN_CONTEST.starts_at), draw("a", MAIN_CONTEST.bonus_rarity)]
+    for user in ("a", "idle"):
+        events += [claim(user, 7, at=at) for at in (EARLY_SIGNUP, MAIN_CONTEST.ends_at, None)]
+        events += [claim(user, "x"), draw(user), draw(user, MAIN_CONTEST.bonus_rarity, "x")]
+    board = deliver(job, crash=True, game_events=[*events, claim("zero", 0)], account_changes=[])
+    assert rows(board.select("user_id", "purple", "legendaries")) == [("a", 5, 1), ("zero", 0, 0)]
+
+
 def test_site_files_may_arrive_in_either_order(spark, deliver, out):
     job, board, prizes = SitePayoutStream(spark, out), "username\nx\ny", "rank,tokens,usd\n1,7,1"
 
