play_sessions: drop copies and condense events in one shuffle

Symptom: Building sessions shuffled 3.71 times the size of the event log.
Evidence: On 5,000,000 events, three shuffles wrote 141 MB to drop copies, 175 MB to group by player and half hour, and 113 MB to join the pieces.
Fix: Copies share their player and half hour, so shuffle once by those two, then drop the copies and total each piece over one sort.
Effect: at 1 GB of input CPU 1289 -> 1033 s, shuffle 4.56 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5833 -> 4484 s, shuffle 27.79 -> 13.76 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 54 -> 44 s, peak JVM execution memory of a task 503 -> 772 MB; with hot keys, at 1 GB of input CPU 1267 -> 953 s, shuffle 4.05 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.times import micros, period_index
@@ -14,20 +14,31 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 def session_pieces(
-    events: DataFrame, sums: Sequence[str] = (), gap: timedelta = SESSION_GAP
+    events: DataFrame,
+    sums: Sequence[str] = (),
+    gap: timedelta = SESSION_GAP,
+    distinct: bool = False,
 ) -> DataFrame:
     """Condense events to one piece per player and clock period as long as the gap.
 
     The events of one period always share a session. However many events a player has, the window
     in `merge_sessions` therefore sees at most one row per period: 48 a day by default.
+
+    With ``distinct``, rows that are equal in every column count once. Copies share their player and
+    period, so one shuffle serves both steps. A busy player's periods go to different tasks, but
+    the events of one period are sorted by a single task, however many they are.
     """
-    pieces = events.groupBy("user_id", period_index("created_at", gap).alias("period")).agg(
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
-        F.count("*").alias("events"),
-        *(F.sum(name).alias(name) for name in sums),
-    )
-    return pieces.drop("period")
+    period = period_index("created_at", gap)
+    totals = {
+        "first_at": F.min("created_at"),
+        "last_at": F.max("created_at"),
+        "events": F.count("*"),
+        **{name: F.sum(name) for name in sums},
+    }
+    if distinct:
+        return _distinct_totals(events, period, totals)
+    groups = events.groupBy("user_id", period.alias("period"))
+    return groups.agg(*(total.alias(name) for name, total in totals.items())).drop("period")
 
 
 def merge_sessions(
@@ -45,3 +56,22 @@ def merge_sessions(
         F.max("last_at").alias("last_at"),
         *(F.sum(name).alias(name) for name in ("events", *sums)),
     )
+
+
+def _distinct_totals(events: DataFrame, period: Column, totals: Mapping[str, Column]) -> DataFrame:
+    # Both windows share one sort. Grouping twice would fill several hash tables in the same task.
+    values = [name for name in events.columns if name != "user_id"]
+    copies = Window.partitionBy("user_id", "period", *values).orderBy("period")
+    in_order = Window.partitionBy("user_id", "period").orderBy(*values)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pieces = (total.over(whole).alias(name) for name, total in totals.items())
+    return (
+        # The period becomes a column only after the shuffle, which thus need not carry it.
+        events.repartition("user_id", period)
+        .withColumn("period", period)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .select("user_id", *pieces, F.row_number().over(in_order).alias("_row"))
+        .where("_row = 1")
+        .drop("_row")
+    )

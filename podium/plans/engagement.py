@@ -25,8 +25,8 @@ def play_sessions(
     """Each player's sessions and what they earned. Copies of an event count once."""
     sums = ("purple", "legendaries")
     metrics = with_metrics(attributable(Tables(spark, data_dir).events), contest)
-    events = metrics.select("event_id", "user_id", "created_at", *sums).distinct()
-    sessions = merge_sessions(session_pieces(events, sums, gap), sums, gap)
+    events = metrics.select("event_id", "user_id", "created_at", *sums)
+    sessions = merge_sessions(session_pieces(events, sums, gap, distinct=True), sums, gap)
     return sessions.withColumns(
         {"purple": or_zero("purple").cast(PURPLE), "legendaries": or_zero("legendaries")}
     )
